@@ -15,4 +15,4 @@ def month_start(day: str) -> Column:
 
 def month_name(day: str) -> Column:
     """The full English name of the month."""
-    return F.element_at(F.lit(MONTH_NAMES), F.month(day))
+    return F.try_element_at(F.lit(MONTH_NAMES), F.month(day))

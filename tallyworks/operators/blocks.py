@@ -52,7 +52,8 @@ def fold_blocks(df: DataFrame, summarize: Callable[..., Any], merge: Callable[[A
         blocks = (summarize(*map(to_numpy, batch.columns)) for batch in batches if batch.num_rows)
         yield pa.record_batch({"summary": [pickle.dumps(reduce(combine, blocks, None))]})
 
-    summaries = df.mapInArrow(fold_partition, "summary binary").rdd
+    plainly_named = df.toDF(*[f"_{place}" for place in range(len(df.columns))])
+    summaries = plainly_named.mapInArrow(fold_partition, "summary binary").rdd
     n_partitions = summaries.getNumPartitions()
     if n_partitions <= FAN_IN:
         return reduce(combine, (pickle.loads(row.summary) for row in summaries.collect()), None)

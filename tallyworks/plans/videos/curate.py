@@ -129,9 +129,14 @@ def publish_final(entries: DataFrame, categories: DataFrame, warehouse: Warehous
     return warehouse.replace(table.name, curate(entries, categories), table.part, consistent)
 
 
+def curate_delivery(landing: Landing, categories: DataFrame) -> DataFrame:
+    """The readable records of some landed chart files, cleaned like the final table."""
+    return curate(accepted(chart_records(landing)), categories)
+
+
 def merge_delivery(landing: Landing, categories: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Merge newly landed chart files into the final table, and return the keys that changed."""
-    return final_table(warehouse).merge(curate(accepted(chart_records(landing)), categories))
+    return final_table(warehouse).merge(curate_delivery(landing, categories))
 
 
 def read_entries(spark: SparkSession, sf_dir: str) -> DataFrame:

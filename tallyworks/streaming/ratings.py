@@ -7,13 +7,11 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.operators.merge import KeyedTable
-from tallyworks.runtime import small_frame
 from tallyworks.sources.tables import stream_table
 from tallyworks.sources.warehouse import Warehouse
-from tallyworks.streaming.sink import start_merging
+from tallyworks.streaming.sink import merge_stream
 
 REVIEWS = "review_id bigint, business_id string, review_date date, stars int"
 
@@ -52,17 +50,11 @@ def business_ratings(reviews: DataFrame) -> DataFrame:
     )
 
 
-def follow_reviews(reviews: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Keep the stored ratings current from a stream of reviews, counting each review once."""
-    table = ratings_table(warehouse)
-    return start_merging(business_ratings(reviews), warehouse, table.name, table.merge, every)
+def follow_reviews(reviews: DataFrame, warehouse: Warehouse, every: str | None = None) -> DataFrame:
+    """Keep the stored ratings current from a stream of reviews, and return them when the stream ends."""
+    return merge_stream(business_ratings(reviews), ratings_table(warehouse), every=every)
 
 
 def business_rating_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The stored ratings once the stream of reviews is drained."""
-    warehouse = Warehouse.scratch(spark, "ratings")
-    follow_reviews(stream_table(spark, sf_dir, "business_reviews", REVIEWS), warehouse).awaitTermination()
-    table = ratings_table(warehouse)
-    if not warehouse.exists(table.name):
-        table.merge(business_ratings(small_frame(spark, [], REVIEWS)))
-    return table.read()
+    """The stored ratings once the stream of reviews is drained, with each review counted once."""
+    return follow_reviews(stream_table(spark, sf_dir, "business_reviews", REVIEWS), Warehouse.scratch(spark, "ratings"))

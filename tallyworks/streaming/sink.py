@@ -5,28 +5,31 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
-from tallyworks.sources.warehouse import Warehouse
+from tallyworks.operators.merge import KeyedTable
+from tallyworks.runtime import small_frame
 
 
-def start_merging(
+def merge_stream(
     stream: DataFrame,
-    warehouse: Warehouse,
-    name: str,
-    merge: Callable[[DataFrame], object],
+    table: KeyedTable,
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
     every: str | None = None,
-) -> StreamingQuery:
-    """Start a query that hands each batch of new or changed rows to ``merge``.
+) -> DataFrame:
+    """Merge each batch of new or changed rows, after ``prepare``, into the table, and return the table.
 
-    With ``every``, such as ``"5 minutes"``, it keeps running. Without, it stops once it has caught up.
-    Either way it resumes from the progress saved under ``name`` in the warehouse.
+    With ``every``, such as ``"5 minutes"``, this runs until the query is stopped. Without, it returns once
+    it has caught up. Either way it resumes from the progress saved beside the table.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
+    query = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, _: merge(batch))
-        .option("checkpointLocation", f"{warehouse.folder}/{name}/progress")
+        .foreachBatch(lambda batch, _: table.merge(prepare(batch)))
+        .option("checkpointLocation", f"{table.warehouse.folder}/{table.name}/progress")
         .trigger(**trigger)
         .start()
     )
+    query.awaitTermination()
+    if not table.warehouse.exists(table.name):
+        table.merge(prepare(small_frame(stream.sparkSession, [], stream.schema.toNullable().toDDL())))
+    return table.read()

@@ -3,40 +3,33 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
-from tallyworks.plans.videos.curate import COLUMNS, final_table, merge_delivery
+from tallyworks.plans.videos.curate import COLUMNS, curate_delivery, final_table
 from tallyworks.plans.videos.ingest import read_categories
-from tallyworks.runtime import small_frame
 from tallyworks.sources.landing import TableLanding
 from tallyworks.sources.tables import stream_table
 from tallyworks.sources.warehouse import Warehouse
-from tallyworks.streaming.sink import start_merging
+from tallyworks.streaming.sink import merge_stream
 
 LANDED_FILES = "file_path string, body string"
 
 
 def follow_landed_files(
     files: DataFrame, categories: DataFrame, warehouse: Warehouse, every: str | None = None
-) -> StreamingQuery:
-    """Merge a stream of landed files into the final table.
+) -> DataFrame:
+    """Merge a stream of landed files into the final table, and return the table when the stream ends.
 
     The stored table is the only state. There is no watermark, so no record is ever too late.
     """
 
-    def merge(batch: DataFrame) -> None:
-        merge_delivery(TableLanding(batch), categories, warehouse)
+    def curated(batch: DataFrame) -> DataFrame:
+        return curate_delivery(TableLanding(batch), categories)
 
-    return start_merging(files, warehouse, final_table(warehouse).name, merge, every)
+    return merge_stream(files, final_table(warehouse), curated, every)
 
 
 def trending_stream_curate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The final table once the stream of landed files is drained."""
-    warehouse = Warehouse.scratch(spark, "videos")
-    categories = read_categories(spark, sf_dir)
     files = stream_table(spark, sf_dir, "landed_files", LANDED_FILES)
-    follow_landed_files(files, categories, warehouse).awaitTermination()
-    table = final_table(warehouse)
-    if not warehouse.exists(table.name):
-        merge_delivery(TableLanding(small_frame(spark, [], LANDED_FILES)), categories, warehouse)
-    return table.read().select(*COLUMNS)
+    final = follow_landed_files(files, read_categories(spark, sf_dir), Warehouse.scratch(spark, "videos"))
+    return final.select(*COLUMNS)
