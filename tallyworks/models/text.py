@@ -10,19 +10,15 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.sqltext import array_of, literal
-from tallyworks.operators.joins import BROADCAST_ROWS, Lookup
+from tallyworks.operators.joins import Lookup
 from tallyworks.operators.ordering import with_row_index
 from tallyworks.operators.ranking import top_places
 from tallyworks.operators.reshape import stack
-from tallyworks.runtime import cached, collect_bounded, materialize, training_partitions
+from tallyworks.runtime import collect_bounded
 
 
 def class_documents(documents: DataFrame) -> dict[int, int]:
@@ -49,7 +45,7 @@ def term_counts(documents: DataFrame, training: DataFrame, keep: Sequence[str] =
     return vocabulary.attach(counts).dropna(subset="term_index").select("doc_id", "token", "term_index", "n", *keep)
 
 
-def _with_best_class(scored: DataFrame, scores: str, classes: Sequence[int], name: str) -> DataFrame:
+def with_best_class(scored: DataFrame, scores: str, classes: Sequence[int], name: str) -> DataFrame:
     """Add the highest entry of an array column as ``name``, and its class, the first on ties."""
     labels = array_of(map(str, classes), "int")
     best = F.expr(f"get({labels}, int(array_position({scores}, {name})) - 1)")
@@ -82,50 +78,7 @@ class NaiveBayes:
         occurrences = documents.select("doc_id", "label", "copies", F.explode_outer("tokens").alias("token"))
         scored = self.tokens.attach(occurrences).groupBy("doc_id", "label", "copies")
         scored = scored.agg(F.expr(array_of(scores)).alias("scores"))
-        return _with_best_class(scored, "scores", list(self.documents), "log_score").dropna(subset="prediction")
-
-
-@dataclass(frozen=True)
-class WordLogistic:
-    """Logistic regression on token counts, minimising summed log loss plus half the squared weights."""
-
-    classes: Sequence[int]
-    stages: PipelineModel | None
-
-    @classmethod
-    def fit(cls, training: DataFrame, max_terms: int = BROADCAST_ROWS, iterations: int = 200) -> WordLogistic:
-        """Fit with a weight per token and class.
-
-        Weights are sent to every task, so a vocabulary beyond ``max_terms`` is hashed into that many
-        columns. Every token still counts, but some then share a weight.
-        """
-        documents = class_documents(training)
-        classes, n = list(documents), sum(documents.values())
-        if len(classes) < 2:
-            return cls(classes, None)
-
-        target = F.expr(f"array_position({array_of(map(str, classes), 'int')}, label) - 1")
-        rows = training.select(target.alias("target"), "copies", "tokens")
-        with cached(materialize(rows.repartition(training_partitions(training.sparkSession, n)))) as rows:
-            n_terms = rows.select(F.explode("tokens")).distinct().count()
-            columns = {"inputCol": "tokens", "outputCol": "features"}
-            if 0 < n_terms <= max_terms:
-                counter = CountVectorizer(vocabSize=n_terms, **columns).fit(rows)
-            else:
-                counter = HashingTF(numFeatures=max(min(n_terms, max_terms), 1), **columns)
-            learner = LogisticRegression(
-                labelCol="target", weightCol="copies", regParam=1 / n, standardization=False, maxIter=iterations
-            )
-            return cls(classes, PipelineModel([counter, learner.fit(counter.transform(rows))]))
-
-    def predict(self, documents: DataFrame) -> DataFrame:
-        """Each document's ``prediction`` and its ``probability``. A model without training gives no rows."""
-        if self.stages:
-            documents, chances = self.stages.transform(documents), vector_to_array(F.col("probability"))
-        else:
-            documents, chances = documents.where(F.lit(bool(self.classes))), F.array(F.lit(1.0))
-        scored = documents.select("doc_id", "label", "copies", chances.alias("chances"))
-        return _with_best_class(scored, "chances", self.classes, "probability")
+        return with_best_class(scored, "scores", list(self.documents), "log_score").dropna(subset="prediction")
 
 
 def predictive_tokens(training: DataFrame, classes: tuple[int, int], k: int = 10) -> DataFrame:

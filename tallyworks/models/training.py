@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import partial
 from typing import Any, Protocol
 
@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from tallyworks.functions.hashing import normal_sql, poisson_sql
 from tallyworks.functions.sqltext import array_of, ident
 from tallyworks.models.base import Fit, Model, Undefined
-from tallyworks.operators.blocks import fold_blocks
+from tallyworks.operators.blocks import Blocks, cached_blocks
 from tallyworks.operators.sampling import class_sizes, with_balanced_copies
-from tallyworks.runtime import cached, concurrently, materialize, training_partitions
+from tallyworks.runtime import concurrently, materialize, training_partitions
 
 # A row with more copies than this takes its bootstrap count from the normal limit of the Poisson law.
 _MOST_EXACT_COPIES = 1000
@@ -38,10 +38,14 @@ class FeatureSet(Protocol):
 
 
 class TrainingSet:
-    """Rows of a ``key``, a 0/1 ``label``, a ``fold``, ``features`` and ``weights``; see ``training_set``."""
+    """The rows that ``training_set`` stores.
 
-    def __init__(self, frame: DataFrame, key: str, names: Sequence[str], n_folds: int, n_bags: int):
+    ``frame`` has the key, ``features``, a 0/1 ``label``, ``weights`` and a ``fold``; ``blocks`` has the last four.
+    """
+
+    def __init__(self, frame: DataFrame, blocks: Blocks, key: str, names: Sequence[str], n_folds: int, n_bags: int):
         self.frame = frame
+        self.blocks = blocks
         self.key = key
         self.names = list(names)
         self.n_folds = n_folds
@@ -49,10 +53,10 @@ class TrainingSet:
         # Fitted models, and summaries that learners want to keep between fits.
         self.memo: dict[Any, Any] = {}
 
-        def heaviest(labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        def heaviest(matrix: np.ndarray, labels: np.ndarray, weights: np.ndarray, folds: np.ndarray) -> np.ndarray:
             return np.column_stack([weights[labels == label].max(axis=0, initial=0) for label in (0, 1)])
 
-        found = fold_blocks(frame.select("label", "weights"), heaviest, np.maximum)
+        found = blocks.fold(heaviest, np.maximum)
         self._heaviest = np.zeros(((n_folds + 1) * (n_bags + 1), 2)) if found is None else found
 
     @property
@@ -85,14 +89,17 @@ class TrainingSet:
             self.memo.update(zip(batch, models))
         return [self.memo[fit] for fit in fits]
 
-    @contextmanager
-    def with_features(self, names: Sequence[str], features: Column) -> Iterator[TrainingSet]:
+    def with_features(self, names: Sequence[str], features: Column) -> AbstractContextManager[TrainingSet]:
         """The same rows and weights with other features."""
-        with cached(self.frame.withColumn("features", features)) as frame:
-            yield TrainingSet(frame, self.key, names, self.n_folds, self.n_bags)
+        return _opened(self.frame.withColumn("features", features), self.key, names, self.n_folds, self.n_bags)
 
 
 @contextmanager
+def _opened(frame: DataFrame, key: str, names: Sequence[str], n_folds: int, n_bags: int) -> Iterator[TrainingSet]:
+    with cached_blocks(frame.selectExpr("features", "label", "weights", "fold")) as blocks:
+        yield TrainingSet(frame, blocks, key, names, n_folds, n_bags)
+
+
 def training_set(
     rows: DataFrame,
     key: str,
@@ -101,7 +108,7 @@ def training_set(
     balanced: bool = False,
     n_bags: int = 0,
     seed: int = 0,
-) -> Iterator[TrainingSet]:
+) -> AbstractContextManager[TrainingSet]:
     """Checkpoint and cache rows with a unique ``key`` and a 0/1 ``label`` for the length of a ``with`` block.
 
     With ``n_folds``, rows need a ``fold`` from 1. If ``balanced``, the smaller class is upsampled anew
@@ -118,8 +125,8 @@ def training_set(
 
     placed = rows.repartition(training_partitions(rows.sparkSession, sizes.total()), key).sortWithinPartitions(key)
     weights = F.expr(_bootstrap_weights(key, n_bags, seed) if n_bags else "copies").alias("weights")
-    with cached(materialize(placed.select(key, "label", "fold", features.column(), weights))) as frame:
-        yield TrainingSet(frame, key, features.names, n_folds, n_bags)
+    frame = materialize(placed.select(key, features.column(), "label", weights, "fold"))
+    return _opened(frame, key, features.names, n_folds, n_bags)
 
 
 def _bootstrap_weights(key: str, n_bags: int, seed: int) -> str:

@@ -8,27 +8,36 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Callable, Iterator
-from functools import reduce
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from functools import partial, reduce
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The most partial summaries that one machine merges.
+Merge = Callable[[Any, Any], Any]
+
+# The most partial summaries, and the most bytes of them, that one machine merges.
 FAN_IN = 64
+FAN_IN_BYTES = 256 << 20
 
 
 def to_numpy(column: pa.Array) -> np.ndarray:
-    """Numbers as a vector, or equally long arrays as a matrix."""
+    """Numbers as a vector, or equally long arrays as a matrix. Null becomes NaN."""
     if not pa.types.is_list(column.type):
         return column.to_numpy(zero_copy_only=False)
     values = column.flatten().to_numpy(zero_copy_only=False)
     return values.reshape(len(column), len(values) // len(column))
 
 
+def dense_block(*columns: pa.Array) -> tuple[np.ndarray, ...]:
+    return tuple(map(to_numpy, columns))
+
+
 def add(first: Any, second: Any) -> Any:
     """Add two summaries made of numbers and arrays, in lists or tuples of any depth."""
     if isinstance(first, (list, tuple)):
@@ -36,33 +45,77 @@ def add(first: Any, second: Any) -> Any:
     return first + second
 
 
-def fold_blocks(df: DataFrame, summarize: Callable[..., Any], merge: Callable[[Any, Any], Any] = add) -> Any:
+def _merge_present(merge: Merge, first: Any, second: Any) -> Any:
+    if first is None or second is None:
+        return second if first is None else first
+    return merge(first, second)
+
+
+def _fold_partition(summarize: Callable[..., Any], merge: Merge, blocks: Iterable[tuple]) -> bytes:
+    return pickle.dumps(reduce(partial(_merge_present, merge), (summarize(*block) for block in blocks), None))
+
+
+def _fold_summaries(summaries: RDD, merge: Merge, fan_in: int) -> Any:
+    """Merge one pickled summary per partition. DataFrames have no tree reduction, hence the RDD."""
+    combine, n_partitions = partial(_merge_present, merge), summaries.getNumPartitions()
+    if n_partitions <= fan_in:
+        return reduce(combine, (pickle.loads(row[0]) for row in summaries.collect()), None)
+    depth = math.ceil(math.log(n_partitions, fan_in))
+    return summaries.map(lambda row: pickle.loads(row[0])).treeAggregate(None, combine, combine, depth)
+
+
+def _map_to_bytes(df: DataFrame, prepare: Callable[..., tuple], emit: Callable[[Iterable], Iterable[bytes]]) -> RDD:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for value in emit(prepare(*batch.columns) for batch in batches if batch.num_rows):
+            yield pa.record_batch({"value": [value]})
+
+    return df.toDF(*[f"_{place}" for place in range(len(df.columns))]).mapInArrow(run, "value binary").rdd
+
+
+def fold_blocks(df: DataFrame, summarize: Callable[..., Any], merge: Merge = add) -> Any:
     """Summarise every row of ``df`` in one pass; ``None`` if it has no rows.
 
-    ``summarize`` gets one argument per column: a vector for numbers, a matrix for equally long arrays,
-    with NaN for null. Beyond ``FAN_IN`` partitions, summaries are merged in a tree on the executors.
+    ``summarize`` gets each column of a block as ``to_numpy`` gives it. Beyond ``FAN_IN`` partitions,
+    summaries are merged in a tree on the executors.
     """
+    summaries = _map_to_bytes(df, dense_block, lambda blocks: [_fold_partition(summarize, merge, blocks)])
+    return _fold_summaries(summaries, merge, FAN_IN)
+
+
+class Blocks:
+    """Rows that the executors keep as ready-made blocks; see ``cached_blocks``."""
+
+    def __init__(self, pickled: RDD):
+        self._pickled = pickled
 
-    def combine(first: Any, second: Any) -> Any:
-        if first is None or second is None:
-            return second if first is None else first
-        return merge(first, second)
+    def fold(self, summarize: Callable[..., Any], merge: Merge = add, summary_bytes: int = 1) -> Any:
+        """One pass, as in ``fold_blocks``. The larger ``summary_bytes``, the deeper the tree that merges them."""
 
-    def fold_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (summarize(*map(to_numpy, batch.columns)) for batch in batches if batch.num_rows)
-        yield pa.record_batch({"summary": [pickle.dumps(reduce(combine, blocks, None))]})
+        def fold_partition(rows: Iterator) -> list[tuple[bytes]]:
+            return [(_fold_partition(summarize, merge, (pickle.loads(row[0]) for row in rows)),)]
 
-    plainly_named = df.toDF(*[f"_{place}" for place in range(len(df.columns))])
-    summaries = plainly_named.mapInArrow(fold_partition, "summary binary").rdd
-    n_partitions = summaries.getNumPartitions()
-    if n_partitions <= FAN_IN:
-        return reduce(combine, (pickle.loads(row.summary) for row in summaries.collect()), None)
-    depth = math.ceil(math.log(n_partitions, FAN_IN))
-    return summaries.map(lambda row: pickle.loads(row.summary)).treeAggregate(None, combine, combine, depth)
+        fan_in = min(max(FAN_IN_BYTES // summary_bytes, 2), FAN_IN)
+        return _fold_summaries(self._pickled.mapPartitions(fold_partition), merge, fan_in)
+
+
+@contextmanager
+def cached_blocks(df: DataFrame, prepare: Callable[..., tuple] = dense_block) -> Iterator[Blocks]:
+    """Cache what ``prepare`` makes of each Arrow batch's columns, for the length of a ``with`` block.
+
+    Turning rows into blocks costs more than most passes over them, so an iterative fit does it once.
+    Blocks lost with an executor are rebuilt from ``df``.
+    """
+    pickled = _map_to_bytes(df, prepare, partial(map, pickle.dumps)).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    try:
+        yield Blocks(pickled)
+    finally:
+        pickled.unpersist()
 
 
-def map_blocks(transform: Callable[..., np.ndarray], *columns: Column | str) -> Column:
-    """An array column: ``transform`` gets blocks as in ``fold_blocks``, and returns a row for each row.
+def map_blocks(
+    transform: Callable[..., np.ndarray], *columns: Column | str, prepare: Callable[..., tuple] = dense_block
+) -> Column:
+    """An array column: ``transform`` gets what ``prepare`` makes of a block, and returns a row for each row.
 
     NaN in the result becomes null.
     """
@@ -71,7 +124,7 @@ def map_blocks(transform: Callable[..., np.ndarray], *columns: Column | str) ->
     def transform_block(*arrays: pa.Array) -> pa.Array:
         if not len(arrays[0]):
             return pa.array([], pa.list_(pa.float64()))
-        result = np.asarray(transform(*map(to_numpy, arrays)), dtype=np.float64)
+        result = np.asarray(transform(*prepare(*arrays)), dtype=np.float64)
         offsets = np.arange(len(result) + 1, dtype=np.int32) * result.shape[1]
         return pa.ListArray.from_arrays(offsets, pa.array(result.ravel(), from_pandas=True))
 

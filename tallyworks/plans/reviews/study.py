@@ -8,7 +8,8 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.models.text import NaiveBayes, WordLogistic
+from tallyworks.models.text import NaiveBayes
+from tallyworks.models.word_logistic import WordLogistic
 from tallyworks.operators.profiling import null_counts
 from tallyworks.operators.reshape import complete, stack
 from tallyworks.plans.reviews.ratings import VOTES, is_reliable

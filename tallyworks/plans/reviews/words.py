@@ -12,6 +12,7 @@ from tallyworks.functions.hashing import in_holdout
 from tallyworks.functions.strings import word_tokens
 from tallyworks.models import text
 from tallyworks.models.evaluation import confusion_matrix, misclassified
+from tallyworks.models.word_logistic import WordLogistic
 from tallyworks.operators.reshape import stack
 from tallyworks.plans.reviews.ratings import read_reviews
 from tallyworks.runtime import concurrently
@@ -49,7 +50,7 @@ class Corpus:
     def test(self) -> DataFrame:
         return self.distinct().where("is_test")
 
-    def predict(self, model: type[text.NaiveBayes | text.WordLogistic]) -> DataFrame:
+    def predict(self, model: type[text.NaiveBayes | WordLogistic]) -> DataFrame:
         """Fit a kind of model on the training documents, and predict the test documents."""
         return model.fit(self.training()).predict(self.test())
 
@@ -91,7 +92,7 @@ def review_naive_bayes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def review_logistic(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stars that multiclass logistic regression predicts for each held-out review."""
-    predictions = _corpus(spark, sf_dir).predict(text.WordLogistic)
+    predictions = _corpus(spark, sf_dir).predict(WordLogistic)
     return predictions.select(*_REVIEW_NAMES, "probability").withColumnsRenamed(_REVIEW_NAMES)
 
 

@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from functools import partial
 from itertools import accumulate
 
 import numpy as np
@@ -123,8 +124,10 @@ def test_huge_counts_are_expanded_by_several_tasks(frame):
 @pytest.mark.parametrize("partitions", [3, blocks.FAN_IN + 6])
 def test_block_summaries_cover_every_row(spark, partitions):
     df = spark.range(0, 50, numPartitions=partitions).selectExpr("array(double(id), 1D)", "id")
-    sums, n = blocks.fold_blocks(df, lambda matrix, ids: (matrix.sum(axis=0), len(ids)))
-    assert (list(sums), n) == ([1225, 50], 50)
+    with blocks.cached_blocks(df) as kept:
+        for fold in (partial(blocks.fold_blocks, df), kept.fold):
+            sums, n = fold(lambda matrix, ids: (matrix.sum(axis=0), len(ids)))
+            assert (list(sums), n) == ([1225, 50], 50)
     assert blocks.fold_blocks(df.where("id < 0"), lambda *_: 1) is None
 
 

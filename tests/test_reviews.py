@@ -3,7 +3,7 @@ import datetime
 import numpy as np
 import pytest
 
-from tallyworks.models.text import WordLogistic
+from tallyworks.models.word_logistic import WordLogistic
 from tallyworks.plans.reviews import ratings, sql, words
 from tallyworks.plans.reviews.study import run_review_study
 from tallyworks.sources.csv_files import write_csv
@@ -93,7 +93,7 @@ def test_the_logistic_model_reaches_the_optimum(spark, small_sample):
 
 def test_a_vocabulary_beyond_the_limit_is_hashed(spark, sample):
     corpus = words.Corpus(ratings.read_reviews(spark, sample), words.EXTREMES)
-    predictions = to_pandas(WordLogistic.fit(corpus.training(), max_terms=1024, iterations=20).predict(corpus.test()))
+    predictions = to_pandas(WordLogistic.fit(corpus.training(), max_terms=1024, max_passes=20).predict(corpus.test()))
     assert (predictions.label == predictions.prediction).mean() > 0.8
 
 
