@@ -10,9 +10,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.sqltext import array_of, literal
+from tallyworks.functions.sqltext import array_of, literal, lookup
 from tallyworks.operators.encoding import Levels, fit_levels, one_hot
-from tallyworks.operators.reshape import Expressions, unfold
+from tallyworks.operators.reshape import Expressions, melt
 from tallyworks.operators.scaling import NumberSummary, minmax_expressions, summarize_numbers
 from tallyworks.runtime import concurrently
 from tallyworks.stats.moments import feature_array
@@ -79,14 +79,15 @@ class ModelInput:
 
     def sparse_rows(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
         """One row of ``feature`` and ``value`` per number, and one per indicator that is set."""
-        cells = [{"feature": literal(name), "value": sql} for name, sql in minmax_expressions(self.numbers).items()]
+        cells = {name: f"struct({literal(name)}, {sql})" for name, sql in minmax_expressions(self.numbers).items()}
         for column, levels in self.levels.items():
-            name = f"if({levels.code()} IS NULL, NULL, {literal(column + '_')} || {levels.value()})"
-            cells.append({"feature": name, "value": "1D"})
-        return unfold(df, cells or [{"feature": "string(NULL)", "value": "0D"}], keep).where("feature IS NOT NULL")
+            indicator = lookup(dict(zip(levels.values, levels.indicators())), levels.value(), "string")
+            cells[column] = f"struct({indicator}, 1)"
+        rows = melt(df, cells or {"none": "NULL"}, keep, "column", "cell", "struct<feature: string, value: double>")
+        return rows.select(*keep, "cell.*").where("feature IS NOT NULL")
 
 
 def feature_rows(df: DataFrame, names: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """The array ``features`` in long form: one row of ``feature`` and ``value`` per entry."""
-    entries = df.select(*keep, F.posexplode("features").alias("place", "value"))
+    entries = df.select(*keep, F.posexplode_outer("features").alias("place", "value"))
     return entries.selectExpr(*keep, f"{array_of(map(literal, names), 'string')}[place] AS feature", "value")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyworks.functions.sqltext import ident, literal
+
 INTEGER = r"\A[+-]?[0-9]+\z"
 DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(T|\z)"
@@ -13,16 +15,16 @@ BOOLEAN = r"(?i)\A(true|false)\z"
 _PATTERNS = {"int": INTEGER, "bigint": INTEGER, "double": DECIMAL, "date": ISO_DAY, "boolean": BOOLEAN}
 
 
-def parse_as(text: Column, data_type: str) -> Column:
-    """Read ``text`` as a string, int, bigint, double, date or boolean.
+def parse_sql(text: str, data_type: str) -> str:
+    """SQL that reads the expression ``text`` as a string, int, bigint, double, date or boolean.
 
     This is stricter than a cast, which would take `` 7`` for a number, ``2022-1`` for a date and
     ``y`` for true. A time after a date is ignored.
     """
     if data_type == "string":
         return text
-    value = F.substring(text, 1, 10) if data_type == "date" else text
-    return F.when(text.rlike(_PATTERNS[data_type]), value.try_cast(data_type))
+    value = f"left({text}, 10)" if data_type == "date" else text
+    return f"if({text} RLIKE {literal(_PATTERNS[data_type])}, try_cast({value} AS {data_type}), NULL)"
 
 
 def finite(number: Column) -> Column:
@@ -30,9 +32,9 @@ def finite(number: Column) -> Column:
     return F.when(F.abs(number.cast("double")) < float("inf"), number)
 
 
-def coerce_numeric(text: Column) -> Column:
+def coerce_numeric(column: str) -> Column:
     """A finite decimal number, outer spaces ignored; anything else is missing."""
-    return finite(parse_as(F.trim(text), "double"))
+    return finite(F.expr(parse_sql(f"trim({ident(column)})", "double")))
 
 
 def parse_grouped_number(text: Column) -> Column:

@@ -11,12 +11,20 @@ import re
 from collections.abc import Iterable, Mapping
 from numbers import Integral
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 
 def ident(name: str) -> str:
     """A column name, quoted."""
     return "`" + name.replace("`", "``") + "`"
 
 
+def named(expression: str, name: str) -> Column:
+    """An expression as a column. A name that Spark might take for a ``${variable}`` stays out of the SQL."""
+    return F.expr(expression).alias(name) if "$" in name else F.expr(f"{expression} AS {ident(name)}")
+
+
 def literal(value: str | float | bool | None) -> str:
     """A constant. Floats keep every digit, and text cannot break out of its quotes."""
     if value is None:

@@ -26,11 +26,17 @@ def class_documents(documents: DataFrame) -> dict[int, int]:
     return dict(sorted(collect_bounded(documents.groupBy("label").agg(F.sum("copies")), "classes", 1000)))
 
 
+def occurrences(documents: DataFrame, *keep: str) -> DataFrame:
+    """One row for each ``token`` of each document."""
+    # A plain explode makes Spark add a filter for empty arrays, which would tokenise every text again.
+    return documents.select(*keep, F.explode_outer("tokens").alias("token")).where("token IS NOT NULL")
+
+
 def class_token_counts(documents: DataFrame, classes: Sequence[int]) -> DataFrame:
     """Each ``token`` with its ``counts``, one per class, and their sum ``n``."""
     counts = array_of((f"sum(if(label = {label}, copies, 0))" for label in classes), "bigint")
-    occurrences = documents.select("label", "copies", F.explode("tokens").alias("token"))
-    return occurrences.groupBy("token").agg(F.expr(counts).alias("counts"), F.sum("copies").alias("n"))
+    by_token = occurrences(documents, "label", "copies").groupBy("token")
+    return by_token.agg(F.expr(counts).alias("counts"), F.sum("copies").alias("n"))
 
 
 def term_counts(documents: DataFrame, training: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -38,10 +44,10 @@ def term_counts(documents: DataFrame, training: DataFrame, keep: Sequence[str] =
 
     ``term_index`` is the token's place in the sorted vocabulary, and ``n`` its count in the document.
     """
-    frequencies = training.select(F.explode("tokens").alias("token")).groupBy("token").count()
+    frequencies = occurrences(training).groupBy("token").count()
     vocabulary = Lookup(with_row_index(frequencies, "term_index", ["token"]), ["token"], "count")
-    occurrences = documents.select("doc_id", *keep, F.explode("tokens").alias("token"))
-    counts = occurrences.groupBy(*occurrences.columns).agg(F.count("*").cast("int").alias("n"))
+    cells = occurrences(documents, "doc_id", *keep)
+    counts = cells.groupBy(*cells.columns).agg(F.count("*").cast("int").alias("n"))
     return vocabulary.attach(counts).dropna(subset="term_index").select("doc_id", "token", "term_index", "n", *keep)
 
 
@@ -75,8 +81,8 @@ class NaiveBayes:
             f" - count(counts) * {literal(math.log(max(total + self.tokens.size, 1)))}"
             for i, (n, total) in enumerate(zip(self.documents.values(), self.occurrences))
         ]
-        occurrences = documents.select("doc_id", "label", "copies", F.explode_outer("tokens").alias("token"))
-        scored = self.tokens.attach(occurrences).groupBy("doc_id", "label", "copies")
+        tokens = documents.select("doc_id", "label", "copies", F.explode_outer("tokens").alias("token"))
+        scored = self.tokens.attach(tokens).groupBy("doc_id", "label", "copies")
         scored = scored.agg(F.expr(array_of(scores)).alias("scores"))
         return with_best_class(scored, "scores", list(self.documents), "log_score").dropna(subset="prediction")
 

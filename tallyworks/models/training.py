@@ -6,26 +6,34 @@ one cached table serves every model of a cross-validation or a search.
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import Any, Protocol
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.hashing import normal_sql, poisson_sql
 from tallyworks.functions.sqltext import array_of, ident
 from tallyworks.models.base import Fit, Model, Undefined
-from tallyworks.operators.blocks import Blocks, cached_blocks
+from tallyworks.operators.blocks import Blocks, cached_blocks, dense_block, map_blocks, to_numpy
 from tallyworks.operators.sampling import class_sizes, with_balanced_copies
-from tallyworks.runtime import concurrently, materialize, training_partitions
+from tallyworks.runtime import concurrently, materialize, shuffle_width
 
 # A row with more copies than this takes its bootstrap count from the normal limit of the Poisson law.
 _MOST_EXACT_COPIES = 1000
 
+_FEWEST_TASK_ROWS = 6_000
+_MOST_TASK_ROWS = 250_000
+
+_BESIDE_FEATURES = ("label", "weights", "fold")
+
 
 class FeatureSet(Protocol):
     """Fitted features that can be computed for any rows with the right columns."""
@@ -37,27 +45,22 @@ class FeatureSet(Protocol):
         """The array column ``features``, in the order of ``names`` and without nulls."""
 
 
+@dataclass(frozen=True)
 class TrainingSet:
     """The rows that ``training_set`` stores.
 
-    ``frame`` has the key, ``features``, a 0/1 ``label``, ``weights`` and a ``fold``; ``blocks`` has the last four.
+    ``frame`` has the key, ``features``, a 0/1 ``label``, ``weights`` and a ``fold``; ``blocks`` has the last
+    four. ``memo`` keeps the fitted models, and any summaries that are worth keeping between fits.
     """
 
-    def __init__(self, frame: DataFrame, blocks: Blocks, key: str, names: Sequence[str], n_folds: int, n_bags: int):
-        self.frame = frame
-        self.blocks = blocks
-        self.key = key
-        self.names = list(names)
-        self.n_folds = n_folds
-        self.n_bags = n_bags
-        # Fitted models, and summaries that learners want to keep between fits.
-        self.memo: dict[Any, Any] = {}
-
-        def heaviest(matrix: np.ndarray, labels: np.ndarray, weights: np.ndarray, folds: np.ndarray) -> np.ndarray:
-            return np.column_stack([weights[labels == label].max(axis=0, initial=0) for label in (0, 1)])
-
-        found = blocks.fold(heaviest, np.maximum)
-        self._heaviest = np.zeros(((n_folds + 1) * (n_bags + 1), 2)) if found is None else found
+    frame: DataFrame
+    blocks: Blocks
+    key: str
+    names: Sequence[str]
+    n_folds: int
+    n_bags: int
+    highest_weights: np.ndarray
+    memo: dict[Any, Any] = field(default_factory=dict)
 
     @property
     def folds(self) -> range:
@@ -74,7 +77,7 @@ class TrainingSet:
 
     def heaviest(self, fit: Fit) -> np.ndarray:
         """The highest weight of a row of each class in a fit; 0 if the class is absent."""
-        return self._heaviest[self.slot(fit)]
+        return self.highest_weights[self.slot(fit)]
 
     def fit(self, *fits: Fit) -> list[Model]:
         """The models for ``fits``. Different kinds are fitted side by side, and none is fitted twice."""
@@ -89,17 +92,21 @@ class TrainingSet:
             self.memo.update(zip(batch, models))
         return [self.memo[fit] for fit in fits]
 
-    def with_features(self, names: Sequence[str], features: Column) -> AbstractContextManager[TrainingSet]:
-        """The same rows and weights with other features."""
-        return _opened(self.frame.withColumn("features", features), self.key, names, self.n_folds, self.n_bags)
+    @contextmanager
+    def with_features(
+        self, names: Sequence[str], derive: Callable[[np.ndarray], np.ndarray], source: str = "features"
+    ) -> Iterator[TrainingSet]:
+        """The same rows and weights, with the features that ``derive`` makes of the SQL expression ``source``."""
 
+        def prepare(first: pa.Array, *others: pa.Array) -> tuple:
+            return derive(to_numpy(first)), *dense_block(*others)
 
-@contextmanager
-def _opened(frame: DataFrame, key: str, names: Sequence[str], n_folds: int, n_bags: int) -> Iterator[TrainingSet]:
-    with cached_blocks(frame.selectExpr("features", "label", "weights", "fold")) as blocks:
-        yield TrainingSet(frame, blocks, key, names, n_folds, n_bags)
+        frame = self.frame.withColumn("features", map_blocks(derive, F.expr(source)))
+        with cached_blocks(self.frame.selectExpr(source, *_BESIDE_FEATURES), prepare) as blocks:
+            yield replace(self, frame=frame, blocks=blocks, names=names, memo={})
 
 
+@contextmanager
 def training_set(
     rows: DataFrame,
     key: str,
@@ -108,7 +115,7 @@ def training_set(
     balanced: bool = False,
     n_bags: int = 0,
     seed: int = 0,
-) -> AbstractContextManager[TrainingSet]:
+) -> Iterator[TrainingSet]:
     """Checkpoint and cache rows with a unique ``key`` and a 0/1 ``label`` for the length of a ``with`` block.
 
     With ``n_folds``, rows need a ``fold`` from 1. If ``balanced``, the smaller class is upsampled anew
@@ -123,10 +130,19 @@ def training_set(
         outside = ["1", *[f"int(fold != {fold})" for fold in range(1, n_folds + 1)]]
         rows = rows.withColumn("copies", F.expr(array_of(outside, "bigint")))
 
-    placed = rows.repartition(training_partitions(rows.sparkSession, sizes.total()), key).sortWithinPartitions(key)
+    # Fits that run side by side share the cores, so each needs fewer tasks to keep them busy.
+    cores_per_fit = shuffle_width(rows.sparkSession) // (n_folds * n_bags or 1)
+    fewest, most = (math.ceil(sizes.total() / rows_each) for rows_each in (_MOST_TASK_ROWS, _FEWEST_TASK_ROWS))
+    placed = rows.repartition(max(2, fewest, min(most, cores_per_fit)), key).sortWithinPartitions(key)
     weights = F.expr(_bootstrap_weights(key, n_bags, seed) if n_bags else "copies").alias("weights")
     frame = materialize(placed.select(key, features.column(), "label", weights, "fold"))
-    return _opened(frame, key, features.names, n_folds, n_bags)
+
+    highest = np.zeros(((n_folds + 1) * (n_bags + 1), 2))
+    slots = frame.selectExpr("posexplode(weights) AS (slot, weight)", "label").groupBy("slot", "label")
+    for slot, label, weight in slots.max("weight").collect():
+        highest[slot, label] = weight
+    with cached_blocks(frame.selectExpr("features", *_BESIDE_FEATURES)) as blocks:
+        yield TrainingSet(frame, blocks, key, list(features.names), n_folds, n_bags, highest)
 
 
 def _bootstrap_weights(key: str, n_bags: int, seed: int) -> str:

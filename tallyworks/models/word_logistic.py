@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.models.text import class_documents, with_best_class
+from tallyworks.models.text import class_documents, occurrences, with_best_class
 from tallyworks.operators.blocks import cached_blocks, map_blocks
 from tallyworks.operators.joins import BROADCAST_ROWS
 from tallyworks.runtime import concurrently
@@ -38,7 +38,7 @@ class WordLogistic:
 
     @classmethod
     def fit(
-        cls, training: DataFrame, max_terms: int = BROADCAST_ROWS, tolerance: float = 1e-5, max_passes: int = 200
+        cls, training: DataFrame, max_terms: int = BROADCAST_ROWS, tolerance: float = 1e-4, max_passes: int = 200
     ) -> WordLogistic:
         """Minimise the summed log loss plus half the sum of squared weights, with free intercepts.
 
@@ -46,7 +46,7 @@ class WordLogistic:
         terms. Every token still counts, but some then share a weight.
         """
         term = "xxhash64(token)"
-        distinct = training.selectExpr("explode(tokens) AS token").selectExpr(term).distinct().limit(max_terms + 1)
+        distinct = occurrences(training).selectExpr(term).distinct().limit(max_terms + 1)
         documents, found = concurrently(training.sparkSession, partial(class_documents, training), distinct.toArrow)
         classes, terms = list(documents), np.sort(found[0].to_numpy())
         if len(terms) > max_terms:
@@ -113,33 +113,37 @@ def _derivatives(weights: np.ndarray, *block: np.ndarray) -> tuple:
     return -(copies * log_chances * is_target).sum(), slope, curvature
 
 
+def _dot(first: np.ndarray, second: np.ndarray) -> float:
+    return np.einsum("ij,ij", first, second)
+
+
 def _minimize(objective: Callable[[np.ndarray], tuple], point: np.ndarray, tolerance: float, passes: int) -> np.ndarray:
     """L-BFGS (Nocedal, 1980), where ``objective`` gives the value, the gradient and each term's step scale.
 
     It stops once the next step promises less than ``tolerance`` of the value.
     """
     value, slope, scale = objective(point)
-    step = -scale * slope / (np.sqrt(np.vdot(slope, scale * slope)) or 1)
+    step = -scale * slope / (np.sqrt(_dot(slope, scale * slope)) or 1)
     history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_MEMORY)
     for _ in range(passes):
         trial_value, trial_slope, scale = objective(point + step)
-        if trial_value > value + 1e-4 * np.vdot(slope, step):
+        if trial_value > value + 1e-4 * _dot(slope, step):
             step = step / 3
             continue
         change = trial_slope - slope
         point, value, slope = point + step, trial_value, trial_slope
-        if np.vdot(step, change) <= 0:
+        if _dot(step, change) <= 0:
             break
         history.append((step, change))
 
         direction, shares = slope, []
         for moved, turned in reversed(history):
-            shares.append(np.vdot(moved, direction) / np.vdot(moved, turned))
+            shares.append(_dot(moved, direction) / _dot(moved, turned))
             direction = direction - shares[-1] * turned
-        direction = direction * scale * np.vdot(step, change) / np.vdot(change, scale * change)
+        direction = direction * scale * _dot(step, change) / _dot(change, scale * change)
         for (moved, turned), share in zip(history, reversed(shares)):
-            direction = direction + moved * (share - np.vdot(turned, direction) / np.vdot(moved, turned))
+            direction = direction + moved * (share - _dot(turned, direction) / _dot(moved, turned))
         step = -direction
-        if len(history) == _MEMORY and np.vdot(slope, direction) <= tolerance * value:
+        if len(history) == _MEMORY and _dot(slope, direction) <= tolerance * value:
             break
     return point

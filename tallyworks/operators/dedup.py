@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyworks.functions.sqltext import ident
 from tallyworks.operators.joins import BROADCAST_ROWS, join_null_safe
 from tallyworks.operators.ordering import with_row_index
 from tallyworks.runtime import materialize
@@ -35,8 +36,14 @@ def keep_greatest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
 
     Each task keeps only its own best row of a key before the shuffle, so a hot key costs nothing extra.
     """
-    best_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
-    return df.withColumn("_place", F.row_number().over(best_first)).where("_place = 1").drop("_place")
+    others = [column for column in df.columns if column not in (*keys, *order)]
+    best = df.groupBy(_key_hash(keys), *keys).agg(F.max(F.struct(*order, *others)).alias("_best"))
+    return best.selectExpr(*[ident(column) if column in keys else f"_best.{ident(column)}" for column in df.columns])
+
+
+def _key_hash(keys: Sequence[str]) -> Column:
+    """A leading sort key that settles nearly every comparison without a look at the row itself."""
+    return F.xxhash64(*keys)
 
 
 def keep_latest(df: DataFrame, key: str, version: str) -> DataFrame:
@@ -56,7 +63,7 @@ def number_within(
     exact copies are kept apart by the partition they came from.
     """
     descending = [F.desc(column) for column in order]
-    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*descending)).cast("bigint")
+    number = F.row_number().over(Window.partitionBy(_key_hash(keys), *keys).orderBy(*descending)).cast("bigint")
     hot = materialize(key_counts(df, keys).where(F.col("n_rows") > hot_rows).select(*keys))
     n_hot = hot.count()
     if not n_hot:

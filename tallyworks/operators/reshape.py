@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.sqltext import ident, literal
+from tallyworks.functions.sqltext import ident, named
 from tallyworks.runtime import shuffle_width, small_frame
 
 # Names of derived columns, each with the Spark SQL expression that computes it.
@@ -35,7 +35,10 @@ def stack(frames: Mapping[str | int, DataFrame], name: str) -> DataFrame:
 
 
 def unfold(df: DataFrame, rows: Sequence[Expressions], keep: Sequence[str] = ()) -> DataFrame:
-    """Turn each input row into one output row per entry of ``rows``, which all name the same columns."""
+    """Turn each input row into one output row per entry of ``rows``, which all name the same columns.
+
+    For dozens of long expressions ``melt`` is faster: this one becomes a single method, too big to compile.
+    """
     structs = [", ".join(f"{sql} AS {ident(name)}" for name, sql in row.items()) for row in rows]
     generator = "inline(array(" + ", ".join(f"struct({fields})" for fields in structs) + "))"
     return df.selectExpr(*map(ident, keep), generator)
@@ -50,8 +53,8 @@ def melt(
     value_type: str = "double",
 ) -> DataFrame:
     """One row per input row and column, so that a single aggregation serves every column at once."""
-    cells = as_expressions(columns).items()
-    return unfold(df, [{name: literal(column), value: f"cast({sql} AS {value_type})"} for column, sql in cells], keep)
+    cells = [named(f"cast({sql} AS {value_type})", column) for column, sql in as_expressions(columns).items()]
+    return df.unpivot(list(map(ident, keep)), cells, name, value)
 
 
 def melt_levels(

@@ -10,7 +10,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 
 from tallyworks.functions.sqltext import ident, literal
-from tallyworks.operators.reshape import unfold
+from tallyworks.operators.reshape import melt
 
 
 @dataclass(frozen=True)
@@ -87,14 +87,9 @@ def minmax_expressions(summaries: Mapping[str, NumberSummary]) -> dict[str, str]
 
 def scaled_values(df: DataFrame, columns: Iterable[str], keep: Sequence[str], bins: int = 5) -> DataFrame:
     """One row per input row and ``feature``, with its ``filled``, ``minmax``, ``z_score`` and ``bin``."""
-    rows = [
-        {
-            "feature": literal(column),
-            "filled": summary.filled(),
-            "minmax": summary.minmax(),
-            "z_score": summary.z_score(),
-            "bin": summary.bin(bins),
-        }
-        for column, summary in summarize_numbers(df, columns).items()
-    ]
-    return unfold(df, rows, keep)
+    figures = {
+        column: f"struct({found.filled()}, {found.minmax()}, {found.z_score()}, {found.bin(bins)})"
+        for column, found in summarize_numbers(df, columns).items()
+    }
+    fields = "struct<filled: double, minmax: double, z_score: double, bin: int>"
+    return melt(df, figures, keep, value_type=fields).select(*keep, "feature", "value.*")

@@ -64,8 +64,7 @@ def quantify_categories(employees: Employees, warehouse: Warehouse, k: int = 2)
     """
     levels = {name: found.with_mode_fill() for name, found in employees.levels.items()}
     analysis = CategoricalPca.fit(employees.rows, levels, k)
-    values = [f"{sql} AS {name}" for name, sql in analysis.row_values().items()]
-    warehouse.replace("quantified_employees", employees.rows.selectExpr(KEY, *values))
+    warehouse.replace("quantified_employees", analysis.apply(employees.rows, [KEY]))
     return analysis.level_table(warehouse.spark)
 
 

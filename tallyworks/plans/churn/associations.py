@@ -77,8 +77,7 @@ def map_levels(subscribers: Subscribers, warehouse: Warehouse, dimensions: int =
     rows = subscribers.rows.dropna(subset=[*CATEGORICAL, "label"])
     levels = list(fit_levels(rows, [*CATEGORICAL, "churn"]).values())
     analysis = Correspondence.fit(rows, levels, dimensions, positive="churn_Yes")
-    coordinates = [f"{sql} AS {name}" for name, sql in analysis.row_coordinates().items()]
-    warehouse.replace("subscriber_coordinates", rows.selectExpr(KEY, *coordinates))
+    warehouse.replace("subscriber_coordinates", analysis.apply(rows, [KEY]))
     return analysis.level_coordinates(warehouse.spark)
 
 

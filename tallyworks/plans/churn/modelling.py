@@ -6,16 +6,16 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyworks.features.inputs import ExpressionFeatures
-from tallyworks.functions.sqltext import literal
 from tallyworks.models.base import Fit, Model
 from tallyworks.models.evaluation import predicted
 from tallyworks.models.logistic import LinearModel, Logistic
 from tallyworks.models.training import training_set
 from tallyworks.models.validation import out_of_fold
 from tallyworks.operators.encoding import fit_levels, interactions, one_hot
-from tallyworks.operators.reshape import unfold
+from tallyworks.operators.reshape import melt
 from tallyworks.plans.churn.subscribers import CATEGORICAL, KEPT_CATEGORICAL, KEY, N_FOLDS, Subscribers
 from tallyworks.runtime import concurrently, small_frame
 from tallyworks.stats.anova import point_biserial, significant_pairs
@@ -54,12 +54,10 @@ def coefficients(model: Model, names: Sequence[str]) -> Mapping[str, float]:
 def churn_design_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every subscriber's non-zero features in each of the three feature sets."""
     subscribers = Subscribers.read(spark, sf_dir)
-    cells = [
-        {"feature_set": literal(name), "feature": literal(feature), "value": sql}
-        for name, features in feature_sets(subscribers).items()
-        for feature, sql in features.items()
-    ]
-    return unfold(subscribers.rows, cells, [KEY]).where("value != 0").select("feature_set", KEY, "feature", "value")
+    sets = feature_sets(subscribers)
+    values = melt(subscribers.rows, {**sets["all"], **sets["kept"]}, [KEY]).where("value != 0")
+    members = small_frame(spark, [(name, f) for name in sets for f in sets[name]], "feature_set string, feature string")
+    return values.join(F.broadcast(members), "feature").select("feature_set", KEY, "feature", "value")
 
 
 def churn_logistic_coefficients(spark: SparkSession, sf_dir: str, learner: Logistic = Logistic()) -> DataFrame:

@@ -67,7 +67,7 @@ class Subscribers:
         self.rows = raw.withColumns(
             {
                 "monthly_charges": finite(F.col("monthly_charges")),
-                "total_charges": coerce_numeric(F.col("total_charges")),
+                "total_charges": coerce_numeric("total_charges"),
                 "label": yes_no_flag("churn"),
                 "is_test": in_holdout(KEY, TEST_SHARE, SPLIT_SEED),
             }

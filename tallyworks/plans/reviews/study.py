@@ -16,6 +16,7 @@ from tallyworks.plans.reviews.ratings import VOTES, is_reliable
 from tallyworks.plans.reviews.words import EXTREMES, Corpus
 from tallyworks.runtime import concurrently, materialize
 from tallyworks.sources.csv_files import read_csv_by_name
+from tallyworks.sources.tables import spread_if_small
 from tallyworks.sources.warehouse import Warehouse
 
 REVIEW_TYPES = {"review_id": "bigint", "stars": "int", "review_text": "string", **dict.fromkeys(VOTES, "int")}
@@ -31,7 +32,8 @@ def run_review_study(csv_path: str, warehouse: Warehouse) -> DataFrame:
     the naive Bayes ``confusion`` counts, and the extremes' ``misjudged_reviews`` and ``predictive_tokens``.
     """
     spark = warehouse.spark
-    reviews = warehouse.replace("reviews", read_csv_by_name(spark, csv_path, REVIEW_TYPES))
+    stored = warehouse.replace("reviews", read_csv_by_name(spark, csv_path, REVIEW_TYPES))
+    reviews = spread_if_small(stored, *warehouse.paths("reviews"))
     extremes = Corpus(reviews, EXTREMES)
     corpora = {"all": Corpus(reviews), "extremes": extremes, "reliable": Corpus(reviews.where(is_reliable()))}
 
@@ -53,7 +55,7 @@ def run_review_study(csv_path: str, warehouse: Warehouse) -> DataFrame:
     confusion = {subset: corpus.confusion(predictions[subset, "naive_bayes"]) for subset, corpus in corpora.items()}
     tables = {
         "accuracy": accuracy.select("subset", "model", "n_train", "n_test", "accuracy"),
-        "null_counts": null_counts(reviews),
+        "null_counts": null_counts(stored),
         "confusion": stack(confusion, "subset"),
         "misjudged_reviews": extremes.misjudged(predictions["extremes", "naive_bayes"]),
         "predictive_tokens": extremes.telling_tokens(),

@@ -44,11 +44,13 @@ class Corpus:
 
     def distinct(self) -> DataFrame:
         """Each review once, training or test, with its number of copies."""
-        once = self.rows.groupBy(*self.rows.columns).agg(F.count("*").alias("copies"))
+        # Rows with one id are copies. Grouping by the id alone lets later steps per review reuse this shuffle.
+        fields = [F.first(column).alias(column) for column in self.rows.columns[1:]]
+        once = self.rows.groupBy("doc_id").agg(*fields, F.count("*").alias("copies"))
         return once.withColumn("tokens", _tokens())
 
     def test(self) -> DataFrame:
-        return self.distinct().where("is_test")
+        return self.distinct().where(in_holdout("doc_id", TEST_SHARE, SPLIT_SEED))
 
     def predict(self, model: type[text.NaiveBayes | WordLogistic]) -> DataFrame:
         """Fit a kind of model on the training documents, and predict the test documents."""

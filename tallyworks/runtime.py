@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -21,9 +20,6 @@ from tallyworks.errors import SizeLimitError
 MAX_SUMMARY_ROWS = 100_000
 MAX_CONCURRENT_JOBS = 16
 
-_MIN_TRAINING_ROWS = 6_000
-_MAX_TRAINING_ROWS = 500_000
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every machine can reach: ``spark.checkpoint.dir``.
@@ -67,12 +63,6 @@ def shuffle_width(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def training_partitions(spark: SparkSession, n_rows: int) -> int:
-    """Partitions for rows that a fit passes over many times: enough to fill the cores, but none tiny."""
-    worth_a_task = min(math.ceil(n_rows / _MIN_TRAINING_ROWS), shuffle_width(spark))
-    return max(2, worth_a_task, math.ceil(n_rows / _MAX_TRAINING_ROWS))
-
-
 def collect_bounded(df: DataFrame, what: str, limit: int = MAX_SUMMARY_ROWS) -> list[Row]:
     """All rows of a summary table. It fails, and never truncates, if there are more than ``limit``."""
     rows = df.coalesce(1).take(limit + 1)

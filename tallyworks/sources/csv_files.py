@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyworks.functions.parsing import DECIMAL, INTEGER, parse_as
+from tallyworks.functions.parsing import DECIMAL, INTEGER, parse_sql
 from tallyworks.functions.sqltext import ident, literal
+from tallyworks.operators.reshape import unfold
 
 # Naming a non-character as the null token leaves unquoted empty fields null and "" as empty text.
-READ_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "nullValue": "￿"}
+READ_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "nullValue": "\uffff"}
 WRITE_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -46,20 +47,20 @@ def type_records(records: DataFrame, types: Mapping[str, str], null_tokens: Coll
     Two columns are added, both null for a good record: ``bad_fields`` names the fields that could
     not be read, and ``raw_record`` holds the record's original text fields as JSON.
     """
-    present = records.withColumn("raw_record", F.struct(*types)).withColumns(
-        {name: F.when(~F.col(name).isin(*null_tokens), F.col(name)) for name in types}
-    )
-    converted = [name for name, kind in types.items() if kind != "string"]
-    parsed = present.withColumns({f"_typed_{name}": parse_as(F.col(name), types[name]) for name in converted})
+    tokens = ", ".join(map(literal, null_tokens))
+    typed = {name: f"if({ident(name)} IN ({tokens}), NULL, {parse_sql(ident(name), kind)})" for name, kind in types.items()}
     failures = [
-        F.expr(f"if({ident(name)} IS NOT NULL AND {ident('_typed_' + name)} IS NULL, {literal(name)}, NULL)")
-        for name in converted
+        f"if({ident(name)} NOT IN ({tokens}) AND _typed_{place} IS NULL, {literal(name)}, NULL)"
+        for place, name in enumerate(types)
+        if types[name] != "string"
     ]
-    checked = parsed.withColumn("bad_fields", F.nullif(F.concat_ws(",", *failures), F.lit("")))
-    return checked.select(
-        *[F.col(f"_typed_{name}").alias(name) if name in converted else name for name in records.columns],
-        "bad_fields",
-        F.when(F.col("bad_fields").isNotNull(), F.to_json("raw_record")).alias("raw_record"),
+    # Passing the values through a generator keeps Spark from converting them again for each later filter.
+    converted = unfold(records, [{f"_typed_{place}": sql for place, sql in enumerate(typed.values())}], records.columns)
+    sources = {name: f"_typed_{place} AS {ident(name)}" for place, name in enumerate(types)}
+    return converted.selectExpr(
+        *[sources.get(name, ident(name)) for name in records.columns],
+        f"nullif(concat_ws({', '.join([literal(','), *failures])}), '') AS bad_fields",
+        f"if(bad_fields IS NULL, NULL, to_json(struct({', '.join(map(ident, types))}))) AS raw_record",
     )
 
 
@@ -86,4 +87,4 @@ def infer_column_types(records: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _all_fit(value: str, data_type: str) -> str:
-    return f"count(try_cast(if({value} RLIKE {literal(INTEGER)}, {value}, NULL) AS {data_type})) = count({value})"
+    return f"count(if({value} RLIKE {literal(INTEGER)}, try_cast({value} AS {data_type}), NULL)) = count({value})"

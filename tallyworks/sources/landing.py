@@ -15,7 +15,6 @@ from urllib.parse import unquote, urlsplit
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.sqltext import ident
 from tallyworks.functions.strings import before_first, file_name
 from tallyworks.sources.csv_files import READ_OPTIONS
 from tallyworks.sources.filesystem import Location
@@ -65,12 +64,9 @@ class TableLanding:
         records = self.documents(pattern).select(
             "file_path", F.explode(F.regexp_extract_all(after_header, F.lit(_RECORD), 1)).alias("record")
         )
-        fields = F.from_csv("record", _text_schema(len(columns)), {"escape": '"'})
-        return (
-            records.where(F.col("record") != "")
-            .select(fields.alias("fields"), "file_path")
-            .selectExpr(*[f"fields._{i} AS {ident(name)}" for i, name in enumerate(columns)], "file_path")
-        )
+        # As a generator's output the fields are parsed once; a projection would be copied into every filter.
+        fields = F.inline(F.array(F.from_csv("record", _text_schema(len(columns)), {"escape": '"'})))
+        return records.where("record != ''").select(fields, "file_path").toDF(*columns, "file_path")
 
 
 class FolderLanding:

@@ -10,17 +10,21 @@ from tallyworks.sources.filesystem import Location
 _BYTES_PER_CORE = 16 << 20
 
 
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
-    """Read a table.
+def spread_if_small(table: DataFrame, path: str) -> DataFrame:
+    """Ready the table stored at ``path`` for expensive per-row work.
 
-    Set ``spread`` before expensive per-row work. A table too small to give every core a split of
-    its own is then dealt out evenly; a larger one is never shuffled.
+    One too small to give every core a split of its own is dealt out evenly; a larger one is never shuffled.
     """
+    spark = table.sparkSession
+    is_small = Location(spark, path).size() < shuffle_width(spark) * _BYTES_PER_CORE
+    return table.repartition(shuffle_width(spark)) if is_small else table
+
+
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
+    """Read a table, optionally through ``spread_if_small``."""
     path = f"{folder}/{name}.parquet"
     table = spark.read.parquet(path)
-    if spread and Location(spark, path).size() < shuffle_width(spark) * _BYTES_PER_CORE:
-        return table.repartition(shuffle_width(spark))
-    return table
+    return spread_if_small(table, path) if spread else table
 
 
 def stream_table(

@@ -83,7 +83,7 @@ class Warehouse:
         if part is None:
             df.write.parquet(path)
             return {"": folder}
-        df.withColumn(_PART, part).write.partitionBy(_PART).parquet(path)
+        df.withColumn(_PART, part).hint("rebalance", _PART).write.partitionBy(_PART).parquet(path)
         children = [child for child in Location(self.spark, path).names() if child.startswith(f"{_PART}=")]
         return {child.partition("=")[2]: f"{folder}/{child}" for child in children}
 

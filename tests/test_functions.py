@@ -39,12 +39,12 @@ def apply(frame):
     ],
 )
 def test_parsing_is_strict(apply, data_type, cases):
-    assert apply(lambda text: parsing.parse_as(text, data_type), cases) == list(cases.values())
+    assert apply(lambda _: F.expr(parsing.parse_sql("x", data_type)), cases) == list(cases.values())
 
 
 def test_coerced_numbers_are_finite_or_missing(apply):
     cases = {" 12.5 ": 12.5, "-1E2": -100.0, " ": None, "n/a": None, "1,204.50": None, "1e999": None, None: None}
-    assert apply(parsing.coerce_numeric, cases) == list(cases.values())
+    assert apply(lambda _: parsing.coerce_numeric("x"), cases) == list(cases.values())
 
 
 def test_grouped_numbers(apply):
