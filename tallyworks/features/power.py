@@ -84,7 +84,8 @@ def _likeliest_lambdas(counts: DataFrame) -> dict[str, float]:
         tries = [(name, means[name], best[name] + i * step) for name in best for i in range(-_STEPS, _STEPS + 1)]
         grid = small_frame(counts.sparkSession, tries, "feature string, mean double, power double")
         scored = (
-            counts.join(F.broadcast(grid.where(f"abs(power) <= {LAMBDA_LIMIT}").withColumn("origin", origin)), "feature")
+            counts.join(F.broadcast(grid.withColumn("origin", origin)), "feature")
+            .where(f"abs(power) <= {LAMBDA_LIMIT}")
             .selectExpr("feature", "power", "value", "n_rows", deviation)
             .groupBy("feature", "power")
             .agg(F.expr(f"{likelihood} AS likelihood"))

@@ -39,11 +39,10 @@ def normal_sql(*inputs: str) -> str:
     return f"(sqrt(-2 * ln({uniform_sql(*inputs, '1')})) * cos(2 * pi() * {uniform_sql(*inputs, '2')}))"
 
 
-def poisson_sql(rate: float, *inputs: str) -> str:
-    """SQL for a Poisson count, found by looking a uniform number up in the cumulative distribution."""
+def poisson_sql(rate: float, draw: str) -> str:
+    """SQL for a Poisson count, found by looking the uniform number ``draw`` up in the cumulative distribution."""
     counts = range(int(rate + 10 * math.sqrt(rate)) + 10)
     cumulative = list(accumulate(math.exp(k * math.log(rate) - rate - math.lgamma(k + 1)) for k in counts))
     steps = cumulative[: bisect_left(cumulative, 1 - 1e-12) + 1]
-    draw = uniform_sql(*inputs)
     cases = " ".join(f"WHEN {draw} < {literal(bound)} THEN {k}" for k, bound in enumerate(steps))
     return f"(CASE {cases} ELSE {len(steps)} END)"

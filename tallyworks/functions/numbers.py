@@ -15,8 +15,3 @@ def percent(part: str, whole: str) -> Column:
 def per_hundred(part: str, whole: str) -> Column:
     """``100 * part / whole``, unrounded; null if ``whole`` is 0."""
     return F.try_divide(F.col(part) * 100.0, F.col(whole))
-
-
-def ratio_or_zero(part: Column, whole: Column) -> Column:
-    """``part / whole``, or 0 if ``whole`` is 0."""
-    return F.coalesce(F.try_divide(part, whole), F.lit(0.0))

@@ -31,6 +31,10 @@ class Learner(ABC):
     def fit_many(cls, data: TrainingSet, fits: Sequence[Fit]) -> list[Model]:
         """One model for each of ``fits``, whose learners are all of this class."""
 
+    def stand_in(self, width: int, classes: Sequence[int]) -> Model:
+        """The model to use when there are no features, or when ``classes`` lacks one of the two."""
+        return Constant(width)
+
 
 class Fit(NamedTuple):
     """A model to be fitted: without which fold, on which bootstrap sample, and on which features.
@@ -56,17 +60,22 @@ class BlockModel(ABC):
 
 
 @dataclass(frozen=True)
-class Undefined(BlockModel):
-    """Stands in where the training rows define no model, as when they lack a class. It scores null."""
+class Constant(BlockModel):
+    """Stands in where the training rows define no model. Without a ``chance`` of class 1 it scores null."""
 
     width: int
+    chance: float = np.nan
 
     @property
     def importances(self) -> np.ndarray:
         return np.zeros(self.width)
 
+    def probability(self, matrix: np.ndarray) -> np.ndarray:
+        return np.full(len(matrix), self.chance)
+
     def log_odds(self, matrix: np.ndarray) -> np.ndarray:
-        return np.full(len(matrix), np.nan)
+        with np.errstate(divide="ignore"):
+            return np.log(self.probability(matrix)) - np.log1p(-self.chance)
 
 
 @dataclass(frozen=True)

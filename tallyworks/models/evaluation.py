@@ -9,14 +9,11 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.numbers import ratio_or_zero
 from tallyworks.operators.ordering import running_totals
 from tallyworks.operators.reshape import complete, unfold
 
 THRESHOLDS = ("0.4", "0.5", "0.6", "0.7")
 
-_MEASURES = ("precision", "recall", "f1")
-
 
 def predicted(score: Column | str) -> Column:
     """1 for a score above one half, else 0; null for a null score."""
@@ -41,30 +38,28 @@ def class_report(counts: DataFrame, classes: Sequence[int], by: Sequence[str] =
     There is a ``line`` for each class, one for their plain mean and one for their mean weighted by
     support. A ratio with nothing to divide by is 0.
     """
-
-    def total(condition: str) -> Column:
-        return F.expr(f"sum(if({condition}, n, 0))")
-
-    n_all = F.sum("n")
-    support = {value: total(f"label = {value}") for value in classes}
-    measures = {}
-    for value in classes:
-        right, called = total(f"label = {value} AND prediction = {value}"), total(f"prediction = {value}")
-        divisors = (called, support[value], (called + support[value]) / 2)
-        measures[value] = [ratio_or_zero(right, divisor) for divisor in divisors]
-
-    def line(name: str, shares: dict[int, Column | float], rows: Column) -> Column:
-        means = [sum(measures[value][i] * share for value, share in shares.items()) for i in range(len(_MEASURES))]
-        named = [mean.alias(measure) for mean, measure in zip(means, _MEASURES)]
-        return F.struct(F.lit(name).alias("line"), *named, rows.alias("support"))
+    margins, measures = [F.expr("sum(n) AS n"), F.expr("sum(if(label = prediction, n, 0)) / sum(n) AS accuracy")], []
+    for i, value in enumerate(classes):
+        margins += [
+            F.expr(f"sum(if(label = {value} AND prediction = {value}, n, 0)) AS right_{i}"),
+            F.expr(f"sum(if(prediction = {value}, n, 0)) AS called_{i}"),
+            F.expr(f"sum(if(label = {value}, n, 0)) AS support_{i}"),
+        ]
+        divisors = {"precision": f"called_{i}", "recall": f"support_{i}", "f1": f"(called_{i} + support_{i}) / 2"}
+        measures.append({name: f"coalesce(try_divide(right_{i}, {sql}), 0)" for name, sql in divisors.items()})
+
+    def mean(share: str) -> dict[str, str]:
+        return {
+            name: " + ".join(f"{of_class[name]} * {share.format(i)}" for i, of_class in enumerate(measures))
+            for name in measures[0]
+        }
 
     lines = [
-        *[line(str(value), {value: 1.0}, support[value]) for value in classes],
-        line("macro", dict.fromkeys(classes, 1 / len(classes)), n_all),
-        line("weighted", {value: support[value] / n_all for value in classes}, n_all),
+        *[{"line": f"'{value}'", **measures[i], "support": f"support_{i}"} for i, value in enumerate(classes)],
+        {"line": "'macro'", **mean(f"1 / {len(classes)}"), "support": "n"},
+        {"line": "'weighted'", **mean("support_{} / n"), "support": "n"},
     ]
-    report = counts.groupBy(*by).agg(F.array(*lines).alias("lines"), (total("label = prediction") / n_all).alias("accuracy"))
-    return report.select(*by, F.inline("lines"), "accuracy")
+    return unfold(counts.groupBy(*by).agg(*margins), [{**line, "accuracy": "accuracy"} for line in lines], by)
 
 
 def at_thresholds(scored: DataFrame, thresholds: Sequence[str] = THRESHOLDS) -> DataFrame:

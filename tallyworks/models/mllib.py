@@ -6,12 +6,13 @@ from abc import abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from statistics import fmean
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import GBTClassifier, MultilayerPerceptronClassifier, RandomForestClassifier
 from pyspark.sql import functions as F
 
-from tallyworks.models.base import Fit, Learner, VectorModel, with_vector
+from tallyworks.models.base import Constant, Fit, Learner, VectorModel, with_vector
 from tallyworks.models.training import TrainingSet
 from tallyworks.operators.reshape import repeat_rows
 from tallyworks.runtime import concurrently
@@ -29,6 +30,9 @@ class _VectorLearner(Learner):
     def fit_many(cls, data: TrainingSet, fits: Sequence[Fit]) -> list[VectorModel]:
         return concurrently(data.frame.sparkSession, *[partial(_fit_one, data, fit) for fit in fits])
 
+    def stand_in(self, width: int, classes: Sequence[int]) -> Constant:
+        return Constant(width, fmean(classes or (0, 1)))
+
 
 def _fit_one(data: TrainingSet, fit: Fit) -> VectorModel:
     estimator = fit.learner.estimator(len(data.columns(fit))).setFeaturesCol("_vector")

@@ -19,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.hashing import normal_sql, poisson_sql
+from tallyworks.functions.hashing import normal_sql, poisson_sql, uniform_sql
 from tallyworks.functions.sqltext import array_of, ident
-from tallyworks.models.base import Fit, Model, Undefined
+from tallyworks.models.base import Fit, Model
 from tallyworks.operators.blocks import Blocks, cached_blocks, dense_block, map_blocks, to_numpy
 from tallyworks.operators.sampling import class_sizes, with_balanced_copies
 from tallyworks.runtime import concurrently, materialize, shuffle_width
@@ -83,8 +83,9 @@ class TrainingSet:
         """The models for ``fits``. Different kinds are fitted side by side, and none is fitted twice."""
         pending = defaultdict(list)
         for fit in dict.fromkeys(fits):
-            if not (self.columns(fit) and self.heaviest(fit).all()):
-                self.memo[fit] = Undefined(len(self.columns(fit)))
+            width, classes = len(self.columns(fit)), np.flatnonzero(self.heaviest(fit)).tolist()
+            if not width or len(classes) < 2:
+                self.memo[fit] = fit.learner.stand_in(width, classes)
             elif fit not in self.memo:
                 pending[type(fit.learner)].append(fit)
         steps = [partial(kind.fit_many, self, batch) for kind, batch in pending.items()]
@@ -148,7 +149,8 @@ def training_set(
 def _bootstrap_weights(key: str, n_bags: int, seed: int) -> str:
     """SQL for each entry of ``copies``, followed by its count in each bag: one Poisson draw per copy."""
     inputs = (ident(key), "held_out", "bag", str(seed))
+    of_one_copy = poisson_sql(1, uniform_sql(*inputs, "copy"))
     return f"""flatten(transform(copies, (n, held_out) -> transform(sequence(0, {n_bags}), bag -> CASE
         WHEN bag = 0 OR n = 0 THEN n
         WHEN n > {_MOST_EXACT_COPIES} THEN bigint(rint(n + sqrt(n) * {normal_sql(*inputs)}))
-        ELSE aggregate(sequence(1, n), 0L, (drawn, copy) -> drawn + {poisson_sql(1, *inputs, "copy")}) END)))"""
+        ELSE aggregate(sequence(1, n), 0L, (drawn, copy) -> drawn + {of_one_copy}) END)))"""

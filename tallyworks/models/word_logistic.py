@@ -64,7 +64,7 @@ class WordLogistic:
         with cached_blocks(training.selectExpr(_hashes(term), "label", "copies"), prepare) as blocks:
 
             def objective(point: np.ndarray) -> tuple:
-                loss, slope, curvature = blocks.fold(partial(_derivatives, point), summary_bytes=2 * point.nbytes)
+                loss, slope, curvature = blocks.fold(partial(_derivatives, point), summary_bytes=point.nbytes)
                 return loss + (penalty * point**2).sum() / 2, slope + penalty * point, 1 / (1 + curvature / 10)
 
             return cls(classes, term, terms, _minimize(objective, weights, tolerance, max_passes))
@@ -76,7 +76,8 @@ class WordLogistic:
             F.expr(_hashes(self.term)),
             prepare=partial(_sparse_counts, self.terms),
         )
-        scored = documents.where(F.lit(bool(self.classes))).select("doc_id", "label", "copies", chances.alias("chances"))
+        scored = documents.select("doc_id", "label", "copies", chances.alias("chances"))
+        scored = scored if self.classes else scored.limit(0)
         return with_best_class(scored, "chances", self.classes, "probability")
 
 
@@ -106,7 +107,7 @@ def _derivatives(weights: np.ndarray, *block: np.ndarray) -> tuple:
     chances, is_target = np.exp(log_chances), np.arange(len(weights))[:, None] == targets
 
     def by_term(per_row: np.ndarray, factor: np.ndarray) -> np.ndarray:
-        return np.bincount(columns, factor * (copies * per_row)[rows], weights.shape[1])
+        return np.bincount(columns, factor * (copies * per_row)[rows], weights.shape[1]).astype(np.float32)
 
     slope = np.stack([by_term(errors, counts) for errors in chances - is_target])
     curvature = by_term((chances * (1 - chances)).mean(axis=0), counts.astype(float) ** 2)

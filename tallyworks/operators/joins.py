@@ -50,6 +50,7 @@ class Lookup:
         for key in self._keys:
             settled |= F.col(key).isNull()
         salted = answered.withColumn("_salt", F.when(settled, F.spark_partition_id()).otherwise(-1))
+        # The table's salt is exploded, not a constant, or Spark would take it out of the join key.
         rest = self.table.select(*self._keys, F.explode(F.lit([-1])).alias("_salt"), values.alias("_rest"))
         joined = salted.join(rest, [*self._keys, "_salt"], "left")
         return joined.select(*rows.columns, F.coalesce("_frequent", "_rest").alias("_found")).select(

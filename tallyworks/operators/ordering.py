@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyworks.runtime import materialize
@@ -17,6 +17,30 @@ from tallyworks.runtime import materialize
 _SLICES_PER_PARTITION = 8
 
 
+def _in_ranges(df: DataFrame, order: Sequence[Column | str], by: Sequence[str]) -> DataFrame:
+    """The rows sorted into ranges, each with its range's ``_number`` and a ``_place`` that counts up inside it.
+
+    They are checkpointed, because sampled range boundaries could differ from one read to the next.
+    """
+    ranged = df.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    marks = {"_number": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    return materialize(ranged.withColumns(marks))
+
+
+def _with_slice(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One struct names a group's slice for windows and joins alike, and lets null groups match."""
+    return df.withColumn("_slice", F.struct(*by, "_number")).drop("_number")
+
+
+def _slices_of_group(by: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*[F.col("_slice")[column] for column in by])
+
+
+def _sum_of_earlier_slices(total: str, by: Sequence[str]) -> Column:
+    earlier = _slices_of_group(by).orderBy("_slice._number").rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(total).over(earlier), F.lit(0))
+
+
 def running_totals(
     df: DataFrame,
     order: Sequence[Column | str],
@@ -26,25 +50,18 @@ def running_totals(
 ) -> DataFrame:
     """For each name in ``totals``, add the sum up to each row, and the group's whole sum as ``<name>_all``.
 
-    Rows that tie in ``order`` are added one at a time, in no particular order. ``slices`` is an
-    expression that never decreases along the order and spreads rows evenly. Without it, rows are range
-    partitioned and checkpointed, because sampled range boundaries could differ between the two reads.
+    Rows that tie in ``order`` are added one at a time, in no particular order. Rows are range partitioned
+    unless ``slices`` is given: an expression that never decreases along the order and spreads rows evenly.
     """
-    if slices is None:
-        df = materialize(df.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
-        slices = F.col("_slice")
-    # One struct serves as the window's and the join's key: nulls match, and both share a shuffle.
-    sliced = df.withColumn("_slice", F.struct(*by, slices.alias("_number")))
-
-    group = Window.partitionBy(*[F.col("_slice")[column] for column in by])
-    earlier = group.orderBy("_slice._number").rowsBetween(Window.unboundedPreceding, -1)
+    numbered = _in_ranges(df, order, by).drop("_place") if slices is None else df.withColumn("_number", slices)
+    sliced = _with_slice(numbered, by)
     offsets = (
         sliced.groupBy("_slice")
         .agg(*[F.sum(value).alias(name) for name, value in totals.items()])
         .select(
             "_slice",
-            *[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"_before_{name}") for name in totals],
-            *[F.sum(name).over(group).alias(f"{name}_all") for name in totals],
+            *[_sum_of_earlier_slices(name, by).alias(f"_before_{name}") for name in totals],
+            *[F.sum(name).over(_slices_of_group(by)).alias(f"{name}_all") for name in totals],
         )
     )
     so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
@@ -57,16 +74,15 @@ def running_totals(
 
 
 def with_row_index(
-    df: DataFrame,
-    name: str,
-    order: Sequence[Column | str],
-    by: Sequence[str] = (),
-    start: int = 0,
-    slices: Column | None = None,
+    df: DataFrame, name: str, order: Sequence[Column | str], by: Sequence[str] = (), start: int = 0
 ) -> DataFrame:
     """Number the rows of each group, or of the whole table, from ``start`` without gaps."""
-    counted = running_totals(df, order, {name: F.lit(1)}, by, slices)
-    return counted.withColumn(name, F.col(name) + (start - 1)).drop(f"{name}_all")
+    sliced = _with_slice(_in_ranges(df, order, by), by)
+    sizes = sliced.groupBy("_slice").agg(F.count("*").alias("_rows"), F.min("_place").alias("_first"))
+    shifts = sizes.select("_slice", (_sum_of_earlier_slices("_rows", by) - F.col("_first")).alias("_shift"))
+    # Without groups there is one shift per partition, and the rows stay where and as they were sorted.
+    shifted = sliced.join(shifts if by else F.broadcast(shifts), "_slice")
+    return shifted.withColumn(name, F.expr(f"_place + _shift + {start}")).drop("_slice", "_place", "_shift")
 
 
 def with_digest_index(df: DataFrame, name: str, digest: Column, key: str, by: Sequence[str] = ()) -> DataFrame:

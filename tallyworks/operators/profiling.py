@@ -97,7 +97,12 @@ def null_counts(df: DataFrame) -> DataFrame:
     """Each column's type and number of nulls, with the table's row count."""
     counts = df.selectExpr("count(*) AS _rows", *[f"count({ident(name)}) AS {ident(name)}" for name in df.columns])
     rows = [
-        {"column_name": literal(name), "data_type": literal(kind), "n_rows": "_rows", "n_null": f"_rows - {ident(name)}"}
+        {
+            "column_name": literal(name),
+            "data_type": literal(kind),
+            "n_rows": "_rows",
+            "n_null": f"_rows - {ident(name)}",
+        }
         for name, kind in df.dtypes
     ]
     return unfold(counts, rows)

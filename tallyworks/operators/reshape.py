@@ -64,7 +64,9 @@ def melt_levels(
     return melt(df, columns, keep, name, "level", "string")
 
 
-def complete(df: DataFrame, keys: str, expected: Iterable[Sequence], fill: Mapping[str, Any] | None = None) -> DataFrame:
+def complete(
+    df: DataFrame, keys: str, expected: Iterable[Sequence], fill: Mapping[str, Any] | None = None
+) -> DataFrame:
     """One row for each ``expected`` key of a small aggregate, whose key columns ``keys`` declares.
 
     Where ``df`` has no such row, its other columns are null or take their value in ``fill``.

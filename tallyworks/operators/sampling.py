@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.hashing import poisson_sql, seeded_digest
+from tallyworks.functions.hashing import poisson_sql, seeded_digest, uniform_sql
 from tallyworks.functions.sqltext import array_of, ident
 from tallyworks.operators.ordering import with_digest_index
 from tallyworks.operators.reshape import repeat_rows, unfold
@@ -40,10 +40,12 @@ def bootstrap_counts(df: DataFrame, key: str, factors: Sequence[int], seed: int)
     rows, and needs neither a row count nor a shuffle.
     """
     samples = [
-        {"sample_no": str(number), "factor": str(factor), "copies": poisson_sql(factor, ident(key), f"{seed}, {number}")}
+        {"sample_no": str(number), "factor": str(factor), "draw": uniform_sql(ident(key), str(seed), str(number))}
         for number, factor in enumerate(factors, start=1)
     ]
-    return unfold(df, samples, [key]).select("sample_no", key, "factor", "copies")
+    copies = " ".join(f"WHEN {factor} THEN {poisson_sql(factor, 'draw')}" for factor in sorted(set(factors)))
+    draws = unfold(df, samples, [key])
+    return draws.selectExpr("sample_no", ident(key), "factor", f"CASE factor {copies} END AS copies")
 
 
 def class_sizes(df: DataFrame) -> Counter[tuple[int, int]]:

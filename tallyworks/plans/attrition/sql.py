@@ -17,16 +17,19 @@ def _long(columns: tuple[str, ...], name: str, data_type: str) -> str:
 _NUMBERS = _long(NUMERIC, "x", "BIGINT")
 _LEVELS = _long(CATEGORICAL, "level", "VARCHAR")
 _QUARTILES = "quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3"
+_INTEGERS = (*NUMERIC, *GRADES, "employee_count", "standard_hours")
 
 EMPLOYEE_NUMERIC_SUMMARY = f"""
 SELECT feature AS column_name, count(x) AS n, avg(x) AS mean, stddev_samp(x) AS stddev, min(x) AS min_value,
        {_QUARTILES}, max(x) AS max_value,
        avg(x) FILTER (label = 1) AS mean_left, avg(x) FILTER (label = 0) AS mean_stayed
-FROM {_long((*NUMERIC, *GRADES, "employee_count", "standard_hours"), "x", "DOUBLE")} GROUP BY feature
+FROM (SELECT unnest({list(_INTEGERS)}) AS feature) LEFT JOIN {_long(_INTEGERS, "x", "DOUBLE")} USING (feature)
+GROUP BY feature
 """
 
 EMPLOYEE_COLUMN_PROFILE = """
-SELECT column_name, CASE column_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' ELSE 'string' END AS data_type,
+SELECT column_name,
+       CASE column_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' ELSE 'string' END AS data_type,
        (SELECT count(*) FROM employees) - count(level) AS n_null, count(DISTINCT level) AS n_distinct,
        CASE WHEN n_distinct <= 1 THEN 'constant' WHEN n_distinct = (SELECT count(*) FROM employees) THEN 'identifier'
             ELSE 'informative' END AS verdict
@@ -37,7 +40,9 @@ GROUP BY column_name, column_type
 """
 
 EMPLOYEE_HISTOGRAMS = f"""
-WITH ranges AS (SELECT feature, min(x) AS low, max(x) - min(x) AS width FROM {_NUMBERS} GROUP BY ALL HAVING count(x) > 0),
+WITH ranges AS (
+    SELECT feature, min(x) AS low, max(x) - min(x) AS width FROM {_NUMBERS} GROUP BY ALL HAVING count(x) > 0
+),
 counts AS (
     SELECT feature, if(width = 0, 1, least((x - low) * 10 // width + 1, 10)) AS bin, count(*) AS n
     FROM {_NUMBERS} JOIN ranges USING (feature) WHERE x IS NOT NULL GROUP BY ALL
@@ -86,11 +91,13 @@ WITH levels AS (
     SELECT feature, bin::VARCHAR, label FROM ({EMPLOYEE_SCALED_VALUES}) JOIN {_EMPLOYEES} USING (employee_number)
 ), cells AS (
     SELECT feature, count(*) AS cell, sum(cell) OVER (PARTITION BY feature) AS total,
-           sum(cell) OVER (PARTITION BY feature, level) AS of_level, sum(cell) OVER (PARTITION BY feature, label) AS of_label
+           sum(cell) OVER (PARTITION BY feature, level) AS of_level,
+           sum(cell) OVER (PARTITION BY feature, label) AS of_label
     FROM levels WHERE level IS NOT NULL AND label IS NOT NULL GROUP BY feature, level, label
 )
 SELECT feature, coalesce(max(total), 0)::BIGINT AS n,
-       greatest(sum(cell / total * ln(cell * total / (of_level * of_label))), 0) AS information, information >= 0.01 AS keep
+       greatest(sum(cell / total * ln(cell * total / (of_level * of_label))), 0) AS information,
+       information >= 0.01 AS keep
 FROM (SELECT unnest({[*NUMERIC, *CATEGORICAL]}) AS feature) LEFT JOIN cells USING (feature) GROUP BY feature
 """
 
@@ -102,7 +109,9 @@ ranges AS (
     FROM numbers WHERE NOT is_test AND x IS NOT NULL GROUP BY feature
 ),
 known AS (SELECT feature, level, count(*) AS n FROM levels WHERE NOT is_test AND level IS NOT NULL GROUP BY ALL),
-modes AS (SELECT feature, first(level ORDER BY n DESC, try_cast(level AS INT), level) AS commonest FROM known GROUP BY ALL)
+modes AS (
+    SELECT feature, first(level ORDER BY n DESC, try_cast(level AS INT), level) AS commonest FROM known GROUP BY ALL
+)
 SELECT employee_number, label, is_test, feature, if(width = 0, 0, (coalesce(x, mean) - low) / width) AS value
 FROM numbers JOIN ranges USING (feature)
 UNION ALL

@@ -23,7 +23,8 @@ WITH parsed AS (
            if(isfinite(number), number, NULL) AS total
     FROM subscribers
 ), filled AS (
-    SELECT * REPLACE (coalesce(tenure, avg(tenure) OVER ()) AS tenure, coalesce(monthly, favg(monthly) OVER ()) AS monthly,
+    SELECT * REPLACE (coalesce(tenure, avg(tenure) OVER ()) AS tenure,
+                      coalesce(monthly, favg(monthly) OVER ()) AS monthly,
                       coalesce(total, favg(total) OVER ()) AS total)
     FROM parsed
 )
@@ -34,7 +35,8 @@ FROM filled
 
 CHURN_HOLDOUT_FOLDS = """
 SELECT customer_id, churn_flag, is_test,
-       if(is_test, NULL, (row_number() OVER (PARTITION BY churn_flag, is_test ORDER BY digest) - 1) % 10 + 1)::INT AS fold
+       if(is_test, NULL,
+          (row_number() OVER (PARTITION BY churn_flag, is_test ORDER BY digest) - 1) % 10 + 1)::INT AS fold
 FROM (SELECT *, (churn = 'Yes')::INT AS churn_flag, md5('10:' || customer_id) AS digest, digest < '3333' AS is_test
       FROM subscribers WHERE churn IN ('Yes', 'No'))
 """
@@ -50,7 +52,8 @@ CHURN_CROSSTABS = " UNION ALL ".join(
 CHURN_GROUP_INTERVALS = " UNION ALL ".join(
     f"""
     SELECT '{measure}' AS measure, '{group}' AS group_column, {group} AS level, count(*) AS n, avg({measure}) AS mean,
-           mean - 1.96 * stddev_samp({measure}) / sqrt(n) AS ci_low, mean + 1.96 * stddev_samp({measure}) / sqrt(n) AS ci_high
+           mean - 1.96 * stddev_samp({measure}) / sqrt(n) AS ci_low,
+           mean + 1.96 * stddev_samp({measure}) / sqrt(n) AS ci_high
     FROM subscribers WHERE {group} IS NOT NULL AND isfinite({measure}) GROUP BY {group}"""
     for measure, group in COMPARED_GROUPS
 )

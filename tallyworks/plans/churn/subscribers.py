@@ -11,7 +11,7 @@ from tallyworks.functions.hashing import in_holdout
 from tallyworks.functions.parsing import coerce_numeric, finite
 from tallyworks.functions.strings import yes_no_flag
 from tallyworks.operators.encoding import label_encode
-from tallyworks.operators.profiling import crosstabs, mean_intervals
+from tallyworks.operators.profiling import crosstabs, histograms, mean_intervals
 from tallyworks.operators.reshape import union_all
 from tallyworks.operators.sampling import deal_folds
 from tallyworks.operators.scaling import summarize_numbers
@@ -85,7 +85,8 @@ class Subscribers:
 
     @property
     def kept_numbers(self) -> dict[str, str]:
-        return {name: self.numbers[name] for name in KEPT_NUMERIC}
+        """The prepared numbers that are kept. One without any value counts as a constant."""
+        return {name: f"coalesce({self.numbers[name]}, 0)" for name in KEPT_NUMERIC}
 
     def training(self) -> DataFrame:
         return self.rows.where("label IS NOT NULL AND NOT is_test")
@@ -122,6 +123,11 @@ def churn_crosstabs(spark: SparkSession, sf_dir: str) -> DataFrame:
     return crosstabs(subscribers, ["tenure", *CATEGORICAL], "churn", {"n_no": "No", "n_yes": "Yes"})
 
 
+def churn_histograms(spark: SparkSession, sf_dir: str, bins: int = 10) -> DataFrame:
+    """A histogram of tenure and of each charge, over the values that can be read."""
+    return histograms(Subscribers.read(spark, sf_dir).rows, NUMERIC, bins)
+
+
 def churn_group_intervals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Mean tenure and monthly charges by group, with 95% intervals."""
     return mean_intervals(read_table(spark, sf_dir, "subscribers"), COMPARED_GROUPS)

@@ -146,6 +146,14 @@ def election_unmatched_counties(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _elections(spark, sf_dir).unmatched()
 
 
+def election_unnamed_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The codes of earlier results that the lookup can't name, with the votes lost before any comparison."""
+    prior_results, county_codes = _lookups(spark, sf_dir)
+    codes = prior_results.groupBy("fips_code").agg(F.count("*").alias("n_rows"), F.sum("total_2016").alias("votes"))
+    named = county_codes.select(_county_code("fips")).dropna().distinct()
+    return codes.select("*", _county_code("fips_code")).join(named, "code", "left_anti").drop("code")
+
+
 def election_state_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Votes per flipped state, party and year, over the counties found in both years."""
     return _elections(spark, sf_dir).state_totals()

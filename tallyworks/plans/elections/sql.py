@@ -1,4 +1,4 @@
-"""The election query that needs no page parsing, stated plainly in DuckDB SQL for the tests to compare."""
+"""The election queries that need no page parsing, stated plainly in DuckDB SQL for the tests to compare."""
 
 STATE_PAGE_URLS = """
 SELECT s.state_name, s.url, count(DISTINCT p.url) AS n_pages
@@ -8,3 +8,11 @@ FROM (SELECT DISTINCT state_name,
 LEFT JOIN result_pages p ON split_part(p.url, '?', 1) = s.url
 GROUP BY ALL
 """
+
+ELECTION_UNNAMED_CODES = """
+SELECT fips_code, count(*) AS n_rows, sum(total_2016)::BIGINT AS votes
+FROM prior_results
+WHERE (regexp_full_match(fips_code, ' *[0-9]+ *')
+       AND ltrim(trim(fips_code), '0') IN (SELECT ltrim(trim(fips), '0') FROM county_codes)) IS NOT TRUE
+GROUP BY fips_code
+"""

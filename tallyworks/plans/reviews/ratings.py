@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import month_name
 from tallyworks.operators.joins import group_sizes
-from tallyworks.operators.profiling import linear_trends
+from tallyworks.operators.profiling import describe_numeric, linear_trends
 from tallyworks.operators.ranking import rank_by, top_places
 from tallyworks.operators.reshape import stack
 from tallyworks.sources.tables import read_table
@@ -35,6 +35,11 @@ def _mean_stars_by(spark: SparkSession, sf_dir: str, period: Column | str) -> Da
     return rated.groupBy(period).agg(F.count("*").alias("n_reviews"), F.avg("stars").alias("mean_stars"))
 
 
+def review_numeric_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Count, mean, deviation, range and exact quartiles of the stars and of each kind of vote."""
+    return describe_numeric(read_reviews(spark, sf_dir), ["stars", *VOTES])
+
+
 def review_star_distribution(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Reviews and distinct businesses per star rating, against those of the whole table."""
     counts = (

@@ -3,6 +3,14 @@
 The tests compare each query with its statement here.
 """
 
+REVIEW_NUMERIC_SUMMARY = " UNION ALL ".join(
+    f"""
+    SELECT '{column}' AS feature, count(x) AS n, avg(x) AS mean, stddev_samp(x) AS stddev, min(x) AS min_value,
+           quantile_cont(x, 0.25) AS q1, median(x) AS median, quantile_cont(x, 0.75) AS q3, max(x) AS max_value
+    FROM (SELECT {column}::DOUBLE AS x FROM business_reviews)"""
+    for column in ("stars", "cool", "useful", "funny")
+)
+
 REVIEW_STAR_DISTRIBUTION = """
 SELECT stars, count(*) AS n_reviews, count(*) / (SELECT count(*) FROM business_reviews) AS share,
        count(DISTINCT business_id) AS n_businesses,
@@ -117,7 +125,8 @@ REVIEW_CONFUSION_MATRIX = " UNION ALL ".join(
 REVIEW_PREDICTIVE_TOKENS = f"""
 WITH {_words(_SUBSETS["extremes"])},
 counts AS (
-    SELECT token, sum(if(stars = 1, copies, 0))::BIGINT AS count_one, sum(if(stars = 5, copies, 0))::BIGINT AS count_five,
+    SELECT token,
+           sum(if(stars = 1, copies, 0))::BIGINT AS count_one, sum(if(stars = 5, copies, 0))::BIGINT AS count_five,
            (SELECT count(*) FROM rated WHERE NOT is_test AND stars = 1) AS ones,
            (SELECT count(*) FROM rated WHERE NOT is_test AND stars = 5) AS fives
     FROM words WHERE NOT is_test GROUP BY token

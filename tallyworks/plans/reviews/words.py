@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.hashing import in_holdout
 from tallyworks.functions.strings import word_tokens
 from tallyworks.models import text
-from tallyworks.models.evaluation import confusion_matrix, misclassified
+from tallyworks.models.evaluation import class_report, confusion_counts, confusion_matrix, misclassified
 from tallyworks.models.word_logistic import WordLogistic
 from tallyworks.operators.reshape import stack
 from tallyworks.plans.reviews.ratings import read_reviews
@@ -109,6 +109,12 @@ def review_misclassified(spark: SparkSession, sf_dir: str) -> DataFrame:
     return corpus.misjudged(corpus.predict(text.NaiveBayes))
 
 
+def review_classification_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Precision, recall and F1 of naive Bayes for each star rating, and their means."""
+    predictions = _corpus(spark, sf_dir).predict(text.NaiveBayes)
+    return class_report(confusion_counts(predictions, weight="copies"), ALL_STARS).where("accuracy IS NOT NULL")
+
+
 def review_confusion_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Actual against predicted stars, for naive Bayes on ``all`` ratings and on the two ``extremes``."""
 

@@ -10,7 +10,8 @@ _SCORED = "isfinite({0}) AND {0} BETWEEN 0 AND 1"
 _VOTES = f"""
 WITH cases AS (
     SELECT *, [{", ".join(f"p_{model}" for model in _WEIGHTS)}] AS ps,
-           [exp(raw) FOR raw IN {list(_WEIGHTS.values())}] AS powers, [if(p > 0.5, 1.0, 0.0)::DOUBLE FOR p IN ps] AS votes
+           [exp(raw) FOR raw IN {list(_WEIGHTS.values())}] AS powers,
+           [if(p > 0.5, 1.0, 0.0)::DOUBLE FOR p IN ps] AS votes
     FROM scored_cases WHERE {" AND ".join(_SCORED.format(f"p_{model}") for model in _WEIGHTS)}
 )
 SELECT *, list_avg(votes) AS equal_score, list_dot_product(votes, powers) / list_sum(powers) AS weighted_score,
@@ -89,7 +90,8 @@ WITH scores AS (
     FROM scores
 ), areas AS (
     SELECT model, count(outcome) AS n, avg(((score > 0.5)::INT = outcome)::INT) AS accuracy,
-           (sum(r * outcome) - sum(outcome) * (sum(outcome) + 1) / 2) / nullif(sum(outcome) * sum(1 - outcome), 0) AS auc
+           (sum(r * outcome) - sum(outcome) * (sum(outcome) + 1) / 2)
+               / nullif(sum(outcome) * sum(1 - outcome), 0) AS auc
     FROM (SELECT unnest({[*_WEIGHTS, "equal_vote", "weighted_vote"]}) AS model) LEFT JOIN ranked USING (model)
     GROUP BY model
 )

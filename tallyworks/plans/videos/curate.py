@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyworks.errors import require
 from tallyworks.functions.dates import month_start
 from tallyworks.functions.hashing import surrogate_key
-from tallyworks.operators.dedup import keep_greatest, number_within
+from tallyworks.operators.dedup import duplicate_keys, keep_greatest, number_within
 from tallyworks.operators.joins import join_null_safe
 from tallyworks.operators.merge import KeyedTable
 from tallyworks.plans.videos.ingest import ENTRY_TYPES, accepted, chart_records, landed_charts, read_categories
@@ -168,8 +168,9 @@ def trending_missing_channels(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def trending_superseded_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The distinct entries that differ from the one that survives: restatements, not mere copies."""
-    entries = read_entries(spark, sf_dir)
-    return entries.where(HAS_USABLE_ID).subtract(surviving_entries(entries).select(*entries.columns))
+    usable = read_entries(spark, sf_dir).where(HAS_USABLE_ID)
+    versions = join_null_safe(usable, duplicate_keys(usable, KEY), KEY, "left_semi").distinct()
+    return versions.subtract(keep_greatest(versions, KEY, PREFERENCE))
 
 
 def trending_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -65,7 +65,7 @@ def shuffle_width(spark: SparkSession) -> int:
 
 def collect_bounded(df: DataFrame, what: str, limit: int = MAX_SUMMARY_ROWS) -> list[Row]:
     """All rows of a summary table. It fails, and never truncates, if there are more than ``limit``."""
-    rows = df.coalesce(1).take(limit + 1)
+    rows = df.take(limit + 1)
     if len(rows) > limit:
         raise SizeLimitError(f"more than {limit:,} {what}")
     return rows

@@ -13,6 +13,12 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even when the step after the join would then need a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a larger method, so Spark should split wide projections instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Streaming state is kept on disk, since the ratings stream remembers every review id.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column operation makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -48,14 +48,14 @@ def type_records(records: DataFrame, types: Mapping[str, str], null_tokens: Coll
     not be read, and ``raw_record`` holds the record's original text fields as JSON.
     """
     tokens = ", ".join(map(literal, null_tokens))
-    typed = {name: f"if({ident(name)} IN ({tokens}), NULL, {parse_sql(ident(name), kind)})" for name, kind in types.items()}
+    typed = [f"if({ident(name)} IN ({tokens}), NULL, {parse_sql(ident(name), kind)})" for name, kind in types.items()]
     failures = [
         f"if({ident(name)} NOT IN ({tokens}) AND _typed_{place} IS NULL, {literal(name)}, NULL)"
         for place, name in enumerate(types)
         if types[name] != "string"
     ]
     # Passing the values through a generator keeps Spark from converting them again for each later filter.
-    converted = unfold(records, [{f"_typed_{place}": sql for place, sql in enumerate(typed.values())}], records.columns)
+    converted = unfold(records, [{f"_typed_{place}": sql for place, sql in enumerate(typed)}], records.columns)
     sources = {name: f"_typed_{place} AS {ident(name)}" for place, name in enumerate(types)}
     return converted.selectExpr(
         *[sources.get(name, ident(name)) for name in records.columns],

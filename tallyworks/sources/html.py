@@ -7,8 +7,11 @@ follows (pairing fields, reading numbers, auditing) is array work in Spark.
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
-from html.parser import HTMLParser
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import lru_cache, partial
+from html import unescape
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -20,6 +23,16 @@ from tallyworks.functions.sqltext import ident
 # HTML elements that have no content and no end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
+# Comments; scripts and styles; tags, which are captured; and declarations or tags that are cut off.
+_MARKUP = re.compile(
+    r"""<(?: !--.*?(?:-->|\Z)
+           | (script|style)(?=[\s/>]).*?(?:</\1\b[^>]*>|\Z)
+           | (/?[a-z](?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>
+           | [!?/a-z][^>]*>? )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+
 _STEP = re.compile(r"""(?:[^\s\[]|\[[^\]]*\])+""")
 _CONDITION = re.compile(r"""([.#]?)([\w-]+)|\[([\w-]+)(?:=["']?([^\]"']*)["']?)?\]""")
 
@@ -31,9 +44,11 @@ class _Step(NamedTuple):
     classes: frozenset[str]
     attributes: tuple[tuple[str, str | None], ...]
 
-    def matches(self, attributes: dict[str, str]) -> bool:
-        return self.classes.issubset(attributes.get("class", "").split()) and all(
-            name in attributes and value in (None, attributes[name]) for name, value in self.attributes
+    def matches(self, tag: str, attributes: Mapping[str, str]) -> bool:
+        return (
+            self.tag in (None, tag)
+            and self.classes.issubset(attributes.get("class", "").split())
+            and all(name in attributes and value in (None, attributes[name]) for name, value in self.attributes)
         )
 
 
@@ -57,53 +72,46 @@ def _steps(selector: str) -> list[_Step]:
     return steps
 
 
-class _PageReader(HTMLParser):
-    """Notes where each matching element starts and ends among the page's pieces of text."""
-
-    def __init__(self, selectors: Sequence[list[_Step]]):
-        super().__init__()
-        self.selectors = selectors
-        self.pieces: list[str] = []
-        self.spans: list[list[list]] = [[] for _ in selectors]
-        # Per open element: its tag, its span, and how many ancestor steps of each selector are met inside it.
-        self.open = [(None, None, [0] * len(selectors))]
-
-    def handle_starttag(self, tag, attrs):
-        span, progress = [len(self.pieces), None], self.open[-1][2].copy()
-        attributes = {name: value or "" for name, value in reversed(attrs)}
-        for index, steps in enumerate(self.selectors):
-            step = steps[progress[index]]
-            if step.tag in (None, tag) and step.matches(attributes):
-                if progress[index] + 1 == len(steps):
-                    self.spans[index].append(span)
-                else:
-                    progress[index] += 1
-        if tag in VOID_TAGS:
-            span[1] = span[0]
-        else:
-            self.open.append((tag, span, progress))
-
-    def handle_endtag(self, tag):
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth][0] == tag:
-                for _, span, _ in self.open[depth:]:
-                    span[1] = len(self.pieces)
-                del self.open[depth:]
-                return
-
-    def handle_data(self, data):
-        if self.open[-1][0] not in ("script", "style"):
-            self.pieces.append(data)
-
-    def parse_marked_section(self, i, report=1):
-        """Read ``<![...>`` as a comment, as browsers do; the base class raises on unknown keywords."""
-        return self.parse_bogus_comment(i, report)
-
-    def texts(self, page: str) -> list[list[str]]:
-        self.feed(page)
-        if not re.match("<[a-zA-Z/!?]", self.rawdata):  # A tag or comment that is cut off is not text.
-            self.close()
-        return [["".join(self.pieces[start:end]) for start, end in spans] for spans in self.spans]
+def _read_tag(steps: Sequence[_Step], text: str) -> tuple[str, bool, bool, int]:
+    """A tag's name, whether it ends an element, whether it opens one, and a bit for each step it matches."""
+    (name, *_), *pairs = _ATTRIBUTE.findall(text)
+    attributes = {key.lower(): unescape("".join(value)) for key, *value in reversed(pairs)}
+    closes_itself = name.lower() in VOID_TAGS or (text.endswith("/") and not (pairs and pairs[-1][3].endswith("/")))
+    matched = sum(step.matches(name.lower(), attributes) << bit for bit, step in enumerate(steps))
+    return name.lower(), text[0] == "/", not closes_itself, matched
+
+
+def _matching_texts(selectors: Sequence[list[_Step]], pages: Iterable[str]) -> Iterator[list[list[str]]]:
+    """For each page and selector, the texts of the matching elements.
+
+    Each step of each selector has a bit. An element that matches a step lets the next one match inside it.
+    """
+    read_tag = lru_cache(4096)(partial(_read_tag, [step for steps in selectors for step in steps]))
+    *starts, _ = bounds = list(accumulate(map(len, selectors), initial=0))
+    first_steps, last_steps = sum(1 << start for start in starts), [1 << end - 1 for end in bounds[1:]]
+
+    for page in pages:
+        parts = _MARKUP.split(page)
+        pieces, spans, open_elements, n_open, allowed = parts[::3], [], [], defaultdict(int), first_steps
+        for place, tag in enumerate(parts[2::3], start=1):
+            if tag is None:
+                continue
+            name, is_end, opens, matched = read_tag(tag)
+            if not is_end:
+                span = [matched & allowed, place, None if opens else place]
+                if span[0]:
+                    spans.append(span)
+                if opens:
+                    open_elements.append((name, span, allowed))
+                    n_open[name] += 1
+                    allowed |= span[0] << 1
+            elif n_open[name]:
+                closed = None
+                while closed != name:
+                    closed, span, allowed = open_elements.pop()
+                    n_open[closed] -= 1
+                    span[2] = place
+        yield [["".join(map(unescape, pieces[a:b])) for bits, a, b in spans if bits & last] for last in last_steps]
 
 
 def select_texts(pages: DataFrame, selectors: Mapping[str, str], html: str = "html") -> DataFrame:
@@ -117,8 +125,8 @@ def select_texts(pages: DataFrame, selectors: Mapping[str, str], html: str = "ht
 
     @F.arrow_udf("array<array<string>>")
     def matching_texts(batch: pa.Array) -> pa.Array:
-        texts = [_PageReader(parsed).texts(page.as_py() or "") for page in batch]
-        return pa.array(texts, pa.list_(pa.list_(pa.string())))
+        texts = _matching_texts(parsed, (page.as_py() or "" for page in batch))
+        return pa.array(list(texts), pa.list_(pa.list_(pa.string())))
 
     # Marked so that Spark doesn't copy the parse into each later filter on its result.
     found = pages.withColumn("_texts", matching_texts.asNondeterministic()(html))

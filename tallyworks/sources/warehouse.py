@@ -46,6 +46,12 @@ class Warehouse:
         """The folders that hold the current version, for tools that read the files directly."""
         return [f"{self.folder}/{name}/{folder}" for folder in self._current(name)["folders"].values()]
 
+    def superseded_paths(self, name: str) -> list[str]:
+        """The written folders that the current version doesn't use, for a retention job to remove between writes."""
+        data = f"{self.folder}/{name}/data"
+        used = {path.removeprefix(f"{data}/").partition("/")[0] for path in self.paths(name)}
+        return [f"{data}/{folder}" for folder in Location(self.spark, data).names() if folder not in used]
+
     def read(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
         """The current version, or some parts of it. Later writes don't change what it holds."""
         version = self._current(name)

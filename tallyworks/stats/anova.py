@@ -149,7 +149,8 @@ def significant_pairs(correlations: DataFrame, alpha: float = SIGNIFICANCE, min_
 def levene_pairs(df: DataFrame, columns: Expressions | Sequence[str]) -> DataFrame:
     """Test each pair of columns for equal spread about their medians (Brown and Forsythe, 1974)."""
     medians = describe_counts(number_counts(df, columns), ["feature"]).select("feature", "median")
-    distances = melt(df, columns).join(F.broadcast(medians), "feature").selectExpr("feature", "abs(value - median) value")
+    centred = melt(df, columns).join(F.broadcast(medians), "feature")
+    distances = centred.selectExpr("feature", "abs(value - median) AS value")
     # Two values equally far from the median can differ in their last digit, which is not spread.
     tolerance = F.expr("if(scatter > n * pow(mean * 1e-14, 2), scatter, 0)")
     per_column = distances.dropna().groupBy("feature").agg(*_group_moments()).withColumn("scatter", tolerance)

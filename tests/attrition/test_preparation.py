@@ -11,7 +11,8 @@ from tests.support import assert_same, to_pandas
 
 def test_the_learned_input_can_be_restored(spark, awkward, tmp_path):
     preparation.attrition_model_input(spark, awkward.folder, save_to=str(tmp_path / "input.json"))
-    assert ModelInput.from_json((tmp_path / "input.json").read_text()) == Employees.read(spark, awkward.folder).fit_input()
+    restored = ModelInput.from_json((tmp_path / "input.json").read_text())
+    assert restored == Employees.read(spark, awkward.folder).fit_input()
 
 
 def test_upsampling(spark, usual, relabelled):

@@ -1,6 +1,5 @@
 from itertools import combinations
 
-import pandas as pd
 import pytest
 
 from tallyworks.plans.attrition import preparation, profile, sql, transforms
@@ -38,7 +37,9 @@ def test_equal_spread(spark, staff):
     distances, expected = (staff.scaled - staff.scaled.quantile(0.5)).abs(), []
     for pair in combinations(sorted(NUMERIC), 2):
         both = distances[list(pair)].melt()
-        *_, statistic, p = [None] * 2 if both.value.hasnans else textbook.added_term(both.value, [], *[[both.feature]] * 2)
+        statistic = p = None
+        if not both.value.hasnans:
+            *_, statistic, p = textbook.added_term(both.value, [], [both.feature], [both.feature])
         expected.append((*pair, statistic, p, None if p is None else p < 0.05))
     assert_same(profile.employee_levene_pairs(spark, staff.folder), expected, 1e-7)
 

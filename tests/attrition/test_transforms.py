@@ -158,7 +158,8 @@ def test_cluster_features(spark, usual, relabelled):
     found = to_pandas(result).set_index(KEY).sort_index()
     to_mean = np.linalg.norm(usual.scaled - usual.scaled.groupby(found.cluster).transform("mean"), axis=1)
     assert set(found.cluster) == set(range(10)) and np.abs(found.distance - to_mean).max() <= 0.02
-    assert (found.distance**2).sum() < 1.04 * min(textbook.kmeans_cost(usual.scaled.to_numpy(), 10, s) for s in range(5))
+    converged = min(textbook.kmeans_cost(usual.scaled.to_numpy(), 10, seed) for seed in range(5))
+    assert (found.distance**2).sum() < 1.04 * converged
     assert np.allclose(found[["cluster_scaled", "distance_scaled"]], textbook.minmax(found[["cluster", "distance"]]))
     assert_same(transforms.employee_kmeans_features(spark, relabelled), result)
 
@@ -190,7 +191,8 @@ def rules(usual):
 @pytest.fixture(scope="module")
 def groups(usual, rules):
     sets = {frozenset((*antecedent, consequent)) for antecedent, consequent, _ in rules}
-    holds = pd.DataFrame([{item.split("=")[0]: 1 for item in found} for found in sets], columns=usual.attributes.columns)
+    attributes = [{item.split("=")[0]: 1 for item in found} for found in sets]
+    holds = pd.DataFrame(attributes, columns=usual.attributes.columns)
     frequent = holds.loc[:, holds.count() > holds.count().mean()].notna().astype(int)
     return {anchor: shared[shared > shared.mean()] for anchor, shared in (frequent.T @ frequent).items()}
 
@@ -225,6 +227,7 @@ def test_weighted_score(spark, staff):
     expected = []
     for block, values in {"numeric": staff.scaled[list(NUMERIC)], "categorical": staff.codes}.items():
         tests = {name: textbook.chi_square(staff.attributes[name], staff.label) for name in values}
-        weights = textbook.minmax(pd.Series({name: test[2] for name, test in tests.items() if test[3] < 0.05}, dtype=float))
+        kept = {name: statistic for name, (_, _, statistic, p) in tests.items() if p < 0.05}
+        weights = textbook.minmax(pd.Series(kept, dtype=float))
         expected += [(key, block, score) for key, score in textbook.minmax(values[weights.index] @ weights).items()]
     assert_same(transforms.attrition_chi2_weighted_score(spark, staff.folder), expected)

@@ -2,28 +2,35 @@
 
 from __future__ import annotations
 
-import html
-import re
+from html.parser import HTMLParser
 from xml.etree.ElementTree import Element, SubElement
 
-_HIDDEN = re.compile(r"<!--.*?-->|<script.*?</script>|<style.*?</style>|<!doctype[^>]*>", re.I | re.S)
-_ATTRIBUTE = re.compile(r"""([\w-]+)=(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
 
+class _TreeBuilder(HTMLParser):
+    def __init__(self):
+        super().__init__()
+        self.stack = [Element("document")]
 
-def parse(page: str | None) -> Element:
-    stack = [Element("document")]
-    for piece in re.split(r"(</?[a-zA-Z][^>]*>)", _HIDDEN.sub("<br>", page or "")):
-        tag = re.match(r"<(/?)([a-zA-Z]\w*)", piece)
-        if not tag:
-            SubElement(stack[-1], "#text").text = html.unescape(piece)
-        elif not tag[1]:
-            attributes = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(piece)}
-            element = SubElement(stack[-1], tag[2].lower(), attributes)
-            stack += [element] * (element.tag not in ("br", "hr", "img", "input", "link", "meta"))
-        elif tag[2].lower() in [element.tag for element in stack]:
-            while stack.pop().tag != tag[2].lower():
+    def handle_starttag(self, tag, attrs):
+        element = SubElement(self.stack[-1], tag, {name: value or "" for name, value in attrs})
+        if tag not in ("br", "hr", "img", "input", "link", "meta"):
+            self.stack.append(element)
+
+    def handle_endtag(self, tag):
+        if tag in [element.tag for element in self.stack]:
+            while self.stack.pop().tag != tag:
                 pass
-    return stack[0]
+
+    def handle_data(self, data):
+        if self.stack[-1].tag not in ("script", "style"):
+            SubElement(self.stack[-1], "#text").text = data
+
+
+def parse(page: str | None) -> Element:
+    builder = _TreeBuilder()
+    builder.feed(page or "")
+    builder.close()
+    return builder.stack[0]
 
 
 def find(within: list[Element], tag: str | None = None, has_class: str | None = None, **attributes) -> list[Element]:

@@ -13,7 +13,11 @@ def test_a_query_is_stored_under_its_name(small_sample, warehouse, capsys):
 
 @pytest.mark.parametrize(
     ("command", "table"),
-    [(["product-reviews"], "product_reviews"), (["elections"], "county_comparison"), (["follow", "ratings"], "business_ratings")],
+    [
+        (["product-reviews"], "product_reviews"),
+        (["elections"], "county_comparison"),
+        (["follow", "ratings"], "business_ratings"),
+    ],
 )
 def test_jobs_publish_their_table(small_sample, warehouse, command, table):
     main([*command, small_sample, warehouse.folder])

@@ -31,7 +31,12 @@ PAGES = [
     {"url": "https://results.example/2020-elections/new-mexico-president-results?sheet=1", "state_name": "new mexico"},
 ]
 PRIOR = [(" 013 ", 10, 6, 4), ("14", 0, 0, 0), ("14", 9, None, 2), ("15", 7, 3, 4), ("x15", 1, 1, 1), (None, 1, 1, 1)]
-CODES = [("13", "georgia,de kalb"), ("14", "georgia,twice"), ("15", "michigan,st clair"), ("15", "michigan,st clair:main")]
+CODES = [
+    ("13", "georgia,de kalb"),
+    ("14", "georgia,twice"),
+    ("15", "michigan,st clair"),
+    ("15", "michigan,st clair:main"),
+]
 
 
 @pytest.fixture(scope="module")
@@ -59,7 +64,8 @@ def total(counts):
 
 def county_votes(folder):
     found = []
-    for stored in read_pandas(folder, "result_pages").sort_values("page_id").drop_duplicates("url", keep="last").itertuples():
+    latest = read_pandas(folder, "result_pages").sort_values("page_id").drop_duplicates("url", keep="last")
+    for stored in latest.itertuples():
         table = find([parse(stored.html)], "div", "jsx-1858457747")
         districts = {"maine": 2, "nebraska": 3}.get(stored.state_name)
         names = texts(find(find(table, None, "jsx-1505179373"), "div", "publico-txt"))[: districts and -districts]
@@ -75,7 +81,8 @@ def county_votes(folder):
 def both_sides(folder):
     same_code = "regexp_full_match(trim(fips_code), '[0-9]+') AND ltrim(trim(fips_code), '0') = ltrim(fips, '0')"
     named = f"SELECT polyname, total_2016, dem_2016, gop_2016 FROM prior_results JOIN county_codes ON {same_code}"
-    current = [(compare.NAME_REPAIRS.get(key, key), total(votes), *votes[:2]) for _, _, key, *votes in county_votes(folder)]
+    repairs = compare.NAME_REPAIRS
+    current = [(repairs.get(key, key), total(votes), *votes[:2]) for _, _, key, *votes in county_votes(folder)]
     sides = rows(run_sql(named, folder)), current
     return [[row for row in side if row[0].split(",")[0] in compare.FLIPPED_STATES] for side in sides]
 
@@ -89,6 +96,10 @@ def test_state_addresses(spark, folder):
     assert_matches_sql(results.state_page_urls(spark, folder), sql.STATE_PAGE_URLS, folder)
 
 
+def test_unnamed_codes(spark, folder):
+    assert_matches_sql(compare.election_unnamed_codes(spark, folder), sql.ELECTION_UNNAMED_CODES, folder)
+
+
 def test_exported_results(spark, folder):
     expected = [(index, *found) for index, found in enumerate(county_votes(folder), start=1)]
     assert_same(results.election_results_export(spark, folder), expected)
@@ -114,12 +125,14 @@ def test_states_and_repairs_are_parameters(spark, awkward, warehouse):
     inputs = [read_table(spark, awkward, name) for name in ("result_pages", "prior_results", "county_codes")]
     result = compare.compare_elections(*inputs, warehouse, ["michigan"], {"michigan,new": "michigan,st clair:main"})
     assert rows(result) == [("michigan,st clair:main", 7, 3, 4, None, 2, 4)]
-    assert rows(warehouse.read("unmatched_counties")) == [("michigan,st clair", 2016, 1), ("michigan,st. clair", 2020, 1)]
+    unmatched = rows(warehouse.read("unmatched_counties"))
+    assert unmatched == [("michigan,st clair", 2016, 1), ("michigan,st. clair", 2020, 1)]
 
 
 def test_unmatched_counties(spark, folder):
     prior, current = (Counter(row[0] for row in side) for side in both_sides(folder))
-    expected = [(key, 2016 if key in prior else 2020, prior[key] + current[key]) for key in prior.keys() ^ current.keys()]
+    lost = prior.keys() ^ current.keys()
+    expected = [(key, 2016 if key in prior else 2020, prior[key] + current[key]) for key in lost]
     assert_same(compare.election_unmatched_counties(spark, folder), expected)
 
 

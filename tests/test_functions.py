@@ -79,7 +79,9 @@ def test_tokens_keep_accents_and_count_code_points(apply):
     assert apply(strings.word_tokens, texts) == [["café", "b2", "x_y", "don", "οδος", "東京"], [], []]
 
 
-@pytest.mark.parametrize("value", ["it's", "back\\slash\\", "${env:HOME}", "😀\n", "", 0.1 + 0.2, -1e-300, -5, True, None])
+@pytest.mark.parametrize(
+    "value", ["it's", "back\\slash\\", "${env:HOME}", "😀\n", "", 0.1 + 0.2, -1e-300, -5, True, None]
+)
 def test_literals_come_back_unchanged(spark, value):
     assert spark.range(1).selectExpr(sqltext.literal(value)).first()[0] == value
 
@@ -90,7 +92,8 @@ def test_holdout_follows_the_digest_of_the_key(spark):
 
 
 def test_surrogate_keys_tell_nulls_and_separators_apart(frame):
-    df = frame([("a", None), (None, "a"), ("a", ""), ("a", "null"), ('a","b', "c"), ("a", 'b","c')], "x string, y string")
+    keys = [("a", None), (None, "a"), ("a", ""), ("a", "null"), ('a","b', "c"), ("a", 'b","c')]
+    df = frame(keys, "x string, y string")
     assert df.select(hashing.surrogate_key("x", "y")).distinct().count() == 6
 
 
@@ -99,8 +102,8 @@ def test_surrogate_keys_tell_nulls_and_separators_apart(frame):
     [
         (hashing.uniform_sql("id"), 0.5, 1 / 12),
         (hashing.normal_sql("id"), 0, 1),
-        (hashing.poisson_sql(1, "id"), 1, 1),
-        (hashing.poisson_sql(10, "id"), 10, 10),
+        (hashing.poisson_sql(1, hashing.uniform_sql("id")), 1, 1),
+        (hashing.poisson_sql(10, hashing.uniform_sql("id")), 10, 10),
     ],
     ids=["uniform", "normal", "poisson-1", "poisson-10"],
 )

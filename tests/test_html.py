@@ -25,6 +25,8 @@ CASES = [
     ("nav a", "<a>0</a><nav><nav><p><a>1</a></nav></nav><a>2</a>", ["1"]),
     ("div div", "<div>a<div>b<div>c</div></div></div>", ["bc", "c"]),
     ("br", "<br>text", [""]),
+    ("a", "<a/>no<a href=/home/>yes</a><a href='x' />no", ["", "yes", ""]),
+    ("p", "<p class=it's>a<SCRIPT>x</Script >b<scripted>c</p><script>cut off<p>", ["abc"]),
     ("p", "", []),
     ("p", None, []),
 ]

@@ -72,24 +72,26 @@ def test_logistic_fits_meet_the_conditions_of_an_optimum_despite_collinear_featu
 
 
 def test_separable_classes_end_an_unpenalised_fit(planted):
-    with training_set(planted.selectExpr("id", "int(signal > 0) AS label", "signal", "weak", "noise"), "id", FEATURES) as split:
+    separable = planted.selectExpr("id", "int(signal > 0) AS label", "signal", "weak", "noise")
+    with training_set(separable, "id", FEATURES) as split:
         [model] = split.fit(Fit(Logistic("none")))
         x, labels, _, _ = arrays(split)
     assert ((model.probability(x) > 0.5) == labels).all()
 
 
-@pytest.mark.parametrize("learner", [Logistic(), GaussianBayes()])
-def test_a_missing_class_gives_null_scores(planted, learner):
-    with training_set(planted.where("label = 0"), "id", FEATURES) as one_class:
+@pytest.mark.parametrize(("learner", "score"), [(Logistic(), None), (GaussianBayes(), None), (Forest(), 1.0)])
+def test_scores_when_a_class_is_missing(planted, learner, score):
+    with training_set(planted.where("label = 1"), "id", FEATURES) as one_class:
         scored = with_scores(one_class.frame, {"p": one_class.fit(Fit(learner))[0]})
-        assert rows(scored.select("p").distinct()) == [(None,)]
+        assert rows(scored.select("p").distinct()) == [(score,)]
 
 
 def test_weighted_bayes_equals_bayes_on_repeated_rows(data):
     fit = Fit(GaussianBayes(), held_out=1, bag=2, columns=(0, 2))
     x, labels, _, weights = arrays(data)
     copies = weights[:, data.slot(fit)]
-    expected = textbook.gaussian_log_odds(np.repeat(x[:, [0, 2]], copies, axis=0), np.repeat(labels, copies), x[:, [0, 2]])
+    chosen = x[:, fit.columns]
+    expected = textbook.gaussian_log_odds(np.repeat(chosen, copies, axis=0), np.repeat(labels, copies), chosen)
     assert data.fit(fit)[0].log_odds(x) == pytest.approx(expected)
 
 

@@ -8,7 +8,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.errors import SizeLimitError
-from tallyworks.operators import blocks, dedup, encoding, joins, ordering, profiling, ranking, reshape, sampling, scaling
+from tallyworks.operators import (
+    blocks,
+    dedup,
+    encoding,
+    joins,
+    ordering,
+    profiling,
+    ranking,
+    reshape,
+    sampling,
+    scaling,
+)
 from tallyworks.operators.merge import KeyedTable
 from tests.support import assert_same, plan_of, rows
 
@@ -196,7 +207,9 @@ def test_classes_are_balanced_outside_each_fold(spark):
         assert not any(row.copies[held_out] for row in copies if row.fold == held_out)
 
 
-@pytest.mark.parametrize(("positives", "expected"), [(0, {0: 20}), (1, {0: 19, 1: 19}), (10, {0: 10, 1: 10}), (20, {1: 20})])
+@pytest.mark.parametrize(
+    ("positives", "expected"), [(0, {0: 20}), (1, {0: 19, 1: 19}), (10, {0: 10, 1: 10}), (20, {1: 20})]
+)
 def test_upsampling_with_odd_classes(spark, positives, expected):
     df = spark.range(20).selectExpr("id", f"int(id < {positives}) AS label")
     drawn = rows(sampling.upsample_minority(df, "id", 3))

@@ -12,6 +12,7 @@ from tests.support import assert_matches_sql, assert_same, read_pandas, rows, ru
 from tests.textbook import digests
 
 QUERIES = [
+    ratings.review_numeric_summary,
     ratings.review_star_distribution,
     ratings.top_rated_businesses,
     ratings.most_useful_users,
@@ -62,6 +63,15 @@ def test_query_equals_its_sql(spark, request, query, data):
     assert_matches_sql(query(spark, folder), getattr(sql, query.__name__.upper()), folder)
 
 
+def test_the_report_follows_from_the_confusion_matrix(spark, sample):
+    cells = run_sql(sql.REVIEW_CONFUSION_MATRIX, sample).to_pandas().query("subset == 'all'")
+    matrix = cells.pivot(index="stars", columns="predicted_stars", values="n").to_numpy()
+    report = to_pandas(words.review_classification_report(spark, sample)).sort_values("line")[:5]
+    assert np.allclose(report.recall, matrix.diagonal() / matrix.sum(axis=1))
+    assert np.allclose(report.precision, matrix.diagonal() / matrix.sum(axis=0).clip(min=1))
+    assert np.allclose(report.accuracy, matrix.trace() / matrix.sum())
+
+
 def test_a_single_class_is_always_predicted_and_has_no_telling_tokens(spark, one_class):
     assert rows(words.review_logistic(spark, one_class).drop("review_id").distinct()) == [(5, 5, 1.0)]
     assert words.review_predictive_tokens(spark, one_class).count() == 0

@@ -22,7 +22,7 @@ SCORES = [0.0, 0.3, 0.4, 0.5, 0.6, 0.7, 1.0] * 3 + [None, math.nan, -1.0, 1.5]
 def cases(outcomes, **fixed):
     chance = random.Random(4)
     return [
-        {"case_id": i, "outcome": outcome, **{p: chance.choice(SCORES) for p in reports.SCORE_COLUMNS.values()}, **fixed}
+        {"case_id": i, "outcome": outcome} | {p: chance.choice(SCORES) for p in reports.SCORE_COLUMNS.values()} | fixed
         for i, outcome in enumerate(outcomes)
     ]
 

@@ -27,7 +27,10 @@ PAGES = [
     ("a?pageNumber=1", count("99") + FEATURED + review("Fetched again later", "old")),
     ("a?pageNumber=2", FEATURED + review("", '\n"Good", she said\r\nand left\\\n') + review("Twin", "") * 2),
     ("a?pageNumber=11", FEATURED + review("Paired wrongly", "x") + "<a class=review-title-content>extra</a>"),
-    ("a?pageNumber=1", count("5") + count("2,471 ratings | <b>1,020</b>\xa0reviews 3.5") + FEATURED + review("Ana", "ok")),
+    (
+        "a?pageNumber=1",
+        count("5") + count("2,471 ratings | <b>1,020</b>\xa0reviews 3.5") + FEATURED + review("Ana", "ok"),
+    ),
     ("b?pageNumber=1", count("0 reviews")),
     ("c?pageNumber=1", count("no number, ,1")),
     ("d?pageNumber=1", count("30")),
@@ -61,7 +64,8 @@ def latest(folder):
 
 
 def test_audit_counts_every_fetch(spark, folder):
-    lengths = {page.page_id: list(map(len, field_lists(page.html))) for page in read_pandas(folder, "product_pages").itertuples()}
+    stored = read_pandas(folder, "product_pages")
+    lengths = {page.page_id: list(map(len, field_lists(page.html))) for page in stored.itertuples()}
     expected = [(page_id, *found, len(set(found)) == 1) for page_id, found in lengths.items()]
     assert_same(pages.product_page_audit(spark, folder), expected)
 

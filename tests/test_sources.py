@@ -13,7 +13,9 @@ from tests.support import assert_same, rows
 
 # Made up for the test: files with every kind of awkward line.
 FILES = {
-    "in box+1/50%/a_x.csv": 'h1,h2,h3\r\n1,"two\r\nlines","say ""hi"""\r\n\r\n#2, pad ,\n\nshort\r\n4,b\\,c,extra\n,\n5,"",end',
+    "in box+1/50%/a_x.csv": (
+        'h1,h2,h3\r\n1,"two\r\nlines","say ""hi"""\r\n\r\n#2, pad ,\n\nshort\r\n4,b\\,c,extra\n,\n5,"",end'
+    ),
     "b_x.csv": "h1,h2,h3",
     "c_x.csv": "",
     "d_X.CSV": "h1\nwrong case\n",
@@ -116,6 +118,10 @@ def test_replacing_parts_keeps_the_other_folders(frame, warehouse):
     assert rows(warehouse.read("t", ["c", "unknown"])) == [("c", 5)]
     assert len(before & set(warehouse.paths("t"))) == 1
 
+    assert warehouse.superseded_paths("t") == []
+    warehouse.replace_parts("t", frame([("a", 6)], schema), F.col("month"))
+    assert warehouse.superseded_paths("t") == [before.pop().rpartition("/")[0]]
+
 
 def test_empty_and_missing_tables(frame, warehouse):
     empty = frame([], "month string")

@@ -75,7 +75,8 @@ ITEMS = [
     {"snippet": {"title": "Sports"}, "id": 8},
     {"id": "3", "snippet": {"title": "Music"}, "local": {"title": "Mús\tica "}},
     {"id": "tbd", "snippet": {"title": "No id"}},
-    {"id": "70", "snippet": {"title": None}, "title": "Loose", "note": '{"title": "Text"}', "more": [{"title": "Deep"}]},
+    {"id": "70", "snippet": {"title": None}, "title": "Loose"},
+    {"id": "71", "note": '{"title": "Text"}', "more": [{"title": "Deep"}]},
     "not an entry",
     None,
 ]
