@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a larger method, so Spark should split wide projections instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A study or a stream runs more distinct plans than the default cache holds, and would recompile them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Streaming state is kept on disk, since the ratings stream remembers every review id.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
