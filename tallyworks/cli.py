@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import importlib
+import inspect
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,8 @@ def _query(spark: SparkSession, options: argparse.Namespace, warehouse: Warehous
     """Run a ready-made query on a folder of raw tables, and store its result under its name."""
     module, _, name = options.name.rpartition(".")
     query = getattr(importlib.import_module(f"tallyworks.plans.{module}"), name)
-    return warehouse.replace(name, query(spark, options.source))
+    publishes = {"output": warehouse.folder} if "output" in inspect.signature(query).parameters else {}
+    return warehouse.replace(name, query(spark, options.source, **publishes))
 
 
 def _lakehouse(spark: SparkSession, options: argparse.Namespace, warehouse: Warehouse) -> DataFrame:

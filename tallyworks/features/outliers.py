@@ -14,6 +14,7 @@ from tallyworks.functions.hashing import uniform_sql
 from tallyworks.functions.sqltext import ident
 from tallyworks.operators.blocks import map_blocks, to_numpy
 from tallyworks.operators.reshape import Expressions
+from tallyworks.operators.sampling import ample
 from tallyworks.runtime import shuffle_width
 from tallyworks.stats.moments import feature_array
 
@@ -60,8 +61,8 @@ class IsolationForest:
         depth = math.ceil(math.log2(max(sample_size, 2)))
 
         # Rows are thinned to a pool before being offered to every tree. Each tree is then sent more than it
-        # needs, by so wide a margin that chance never leaves it short, and keeps those with the lowest draws.
-        offered = 2 * sample_size + 50
+        # needs, and keeps those with the lowest draws.
+        offered = ample(sample_size)
         pool_size = min(n_trees * offered, n_rows)
         offers = (
             df.where(f"{uniform_sql(ident(key), str(seed))} < {pool_size} / {n_rows}")

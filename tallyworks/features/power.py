@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +16,8 @@ from tallyworks.runtime import cached, shuffle_width, small_frame
 
 LAMBDA_LIMIT = 20.0
 
-# Each search tries this many steps to either side of the best lambda so far, then zooms in on one step.
+# A grid has this many steps to either side of its centre.
 _STEPS = 20
-_ZOOMS = 3
 
 
 def yeo_johnson_sql(value: str, power: str) -> str:
@@ -70,28 +70,41 @@ def _transformed(values: DataFrame, lambdas: Sequence[Mapping[str, float]]) -> D
 
 
 def _likeliest_lambdas(counts: DataFrame) -> dict[str, float]:
+    """Each feature's best lambda, from a coarse grid and then a fine one around its peak; 1 for a constant."""
     figures = F.expr("sum(n_rows * value) / sum(n_rows) AS mean"), F.expr("min(value) < max(value) AS varies")
     summaries = counts.groupBy("feature").agg(*figures).collect()
     means = {row.feature: row.mean for row in summaries if row.varies}
-    best, step = dict.fromkeys(means, 0.0), LAMBDA_LIMIT / _STEPS
+    best = dict.fromkeys(means, 0.0)
+    for reach in (LAMBDA_LIMIT, LAMBDA_LIMIT / _STEPS):
+        offsets = np.linspace(-reach, reach, 2 * _STEPS + 1)
+        grids = {name: np.unique(np.clip(best[name] + offsets, -LAMBDA_LIMIT, LAMBDA_LIMIT)) for name in best}
+        tries = [(name, means[name], power) for name, grid in grids.items() for power in grid]
+        curves = _log_likelihoods(counts, tries).toArrow().to_pandas().sort_values("power")
+        for name, curve in curves.groupby("feature"):
+            best[name] = _peak(curve.power.to_numpy(), curve.likelihood.to_numpy())
+    return {row.feature: best.get(row.feature, 1.0) for row in summaries}
+
 
+def _log_likelihoods(counts: DataFrame, tries: Sequence[tuple[str, float, float]]) -> DataFrame:
+    """The normal log ``likelihood`` per row, for each try of a feature, its mean and a lambda."""
     # Outputs are measured from that of the mean, so that their variance doesn't drown in their size.
-    origin = F.expr(yeo_johnson_sql("mean", "power"))
-    deviation = f"{yeo_johnson_sql('value', 'power')} - origin AS deviation"
+    grid = small_frame(counts.sparkSession, tries, "feature string, mean double, power double")
+    grid = grid.withColumn("origin", F.expr(yeo_johnson_sql("mean", "power")))
     variance = "sum(n_rows * deviation * deviation) / sum(n_rows) - pow(sum(n_rows * deviation) / sum(n_rows), 2)"
-    likelihood = f"(power - 1) * sum(n_rows * sign(value) * log1p(abs(value))) - sum(n_rows) / 2 * ln({variance})"
-    for _ in range(_ZOOMS):
-        tries = [(name, means[name], best[name] + i * step) for name in best for i in range(-_STEPS, _STEPS + 1)]
-        grid = small_frame(counts.sparkSession, tries, "feature string, mean double, power double")
-        scored = (
-            counts.join(F.broadcast(grid.withColumn("origin", origin)), "feature")
-            .where(f"abs(power) <= {LAMBDA_LIMIT}")
-            .selectExpr("feature", "power", "value", "n_rows", deviation)
-            .groupBy("feature", "power")
-            .agg(F.expr(f"{likelihood} AS likelihood"))
-            .dropna()
-        )
-        ascending = sorted(scored.collect(), key=lambda row: (row.likelihood, row.power))
-        best.update({row.feature: row.power for row in ascending})
-        step /= _STEPS
-    return {row.feature: best.get(row.feature, 1.0) for row in summaries}
+    stretch = "(power - 1) * sum(n_rows * sign(value) * log1p(abs(value))) / sum(n_rows)"
+    return (
+        counts.join(F.broadcast(grid), "feature")
+        .withColumn("deviation", F.expr(f"{yeo_johnson_sql('value', 'power')} - origin"))
+        .groupBy("feature", "power")
+        .agg(F.expr(f"{stretch} - ln({variance}) / 2 AS likelihood"))
+        .dropna()
+    )
+
+
+def _peak(points: np.ndarray, heights: np.ndarray) -> float:
+    """The top of the parabola through the highest point and its neighbours, or that point if it is an end."""
+    top = heights.argmax()
+    if top in (0, len(points) - 1):
+        return float(points[top])
+    bend, slope, _ = np.polyfit(points[top - 1 : top + 2] - points[top], heights[top - 1 : top + 2], 2)
+    return float(points[top] - slope / (2 * bend))

@@ -8,13 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.sqltext import ident
-from tallyworks.operators.joins import BROADCAST_ROWS, join_null_safe
+from tallyworks.operators.joins import BROADCAST_ROWS, HOT_KEY_ROWS, join_null_safe
 from tallyworks.operators.ordering import with_row_index
 from tallyworks.runtime import materialize
 
-# A key with more rows than this is numbered by several tasks.
-HOT_KEY_ROWS = 100_000
-
 
 def key_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The number of rows, ``n_rows``, of each key."""

@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.runtime import materialize
+from tallyworks.runtime import materialize, small_frame
 
-# The most rows of a narrow lookup table (a key and a few numbers) that are sent to every executor.
+# The most rows of a narrow table (a key and a few numbers) that are sent to every executor, and the
+# most bytes that their keys may have on average.
 BROADCAST_ROWS = 1_000_000
+KEY_BYTES = 100
+
+# A key with more rows than this is shared among several tasks.
+HOT_KEY_ROWS = 100_000
+
+# Of a join's hot keys, this many are split. Any other holds too small a share to need it.
+_MOST_SPLIT_KEYS = 10_000
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -20,51 +29,93 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def _rows_per_side(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    sides = left.selectExpr(*keys, "true AS is_left").unionByName(right.selectExpr(*keys, "false AS is_left"))
+    return sides.groupBy(*keys).agg(F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right"))
+
+
+def unmatched_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that only one table has, with their ``side`` (left or right) and ``n_rows``."""
+    lost = _rows_per_side(left, right, keys).where("n_left = 0 OR n_right = 0")
+    return lost.selectExpr(*keys, "if(n_left > 0, 'left', 'right') AS side", "n_left + n_right AS n_rows")
+
+
+def join_many_to_many(left: DataFrame, right: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """An inner join on a key that may repeat without bound on both sides. Each side is read twice.
+
+    Spark's own skew handling looks at the size of the input, and would leave a modest key with a huge
+    result to one task. Here a key that gives more than ``hot_rows`` rows is cut into a grid: each side's
+    rows are dealt into slices, and each slice is sent to every slice of the other side.
+    """
+    side_of_cell = math.isqrt(hot_rows)
+    grids = (
+        _rows_per_side(left, right, [key])
+        .withColumn("n_joined", F.expr("double(n_left) * n_right"))
+        .where(F.isnotnull(key) & (F.col("n_joined") > hot_rows))
+        .orderBy(F.desc("n_joined"))
+        .selectExpr(
+            key,
+            f"ceil(n_left * least(n_right, {side_of_cell}) / {hot_rows}) AS _left_slices",
+            f"ceil(n_right * least(n_left, {side_of_cell}) / {hot_rows}) AS _right_slices",
+        )
+    )
+    hottest = grids.take(_MOST_SPLIT_KEYS)
+    if not hottest:
+        return left.join(right, key)
+    grids = F.broadcast(small_frame(left.sparkSession, hottest, grids.schema.toDDL()))
+
+    def in_cells(side: DataFrame, own: str, other: str) -> DataFrame:
+        # The partition number tells exact copies apart, and is the same when a task is retried.
+        draw = F.xxhash64(F.spark_partition_id(), *side.columns)
+        return (
+            side.join(grids, key, "left")
+            .withColumn(own, F.pmod(draw, F.coalesce(own, F.lit(1))))
+            .withColumn(other, F.expr(f"explode(sequence(0, coalesce({other}, 1) - 1))"))
+        )
+
+    cell = ["_left_slices", "_right_slices"]
+    return in_cells(left, *cell).join(in_cells(right, *reversed(cell)), [key, *cell]).drop(*cell)
+
+
 class Lookup:
-    """A narrow table with one row per key, stored and counted once so that joins to it can be planned.
+    """A narrow table with one row per key, stored and measured once so that joins to it can be planned.
 
-    ``frequency`` names a column that grows with the number of rows that will ask for the key.
+    ``frequency`` names a positive column that grows with the number of rows that will ask for the key.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], frequency: str, limit: int = BROADCAST_ROWS):
         self.table = materialize(table)
-        self.size = self.table.count()
         self._keys = list(keys)
-        self._frequency = frequency
-        self._limit = limit
+        key_bytes = F.octet_length(F.concat_ws("", *keys))
+        self.size, all_key_bytes, demand = self.table.agg(F.count("*"), F.sum(key_bytes), F.sum(frequency)).first()
+        self._fits = self.size <= limit and (all_key_bytes or 0) <= limit * KEY_BYTES
+        # Fewer than ``limit`` keys can each hold more than that share of the demand.
+        self._is_frequent = (F.col(frequency) > (demand or 0) / limit) & (key_bytes <= KEY_BYTES)
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add the table's other columns to ``rows``; they are null for a null or unknown key.
 
-        Up to ``limit`` keys are broadcast. If there are more, those are the most frequent ones, and a
-        shuffle join serves the rest. None of these can hold more than one row in ``limit``.
+        Up to ``limit`` keys are broadcast. If there are more, only the most frequent ones are, and a
+        shuffle join serves the rest, which are too rare to skew it.
         """
-        if self.size <= self._limit:
+        if self._fits:
             return rows.join(F.broadcast(self.table), self._keys, "left")
 
         values = F.struct(*[column for column in self.table.columns if column not in self._keys])
-        frequent = self.table.orderBy(F.desc(self._frequency), *self._keys).limit(self._limit)
+        frequent = self.table.where(self._is_frequent)
         answered = rows.join(F.broadcast(frequent.select(*self._keys, values.alias("_frequent"))), self._keys, "left")
+
         # Rows that need nothing from the shuffle join get a salt that spreads them and matches no key.
-        settled = F.col("_frequent").isNotNull()
+        settled = F.isnotnull("_frequent")
         for key in self._keys:
-            settled |= F.col(key).isNull()
+            settled |= F.isnull(key)
         salted = answered.withColumn("_salt", F.when(settled, F.spark_partition_id()).otherwise(-1))
         # The table's salt is exploded, not a constant, or Spark would take it out of the join key.
         rest = self.table.select(*self._keys, F.explode(F.lit([-1])).alias("_salt"), values.alias("_rest"))
         joined = salted.join(rest, [*self._keys, "_salt"], "left")
-        return joined.select(*rows.columns, F.coalesce("_frequent", "_rest").alias("_found")).select(
-            *rows.columns, "_found.*"
-        )
+        return joined.withColumn("_found", F.coalesce("_frequent", "_rest")).select(*rows.columns, "_found.*")
 
 
 def group_sizes(df: DataFrame, keys: Sequence[str], name: str) -> Lookup:
     """The row count of each group, ready to attach. Unlike a window, this never gathers a group."""
     return Lookup(df.groupBy(*keys).agg(F.count("*").alias(name)), keys, name)
-
-
-def unmatched_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that an inner join would lose, with their ``side`` (left or right) and ``n_rows``."""
-    sides = left.select(*keys, F.lit(1).alias("is_left")).unionByName(right.select(*keys, F.lit(0).alias("is_left")))
-    counts = sides.groupBy(*keys).agg(F.sum("is_left").alias("n_left"), F.count("*").alias("n_rows"))
-    return counts.where("n_left IN (0, n_rows)").selectExpr(*keys, "if(n_left > 0, 'left', 'right') AS side", "n_rows")

@@ -42,7 +42,7 @@ class KeyedTable:
 
         # Written tables have a known size, so Spark broadcasts a small delivery past the stored rows
         # and shuffles only for a large one.
-        staging = Warehouse.scratch(self.warehouse.spark, "merge")
+        staging = Warehouse(self.warehouse.spark)
         incoming = staging.replace("incoming", incoming)
         changes = staging.replace("changes", self._changes(incoming))
         parts = self._parts(changes)

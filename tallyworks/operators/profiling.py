@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from tallyworks.functions.parsing import finite
 from tallyworks.functions.sqltext import ident, literal
 from tallyworks.operators.encoding import level_counts
+from tallyworks.operators.joins import Lookup
 from tallyworks.operators.ordering import running_totals
 from tallyworks.operators.reshape import Expressions, complete, melt, melt_levels, unfold
 from tallyworks.operators.scaling import summarize_numbers
-from tallyworks.runtime import shuffle_width, small_frame
+from tallyworks.runtime import materialize, shuffle_width, small_frame
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -185,7 +186,7 @@ def density_curves(df: DataFrame, columns: Sequence[str], by: Sequence[str], poi
     are counted first, so the kernel is evaluated once per distinct value. Null groups are left out.
     """
     keys = [*by, "feature"]
-    counts = number_counts(df, columns, by)
+    counts = materialize(number_counts(df, columns, by))
     groups = (
         describe_counts(counts, keys)
         .where("min_value < max_value")
@@ -195,8 +196,9 @@ def density_curves(df: DataFrame, columns: Sequence[str], by: Sequence[str], poi
     )
     kernel = f"n_rows * exp(-pow((x - value) / h, 2) / 2) / (n * h * {literal(math.sqrt(2 * math.pi))})"
     return (
-        counts.repartition(shuffle_width(df.sparkSession))
-        .join(groups, keys)
+        Lookup(groups, keys, "n")
+        .attach(counts.repartition(shuffle_width(df.sparkSession)))
+        .where("h IS NOT NULL")
         .withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
         .withColumn("x", F.expr("start + point * step"))
         .groupBy(*keys, "point")

@@ -28,9 +28,16 @@ def block_folds(df: DataFrame, key: str, n_folds: int, seed: int) -> DataFrame:
     return indexed.withColumn("fold", F.expr(f"int({block})")).drop("fold_all")
 
 
+def ample(size: int) -> int:
+    """A number of rows to keep on average, so that chance practically never leaves fewer than ``size``."""
+    return 2 * size + 50
+
+
 def uniform_sample(df: DataFrame, key: str, size: int, seed: int) -> DataFrame:
     """``size`` rows drawn without replacement from all rows, or all of them if there are fewer."""
-    return df.orderBy(F.xxhash64(key, F.lit(seed)), key).limit(size)
+    draw = uniform_sql(ident(key), str(seed))
+    # Without the filter, every partition would send its own lowest draws to the one task that picks.
+    return df.where(f"{draw} * {df.count()} < {ample(size)}").orderBy(F.expr(draw), key).limit(size)
 
 
 def bootstrap_counts(df: DataFrame, key: str, factors: Sequence[int], seed: int) -> DataFrame:

@@ -1,6 +1,7 @@
 """The jobs and reports of each subject area.
 
 A function that takes ``(spark, sf_dir)`` is a ready-made query: it reads its raw tables from the folder
-``sf_dir`` and returns its result. The other functions take DataFrames or paths, and can be used on any
-data of the same shape.
+``sf_dir`` and returns its result. One that publishes tables does so in the warehouse folder ``output``,
+where a rerun replaces them, or without it in a new scratch folder. The other functions take DataFrames
+or paths, and can be used on any data of the same shape.
 """

@@ -68,9 +68,9 @@ def quantify_categories(employees: Employees, warehouse: Warehouse, k: int = 2)
     return analysis.level_table(warehouse.spark)
 
 
-def employee_categorical_pca(spark: SparkSession, sf_dir: str) -> DataFrame:
+def employee_categorical_pca(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """The best numbers for the levels of the categorical features, with the features' loadings."""
-    return quantify_categories(Employees.read(spark, sf_dir), Warehouse.scratch(spark, "attrition"))
+    return quantify_categories(Employees.read(spark, sf_dir), Warehouse(spark, output))
 
 
 def employee_kmeans_elbow(spark: SparkSession, sf_dir: str, max_k: int = 49) -> DataFrame:

@@ -81,6 +81,6 @@ def map_levels(subscribers: Subscribers, warehouse: Warehouse, dimensions: int =
     return analysis.level_coordinates(warehouse.spark)
 
 
-def churn_mca(spark: SparkSession, sf_dir: str) -> DataFrame:
+def churn_mca(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """A two-dimensional map on which levels that occur together, and with leaving, lie close."""
-    return map_levels(Subscribers.read(spark, sf_dir), Warehouse.scratch(spark, "churn"))
+    return map_levels(Subscribers.read(spark, sf_dir), Warehouse(spark, output))

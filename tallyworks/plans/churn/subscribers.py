@@ -133,7 +133,7 @@ def churn_group_intervals(spark: SparkSession, sf_dir: str) -> DataFrame:
     return mean_intervals(read_table(spark, sf_dir, "subscribers"), COMPARED_GROUPS)
 
 
-def export_schema_inference(spark: SparkSession, sf_dir: str) -> DataFrame:
+def export_schema_inference(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """The type inferred for each column of the landed subscriber exports, which are stored with those types."""
     landing = TableLanding(read_table(spark, sf_dir, "landed_files"))
-    return load_exports(landing, EXPORT_FILES, Warehouse.scratch(spark, "churn"), "subscriber_exports")
+    return load_exports(landing, EXPORT_FILES, Warehouse(spark, output), "subscriber_exports")

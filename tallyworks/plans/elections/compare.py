@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.strings import before_first, recode
-from tallyworks.operators.joins import unmatched_keys
+from tallyworks.operators.joins import join_many_to_many, unmatched_keys
 from tallyworks.operators.reshape import unfold
 from tallyworks.plans.elections.results import county_votes, export_results, read_result_pages
+from tallyworks.runtime import cached, materialize
 from tallyworks.sources.tables import read_table
 from tallyworks.sources.warehouse import Warehouse
 
@@ -42,7 +43,7 @@ class Elections:
 
     def compared(self) -> DataFrame:
         """Both years' votes for each pair of rows with one key."""
-        return self.prior.join(self.current, "state_county")
+        return join_many_to_many(self.prior, self.current, "state_county")
 
     def unmatched(self) -> DataFrame:
         """The keys that the comparison loses, with the year they are ``found_in``."""
@@ -78,7 +79,8 @@ class Elections:
             {"election_year": str(year), "margin": f"try_divide(dem_{year} - gop_{year}, total_{year})"}
             for year in YEARS
         ]
-        outlined = unfold(self.compared().join(corners, "state_county"), margins, ["state_county", *corner])
+        by_year = materialize(unfold(self.compared(), margins, ["state_county"]))
+        outlined = join_many_to_many(by_year, corners, "state_county")
         return outlined.select("state_county", "election_year", *corner, "margin")
 
 
@@ -135,9 +137,9 @@ def _elections(spark: SparkSession, sf_dir: str) -> Elections:
     return align_elections(*_lookups(spark, sf_dir), county_votes(read_result_pages(spark, sf_dir)))
 
 
-def election_county_compare(spark: SparkSession, sf_dir: str) -> DataFrame:
+def election_county_compare(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Both years' votes per county of the flipped states."""
-    warehouse = Warehouse.scratch(spark, "elections")
+    warehouse = Warehouse(spark, output)
     return compare_elections(read_result_pages(spark, sf_dir), *_lookups(spark, sf_dir), warehouse)
 
 
@@ -161,4 +163,6 @@ def election_state_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def election_margin_map(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The data for a map of county margins in both years."""
-    return _elections(spark, sf_dir).margin_map(read_table(spark, sf_dir, "county_vertices"))
+    elections = _elections(spark, sf_dir)
+    with cached(elections.current):
+        return elections.margin_map(read_table(spark, sf_dir, "county_vertices"))

@@ -84,6 +84,6 @@ def state_page_urls(spark: SparkSession, sf_dir: str, template: str = STATE_PAGE
     return addressed.join(stored, "url", "left").selectExpr("state_name", "url", "coalesce(n_pages, 0) AS n_pages")
 
 
-def election_results_export(spark: SparkSession, sf_dir: str) -> DataFrame:
+def election_results_export(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """The indexed CSV of votes per county, as read back."""
-    return export_results(read_result_pages(spark, sf_dir), Warehouse.scratch(spark, "elections"))
+    return export_results(read_result_pages(spark, sf_dir), Warehouse(spark, output))

@@ -106,9 +106,9 @@ def product_page_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     return list_lengths(review_lists(_product_pages(spark, sf_dir)))
 
 
-def product_reviews_export(spark: SparkSession, sf_dir: str) -> DataFrame:
+def product_reviews_export(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """The indexed CSV of all reviews, as read back."""
-    return export_reviews(_product_pages(spark, sf_dir), Warehouse.scratch(spark, "shop"))
+    return export_reviews(_product_pages(spark, sf_dir), Warehouse(spark, output))
 
 
 def html_select_text(spark: SparkSession, sf_dir: str, selectors: Sequence[str] = PAGE_PARTS) -> DataFrame:

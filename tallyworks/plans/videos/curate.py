@@ -144,16 +144,16 @@ def read_entries(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "trending_videos")
 
 
-def trending_curate(spark: SparkSession, sf_dir: str) -> DataFrame:
+def trending_curate(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """The final table, cleaned from the loaded entries, checked and stored."""
-    warehouse = Warehouse.scratch(spark, "videos")
+    warehouse = Warehouse(spark, output)
     return publish_final(read_entries(spark, sf_dir), read_categories(spark, sf_dir), warehouse)
 
 
-def trending_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+def trending_duplicates(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """The stored table of the entries that cleaning removes as duplicates."""
     duplicates = removed_duplicates(read_entries(spark, sf_dir), read_categories(spark, sf_dir))
-    return Warehouse.scratch(spark, "videos").replace("trending_duplicates", duplicates)
+    return Warehouse(spark, output).replace("trending_duplicates", duplicates)
 
 
 def trending_quality_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -173,9 +173,9 @@ def trending_superseded_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return versions.subtract(keep_greatest(versions, KEY, PREFERENCE))
 
 
-def trending_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
+def trending_upsert(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """The final table after the landed files are merged into it, each row marked with what the merge did."""
-    warehouse = Warehouse.scratch(spark, "videos")
+    warehouse = Warehouse(spark, output)
     categories = read_categories(spark, sf_dir)
     table = final_table(warehouse)
     warehouse.replace(table.name, curate(read_entries(spark, sf_dir), categories), table.part)

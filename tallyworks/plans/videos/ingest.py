@@ -155,9 +155,9 @@ def landed_file_inventory(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stack(listings, "source_table")
 
 
-def trending_csv_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
+def trending_csv_ingest(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """The typed table loaded from the landed chart files, with bad records in quarantine."""
-    return load_entries(landed_charts(spark, sf_dir), Warehouse.scratch(spark, "videos"))
+    return load_entries(landed_charts(spark, sf_dir), Warehouse(spark, output))
 
 
 def trending_rejected_records(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -167,9 +167,9 @@ def trending_rejected_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     return key_counts(fields, fields.columns)
 
 
-def category_json_flatten(spark: SparkSession, sf_dir: str) -> DataFrame:
+def category_json_flatten(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """The category table loaded from the landed JSON documents."""
-    return load_categories(landed_lookups(spark, sf_dir), Warehouse.scratch(spark, "videos"))
+    return load_categories(landed_lookups(spark, sf_dir), Warehouse(spark, output))
 
 
 def category_title_audit(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from functools import lru_cache, partial
 from html import unescape
 from itertools import accumulate
@@ -32,6 +33,8 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# A character number so long that Python refuses to read it.
+_OVERLONG_NUMBER = re.compile(r"&#[0-9]{1000,};?")
 
 _STEP = re.compile(r"""(?:[^\s\[]|\[[^\]]*\])+""")
 _CONDITION = re.compile(r"""([.#]?)([\w-]+)|\[([\w-]+)(?:=["']?([^\]"']*)["']?)?\]""")
@@ -72,46 +75,78 @@ def _steps(selector: str) -> list[_Step]:
     return steps
 
 
-def _read_tag(steps: Sequence[_Step], text: str) -> tuple[str, bool, bool, int]:
-    """A tag's name, whether it ends an element, whether it opens one, and a bit for each step it matches."""
+class _Tag(NamedTuple):
+    """A start or end tag. ``steps`` has a bit set for each step, of all the selectors, that it matches."""
+
+    name: str
+    is_end: bool
+    has_content: bool
+    steps: int
+
+
+@dataclass(slots=True)
+class _Element:
+    """The steps that an element completes, those open to its descendants, and the pieces of text it holds."""
+
+    name: str
+    completed: int
+    open_steps: int
+    start: int
+    end: int | None = None
+
+
+def _read_tag(steps: Sequence[_Step], text: str) -> _Tag:
     (name, *_), *pairs = _ATTRIBUTE.findall(text)
-    attributes = {key.lower(): unescape("".join(value)) for key, *value in reversed(pairs)}
-    closes_itself = name.lower() in VOID_TAGS or (text.endswith("/") and not (pairs and pairs[-1][3].endswith("/")))
-    matched = sum(step.matches(name.lower(), attributes) << bit for bit, step in enumerate(steps))
-    return name.lower(), text[0] == "/", not closes_itself, matched
+    name = name.lower()
+    attributes = {key.lower(): _decoded("".join(value)) for key, *value in reversed(pairs)}
+    # A final slash closes the tag, unless it belongs to an unquoted value.
+    closes_itself = text.endswith("/") and not (pairs and pairs[-1][-1].endswith("/"))
+    matched = sum(step.matches(name, attributes) << bit for bit, step in enumerate(steps))
+    return _Tag(name, text.startswith("/"), name not in VOID_TAGS and not closes_itself, matched)
+
+
+def _decoded(text: str) -> str:
+    return unescape(_OVERLONG_NUMBER.sub("\ufffd", text)) if "&" in text else text
+
+
+def _matching_elements(tags: Iterable[_Tag | None], first_steps: int) -> list[_Element]:
+    """The elements that complete any step, in document order. Each opens the next step to its descendants."""
+    found, ancestors, n_open = [], [_Element("", 0, first_steps, 0)], defaultdict(int)
+    for place, tag in enumerate(tags, start=1):
+        if tag is None:
+            continue
+        if not tag.is_end:
+            completed = tag.steps & ancestors[-1].open_steps
+            element = _Element(tag.name, completed, ancestors[-1].open_steps | completed << 1, place)
+            if completed:
+                found.append(element)
+            if tag.has_content:
+                ancestors.append(element)
+                n_open[tag.name] += 1
+            else:
+                element.end = place
+        elif n_open[tag.name]:
+            remaining = n_open[tag.name] - 1
+            while n_open[tag.name] > remaining:
+                element = ancestors.pop()
+                element.end = place
+                n_open[element.name] -= 1
+    return found
 
 
 def _matching_texts(selectors: Sequence[list[_Step]], pages: Iterable[str]) -> Iterator[list[list[str]]]:
-    """For each page and selector, the texts of the matching elements.
-
-    Each step of each selector has a bit. An element that matches a step lets the next one match inside it.
-    """
+    """For each page and selector, the texts of the matching elements. A site repeats its tags, so they are cached."""
     read_tag = lru_cache(4096)(partial(_read_tag, [step for steps in selectors for step in steps]))
-    *starts, _ = bounds = list(accumulate(map(len, selectors), initial=0))
-    first_steps, last_steps = sum(1 << start for start in starts), [1 << end - 1 for end in bounds[1:]]
-
+    bounds = list(accumulate(map(len, selectors), initial=0))
+    first_steps, last_steps = sum(1 << start for start in bounds[:-1]), [1 << (end - 1) for end in bounds[1:]]
     for page in pages:
         parts = _MARKUP.split(page)
-        pieces, spans, open_elements, n_open, allowed = parts[::3], [], [], defaultdict(int), first_steps
-        for place, tag in enumerate(parts[2::3], start=1):
-            if tag is None:
-                continue
-            name, is_end, opens, matched = read_tag(tag)
-            if not is_end:
-                span = [matched & allowed, place, None if opens else place]
-                if span[0]:
-                    spans.append(span)
-                if opens:
-                    open_elements.append((name, span, allowed))
-                    n_open[name] += 1
-                    allowed |= span[0] << 1
-            elif n_open[name]:
-                closed = None
-                while closed != name:
-                    closed, span, allowed = open_elements.pop()
-                    n_open[closed] -= 1
-                    span[2] = place
-        yield [["".join(map(unescape, pieces[a:b])) for bits, a, b in spans if bits & last] for last in last_steps]
+        pieces, tags = parts[::3], [text and read_tag(text) for text in parts[2::3]]
+        elements = _matching_elements(tags, first_steps)
+        yield [
+            ["".join(map(_decoded, pieces[one.start : one.end])) for one in elements if one.completed & last_step]
+            for last_step in last_steps
+        ]
 
 
 def select_texts(pages: DataFrame, selectors: Mapping[str, str], html: str = "html") -> DataFrame:

@@ -15,6 +15,7 @@ from urllib.parse import unquote, urlsplit
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.functions.sqltext import named
 from tallyworks.functions.strings import before_first, file_name
 from tallyworks.sources.csv_files import READ_OPTIONS
 from tallyworks.sources.filesystem import Location
@@ -96,14 +97,16 @@ class FolderLanding:
     def csv_records(self, pattern: str, columns: Sequence[str]) -> DataFrame:
         # Splitting on line feeds lets one file mix both line endings. It leaves a carriage return on
         # the last field of a record, and one spare field is read to tell which that is.
-        reader = self._reader(pattern).options(**READ_OPTIONS, lineSep="\n")
-        reader = reader.option("columnPruning", False).schema(_text_schema(len(columns) + 1))
-        fields = [
-            F.expr(rf"nullif(if(_{i + 1} IS NULL, regexp_replace(_{i}, r'\r\z', ''), _{i}), '')").alias(name)
-            for i, name in enumerate(columns)
-        ]
-        records = reader.csv(self._folder).where(r"NOT (_0 <=> '\r' AND _1 IS NULL)")
-        return records.select(*fields, self._relative_path)
+        reader = self._reader(pattern).options(**READ_OPTIONS, lineSep="\n", columnPruning=False)
+        raw = reader.csv(self._folder, _text_schema(len(columns) + 1))
+
+        def cleaned(place: int) -> str:
+            field, later = raw.columns[place], ", ".join(raw.columns[place + 1 :])
+            ends_the_line = rf"endswith({field}, '\r') AND coalesce({later}) IS NULL"
+            return f"nullif(if({ends_the_line}, left({field}, length({field}) - 1), {field}), '')"
+
+        records = raw.where(rf"NOT (_0 <=> '\r' AND coalesce({', '.join(raw.columns[1:])}) IS NULL)")
+        return records.select(*[named(cleaned(place), name) for place, name in enumerate(columns)], self._relative_path)
 
 
 def _text_schema(width: int) -> str:

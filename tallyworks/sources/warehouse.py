@@ -28,16 +28,11 @@ _PART = "stored_part"
 
 
 class Warehouse:
-    """Named tables under one folder."""
+    """Named tables under one folder: the given one, or else a new one in the cluster's shared folder."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
-        self.folder = folder.rstrip("/")
-
-    @classmethod
-    def scratch(cls, spark: SparkSession, purpose: str) -> Warehouse:
-        """A new, empty warehouse in the cluster's shared folder."""
-        return cls(spark, scratch_folder(spark, purpose))
+        self.folder = folder.rstrip("/") if folder else scratch_folder(spark, "warehouse")
 
     def exists(self, name: str) -> bool:
         return self._latest(name) > 0

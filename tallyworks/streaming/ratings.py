@@ -55,6 +55,6 @@ def follow_reviews(reviews: DataFrame, warehouse: Warehouse, every: str | None =
     return merge_stream(business_ratings(reviews), ratings_table(warehouse), every=every)
 
 
-def business_rating_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
+def business_rating_stream(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """The stored ratings once the stream of reviews is drained, with each review counted once."""
-    return follow_reviews(stream_table(spark, sf_dir, "business_reviews", REVIEWS), Warehouse.scratch(spark, "ratings"))
+    return follow_reviews(stream_table(spark, sf_dir, "business_reviews", REVIEWS), Warehouse(spark, output))

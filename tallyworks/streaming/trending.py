@@ -28,8 +28,8 @@ def follow_landed_files(
     return merge_stream(files, final_table(warehouse), curated, every)
 
 
-def trending_stream_curate(spark: SparkSession, sf_dir: str) -> DataFrame:
+def trending_stream_curate(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """The final table once the stream of landed files is drained."""
     files = stream_table(spark, sf_dir, "landed_files", LANDED_FILES)
-    final = follow_landed_files(files, read_categories(spark, sf_dir), Warehouse.scratch(spark, "videos"))
+    final = follow_landed_files(files, read_categories(spark, sf_dir), Warehouse(spark, output))
     return final.select(*COLUMNS)

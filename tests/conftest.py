@@ -11,7 +11,13 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("tests", "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        # Thousands of tiny jobs end sooner if the JVM doesn't optimise each one's generated code.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    }
+    session = build_session("tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -1,3 +1,5 @@
+import random
+
 import pytest
 
 from tallyworks.plans.shop.pages import html_select_text
@@ -27,6 +29,7 @@ CASES = [
     ("br", "<br>text", [""]),
     ("a", "<a/>no<a href=/home/>yes</a><a href='x' />no", ["", "yes", ""]),
     ("p", "<p class=it's>a<SCRIPT>x</Script >b<scripted>c</p><script>cut off<p>", ["abc"]),
+    pytest.param("p", f"<p>&#{'9' * 5000};</p>", ["\ufffd"], id="overlong character number"),
     ("p", "", []),
     ("p", None, []),
 ]
@@ -48,6 +51,19 @@ def test_a_page_is_parsed_once_however_the_result_is_used(frame):
     assert plan_of(found).count("ArrowEvalPython") == 1
 
 
+def test_random_tag_soup_is_read_as_a_tree_builder_reads_it(frame):
+    chance = random.Random(5)
+    pieces = [
+        *("<div>", "<DIV class='x y'>", '<p class="x" title="a>b">', "<p class=y>", "<b>", "<br>", "<b/>"),
+        *("</div>", "</p>", "</B >", "<!-- <b> -->", "<script>'</p>'</script>", "one", " two\n", "&lt;b&gt;", "3 < 4"),
+    ]
+    pages = ["".join(chance.choices(pieces, k=chance.randrange(40))) for _ in range(300)]
+    selected = select_texts(frame(enumerate(pages), "i int, html string"), {"a": ".x", "b": "div .y b"})
+    for i, *found in selected.collect():
+        root = [parse(pages[i])]
+        assert found == [texts(find(root, None, "x")), texts(find(find(find(root, "div"), None, "y"), "b"))]
+
+
 def test_text_of_stored_pages_equals_that_of_a_tree(spark, sample):
     expected = []
     for page in read_pandas(sample, "pages").itertuples():

@@ -55,6 +55,27 @@ def test_row_index_has_no_gaps(spark):
     assert ordering.with_row_index(spark.range(0), "i", ["id"]).count() == 0
 
 
+def test_results_survive_the_loss_of_cached_blocks_and_shuffle_files(spark):
+    def lose_executor_storage():
+        environment = spark.sparkContext._jsc.sc().env()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for rdd_id in spark.sparkContext._jsc.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(rdd_id, True)
+
+    indexed = ordering.with_row_index(spark.range(2000).repartition(7), "i", ["id"])
+    with blocks.cached_blocks(indexed.repartition(3, "id")) as kept:
+        for _ in range(2):
+            assert kept.fold(lambda ids, indexes: (ids == indexes).sum()) == 2000
+            lose_executor_storage()
+
+
+def test_a_uniform_sample_has_its_size_and_ignores_partitioning(spark):
+    sample = rows(sampling.uniform_sample(spark.range(5000), "id", 100, seed=1))
+    assert sample == rows(sampling.uniform_sample(spark.range(5000).repartition(3), "id", 100, seed=1))
+    assert len(set(sample)) == 100 and 2000 < np.mean(sample) < 3000
+    assert sampling.uniform_sample(spark.range(7), "id", 100, seed=1).count() == 7
+
+
 def test_ranks_keep_ties_and_put_null_last(frame):
     df = frame([("a", 5), ("a", 3), ("a", 3), ("a", 1), ("a", None), ("b", None)], "g string, v int")
     assert rows(ranking.top_ranks(df, "v", 2, ["g"])) == [("a", 3, 2), ("a", 3, 2), ("a", 5, 1), ("b", None, 1)]
@@ -111,6 +132,14 @@ def test_a_lookup_too_large_to_broadcast_spreads_its_hot_and_null_keys(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.mark.parametrize("hot_rows", [16, 10_000])
+def test_a_split_join_gives_every_pair_once(frame, hot_rows):
+    sizes = {"both": (30, 20), "left": (60, 1), "right": (2, 45), "cold": (2, 2), "alone": (40, 0), None: (9, 9)}
+    left, right = ([(k, i % 7) for k in sizes for i in range(sizes[k][side])] for side in (0, 1))
+    joined = joins.join_many_to_many(frame(left, "k string, a int"), frame(right, "k string, b int"), "k", hot_rows)
+    assert_same(joined, [(k, a, b) for k, a in left for other, b in right if k and k == other])
+
+
 def test_merges_can_be_repeated_and_touch_only_changed_parts(frame, warehouse):
     table = KeyedTable(warehouse, "t", ["part", "k"], ["v"], F.col("part"))
     schema = "part string, k int, v int"

@@ -1,4 +1,6 @@
 import csv
+import io
+import random
 from pathlib import Path
 
 import pytest
@@ -52,6 +54,24 @@ def test_csv_records_are_read_by_position(land):
     assert found.count() == len(records)
 
 
+def test_any_fields_survive_being_written_as_csv_and_landed(land):
+    chance = random.Random(6)
+    records = [["".join(chance.choices('ab ,"\\\n\r\t#é😀', k=chance.randrange(6))) for _ in "abc"] for _ in range(600)]
+    body = io.StringIO("a,b,c\n", newline="")
+    body.seek(0, io.SEEK_END)
+    for record in records:
+        quoting = chance.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+        csv.writer(body, lineterminator=chance.choice(["\n", "\r\n"]), quoting=quoting).writerow([*record, "end"])
+    found = land({"x.csv": body.getvalue()}).csv_records("*.csv", ["a", "b", "c", "d"]).drop("file_path")
+    assert_same(found, [(*[field or None for field in record], "end") for record in records])
+
+
+def test_a_very_long_field_is_read_whole(land):
+    text = 'a "long", text\n' * 50_000
+    body = 'h\n"' + text.replace('"', '""') + '",end'
+    assert rows(land({"x.csv": body}).csv_records("*.csv", ["a", "b"])) == [(text, "end", "x.csv")]
+
+
 def test_listing_documents_and_header(land):
     landing = land(FILES)
     assert_same(landing.listing().where("size_bytes > 0"), [(path, len(body)) for path, body in FILES.items() if body])
