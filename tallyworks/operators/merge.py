@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import join_null_safe
 from tallyworks.runtime import collect_bounded
-from tallyworks.sources.warehouse import Warehouse
+from tallyworks.sources.warehouse import Warehouse, gathered
 
 
 @dataclass(frozen=True)
@@ -48,7 +48,8 @@ class KeyedTable:
         parts = self._parts(changes)
         if parts:
             kept = join_null_safe(self.warehouse.read(self.name, parts), changes, self.keys, "left_anti")
-            self.warehouse.replace_parts(self.name, kept.unionByName(changes.drop("merge_result")), self.part)
+            winners = gathered(changes.drop("merge_result"), self.part)
+            self.warehouse.replace_parts(self.name, kept.unionByName(winners), self.part)
         return changes.select(*self.keys, "merge_result")
 
     def _changes(self, incoming: DataFrame) -> DataFrame:

@@ -60,10 +60,14 @@ class Warehouse:
         ``part`` splits the rows into folders that ``replace_parts`` can later replace singly.
         ``check`` sees the written rows before any reader does, and raises to keep the earlier version.
         """
-        return self._publish(name, "parquet", df.schema, self._write(name, df, part), check)
+        rows = df if part is None else gathered(df, part)
+        return self._publish(name, "parquet", df.schema, self._write(name, rows, part), check)
 
     def replace_parts(self, name: str, df: DataFrame, part: Column) -> DataFrame:
-        """Replace the parts that ``df`` has rows for, all at once, and keep the others."""
+        """Replace the parts that ``df`` has rows for, all at once, and keep the others.
+
+        Nothing is shuffled, since rows read from the table lie part by part already; see ``gathered``.
+        """
         folders = {**self._current(name)["folders"], **self._write(name, df, part)}
         return self._publish(name, "parquet", df.schema, folders)
 
@@ -84,7 +88,7 @@ class Warehouse:
         if part is None:
             df.write.parquet(path)
             return {"": folder}
-        df.withColumn(_PART, part).hint("rebalance", _PART).write.partitionBy(_PART).parquet(path)
+        df.withColumn(_PART, part).write.partitionBy(_PART).parquet(path)
         children = [child for child in Location(self.spark, path).names() if child.startswith(f"{_PART}=")]
         return {child.partition("=")[2]: f"{folder}/{child}" for child in children}
 
@@ -120,6 +124,11 @@ class Warehouse:
         return Location(self.spark, f"{self.folder}/{name}/versions/{number:08d}.json")
 
 
+def gathered(df: DataFrame, part: Column) -> DataFrame:
+    """The rows of each part brought together, so that they fill few files. Spark splits a large part."""
+    return df.withColumn(_PART, part).hint("rebalance", _PART).drop(_PART)
+
+
 def unique_key(key: str) -> Check:
     """A check that no two rows share the ``key`` and none lacks it."""
 
