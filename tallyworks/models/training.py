@@ -29,6 +29,7 @@ from tallyworks.runtime import concurrently, materialize, shuffle_width
 # A row with more copies than this takes its bootstrap count from the normal limit of the Poisson law.
 _MOST_EXACT_COPIES = 1000
 
+# A task with fewer rows costs more to start than to run, and one with more holds too large a cache.
 _FEWEST_TASK_ROWS = 6_000
 _MOST_TASK_ROWS = 250_000
 

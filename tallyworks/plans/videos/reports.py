@@ -1,43 +1,28 @@
-"""Questions about the cleaned chart: which videos, channels and categories lead, and where."""
+"""The questions of ``analytics``, asked of the loaded entries. Only the fields that each needs are cleaned."""
 
 from __future__ import annotations
 
 import datetime
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.dates import month_start
-from tallyworks.functions.numbers import per_hundred, percent
-from tallyworks.operators.profiling import approximate_distinct, approximate_quartiles
-from tallyworks.operators.ranking import leaders, rank_by, top_ranks
+from tallyworks.operators.profiling import approximate_quartiles
+from tallyworks.plans.videos import analytics
+from tallyworks.plans.videos.analytics import DOMINANT_CATEGORIES
 from tallyworks.plans.videos.curate import curate, read_entries, surviving_entries, with_category_titles
 from tallyworks.plans.videos.ingest import read_categories
 
-# The categories that dominate every chart, and are left out to let the others show.
-DOMINANT_CATEGORIES = ("Music", "Entertainment")
-
 COUNTERS = ("view_count", "likes", "dislikes", "comment_count")
 
 
-def _titled_entries(spark: SparkSession, sf_dir: str, *fields: str) -> DataFrame:
-    entries = surviving_entries(read_entries(spark, sf_dir), ["category_id", *fields])
-    return with_category_titles(entries, read_categories(spark, sf_dir))
-
-
-def _competing_entries(spark: SparkSession, sf_dir: str, exclude: Sequence[str], *fields: str) -> DataFrame:
-    title = F.col("category_title")
-    return _titled_entries(spark, sf_dir, *fields).where(title.isNotNull() & ~title.isin(*exclude))
-
+def _cleaned(spark: SparkSession, sf_dir: str, *fields: str) -> DataFrame:
+    return surviving_entries(read_entries(spark, sf_dir), fields)
 
-def _n_videos() -> Column:
-    return F.count_distinct("video_id").alias("n_videos")
 
-
-def _channels_per_video(entries: DataFrame, *keys: str) -> DataFrame:
-    counts = entries.groupBy(*keys).agg(_n_videos(), F.count_distinct("channel_title").alias("n_channels"))
-    return counts.withColumn("channels_per_100", per_hundred("n_channels", "n_videos"))
+def _titled(spark: SparkSession, sf_dir: str, *fields: str) -> DataFrame:
+    return with_category_titles(_cleaned(spark, sf_dir, "category_id", *fields), read_categories(spark, sf_dir))
 
 
 def top_videos_by_country(
@@ -48,111 +33,50 @@ def top_videos_by_country(
     k: int = 3,
 ) -> DataFrame:
     """Each country's most viewed videos of one category on one day, ties included."""
-    entries = read_entries(spark, sf_dir).where(F.col("trending_date") == day)
-    chart = curate(entries, read_categories(spark, sf_dir)).where(F.col("category_title") == category)
-    return top_ranks(chart, "view_count", k, by=["country"])
+    return analytics.most_viewed(curate(read_entries(spark, sf_dir), read_categories(spark, sf_dir)), category, day, k)
 
 
 def keyword_videos_by_country(spark: SparkSession, sf_dir: str, keyword: str = "BTS") -> DataFrame:
     """The number of distinct videos per country that had the keyword in their title; case matters."""
-    entries = surviving_entries(read_entries(spark, sf_dir), ["title"])
-    return entries.where(F.col("title").contains(keyword)).groupBy("country").agg(_n_videos())
+    return analytics.keyword_counts(_cleaned(spark, sf_dir, "title"), keyword)
 
 
 def monthly_top_video(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The most viewed entries of each country and month, with likes as a percentage of views."""
-    fields = ["title", "channel_title", "category_id", "view_count", "likes"]
-    entries = read_entries(spark, sf_dir).where("trending_date IS NOT NULL AND view_count IS NOT NULL")
-    by_month = surviving_entries(entries, fields).withColumn("year_month", month_start("trending_date"))
-    best = leaders(by_month, "view_count", by=["country", "year_month"])
-    return with_category_titles(best, read_categories(spark, sf_dir)).select(
-        "country",
-        "year_month",
-        "video_id",
-        "trending_date",
-        "title",
-        "channel_title",
-        "category_title",
-        "view_count",
-        percent("likes", "view_count").alias("likes_ratio"),
-    )
+    return analytics.monthly_leaders(_titled(spark, sf_dir, "title", "channel_title", "view_count", "likes"))
 
 
 def top_category_share(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The share of each country's videos in the category that leads ``overall``, and in that ``country``."""
-    # One pass counts videos per country, per title and per both; the rest is work on those counts.
-    counts = (
-        _titled_entries(spark, sf_dir)
-        .select("country", "category_title", "video_id")
-        .distinct()
-        .groupingSets([["country", "category_title"], ["country"], ["category_title"]], "country", "category_title")
-        .agg(_n_videos(), F.grouping("country").alias("any_country"), F.grouping("category_title").alias("any_title"))
-        .where("any_title = 1 OR category_title IS NOT NULL")
-        .withColumn("leads", rank_by("n_videos", by=["country", "any_country", "any_title"]) == 1)
-    )
-    country_videos = F.max(F.expr("if(any_title = 1, n_videos, 0)")).over(Window.partitionBy("country"))
-    leads_overall = F.max(F.expr("any_country = 1 AND leads")).over(Window.partitionBy("category_title"))
-    scopes = F.expr("array_compact(array(if(leads_overall, 'overall', NULL), if(leads, 'country', NULL)))")
-    return (
-        counts.withColumns({"country_videos": country_videos, "leads_overall": leads_overall})
-        .where("any_country = 0 AND any_title = 0")
-        .select(
-            F.explode(scopes).alias("scope"),
-            "country",
-            "category_title",
-            F.col("n_videos").alias("category_videos"),
-            "country_videos",
-            percent("n_videos", "country_videos").alias("percentage"),
-        )
-    )
+    """The share of each country's videos in the category that leads overall, and in that country."""
+    return analytics.leading_category_share(_titled(spark, sf_dir))
 
 
 def top_channel(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The channel titles with the most distinct videos, ties included."""
-    entries = surviving_entries(read_entries(spark, sf_dir), ["channel_title"])
-    return leaders(entries.groupBy("channel_title").agg(_n_videos()), "n_videos")
+    return analytics.busiest_channels(_cleaned(spark, sf_dir, "channel_title"))
 
 
 def category_ranking(spark: SparkSession, sf_dir: str, exclude: Sequence[str] = DOMINANT_CATEGORIES) -> DataFrame:
-    """The categories not excluded, ranked by chart entries and by distinct videos."""
-    entries = _competing_entries(spark, sf_dir, exclude)
-    counts = entries.groupBy("category_title").agg(F.count("*").alias("n_rows"), _n_videos())
-    return counts.select(
-        "category_title",
-        "n_rows",
-        rank_by("n_rows").alias("rank_by_rows"),
-        "n_videos",
-        rank_by("n_videos").alias("rank_by_videos"),
-    )
-
-
-def category_channel_ratio(
-    spark: SparkSession, sf_dir: str, exclude: Sequence[str] = DOMINANT_CATEGORIES
-) -> DataFrame:
+    """The categories other than music and entertainment, ranked by chart entries and by distinct videos."""
+    return analytics.rank_categories(_titled(spark, sf_dir), exclude)
+
+
+def category_channel_ratio(spark: SparkSession, sf_dir: str, exclude: Sequence[str] = DOMINANT_CATEGORIES) -> DataFrame:
     """Channels per hundred videos in each category: a low figure means that a few channels own it."""
-    entries = _competing_entries(spark, sf_dir, exclude, "channel_title")
-    return _channels_per_video(entries, "category_title").withColumn("rk", rank_by("n_videos"))
+    return analytics.channel_ratios(_titled(spark, sf_dir, "channel_title"), exclude)
 
 
 def country_category_leaders(
     spark: SparkSession, sf_dir: str, exclude: Sequence[str] = DOMINANT_CATEGORIES, k: int = 3
 ) -> DataFrame:
     """Each country's leading categories by distinct videos, with their channels per hundred videos."""
-    entries = _competing_entries(spark, sf_dir, exclude, "channel_title")
-    return top_ranks(_channels_per_video(entries, "country", "category_title"), "n_videos", k, by=["country"])
+    ranked = analytics.channel_ratios(_titled(spark, sf_dir, "channel_title"), exclude, by=["country"])
+    return ranked.where(F.col("rk") <= k)
 
 
 def category_reach_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Entries per country and category, with sketched counts of distinct videos and channels."""
-    return (
-        _titled_entries(spark, sf_dir, "channel_title")
-        .groupBy("country", "category_title")
-        .agg(
-            F.count("*").alias("n_rows"),
-            approximate_distinct("video_id").alias("approx_videos"),
-            approximate_distinct("channel_title").alias("approx_channels"),
-        )
-    )
+    return analytics.approximate_reach(_titled(spark, sf_dir, "channel_title"))
 
 
 def trending_quartiles_approx(spark: SparkSession, sf_dir: str) -> DataFrame:

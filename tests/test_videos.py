@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tallyworks.errors import DataCheckError
-from tallyworks.plans.videos import curate, ingest, reports, sql
+from tallyworks.plans.videos import analytics, curate, ingest, reports, sql
 from tallyworks.plans.videos.lakehouse import build_lakehouse
 from tallyworks.sources.landing import FolderLanding
 from tallyworks.streaming.trending import trending_stream_curate
@@ -133,6 +133,14 @@ def test_the_final_table_can_be_rebuilt_from_itself(spark, awkward, warehouse):
     assert_same(curate.publish_final(first, categories, warehouse), first)
 
 
+def test_reports_run_on_the_stored_table(spark, awkward, warehouse):
+    curate.trending_curate(spark, awkward, output=warehouse.folder)
+    final = warehouse.read("trending_final")
+    assert_matches_sql(analytics.monthly_leaders(final), sql.MONTHLY_TOP_VIDEO, awkward)
+    assert_matches_sql(analytics.leading_category_share(final), sql.TOP_CATEGORY_SHARE, awkward)
+    assert analytics.rank_categories(final, exclude=()).where("category_title = 'Music'").count() == 1
+
+
 def test_titles_that_multiply_rows_stop_the_publication(spark, awkward, warehouse, monkeypatch):
     monkeypatch.setattr(curate, "_titles", lambda categories: categories)
     with pytest.raises(DataCheckError):
