@@ -86,7 +86,7 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str], frequency: str, limit: int = BROADCAST_ROWS):
         self.table = materialize(table)
         self._keys = list(keys)
-        key_bytes = F.octet_length(F.concat_ws("", *keys))
+        key_bytes = F.octet_length(F.concat_ws("", *[F.col(key).cast("string") for key in keys]))
         self.size, all_key_bytes, demand = self.table.agg(F.count("*"), F.sum(key_bytes), F.sum(frequency)).first()
         self._fits = self.size <= limit and (all_key_bytes or 0) <= limit * KEY_BYTES
         # Fewer than ``limit`` keys can each hold more than that share of the demand.

@@ -12,6 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallyworks.functions.sqltext import ident
+from tallyworks.operators.joins import Lookup
 from tallyworks.runtime import materialize
 
 _SLICES_PER_PARTITION = 8
@@ -79,10 +81,10 @@ def with_row_index(
     """Number the rows of each group, or of the whole table, from ``start`` without gaps."""
     sliced = _with_slice(_in_ranges(df, order, by), by)
     sizes = sliced.groupBy("_slice").agg(F.count("*").alias("_rows"), F.min("_place").alias("_first"))
-    shifts = sizes.select("_slice", (_sum_of_earlier_slices("_rows", by) - F.col("_first")).alias("_shift"))
-    # Without groups there is one shift per partition, and the rows stay where and as they were sorted.
-    shifted = sliced.join(shifts if by else F.broadcast(shifts), "_slice")
-    return shifted.withColumn(name, F.expr(f"_place + _shift + {start}")).drop("_slice", "_place", "_shift")
+    shifts = sizes.withColumn("_shift", _sum_of_earlier_slices("_rows", by) - F.col("_first"))
+    # Without groups there is one shift per partition. Broadcast, they leave the rows where they were sorted.
+    shifted = Lookup(shifts, ["_slice"], "_rows").attach(sliced) if by else sliced.join(F.broadcast(shifts), "_slice")
+    return shifted.selectExpr(*map(ident, df.columns), f"_place + _shift + {start} AS {ident(name)}")
 
 
 def with_digest_index(df: DataFrame, name: str, digest: Column, key: str, by: Sequence[str] = ()) -> DataFrame:
