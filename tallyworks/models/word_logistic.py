@@ -21,6 +21,7 @@ from tallyworks.operators.blocks import cached_blocks, map_blocks
 from tallyworks.operators.joins import BROADCAST_ROWS
 from tallyworks.runtime import concurrently
 
+# The number of recent steps from which L-BFGS estimates the curvature.
 _MEMORY = 10
 
 
@@ -65,6 +66,7 @@ class WordLogistic:
 
             def objective(point: np.ndarray) -> tuple:
                 loss, slope, curvature = blocks.fold(partial(_derivatives, point), summary_bytes=2 * point.nbytes)
+                # Words that occur together share their curvature, so only a part of each one's own damps its steps.
                 return loss + (penalty * point**2).sum() / 2, slope + penalty * point, 1 / (1 + curvature / 10)
 
             return cls(classes, term, terms, _minimize(objective, weights, tolerance, max_passes))

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.hashing import poisson_sql, seeded_digest, uniform_sql
@@ -61,8 +63,49 @@ def class_sizes(df: DataFrame) -> Counter[tuple[int, int]]:
     return Counter({(label, fold): n for label, fold, n in counts})
 
 
+class _Balancing(NamedTuple):
+    """How to balance the rows outside one fold: ``n_draws`` from the ``n_rows`` of the smaller ``label``.
+
+    A class's rows are numbered fold by fold, so the held-out fold is one gap in the numbers.
+    """
+
+    held_out: int
+    label: int
+    n_rows: int
+    n_draws: int
+    gap_start: int
+    gap: int
+
+
+def _fold_starts(sizes: Counter[tuple[int, int]], label: int, n_folds: int) -> list[int]:
+    """The number of a class's first row in each fold from 0, followed by the size of the class."""
+    return list(accumulate((sizes[label, fold] for fold in range(n_folds + 1)), initial=0))
+
+
+def _balancing(sizes: Counter[tuple[int, int]], n_folds: int, held_out: int) -> _Balancing:
+    starts = [_fold_starts(sizes, label, n_folds) for label in (0, 1)]
+    gaps = [sizes[label, held_out] if held_out else 0 for label in (0, 1)]
+    counts = [starts[label][-1] - gaps[label] for label in (0, 1)]
+    smaller = int(counts[1] <= counts[0])
+    n_draws = max(counts) if counts[smaller] else 0
+    return _Balancing(held_out, smaller, counts[smaller], n_draws, starts[smaller][held_out], gaps[smaller])
+
+
+def _draw_counts(spark: SparkSession, plans: Sequence[_Balancing], seed: int) -> DataFrame:
+    """For each ``label`` and row ``number`` that is drawn at all, how often it is under each plan."""
+    settings = [{name: f"{value}L" for name, value in plan._asdict().items()} for plan in plans]
+    times = array_of((f"count_if(held_out = {plan.held_out})" for plan in plans), "bigint")
+    return (
+        unfold(spark.range(max(plan.n_draws for plan in plans)), settings, ["id"])
+        .where("id < n_draws")
+        .withColumn("number", F.expr(f"try_mod(shiftrightunsigned(xxhash64(id, held_out, {seed}), 1), n_rows)"))
+        .groupBy("label", F.expr("number + if(number >= gap_start, gap, 0) AS number"))
+        .agg(F.expr(times).alias("_drawn"))
+    )
+
+
 def with_balanced_copies(
-    df: DataFrame, key: str, sizes: Mapping[tuple[int, int], int], n_folds: int, seed: int
+    df: DataFrame, key: str, sizes: Counter[tuple[int, int]], n_folds: int, seed: int
 ) -> DataFrame:
     """Add ``copies``: how often each row appears once the classes of its 0/1 ``label`` are balanced.
 
@@ -71,48 +114,21 @@ def with_balanced_copies(
     inside it. ``sizes`` comes from ``class_sizes``. Draws are counted before they meet the rows, so
     even a class of one row causes no skew.
     """
-
-    def size(label: int, folds: Sequence[int]) -> int:
-        return sum(sizes.get((label, fold), 0) for fold in folds)
-
-    # A class's rows are numbered fold by fold, so the held-out fold is one gap in the numbers.
-    plans = []
-    for held_out in range(n_folds + 1):
-        gaps = [size(label, [held_out] if held_out else []) for label in (0, 1)]
-        counts = [size(label, range(n_folds + 1)) - gaps[label] for label in (0, 1)]
-        label = int(counts[1] <= counts[0])
-        plans.append(
-            {
-                "held_out": held_out,
-                "label": label,
-                "n_rows": counts[label],
-                "n_draws": max(counts) if min(counts) else 0,
-                "gap_start": size(label, range(held_out)),
-                "gap": gaps[label],
-            }
-        )
-
-    draws = df.sparkSession.range(max(plan["n_draws"] for plan in plans))
+    plans = [_balancing(sizes, n_folds, held_out) for held_out in range(n_folds + 1)]
+    of_0, of_1 = (array_of(map(str, _fold_starts(sizes, label, n_folds)), "bigint") for label in (0, 1))
+    candidates = df.select(key, "label", "fold").where(F.col("label").isin({plan.label for plan in plans}))
     drawn = (
-        unfold(draws, [{name: f"{value}L" for name, value in plan.items()} for plan in plans], ["id"])
-        .where("id < n_draws")
-        .withColumn("number", F.expr(f"try_mod(shiftrightunsigned(xxhash64(id, held_out, {seed}), 1), n_rows)"))
-        .groupBy("label", F.expr("number + if(number >= gap_start, gap, 0) AS number"))
-        .agg(F.expr(array_of((f"count_if(held_out = {f})" for f in range(n_folds + 1)), "bigint")).alias("_drawn"))
+        with_digest_index(candidates, "number", seeded_digest(key, seed), key, ["label", "fold"])
+        .withColumn("number", F.expr(f"number + if(label = 0, {of_0}, {of_1})[fold]"))
+        .join(_draw_counts(df.sparkSession, plans, seed), ["label", "number"])
     )
-    starts = [array_of((str(size(label, range(f))) for f in range(n_folds + 1)), "bigint") for label in (0, 1)]
-    candidates = df.select(key, "label", "fold").where(F.col("label").isin({plan["label"] for plan in plans}))
-    numbered = with_digest_index(candidates, "number", seeded_digest(key, seed), key, ["label", "fold"])
-    numbered = numbered.withColumn("number", F.expr(f"number + if(label = 0, {starts[0]}, {starts[1]})[fold]"))
     copies = [
-        f"CASE WHEN fold = {f} AND {f} > 0 THEN 0 WHEN label = {plan['label']} THEN coalesce(_drawn[{f}], 0) ELSE 1 END"
-        for f, plan in enumerate(plans)
+        f"""CASE WHEN fold = nullif({plan.held_out}, 0) THEN 0
+                 WHEN label = {plan.label} THEN coalesce(_drawn[{plan.held_out}], 0) ELSE 1 END"""
+        for plan in plans
     ]
-    return (
-        df.join(numbered.join(drawn, ["label", "number"]).select(key, "_drawn"), key, "left")
-        .withColumn("copies", F.expr(array_of(copies, "bigint")))
-        .drop("_drawn")
-    )
+    counted = df.join(drawn.select(key, "_drawn"), key, "left")
+    return counted.withColumn("copies", F.expr(array_of(copies, "bigint"))).drop("_drawn")
 
 
 def upsample_minority(df: DataFrame, key: str, seed: int) -> DataFrame:

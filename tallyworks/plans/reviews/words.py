@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.hashing import in_holdout
@@ -40,14 +40,14 @@ class Corpus:
 
     def training(self) -> DataFrame:
         """The training documents. Copies count each time, so they stay as they are and nothing is shuffled."""
-        return self.rows.where("NOT is_test").withColumns({"copies": F.lit(1), "tokens": _tokens()})
+        return self.rows.where("NOT is_test").withColumns({"copies": F.lit(1), "tokens": word_tokens("review_text")})
 
     def distinct(self) -> DataFrame:
         """Each review once, training or test, with its number of copies."""
         # Rows with one id are copies. Grouping by the id alone lets later steps per review reuse this shuffle.
         fields = [F.first(column).alias(column) for column in self.rows.columns[1:]]
         once = self.rows.groupBy("doc_id").agg(*fields, F.count("*").alias("copies"))
-        return once.withColumn("tokens", _tokens())
+        return once.withColumn("tokens", word_tokens("review_text"))
 
     def test(self) -> DataFrame:
         return self.distinct().where(in_holdout("doc_id", TEST_SHARE, SPLIT_SEED))
@@ -72,10 +72,6 @@ class Corpus:
         )
 
 
-def _tokens() -> Column:
-    return word_tokens("review_text")
-
-
 def _corpus(spark: SparkSession, sf_dir: str, stars: Sequence[int] = ALL_STARS) -> Corpus:
     return Corpus(read_reviews(spark, sf_dir, spread=True), stars)
 

@@ -1,6 +1,8 @@
 import datetime
+from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tallyworks.models.word_logistic import WordLogistic
@@ -9,7 +11,7 @@ from tallyworks.plans.reviews.study import run_review_study
 from tallyworks.sources.csv_files import write_csv
 from tallyworks.streaming.ratings import business_rating_stream
 from tests.support import assert_matches_sql, assert_same, read_pandas, rows, run_sql, to_pandas
-from tests.textbook import digests
+from tests.textbook import digests, ridge_logistic, sigmoid
 
 QUERIES = [
     ratings.review_numeric_summary,
@@ -101,6 +103,17 @@ def test_the_logistic_model_reaches_the_optimum(spark, small_sample):
     assert np.abs(found.probability - chances[is_test].max(axis=1)).mean() < 0.01
 
 
+def test_two_classes_share_one_weight_vector(spark, small_sample):
+    corpus = words.Corpus(ratings.read_reviews(spark, small_sample), words.EXTREMES)
+    training = to_pandas(corpus.training())
+    x = pd.DataFrame(map(Counter, training.tokens)).fillna(0).to_numpy()
+    weights = ridge_logistic(x, (training.label == 5).to_numpy())
+    five = sigmoid(weights[0] + x @ weights[1:])
+
+    found = to_pandas(WordLogistic.fit(corpus.training()).predict(corpus.distinct())).set_index("doc_id")
+    assert np.allclose(found.probability[training.doc_id], np.maximum(five, 1 - five), atol=0.005)
+
+
 def test_a_vocabulary_beyond_the_limit_is_hashed(spark, sample):
     corpus = words.Corpus(ratings.read_reviews(spark, sample), words.EXTREMES)
     predictions = to_pandas(WordLogistic.fit(corpus.training(), max_terms=1024, max_passes=20).predict(corpus.test()))
