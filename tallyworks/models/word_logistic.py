@@ -19,22 +19,60 @@ from pyspark.sql import functions as F
 from tallyworks.models.text import class_documents, occurrences, with_best_class
 from tallyworks.operators.blocks import cached_blocks, map_blocks
 from tallyworks.operators.joins import BROADCAST_ROWS
-from tallyworks.runtime import concurrently
+from tallyworks.runtime import concurrently, materialize
 
 # The number of recent steps from which L-BFGS estimates the curvature.
 _MEMORY = 10
 
+_HASHES = "transform(tokens, token -> xxhash64(token))"
+
 
 @dataclass(frozen=True)
-class WordLogistic:
-    """A weight for each class and known term, and in the last column each class's intercept.
+class Vocabulary:
+    """The sorted hashes of the tokens that have a weight of their own, and the weights that the rest share."""
+
+    hashes: np.ndarray
+    n_shared: int = 0
+
+    @classmethod
+    def fit(cls, training: DataFrame, max_terms: int) -> Vocabulary:
+        """Give every token its own weight, unless there are more than ``max_terms``.
+
+        Then half the weights are kept for the most frequent tokens, and the others are hashed into the rest.
+        """
+        counts = occurrences(training).groupBy(F.xxhash64("token").alias("hash")).count()
+        found = counts.select("hash").limit(max_terms + 1).toArrow()
+        if found.num_rows <= max_terms:
+            return cls(np.sort(found["hash"]))
+        counts, half = materialize(counts), max_terms // 2
+        [total] = counts.agg(F.sum("count")).first()
+        return cls(np.sort(counts.where(F.col("count") > total / half).toArrow()["hash"]), half)
+
+    @property
+    def width(self) -> int:
+        """The number of weights per class, of which the last is the intercept."""
+        return len(self.hashes) + self.n_shared + 1
+
+    def count(self, documents: pa.Array) -> tuple[np.ndarray, ...]:
+        """The row, column and count of each term in a block of hashed documents, and a 1 for each intercept."""
+        found, rows = documents.flatten().to_numpy(), documents.value_parent_indices().to_numpy()
+        columns = np.searchsorted(self.hashes, found)
+        is_own = (columns < len(self.hashes)) & (np.append(self.hashes, 0)[columns] == found)
+        if self.n_shared:
+            columns = np.where(is_own, columns, len(self.hashes) + found % self.n_shared)
+        else:
+            rows, columns = rows[is_own], columns[is_own]
+        intercepts = np.arange(1, len(documents) + 1) * self.width - 1
+        cells, counts = np.unique(np.append(rows * self.width + columns, intercepts), return_counts=True)
+        return tuple(part.astype(np.int32) for part in (*np.divmod(cells, self.width), counts))
 
-    ``term`` is SQL for the number that stands for a ``token``, and ``terms`` holds the known ones in order.
-    """
+
+@dataclass(frozen=True)
+class WordLogistic:
+    """A row of ``weights`` for each of the ``classes``."""
 
     classes: Sequence[int]
-    term: str
-    terms: np.ndarray
+    vocabulary: Vocabulary
     weights: np.ndarray
 
     @classmethod
@@ -43,60 +81,41 @@ class WordLogistic:
     ) -> WordLogistic:
         """Minimise the summed log loss plus half the sum of squared weights, with free intercepts.
 
-        Weights are sent to every task, so a vocabulary beyond ``max_terms`` is hashed into that many
-        terms. Every token still counts, but some then share a weight.
+        Weights are sent to every task, so a class has at most ``max_terms`` of them; see ``Vocabulary``.
         """
-        term = "xxhash64(token)"
-        distinct = occurrences(training).selectExpr(term).distinct().limit(max_terms + 1)
-        documents, found = concurrently(training.sparkSession, partial(class_documents, training), distinct.toArrow)
-        classes, terms = list(documents), np.sort(found[0].to_numpy())
-        if len(terms) > max_terms:
-            term, terms = f"pmod({term}, {max_terms})", np.arange(max_terms)
-        weights = np.zeros((len(classes), len(terms) + 1))
+        steps = partial(class_documents, training), partial(Vocabulary.fit, training, max_terms)
+        documents, vocabulary = concurrently(training.sparkSession, *steps)
+        classes, weights = list(documents), np.zeros((len(documents), vocabulary.width))
         if len(classes) < 2:
-            return cls(classes, term, terms, weights)
+            return cls(classes, vocabulary, weights)
 
         # Two classes have one weight vector, the difference of their rows; doubling the penalty matches it.
-        penalty = np.append(np.full(len(terms), 2.0 if len(classes) == 2 else 1.0), 0.0)
+        penalty = np.append(np.full(vocabulary.width - 1, 2.0 if len(classes) == 2 else 1.0), 0.0)
 
         def prepare(hashes: pa.Array, labels: pa.Array, copies: pa.Array) -> tuple:
-            return *_sparse_counts(terms, hashes), np.searchsorted(classes, labels.to_numpy()), copies.to_numpy()
+            return *vocabulary.count(hashes), np.searchsorted(classes, labels.to_numpy()), copies.to_numpy()
 
-        with cached_blocks(training.selectExpr(_hashes(term), "label", "copies"), prepare) as blocks:
+        with cached_blocks(training.selectExpr(_HASHES, "label", "copies"), prepare) as blocks:
 
             def objective(point: np.ndarray) -> tuple:
                 loss, slope, curvature = blocks.fold(partial(_derivatives, point), summary_bytes=2 * point.nbytes)
                 # Words that occur together share their curvature, so only a part of each one's own damps its steps.
                 return loss + (penalty * point**2).sum() / 2, slope + penalty * point, 1 / (1 + curvature / 10)
 
-            return cls(classes, term, terms, _minimize(objective, weights, tolerance, max_passes))
+            return cls(classes, vocabulary, _minimize(objective, weights, tolerance, max_passes))
 
     def predict(self, documents: DataFrame) -> DataFrame:
         """Each document's ``prediction`` and its ``probability``. A model without training gives no rows."""
         chances = map_blocks(
             lambda *counts: np.exp(_log_chances(self.weights, *counts)).T,
-            F.expr(_hashes(self.term)),
-            prepare=partial(_sparse_counts, self.terms),
+            F.expr(_HASHES),
+            prepare=self.vocabulary.count,
         )
         scored = documents.select("doc_id", "label", "copies", chances.alias("chances"))
         scored = scored if self.classes else scored.limit(0)
         return with_best_class(scored, "chances", self.classes, "probability")
 
 
-def _hashes(term: str) -> str:
-    return f"transform(tokens, token -> {term})"
-
-
-def _sparse_counts(terms: np.ndarray, hashes: pa.Array) -> tuple[np.ndarray, ...]:
-    """The row, column and count of each known term in a block of documents, and a 1 for each intercept."""
-    found, rows, width = hashes.flatten().to_numpy(), hashes.value_parent_indices().to_numpy(), len(terms) + 1
-    columns = np.searchsorted(terms, found)
-    known = (columns < len(terms)) & (np.append(terms, 0)[columns] == found)
-    intercepts = np.arange(1, len(hashes) + 1) * width - 1
-    cells, counts = np.unique(np.append(rows[known] * width + columns[known], intercepts), return_counts=True)
-    return tuple(part.astype(np.int32) for part in (*np.divmod(cells, width), counts))
-
-
 def _log_chances(weights: np.ndarray, rows: np.ndarray, columns: np.ndarray, counts: np.ndarray) -> np.ndarray:
     margins = np.stack([np.bincount(rows, counts * of_class[columns]) for of_class in weights])
     return margins - np.logaddexp.reduce(margins)

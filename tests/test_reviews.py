@@ -114,9 +114,12 @@ def test_two_classes_share_one_weight_vector(spark, small_sample):
     assert np.allclose(found.probability[training.doc_id], np.maximum(five, 1 - five), atol=0.005)
 
 
-def test_a_vocabulary_beyond_the_limit_is_hashed(spark, sample):
+def test_beyond_the_limit_only_rare_tokens_share_weights(spark, sample):
     corpus = words.Corpus(ratings.read_reviews(spark, sample), words.EXTREMES)
-    predictions = to_pandas(WordLogistic.fit(corpus.training(), max_terms=1024, max_passes=20).predict(corpus.test()))
+    model = WordLogistic.fit(corpus.training(), max_terms=1024, max_passes=20)
+    counts = to_pandas(corpus.training()).tokens.explode().value_counts()
+    assert len(model.vocabulary.hashes) == (counts > counts.sum() / 512).sum() and model.vocabulary.n_shared == 512
+    predictions = to_pandas(model.predict(corpus.test()))
     assert (predictions.label == predictions.prediction).mean() > 0.8
 
 
