@@ -65,7 +65,7 @@ CHART = (
     'a,"new, ""best""\ntitle",2021-10-01T05:00:00Z,,c,8,2021-10-17,10,NUL,"NULL",\\N,TRUE\r\n'
     "b,fewer views,,,c,3,2021-10-17,1\r\n\r\n"
     "g,undated,,,,+8,,7,1,1,1,false,extra\r\n"
-    "new, kept ,,,,,2022-01-05\r\n"
+    "new, kept ,0001-01-01,,,,1582-10-10\r\n"
     "#NAME?,t,,,,8,2022-01-05,1\r\n"
     "bad,t,03/01/22,,,8,2022-02-30,1,1,1,1,maybe\r\n"
     "bad,t,,,,2147483648,, 1\r\n"
