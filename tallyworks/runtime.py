@@ -48,6 +48,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``df`` once into a scratch Parquet table. Unlike a checkpoint, it is compressed and read by column."""
+    path = scratch_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` cached for the length of a ``with`` block."""
@@ -63,6 +70,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def collect_bounded(df: DataFrame, what: str, limit: int = MAX_SUMMARY_ROWS) -> list[Row]:
     """All rows of a summary table. It fails, and never truncates, if there are more than ``limit``."""
     rows = df.take(limit + 1)
