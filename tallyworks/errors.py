@@ -6,7 +6,11 @@ class DataCheckError(RuntimeError):
 
 
 class SizeLimitError(RuntimeError):
-    """Something that must fit on one machine, such as the levels of a category, is too large."""
+    """Something that must fit on one machine, such as the classes of a label, is too large."""
+
+
+class ConvergenceError(RuntimeError):
+    """A fit used up its passes over the data without reaching its optimum."""
 
 
 def require(condition: bool, message: str) -> None:

@@ -1,7 +1,8 @@
 """Logistic regression on the token counts of documents, as ``models.text`` describes them.
 
-MLlib's solver standardises every feature, which slows it badly when most words are rare: it needs some
-two hundred passes over the documents. L-BFGS scaled by each word's current curvature needs about thirty.
+Every training token has weights of its own, however many there are. MLlib's solver keeps all weights on one machine,
+and needs some two hundred passes when most words are rare. Here each term has a row of state with its recent weights
+and gradients, and L-BFGS sees only their inner products (Chen, Wang and Zhou, 2014). It needs about thirty passes.
 """
 
 from __future__ import annotations
@@ -10,162 +11,218 @@ from collections import deque
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.models.text import class_documents, occurrences, with_best_class
-from tallyworks.operators.blocks import cached_blocks, map_blocks
-from tallyworks.operators.joins import BROADCAST_ROWS
-from tallyworks.runtime import concurrently, materialize
+from tallyworks.errors import ConvergenceError
+from tallyworks.functions.sqltext import array_of
+from tallyworks.models.text import class_documents, with_best_class
+from tallyworks.operators.blocks import cached_blocks, fold_blocks, map_blocks
+from tallyworks.operators.joins import Lookup
+from tallyworks.runtime import concurrently, materialize, small_frame, stored
 
-# The number of recent steps from which L-BFGS estimates the curvature.
-_MEMORY = 10
+# A document's terms are the 64-bit hashes of its tokens, and that of null for the intercept.
+_TERMS = "sort_array(transform(array_append(tokens, string(NULL)), token -> xxhash64(token)))"
+_IS_PENALISED = "term != xxhash64(string(NULL))"
 
-_HASHES = "transform(tokens, token -> xxhash64(token))"
+# A term's state holds its step scale, then this many recent points, and the gradient at each.
+_SLOTS = 12
 
-
-@dataclass(frozen=True)
-class Vocabulary:
-    """The sorted hashes of the tokens that have a weight of their own, and the weights that the rest share."""
-
-    hashes: np.ndarray
-    n_shared: int = 0
-
-    @classmethod
-    def fit(cls, training: DataFrame, max_terms: int) -> Vocabulary:
-        """Give every token its own weight, unless there are more than ``max_terms``.
-
-        Then half the weights are kept for the most frequent tokens, and the others are hashed into the rest.
-        """
-        counts = occurrences(training).groupBy(F.xxhash64("token").alias("hash")).count()
-        found = counts.select("hash").limit(max_terms + 1).toArrow()
-        if found.num_rows <= max_terms:
-            return cls(np.sort(found["hash"]))
-        counts, half = materialize(counts), max_terms // 2
-        [total] = counts.agg(F.sum("count")).first()
-        return cls(np.sort(counts.where(F.col("count") > total / half).toArrow()["hash"]), half)
-
-    @property
-    def width(self) -> int:
-        """The number of weights per class, of which the last is the intercept."""
-        return len(self.hashes) + self.n_shared + 1
-
-    def count(self, documents: pa.Array) -> tuple[np.ndarray, ...]:
-        """The row, column and count of each term in a block of hashed documents, and a 1 for each intercept."""
-        found, rows = documents.flatten().to_numpy(), documents.value_parent_indices().to_numpy()
-        columns = np.searchsorted(self.hashes, found)
-        is_own = (columns < len(self.hashes)) & (np.append(self.hashes, 0)[columns] == found)
-        if self.n_shared:
-            columns = np.where(is_own, columns, len(self.hashes) + found % self.n_shared)
-        else:
-            rows, columns = rows[is_own], columns[is_own]
-        intercepts = np.arange(1, len(documents) + 1) * self.width - 1
-        cells, counts = np.unique(np.append(rows * self.width + columns, intercepts), return_counts=True)
-        return tuple(part.astype(np.int32) for part in (*np.divmod(cells, self.width), counts))
+Evaluate = Callable[[int, np.ndarray], tuple[float, np.ndarray]]
 
 
 @dataclass(frozen=True)
 class WordLogistic:
-    """A row of ``weights`` for each of the ``classes``."""
+    """A table with the ``weights`` of each ``term``, one for each of the ``classes``."""
 
     classes: Sequence[int]
-    vocabulary: Vocabulary
-    weights: np.ndarray
+    weights: Lookup
 
     @classmethod
     def fit(
-        cls, training: DataFrame, max_terms: int = BROADCAST_ROWS, tolerance: float = 1e-4, max_passes: int = 200
+        cls, training: DataFrame, tolerance: float = 1e-4, max_passes: int = 1000, broadcast_terms: int = 100_000
     ) -> WordLogistic:
         """Minimise the summed log loss plus half the sum of squared weights, with free intercepts.
 
-        Weights are sent to every task, so a class has at most ``max_terms`` of them; see ``Vocabulary``.
+        Up to ``broadcast_terms`` weights are sent to the documents, and more stay in a table that is joined to them.
+        Both plans take the same steps. A fit that hasn't settled after ``max_passes`` raises ``ConvergenceError``.
         """
-        steps = partial(class_documents, training), partial(Vocabulary.fit, training, max_terms)
-        documents, vocabulary = concurrently(training.sparkSession, *steps)
-        classes, weights = list(documents), np.zeros((len(documents), vocabulary.width))
+        spark = training.sparkSession
+        counts = training.selectExpr(f"explode_outer({_TERMS}) AS term").groupBy("term").count()
+        documents, terms = concurrently(spark, partial(class_documents, training), partial(materialize, counts))
+        classes = list(documents)
+        # Two classes have one weight vector, the difference of their own; doubling the penalty matches it.
+        terms = terms.withColumn("penalty", F.expr(f"double({_IS_PENALISED}) * {2 if len(classes) == 2 else 1}"))
+        minimize = partial(_minimize, tolerance=tolerance, max_passes=max_passes)
         if len(classes) < 2:
-            return cls(classes, vocabulary, weights)
+            fitted = terms.withColumn("weights", F.array_repeat(F.lit(0.0), len(classes)))
+        elif terms.count() <= broadcast_terms:
+            fitted = _fit_by_broadcast(training, terms, classes, minimize)
+        else:
+            fitted = _fit_by_joins(training, terms, classes, minimize, broadcast_terms)
+        return cls(classes, _weight_lookup(fitted, broadcast_terms))
 
-        # Two classes have one weight vector, the difference of their rows; doubling the penalty matches it.
-        penalty = np.append(np.full(vocabulary.width - 1, 2.0 if len(classes) == 2 else 1.0), 0.0)
+    def predict(self, documents: DataFrame) -> DataFrame:
+        """Each document's ``prediction`` and its ``probability``. A model without training gives no rows."""
+        cells = documents.selectExpr("doc_id", "label", "copies", f"explode_outer({_TERMS}) AS term", "1 AS n")
+        scored = _with_log_chances(self.weights.attach(cells), len(self.classes))
+        best = with_best_class(scored, "log_chances", self.classes, "probability").dropna(subset="prediction")
+        return best.withColumn("probability", F.exp("probability"))
 
-        def prepare(hashes: pa.Array, labels: pa.Array, copies: pa.Array) -> tuple:
-            return *vocabulary.count(hashes), np.searchsorted(classes, labels.to_numpy()), copies.to_numpy()
 
-        with cached_blocks(training.selectExpr(_HASHES, "label", "copies"), prepare) as blocks:
+def _weight_lookup(terms: DataFrame, limit: int) -> Lookup:
+    return Lookup(terms.select("term", "count", "weights"), ["term"], "count", limit)
 
-            def objective(point: np.ndarray) -> tuple:
-                loss, slope, curvature = blocks.fold(partial(_derivatives, point), summary_bytes=2 * point.nbytes)
-                # Words that occur together share their curvature, so only a part of each one's own damps its steps.
-                return loss + (penalty * point**2).sum() / 2, slope + penalty * point, 1 / (1 + curvature / 10)
 
-            return cls(classes, vocabulary, _minimize(objective, weights, tolerance, max_passes))
+def _with_log_chances(cells: DataFrame, n_classes: int, *others: Column) -> DataFrame:
+    """From weighted cells of the document-term matrix to each document's ``log_chances``."""
+    margins = array_of(f"sum(n * weights[{i}])" for i in range(n_classes))
+    return (
+        cells.groupBy("doc_id", "label", "copies")
+        .agg(F.expr(margins).alias("margins"), *others)
+        .withColumn("margins", F.expr("transform(margins, margin -> margin - array_max(margins))"))
+        .withColumn("log_total", F.expr("ln(aggregate(margins, 0D, (total, margin) -> total + exp(margin)))"))
+        .withColumn("log_chances", F.expr("transform(margins, margin -> margin - log_total)"))
+        .drop("margins", "log_total")
+    )
 
-    def predict(self, documents: DataFrame) -> DataFrame:
-        """Each document's ``prediction`` and its ``probability``. A model without training gives no rows."""
-        chances = map_blocks(
-            lambda *counts: np.exp(_log_chances(self.weights, *counts)).T,
-            F.expr(_HASHES),
-            prepare=self.vocabulary.count,
-        )
-        scored = documents.select("doc_id", "label", "copies", chances.alias("chances"))
-        scored = scored if self.classes else scored.limit(0)
-        return with_best_class(scored, "chances", self.classes, "probability")
 
+def _fit_by_broadcast(training: DataFrame, terms: DataFrame, classes: Sequence[int], minimize: Callable) -> DataFrame:
+    hashes, counts, penalties = (column.to_numpy() for column in terms.toArrow().sort_by("term").columns)
+    states = np.zeros((len(hashes), 1 + 2 * _SLOTS * len(classes)))
+
+    def count_terms(documents: pa.Array, labels: pa.Array, copies: pa.Array) -> tuple:
+        rows, columns = documents.value_parent_indices().to_numpy(), hashes.searchsorted(documents.flatten())
+        cells, n = np.unique(rows * len(hashes) + columns, return_counts=True)
+        matrix = [part.astype(np.int32) for part in (*np.divmod(cells, len(hashes)), n)]
+        return *matrix, np.searchsorted(classes, labels.to_numpy()), copies.to_numpy()
+
+    with cached_blocks(training.selectExpr(_TERMS, "label", "copies"), count_terms) as blocks:
+
+        def evaluate(slot: int, recipe: np.ndarray) -> tuple[float, np.ndarray]:
+            weights = _combine(recipe, states)
+            loss, derivatives = blocks.fold(partial(_derivatives, weights), summary_bytes=2 * weights.nbytes)
+            states[:] = _record(slot, states, weights, derivatives, penalties)
+            penalty, products = _measure(states, weights, penalties)
+            return loss + penalty, products
 
-def _log_chances(weights: np.ndarray, rows: np.ndarray, columns: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    margins = np.stack([np.bincount(rows, counts * of_class[columns]) for of_class in weights])
-    return margins - np.logaddexp.reduce(margins)
+        weights = _combine(minimize(evaluate), states)
+    rows = zip(hashes.tolist(), counts.tolist(), weights.tolist())
+    return small_frame(training.sparkSession, rows, "term bigint, count bigint, weights array<double>")
 
 
-def _derivatives(weights: np.ndarray, *block: np.ndarray) -> tuple:
-    """A block's share of the log loss, of its gradient, and of each term's curvature averaged over classes."""
+def _derivatives(weights: np.ndarray, *block: np.ndarray) -> tuple[float, np.ndarray]:
+    """A block's share of the log loss, and for each term of its mean curvature and its gradient."""
     rows, columns, counts, targets, copies = block
-    log_chances = _log_chances(weights, rows, columns, counts)
-    chances, is_target = np.exp(log_chances), np.arange(len(weights))[:, None] == targets
+    margins = np.stack([np.bincount(rows, counts * of_class[columns]) for of_class in weights.T])
+    log_chances = margins - np.logaddexp.reduce(margins)
+    chances, is_target = np.exp(log_chances), np.arange(len(margins))[:, None] == targets
 
     def by_term(per_row: np.ndarray, factor: np.ndarray) -> np.ndarray:
-        return np.bincount(columns, factor * (copies * per_row)[rows], weights.shape[1])
+        return np.bincount(columns, factor * (copies * per_row)[rows], len(weights))
 
-    slope = np.stack([by_term(errors, counts) for errors in chances - is_target])
     curvature = by_term((chances * (1 - chances)).mean(axis=0), counts.astype(float) ** 2)
-    return -(copies * log_chances * is_target).sum(), slope, curvature
+    slopes = [by_term(errors, counts) for errors in chances - is_target]
+    return -(copies * log_chances * is_target).sum(), np.column_stack([curvature, *slopes])
 
 
-def _dot(first: np.ndarray, second: np.ndarray) -> float:
-    return np.einsum("ij,ij", first, second)
+def _fit_by_joins(
+    training: DataFrame, terms: DataFrame, classes: Sequence[int], minimize: Callable, broadcast_terms: int
+) -> DataFrame:
+    documents = training.selectExpr("monotonically_increasing_id() AS doc_id", "label", "copies", f"{_TERMS} AS terms")
+    cells = stored(documents, "documents").selectExpr("doc_id", "label", "copies", "explode(terms) AS term")
+    cells = stored(cells.groupBy(*cells.columns).agg(F.count("*").alias("n")), "term-counts")
+    terms = terms.withColumn("state", F.array_repeat(F.lit(0.0), 1 + 2 * _SLOTS * len(classes)))
 
+    chances = [f"exp(log_chances[{i}])" for i in range(len(classes))]
+    spread = " + ".join(f"{chance} * (1 - {chance})" for chance in chances)
+    derivatives = [f"sum(copies * n * n * ({spread})) / {len(classes)}"]
+    derivatives += [f"sum(copies * n * ({chance} - int(label = {own})))" for chance, own in zip(chances, classes)]
+    own_chance = f"element_at(log_chances, int(array_position({array_of(map(str, classes), 'bigint')}, label)))"
+    loss = f"sum(if({_IS_PENALISED}, 0, -copies * {own_chance})) AS loss"
 
-def _minimize(objective: Callable[[np.ndarray], tuple], point: np.ndarray, tolerance: float, passes: int) -> np.ndarray:
-    """L-BFGS (Nocedal, 1980), where ``objective`` gives the value, the gradient and each term's step scale.
+    def evaluate(slot: int, recipe: np.ndarray) -> tuple[float, np.ndarray]:
+        nonlocal terms
+        moved = terms.withColumn("weights", map_blocks(partial(_combine, recipe), "state"))
+        weighted = _weight_lookup(moved, broadcast_terms).attach(cells)
+        scored = _with_log_chances(weighted, len(classes), F.collect_list(F.struct("term", "n")).alias("cells"))
+        sums = scored.select("label", "copies", "log_chances", F.inline("cells")).groupBy("term")
+        sums = sums.agg(F.expr(array_of(derivatives)).alias("derivatives"), F.expr(loss))
+        state = map_blocks(partial(_record, slot), "state", "weights", "derivatives", "penalty")
+        recorded = materialize(moved.join(sums, "term").withColumn("state", state).drop("derivatives"))
+        terms = recorded.drop("weights", "loss")
 
-    It stops once the next step promises less than ``tolerance`` of the value.
+        def summarize(losses: np.ndarray, *block: np.ndarray) -> tuple:
+            penalty, products = _measure(*block)
+            return losses.sum() + penalty, products
+
+        return fold_blocks(recorded.select("loss", "state", "weights", "penalty"), summarize)
+
+    best = minimize(evaluate)
+    return terms.withColumn("weights", map_blocks(partial(_combine, best), "state"))
+
+
+def _vectors(states: np.ndarray) -> np.ndarray:
+    """The points, the gradients and the scaled gradients, each by term and class."""
+    held = states[:, 1:].reshape(len(states), 2 * _SLOTS, -1).swapaxes(0, 1)
+    return np.concatenate([held, held[_SLOTS:] * states[:, :1]])
+
+
+def _combine(recipe: np.ndarray, states: np.ndarray) -> np.ndarray:
+    return np.einsum("v,vtc->tc", recipe, _vectors(states))
+
+
+def _record(
+    slot: int, states: np.ndarray, weights: np.ndarray, derivatives: np.ndarray, penalties: np.ndarray
+) -> np.ndarray:
+    held = states[:, 1:].reshape(len(states), 2, _SLOTS, -1).copy()
+    held[:, 0, slot], held[:, 1, slot] = weights, derivatives[:, 1:] + penalties[:, None] * weights
+    # Words that occur together share their curvature, so only a part of each one's own damps its steps.
+    return np.column_stack([1 / (1 + derivatives[:, 0] / 10), held.reshape(len(states), -1)])
+
+
+def _measure(states: np.ndarray, weights: np.ndarray, penalties: np.ndarray) -> tuple[float, np.ndarray]:
+    """Some terms' share of the penalty, and of the inner products of all vectors."""
+    vectors = _vectors(states).reshape(3 * _SLOTS, -1)
+    return (penalties[:, None] * weights**2).sum() / 2, vectors @ vectors.T
+
+
+def _minimize(evaluate: Evaluate, tolerance: float, max_passes: int) -> np.ndarray:
+    """L-BFGS (Nocedal, 1980) on recipes, which give a vector as a weighted sum of the ``_vectors``.
+
+    ``evaluate`` records a point in a slot, and gives its value and the vectors' inner products. The search ends once
+    the next step promises less than ``tolerance`` of the value.
     """
-    value, slope, scale = objective(point)
-    step = -scale * slope / (np.sqrt(_dot(slope, scale * slope)) or 1)
-    history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_MEMORY)
-    for _ in range(passes):
-        trial_value, trial_slope, scale = objective(point + step)
-        if trial_value > value + 1e-4 * _dot(slope, step):
-            step = step / 3
+    points, slopes, _ = np.eye(3 * _SLOTS).reshape(3, _SLOTS, -1)
+    scaled = partial(np.roll, shift=_SLOTS)
+    path: deque[int] = deque(maxlen=_SLOTS - 1)
+    slot, recipe, ceiling = 0, np.zeros(3 * _SLOTS), np.inf
+    for _ in range(max_passes):
+        value, products = evaluate(slot, recipe)
+        if value > ceiling:
+            recipe = (2 * points[path[-1]] + points[slot]) / 3
             continue
-        change = trial_slope - slope
-        point, value, slope = point + step, trial_value, trial_slope
-        if _dot(step, change) <= 0:
-            break
-        history.append((step, change))
+        path.append(slot)
+        history = [(points[new] - points[old], slopes[new] - slopes[old]) for old, new in pairwise(path)]
 
-        direction, shares = slope, []
+        direction, shares = slopes[slot], []
         for moved, turned in reversed(history):
-            shares.append(_dot(moved, direction) / _dot(moved, turned))
+            shares.append(moved @ products @ direction / (moved @ products @ turned))
             direction = direction - shares[-1] * turned
-        direction = direction * scale * _dot(step, change) / _dot(change, scale * change)
+        if history:
+            moved, turned = history[-1]
+            direction = scaled(direction) * (moved @ products @ turned) / (turned @ products @ scaled(turned))
+        else:
+            direction = scaled(direction) / max(np.sqrt(direction @ products @ scaled(direction)), 1)
         for (moved, turned), share in zip(history, reversed(shares)):
-            direction = direction + moved * (share - _dot(turned, direction) / _dot(moved, turned))
-        step = -direction
-        if len(history) == _MEMORY and _dot(slope, direction) <= tolerance * value:
-            break
-    return point
+            direction = direction + moved * (share - turned @ products @ direction / (moved @ products @ turned))
+
+        # A promise is only trusted on a full history, unless it is next to nothing.
+        if slopes[slot] @ products @ direction <= value * (tolerance if len(path) == path.maxlen else 1e-10):
+            return points[slot]
+        slot, recipe, ceiling = (slot + 1) % _SLOTS, points[slot] - direction, value
+    raise ConvergenceError(f"the word model did not settle within {max_passes} passes")

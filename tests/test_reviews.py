@@ -4,7 +4,9 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from tallyworks.errors import ConvergenceError
 from tallyworks.models.word_logistic import WordLogistic
 from tallyworks.plans.reviews import ratings, sql, words
 from tallyworks.plans.reviews.study import run_review_study
@@ -114,13 +116,20 @@ def test_two_classes_share_one_weight_vector(spark, small_sample):
     assert np.allclose(found.probability[training.doc_id], np.maximum(five, 1 - five), atol=0.005)
 
 
-def test_beyond_the_limit_only_rare_tokens_share_weights(spark, sample):
-    corpus = words.Corpus(ratings.read_reviews(spark, sample), words.EXTREMES)
-    model = WordLogistic.fit(corpus.training(), max_terms=1024, max_passes=20)
-    counts = to_pandas(corpus.training()).tokens.explode().value_counts()
-    assert len(model.vocabulary.hashes) == (counts > counts.sum() / 512).sum() and model.vocabulary.n_shared == 512
-    predictions = to_pandas(model.predict(corpus.test()))
-    assert (predictions.label == predictions.prediction).mean() > 0.8
+def test_a_vocabulary_too_large_to_broadcast_gives_the_same_model(spark, small_sample):
+    corpus = words.Corpus(ratings.read_reviews(spark, small_sample).where("review_id % 5 = 0"), (1, 3, 5))
+    broadcast, joined = (WordLogistic.fit(corpus.training(), 1e-2, broadcast_terms=limit) for limit in (10**6, 50))
+    assert joined.weights.size == to_pandas(corpus.training()).tokens.explode().nunique() + 1 > 3 * 50
+    assert_same(joined.predict(corpus.distinct()), broadcast.predict(corpus.distinct()), 1e-6)
+
+
+def test_unseen_tokens_change_nothing_and_an_unfinished_fit_fails(spark, awkward):
+    corpus = words.Corpus(ratings.read_reviews(spark, awkward))
+    model = WordLogistic.fit(corpus.training())
+    padded = corpus.test().withColumn("tokens", F.expr("concat(tokens, transform(sequence(1, 30), i -> 'new' || i))"))
+    assert_same(model.predict(padded), model.predict(corpus.test()))
+    with pytest.raises(ConvergenceError):
+        WordLogistic.fit(corpus.training(), max_passes=2)
 
 
 def test_the_study_reads_csv_and_publishes_its_findings(spark, awkward, tmp_path, warehouse):
