@@ -6,6 +6,7 @@ import math
 from bisect import bisect_left
 from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,6 +35,19 @@ def uniform_sql(*inputs: str) -> str:
     return f"((shiftrightunsigned(xxhash64({', '.join(inputs)}), 12) + 0.5D) / {literal(2.0**52)})"
 
 
+def scramble(values: np.ndarray) -> np.ndarray:
+    """A one-to-one hash of 64-bit integers: the SplitMix64 step."""
+    mixed = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
+    mixed = (mixed ^ (mixed >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    mixed = (mixed ^ (mixed >> 27)) * np.uint64(0x94D049BB133111EB)
+    return mixed ^ (mixed >> 31)
+
+
+def uniform_draws(key_hashes: np.ndarray, draw: int) -> np.ndarray:
+    """Inside a task: each key's uniform number strictly between 0 and 1, a new one for every number of ``draw``."""
+    return ((scramble(key_hashes.astype(np.uint64) ^ scramble(np.array([draw]))) >> 12) + 0.5) / 2.0**52
+
+
 def normal_sql(*inputs: str) -> str:
     """SQL for a standard normal number, by the Box-Muller transform."""
     return f"(sqrt(-2 * ln({uniform_sql(*inputs, '1')})) * cos(2 * pi() * {uniform_sql(*inputs, '2')}))"

@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.hashing import poisson_sql, seeded_digest, uniform_sql
+from tallyworks.functions.hashing import poisson_sql, seeded_digest, uniform_draws, uniform_sql
 from tallyworks.functions.sqltext import array_of, ident
 from tallyworks.operators.ordering import with_digest_index
 from tallyworks.operators.reshape import repeat_rows, unfold
@@ -42,6 +43,24 @@ def uniform_sample(df: DataFrame, key: str, size: int, seed: int) -> DataFrame:
     return df.where(f"{draw} * {df.count()} < {ample(size)}").orderBy(F.expr(draw), key).limit(size)
 
 
+def weighted_draw(size: int, rows: np.ndarray, weights: np.ndarray, key_hashes: np.ndarray, draw: int) -> tuple:
+    """Up to ``size`` rows of a block, drawn without replacement by weight (Efraimidis and Spirakis, 2006).
+
+    Each row with a weight gets a random arrival time, the sooner the heavier it is. The result holds the earliest
+    times and their rows, so that ``merge_draws`` gives the same draw however the rows were cut into blocks.
+    """
+    drawable = weights > 0
+    arrivals = np.log(-np.log(uniform_draws(key_hashes[drawable], draw))) - np.log(weights[drawable])
+    return merge_draws(size, (arrivals, rows[drawable]))
+
+
+def merge_draws(size: int, *draws: tuple) -> tuple:
+    """The ``weighted_draw`` of several blocks together."""
+    arrivals, rows = map(np.concatenate, zip(*draws))
+    earliest = arrivals.argsort()[:size]
+    return arrivals[earliest], rows[earliest]
+
+
 def bootstrap_counts(df: DataFrame, key: str, factors: Sequence[int], seed: int) -> DataFrame:
     """How often each row is drawn into each of several samples of ``factor`` times the table's size.
 
