@@ -9,13 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import join_null_safe
-from tallyworks.runtime import collect_bounded
-from tallyworks.sources.warehouse import Warehouse, gathered
+from tallyworks.runtime import cached, collect_bounded
+from tallyworks.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A stored table with one row per key, split into parts so that a merge rewrites only some.
+    """A stored table with one row per key, in parts so that a merge reads only some. It writes what it changes.
 
     Of two rows with one key, the greater in the ``order`` columns wins, null being lowest. That makes a
     merge safe to repeat and to reorder, which is all a stream needs to survive restarts. ``part`` must
@@ -40,17 +40,18 @@ class KeyedTable:
             stored = self.warehouse.replace(self.name, incoming, self.part)
             return stored.select(*self.keys, F.lit("inserted").alias("merge_result"))
 
-        # Written tables have a known size, so Spark broadcasts a small delivery past the stored rows
+        # Cached rows have a known size, so Spark broadcasts a small delivery past the stored rows
         # and shuffles only for a large one.
-        staging = Warehouse(self.warehouse.spark)
-        incoming = staging.replace("incoming", incoming)
-        changes = staging.replace("changes", self._changes(incoming))
-        parts = self._parts(changes)
-        if parts:
-            kept = join_null_safe(self.warehouse.read(self.name, parts), changes, self.keys, "left_anti")
-            winners = gathered(changes.drop("merge_result"), self.part)
-            self.warehouse.replace_parts(self.name, kept.unionByName(winners), self.part)
-        return changes.select(*self.keys, "merge_result")
+        with cached(incoming), cached(self._changes(incoming)) as changes:
+            if changes.isEmpty():
+                changed = changes.limit(0)
+            else:
+                changed = self.warehouse.append_changes(self.name, changes, self.keys, self.part)
+        return changed.select(*self.keys, "merge_result")
+
+    def compact(self) -> None:
+        """Leave every key in the files once, for tools that read them directly."""
+        self.warehouse.compact(self.name, self.part)
 
     def _changes(self, incoming: DataFrame) -> DataFrame:
         stored = self.warehouse.read(self.name, self._parts(incoming))

@@ -17,10 +17,6 @@ SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A study or a stream runs more distinct plans than the default cache holds, and would recompile them.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Streaming state is kept on disk, since the ratings stream remembers every review id.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column operation makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -1,4 +1,4 @@
-"""Output tables that are replaced whole or not at all.
+"""Output tables that change whole or not at all.
 
 Spark cannot overwrite a Parquet folder that it is reading, and an overwrite that stops halfway loses
 the table. So each write goes to a new folder, and only then does a small pointer file name it as the
@@ -10,23 +10,44 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallyworks.errors import require
+from tallyworks.operators.dedup import keep_greatest
+from tallyworks.operators.joins import join_null_safe
+from tallyworks.operators.reshape import stack
 from tallyworks.runtime import concurrently, scratch_folder, small_frame
 from tallyworks.sources.csv_files import read_csv, write_csv
 from tallyworks.sources.filesystem import Location
 
 Check = Callable[[DataFrame], None]
+# The folder of each part of a table.
+Folders = Mapping[str, str]
 
 _PART = "stored_part"
 
 
+@dataclass(frozen=True)
+class _Version:
+    """A table's folders, and later ``changes`` whose rows replace earlier ones with the same ``keys``."""
+
+    format: str
+    schema: str
+    folders: Folders
+    changes: Sequence[Folders] = ()
+    keys: Sequence[str] = ()
+
+    def of_parts(self, parts: Collection[str]) -> _Version:
+        layers = (self.folders, *self.changes)
+        folders, *changes = ({part: path for part, path in layer.items() if part in parts} for layer in layers)
+        return replace(self, folders=folders, changes=[layer for layer in changes if layer])
+
+
 class Warehouse:
     """Named tables under one folder: the given one, or else a new one in the cluster's shared folder."""
 
@@ -38,8 +59,9 @@ class Warehouse:
         return self._latest(name) > 0
 
     def paths(self, name: str) -> list[str]:
-        """The folders that hold the current version, for tools that read the files directly."""
-        return [f"{self.folder}/{name}/{folder}" for folder in self._current(name)["folders"].values()]
+        """The folders that hold the current version. After ``append_changes``, a key's last folder counts."""
+        version = self._current(name)
+        return [path for layer in (version.folders, *version.changes) for path in self._paths(name, layer)]
 
     def superseded_paths(self, name: str) -> list[str]:
         """The written folders that the current version doesn't use, for a retention job to remove between writes."""
@@ -50,26 +72,50 @@ class Warehouse:
     def read(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
         """The current version, or some parts of it. Later writes don't change what it holds."""
         version = self._current(name)
-        if parts is not None:
-            version["folders"] = {part: path for part, path in version["folders"].items() if part in parts}
-        return self._open(name, version)
+        return self._open(name, version if parts is None else version.of_parts(parts))
 
     def replace(self, name: str, df: DataFrame, part: Column | None = None, check: Check | None = None) -> DataFrame:
         """Make ``df``, which may read the table itself, the table's content, and return it as stored.
 
-        ``part`` splits the rows into folders that ``replace_parts`` can later replace singly.
+        ``part`` splits the rows into folders that can later be read and rewritten singly.
         ``check`` sees the written rows before any reader does, and raises to keep the earlier version.
         """
-        rows = df if part is None else gathered(df, part)
-        return self._publish(name, "parquet", df.schema, self._write(name, rows, part), check)
+        rows = df if part is None else _gathered(df, part)
+        return self._publish(name, _Version("parquet", _schema(df), self._write(name, rows, part)), check)
 
     def replace_parts(self, name: str, df: DataFrame, part: Column) -> DataFrame:
         """Replace the parts that ``df`` has rows for, all at once, and keep the others.
 
-        Nothing is shuffled, since rows read from the table lie part by part already; see ``gathered``.
+        Nothing is shuffled, since rows read from the table lie part by part already.
         """
-        folders = {**self._current(name)["folders"], **self._write(name, df, part)}
-        return self._publish(name, "parquet", df.schema, folders)
+        version, written = self._current(name), self._write(name, df, part)
+        others = version.of_parts(set().union(version.folders, *version.changes) - written.keys())
+        return self._publish(name, replace(others, folders={**others.folders, **written}))
+
+    def append_changes(self, name: str, df: DataFrame, keys: Sequence[str], part: Column) -> DataFrame:
+        """Add rows that take the place of any with the same ``keys``, and return them as stored.
+
+        Only these rows are written, and readers combine them with the rest. Once the latest changes weigh half as
+        much as what lies before them, the two are compacted, so layers stay few and a row is seldom rewritten.
+        """
+        version, written = self._current(name), self._write(name, _gathered(df, part), part)
+        layers = [version.folders, *version.changes, written]
+        self._publish(name, replace(version, changes=layers[1:], keys=list(keys)))
+
+        sizes = [sum(Location(self.spark, path).size() for path in self._paths(name, layer)) for layer in layers]
+        oldest = next((place for place, size in enumerate(sizes) if size <= 2 * sum(sizes[place + 1 :])), None)
+        if oldest == 0:
+            self.compact(name, part)
+        elif oldest is not None:
+            latest = self._open(name, replace(version, folders={}, changes=layers[oldest:], keys=keys))
+            changes = [*layers[1:oldest], self._write(name, _gathered(latest, part), part)]
+            self._publish(name, replace(version, changes=changes, keys=list(keys)))
+        return self._open(name, _Version("parquet", _schema(df), written))
+
+    def compact(self, name: str, part: Column) -> None:
+        """Rewrite the parts that have appended changes, so that the files hold every key once."""
+        if changed := set().union(*self._current(name).changes):
+            self.replace_parts(name, self.read(name, changed), part)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several independent tables side by side."""
@@ -80,9 +126,9 @@ class Warehouse:
         """Like ``replace``, but as CSV files with a header."""
         folder = _new_folder()
         write_csv(df, f"{self.folder}/{name}/{folder}")
-        return self._publish(name, "csv", df.schema, {"": folder})
+        return self._publish(name, _Version("csv", _schema(df), {"": folder}))
 
-    def _write(self, name: str, df: DataFrame, part: Column | None) -> dict[str, str]:
+    def _write(self, name: str, df: DataFrame, part: Column | None) -> Folders:
         folder = _new_folder()
         path = f"{self.folder}/{name}/{folder}"
         if part is None:
@@ -92,43 +138,44 @@ class Warehouse:
         children = [child for child in Location(self.spark, path).names() if child.startswith(f"{_PART}=")]
         return {child.partition("=")[2]: f"{folder}/{child}" for child in children}
 
-    def _publish(
-        self, name: str, file_format: str, schema: StructType, folders: dict[str, str], check: Check | None = None
-    ) -> DataFrame:
-        version = {"format": file_format, "schema": schema.toNullable().toDDL(), "folders": folders}
+    def _publish(self, name: str, version: _Version, check: Check | None = None) -> DataFrame:
         table = self._open(name, version)
         if check:
             check(table)
-        self._pointer(name, self._latest(name) + 1).create_text(json.dumps(version, indent=1))
+        self._pointer(name, self._latest(name) + 1).create_text(json.dumps(asdict(version), indent=1))
         return table
 
-    def _open(self, name: str, version: dict) -> DataFrame:
-        paths = [f"{self.folder}/{name}/{folder}" for folder in version["folders"].values()]
-        if not paths:
-            return small_frame(self.spark, [], version["schema"])
-        if version["format"] == "csv":
-            return read_csv(self.spark, paths, version["schema"])
-        return self.spark.read.schema(version["schema"]).parquet(*paths)
+    def _open(self, name: str, version: _Version) -> DataFrame:
+        def scan(layer: Folders) -> DataFrame:
+            if not layer:
+                return small_frame(self.spark, [], version.schema)
+            if version.format == "csv":
+                return read_csv(self.spark, self._paths(name, layer), version.schema)
+            return self.spark.read.schema(version.schema).parquet(*self._paths(name, layer))
+
+        if not version.changes:
+            return scan(version.folders)
+        changes = stack(dict(enumerate(map(scan, version.changes))), "_layer")
+        unchanged = join_null_safe(scan(version.folders), changes.select(*version.keys), version.keys, "left_anti")
+        return unchanged.unionByName(keep_greatest(changes, version.keys, ["_layer"]).drop("_layer"))
+
+    def _paths(self, name: str, layer: Folders) -> list[str]:
+        return [f"{self.folder}/{name}/{folder}" for folder in layer.values()]
 
     def _latest(self, name: str) -> int:
         names = Location(self.spark, f"{self.folder}/{name}/versions").names()
         return max((int(found.removesuffix(".json")) for found in names if found.endswith(".json")), default=0)
 
-    def _current(self, name: str) -> dict:
+    def _current(self, name: str) -> _Version:
         number = self._latest(name)
         if not number:
             raise FileNotFoundError(f"no table {name!r} has been published in {self.folder}")
-        return json.loads(self._pointer(name, number).read_text())
+        return _Version(**json.loads(self._pointer(name, number).read_text()))
 
     def _pointer(self, name: str, number: int) -> Location:
         return Location(self.spark, f"{self.folder}/{name}/versions/{number:08d}.json")
 
 
-def gathered(df: DataFrame, part: Column) -> DataFrame:
-    """The rows of each part brought together, so that they fill few files. Spark splits a large part."""
-    return df.withColumn(_PART, part).hint("rebalance", _PART).drop(_PART)
-
-
 def unique_key(key: str) -> Check:
     """A check that no two rows share the ``key`` and none lacks it."""
 
@@ -139,5 +186,14 @@ def unique_key(key: str) -> Check:
     return check
 
 
+def _gathered(df: DataFrame, part: Column) -> DataFrame:
+    """The rows of each part brought together, so that they fill few files. Spark splits a large part."""
+    return df.withColumn(_PART, part).hint("rebalance", _PART).drop(_PART)
+
+
+def _schema(df: DataFrame) -> str:
+    return df.schema.toNullable().toDDL()
+
+
 def _new_folder() -> str:
     return f"data/{uuid.uuid4().hex}"

@@ -33,8 +33,7 @@ def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
 def business_ratings(reviews: DataFrame) -> DataFrame:
     """Ratings per business, from a stream or a table in which rows with one ``review_id`` are copies.
 
-    A copy may come any time later, so a stream remembers every id and has no watermark. Keep that
-    state on disk by choosing RocksDB as ``spark.sql.streaming.stateStore.providerClass``.
+    A copy may come any time later, so a stream remembers every id and has no watermark.
     """
     narrow = reviews.where("business_id IS NOT NULL").select("review_id", "business_id", "review_date", "stars")
     # Streaming deduplication has no map-side step, and would send a flood of one review to a single task.

@@ -2,13 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.operators.merge import KeyedTable
 from tallyworks.runtime import small_frame
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """A stream started in this block keeps its state in RocksDB, unless the session names another store."""
+    if spark.conf.get(_STATE_STORE, None):
+        yield
+        return
+    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE)
+
 
 def merge_stream(
     stream: DataFrame,
@@ -22,13 +39,14 @@ def merge_stream(
     it has caught up. Either way it resumes from the progress saved beside the table.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = (
+    writer = (
         stream.writeStream.outputMode("update")
         .foreachBatch(lambda batch, _: table.merge(prepare(batch)))
         .option("checkpointLocation", f"{table.warehouse.folder}/{table.name}/progress")
         .trigger(**trigger)
-        .start()
     )
+    with _state_on_disk(stream.sparkSession):
+        query = writer.start()
     query.awaitTermination()
     if not table.warehouse.exists(table.name):
         table.merge(prepare(small_frame(stream.sparkSession, [], stream.schema.toNullable().toDDL())))
