@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from typing import Protocol
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.sqltext import named
@@ -38,7 +38,7 @@ class Landing(Protocol):
         """The column names that the matching CSV files share; none without such files."""
 
     def csv_records(self, pattern: str, columns: Sequence[str]) -> DataFrame:
-        """The records after each matching file's header, as text ``columns`` and ``file_path``.
+        """The records after each matching file's first line, as text ``columns`` and ``file_path``.
 
         Fields go by position. Missing and empty ones are null, extra ones and empty lines are ignored.
         """
@@ -88,17 +88,37 @@ class FolderLanding:
         return files.select(self._relative_path, F.col("length").alias("size_bytes"))
 
     def documents(self, pattern: str) -> DataFrame:
-        files = self._reader(pattern).text(self._folder, wholetext=True)
-        return files.select(self._relative_path, F.col("value").alias("body"))
+        return self._bodies(pattern, F.lit(True))
 
     def csv_header(self, pattern: str) -> list[str]:
         return _first_header(self._reader(pattern).text(self._folder).where("_metadata.file_block_start = 0"))
 
     def csv_records(self, pattern: str, columns: Sequence[str]) -> DataFrame:
+        is_irregular = F.col("_metadata.file_path").isin(self._irregular_files(pattern))
+        packed = TableLanding(self._bodies(pattern, is_irregular))
+        return self._streamed_records(pattern, ~is_irregular, columns).union(packed.csv_records("*", columns))
+
+    def _bodies(self, pattern: str, chosen: Column) -> DataFrame:
+        files = self._reader(pattern).text(self._folder, wholetext=True).where(chosen)
+        return files.select(self._relative_path, F.col("value").alias("body"))
+
+    def _irregular_files(self, pattern: str) -> list[str]:
+        """The rare files that Spark's CSV reader would misread, and that are therefore read whole.
+
+        It passes over a blank first line in search of a header, and gives a carriage return before a closing quote
+        just like one that ends the line.
+        """
+        lines = self._reader(pattern).text(self._folder, lineSep="\n")
+        numbered = lines.select("_metadata.*", "value", F.monotonically_increasing_id().alias("place"))
+        opens_blank = r"min_by(value RLIKE r'\A\s*\z', if(file_block_start = 0, place, NULL))"
+        files = numbered.groupBy("file_path").agg(F.expr(rf"""{opens_blank} OR any(contains(value, '\r"')) AS odd"""))
+        return [row.file_path for row in files.where("odd").collect()]
+
+    def _streamed_records(self, pattern: str, chosen: Column, columns: Sequence[str]) -> DataFrame:
         # Splitting on line feeds lets one file mix both line endings. It leaves a carriage return on
         # the last field of a record, and one spare field is read to tell which that is.
         reader = self._reader(pattern).options(**READ_OPTIONS, lineSep="\n", columnPruning=False)
-        raw = reader.csv(self._folder, _text_schema(len(columns) + 1))
+        raw = reader.csv(self._folder, _text_schema(len(columns) + 1)).where(chosen)
 
         def cleaned(place: int) -> str:
             field, later = raw.columns[place], ", ".join(raw.columns[place + 1 :])
