@@ -33,8 +33,8 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-# A character number so long that Python refuses to read it.
-_OVERLONG_NUMBER = re.compile(r"&#[0-9]{1000,};?")
+# Python refuses to read very long numbers. Without its leading zeros, eight digits put one beyond Unicode already.
+_CHARACTER_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 _STEP = re.compile(r"""(?:[^\s\[]|\[[^\]]*\])+""")
 _CONDITION = re.compile(r"""([.#]?)([\w-]+)|\[([\w-]+)(?:=["']?([^\]"']*)["']?)?\]""")
@@ -106,7 +106,7 @@ def _read_tag(steps: Sequence[_Step], text: str) -> _Tag:
 
 
 def _decoded(text: str) -> str:
-    return unescape(_OVERLONG_NUMBER.sub("\ufffd", text)) if "&" in text else text
+    return unescape(_CHARACTER_NUMBER.sub(r"&#\1", text)) if "&" in text else text
 
 
 def _matching_elements(tags: Iterable[_Tag | None], first_steps: int) -> list[_Element]:

@@ -30,6 +30,7 @@ CASES = [
     ("a", "<a/>no<a href=/home/>yes</a><a href='x' />no", ["", "yes", ""]),
     ("p", "<p class=it's>a<SCRIPT>x</Script >b<scripted>c</p><script>cut off<p>", ["abc"]),
     pytest.param("p", f"<p>&#{'9' * 5000};</p>", ["\ufffd"], id="overlong character number"),
+    pytest.param("p", f"<p>&#{'0' * 5000}65;&#00;&#66</p>", ["A\ufffdB"], id="padded character numbers"),
     ("p", "", []),
     ("p", None, []),
 ]
