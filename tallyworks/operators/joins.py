@@ -74,7 +74,8 @@ def join_many_to_many(left: DataFrame, right: DataFrame, key: str, hot_rows: int
         )
 
     cell = ["_left_slices", "_right_slices"]
-    return in_cells(left, *cell).join(in_cells(right, *reversed(cell)), [key, *cell]).drop(*cell)
+    # Only a shuffle join deals the cells to different tasks, so Spark must not broadcast a small side.
+    return in_cells(left, *cell).hint("merge").join(in_cells(right, *reversed(cell)), [key, *cell]).drop(*cell)
 
 
 class Lookup:

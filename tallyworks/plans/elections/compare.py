@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.strings import before_first, recode
-from tallyworks.operators.joins import join_many_to_many, unmatched_keys
+from tallyworks.operators.joins import HOT_KEY_ROWS, join_many_to_many, unmatched_keys
 from tallyworks.operators.reshape import unfold
 from tallyworks.plans.elections.results import county_votes, export_results, read_result_pages
 from tallyworks.runtime import cached, materialize
@@ -99,8 +99,12 @@ def align_elections(
     states: Sequence[str] = FLIPPED_STATES,
     repairs: Mapping[str, str] = NAME_REPAIRS,
     parties: Mapping[str, str] = PARTY_COLUMNS,
+    hot_rows: int = HOT_KEY_ROWS,
 ) -> Elections:
-    """Name the earlier results by their code, repair the names in ``votes``, and keep the given states."""
+    """Name the earlier results by their code, repair the names in ``votes``, and keep the given states.
+
+    A code that gives more than ``hot_rows`` rows is shared among tasks. The named results are computed once.
+    """
     wanted = _state().isin(*states)
     names = county_codes.select(_county_code("fips"), F.col("polyname").alias("state_county")).where(wanted)
     prior = prior_results.select(_county_code("fips_code"), "total_2016", "dem_2016", "gop_2016")
@@ -109,7 +113,8 @@ def align_elections(
         F.expr("try_add(try_add(first_votes, second_votes), other_votes) AS total_2020"),
         *[F.col(parties[party]).alias(f"{party}_2020") for party in PARTY_COLUMNS],
     )
-    return Elections(prior.join(names, "code").drop("code"), current.where(wanted))
+    named = join_many_to_many(prior, names, "code", hot_rows).drop("code")
+    return Elections(materialize(named), current.where(wanted))
 
 
 def compare_elections(

@@ -158,3 +158,12 @@ def test_margin_map(spark, folder):
         for year, counts in ((2016, votes[:3]), (2020, votes[3:]))
     ]
     assert_same(compare.election_margin_map(spark, folder), expected)
+
+
+def test_a_hot_county_code_is_joined_by_many_tasks(spark, frame, many_partitions):
+    prior = spark.range(3000).selectExpr("'013' AS fips_code", "id AS total_2016", "1L AS dem_2016", "2L AS gop_2016")
+    votes = frame([], "state_county string, first_votes bigint, second_votes bigint, other_votes bigint")
+    codes = frame(CODES, "fips string, polyname string")
+    named = compare.align_elections(prior, codes, votes, hot_rows=100).prior
+    sizes = [n for _, n in rows(named.selectExpr("spark_partition_id() AS task").groupBy("task").count())]
+    assert sum(sizes) == 3000 and max(sizes) < 1000
