@@ -12,12 +12,3 @@ def documents(frame):
         return frame([(*row, *[None] * (5 - len(row))) for row in rows], DOCUMENTS)
 
     return build
-
-
-@pytest.fixture
-def many_partitions(spark):
-    """Keep Spark from merging small partitions, so that groups span tasks as they do on a large input."""
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, "false")
-    yield
-    spark.conf.unset(setting)
