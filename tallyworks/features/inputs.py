@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import astuple, dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.sqltext import array_of, literal, lookup
-from tallyworks.operators.encoding import Levels, fit_levels, one_hot
+from tallyworks.functions.sqltext import array_of, literal
+from tallyworks.operators.encoding import Levels, LevelTable, fit_levels, one_hot
 from tallyworks.operators.reshape import Expressions, melt
-from tallyworks.operators.scaling import NumberSummary, minmax_expressions, summarize_numbers
-from tallyworks.runtime import concurrently
+from tallyworks.operators.scaling import NUMBER_SUMMARIES, NumberSummary, minmax_expressions, summarize_numbers
+from tallyworks.runtime import concurrently, small_frame
+from tallyworks.sources.warehouse import Warehouse
 from tallyworks.stats.moments import feature_array
 
 
@@ -51,21 +51,6 @@ class ModelInput:
             {column: found.with_mode_fill() for column, found in levels.items() if found.values},
         )
 
-    @classmethod
-    def from_json(cls, text: str) -> ModelInput:
-        saved = json.loads(text)
-        return cls(
-            {column: NumberSummary(**fields) for column, fields in saved["numbers"].items()},
-            {
-                column: Levels(**{**fields, "values": tuple(fields["values"]), "counts": tuple(fields["counts"])})
-                for column, fields in saved["levels"].items()
-            },
-        )
-
-    def to_json(self) -> str:
-        """The learned means, ranges and levels, to apply them in another job."""
-        return json.dumps(asdict(self))
-
     @property
     def expressions(self) -> dict[str, str]:
         return {**minmax_expressions(self.numbers), **one_hot(self.levels.values())}
@@ -77,14 +62,34 @@ class ModelInput:
     def column(self) -> Column:
         return feature_array(self.expressions)
 
-    def sparse_rows(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
+
+@dataclass(frozen=True)
+class SparseInput:
+    """The features of ``ModelInput`` in long form. Levels stay in a table, so there may be any number of them."""
+
+    numbers: Mapping[str, NumberSummary]
+    levels: LevelTable
+
+    @classmethod
+    def fit(cls, df: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> SparseInput:
+        steps = partial(summarize_numbers, df, numeric), partial(LevelTable.fit, df, categorical)
+        numbers, levels = concurrently(df.sparkSession, *steps)
+        return cls({column: found for column, found in numbers.items() if found.n_values}, levels)
+
+    @classmethod
+    def load(cls, warehouse: Warehouse) -> SparseInput:
+        numbers = {row.column: NumberSummary(*row) for row in warehouse.read("input_numbers").collect()}
+        return cls(numbers, LevelTable.of(warehouse.read("input_levels")))
+
+    def save(self, warehouse: Warehouse) -> None:
+        """Publish the learned means, ranges and levels as ``input_numbers`` and ``input_levels``, for ``load``."""
+        numbers = small_frame(warehouse.spark, map(astuple, self.numbers.values()), NUMBER_SUMMARIES)
+        warehouse.replace_all({"input_numbers": numbers.coalesce(1), "input_levels": self.levels.codes.table})
+
+    def rows(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
         """One row of ``feature`` and ``value`` per number, and one per indicator that is set."""
-        cells = {name: f"struct({literal(name)}, {sql})" for name, sql in minmax_expressions(self.numbers).items()}
-        for column, levels in self.levels.items():
-            indicator = lookup(dict(zip(levels.values, levels.indicators())), levels.value(), "string")
-            cells[column] = f"struct({indicator}, 1)"
-        rows = melt(df, cells or {"none": "NULL"}, keep, "column", "cell", "struct<feature: string, value: double>")
-        return rows.select(*keep, "cell.*").where("feature IS NOT NULL")
+        indicators = self.levels.indicator_rows(df, keep, fill=True).selectExpr(*keep, "feature", "1D AS value")
+        return indicators.union(melt(df, minmax_expressions(self.numbers), keep)) if self.numbers else indicators
 
 
 def feature_rows(df: DataFrame, names: Sequence[str], keep: Sequence[str]) -> DataFrame:

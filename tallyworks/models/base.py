@@ -13,7 +13,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.sqltext import ident
+from tallyworks.functions.sqltext import array_of, ident
 from tallyworks.operators.blocks import map_blocks
 
 if TYPE_CHECKING:
@@ -39,7 +39,7 @@ class Learner(ABC):
 class Fit(NamedTuple):
     """A model to be fitted: without which fold, on which bootstrap sample, and on which features.
 
-    Fold 0 and bag 0 stand for none, and no columns for all.
+    Fold 0 and bag 0 stand for none, and no columns for all that the training set selects.
     """
 
     learner: Learner
@@ -83,7 +83,7 @@ class VectorModel:
     """A fitted MLlib classifier that reads ``_vector`` and writes ``_chances``."""
 
     transformer: Transformer
-    columns: tuple[int, ...] | None
+    columns: tuple[int, ...]
 
     @property
     def importances(self) -> np.ndarray:
@@ -102,9 +102,12 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(log_odds, -700, 700)))
 
 
-def with_vector(rows: DataFrame, columns: Sequence[int] | None) -> DataFrame:
+def with_vector(rows: DataFrame, columns: Sequence[int]) -> DataFrame:
     """Add ``_vector``: the chosen entries of ``features`` as MLlib wants them."""
-    chosen = "features" if columns is None else f"array({', '.join(f'features[{i}]' for i in columns)})"
+    if tuple(columns) == tuple(range(len(columns))):
+        chosen = f"slice(features, 1, {len(columns)})"
+    else:
+        chosen = array_of(f"features[{i}]" for i in columns)
     return rows.withColumn("_vector", array_to_vector(F.expr(chosen)))
 
 

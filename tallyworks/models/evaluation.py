@@ -82,15 +82,19 @@ def binary_confusion(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def ranked_scores(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def ranked_scores(scored: DataFrame, by: Sequence[str] = (), positive: int = 1) -> DataFrame:
     """Per distinct ``score``: its positives and negatives, and those that score at least as high.
 
-    This is what ``roc_curve`` and ``roc_area`` read. Ties are counted before anything is sorted.
+    This is what ``roc_curve`` and ``roc_area`` read. Ties are counted before anything is sorted. The input's
+    ``score`` is the probability of class 1; if class 0 is the ``positive`` one, it is taken from 1.
     """
     counts = (
         scored.dropna(subset=["score"])
-        .groupBy(*by, "score")
-        .agg(F.expr("count_if(label = 1) AS positives"), F.expr("count_if(label = 0) AS negatives"))
+        .groupBy(*by, F.expr("score" if positive else "1 - score").alias("score"))
+        .agg(
+            F.count_if(F.col("label") == positive).alias("positives"),
+            F.count_if(F.col("label") == 1 - positive).alias("negatives"),
+        )
     )
     return running_totals(counts, [F.desc("score")], {"true_pos": "positives", "false_pos": "negatives"}, by)
 

@@ -10,7 +10,7 @@ from statistics import fmean
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import GBTClassifier, MultilayerPerceptronClassifier, RandomForestClassifier
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tallyworks.models.base import Constant, Fit, Learner, VectorModel, with_vector
 from tallyworks.models.training import TrainingSet
@@ -34,16 +34,21 @@ class _VectorLearner(Learner):
         return Constant(width, fmean(classes or (0, 1)))
 
 
+def weighted_vectors(data: TrainingSet, fit: Fit) -> DataFrame:
+    """The rows that count in a fit, with their ``weight`` and its features as ``_vector``."""
+    sample = data.frame.select(data.key, "features", "label", data.weight(fit).alias("weight")).where("weight > 0")
+    return with_vector(sample, data.columns(fit)).withMetadata("label", _TWO_CLASSES)
+
+
 def _fit_one(data: TrainingSet, fit: Fit) -> VectorModel:
     estimator = fit.learner.estimator(len(data.columns(fit))).setFeaturesCol("_vector")
-    sample = data.frame.withColumn("weight", F.expr(f"weights[{data.slot(fit)}]")).where("weight > 0")
-    sample = with_vector(sample, fit.columns).withMetadata("label", _TWO_CLASSES)
+    sample = weighted_vectors(data, fit)
     if estimator.hasParam("weightCol"):
         estimator.setWeightCol("weight")
     else:
         sample = repeat_rows(sample, data.key, "weight", most=data.heaviest(fit).max())
     model = estimator.fit(sample).setProbabilityCol("_chances").setRawPredictionCol("").setPredictionCol("")
-    return VectorModel(model, fit.columns)
+    return VectorModel(model, data.columns(fit))
 
 
 @dataclass(frozen=True)

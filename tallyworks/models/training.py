@@ -1,7 +1,7 @@
 """Training rows, stored once for any number of fits.
 
-Folds, class balancing and bootstrap samples never copy the data. Each is a column of row weights, so
-one cached table serves every model of a cross-validation or a search.
+Folds, class balancing and bootstrap samples never copy the data. Each is a row weight, so one stored table
+serves every model of a cross-validation or a search. Bootstrap weights are drawn from the key as they are read.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
-from functools import partial
+from functools import cached_property, partial
 from typing import Any, Protocol
 
 import numpy as np
@@ -24,7 +24,7 @@ from tallyworks.functions.sqltext import array_of, ident
 from tallyworks.models.base import Fit, Model
 from tallyworks.operators.blocks import Blocks, cached_blocks, dense_block, map_blocks, to_numpy
 from tallyworks.operators.sampling import class_sizes, with_balanced_copies
-from tallyworks.runtime import concurrently, materialize, shuffle_width
+from tallyworks.runtime import concurrently, materialize, scratch_folder
 
 # A row with more copies than this takes its bootstrap count from the normal limit of the Poisson law.
 _MOST_EXACT_COPIES = 1000
@@ -51,7 +51,8 @@ class TrainingSet:
     """The rows that ``training_set`` stores.
 
     ``frame`` has the key, ``features``, a 0/1 ``label``, ``weights`` and a ``fold``; ``blocks`` has the last
-    four. ``memo`` keeps the fitted models, and any summaries that are worth keeping between fits.
+    four. ``selections`` may give, by held-out fold from 0, the columns that a fit uses unless it names its own.
+    ``memo`` keeps the fitted models, and any summaries that are worth keeping between fits.
     """
 
     frame: DataFrame
@@ -60,7 +61,9 @@ class TrainingSet:
     names: Sequence[str]
     n_folds: int
     n_bags: int
+    seed: int
     highest_weights: np.ndarray
+    selections: Sequence[tuple[int, ...]] = ()
     memo: dict[Any, Any] = field(default_factory=dict)
 
     @property
@@ -73,8 +76,23 @@ class TrainingSet:
             raise ValueError(f"the training set has only {self.n_folds} folds and {self.n_bags} bags")
         return fit.held_out * (self.n_bags + 1) + fit.bag
 
+    def weight(self, fit: Fit) -> Column:
+        """A fit's entry of ``weights``, without working out the others."""
+        copies = f"copies[{fit.held_out}]"
+        return F.expr(_bootstrap_count(copies, self.key, fit.held_out, fit.bag, self.seed) if fit.bag else copies)
+
     def columns(self, fit: Fit) -> tuple[int, ...]:
-        return tuple(range(len(self.names))) if fit.columns is None else fit.columns
+        if fit.columns is not None:
+            return fit.columns
+        return self.selections[fit.held_out] if self.selections else tuple(range(len(self.names)))
+
+    @cached_property
+    def by_fold(self) -> DataFrame:
+        """The rows without weights, stored on first use so that a filter on ``fold`` reads only that fold."""
+        rows = self.frame.select(self.key, "features", "label", "fold")
+        path = scratch_folder(rows.sparkSession, "folds")
+        rows.write.partitionBy("fold").parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     def heaviest(self, fit: Fit) -> np.ndarray:
         """The highest weight of a row of each class in a fit; 0 if the class is absent."""
@@ -105,7 +123,7 @@ class TrainingSet:
 
         frame = self.frame.withColumn("features", map_blocks(derive, F.expr(source)))
         with cached_blocks(self.frame.selectExpr(source, *_BESIDE_FEATURES), prepare) as blocks:
-            yield replace(self, frame=frame, blocks=blocks, names=names, memo={})
+            yield replace(self, frame=frame, blocks=blocks, names=names, selections=(), memo={})
 
 
 @contextmanager
@@ -122,7 +140,8 @@ def training_set(
 
     With ``n_folds``, rows need a ``fold`` from 1. If ``balanced``, the smaller class is upsampled anew
     for every held-out fold, so no copy of a row is ever on both sides. ``n_bags`` bootstrap samples are
-    drawn from each of those sets. Rows are placed and sorted by key, so MLlib's seeded draws repeat too.
+    drawn from each of those sets. Rows are placed and sorted by key, in as many partitions on any
+    cluster, so MLlib's seeded draws repeat too.
     """
     rows = materialize(rows) if n_folds else rows.withColumn("fold", F.lit(0))
     sizes = class_sizes(rows)
@@ -133,25 +152,30 @@ def training_set(
         rows = rows.withColumn("copies", F.expr(array_of(outside, "bigint")))
 
     # Fits that run side by side share the cores, so each needs fewer tasks to keep them busy.
-    cores_per_fit = shuffle_width(rows.sparkSession) // (n_folds * n_bags or 1)
-    fewest, most = (math.ceil(sizes.total() / rows_each) for rows_each in (_MOST_TASK_ROWS, _FEWEST_TASK_ROWS))
-    placed = rows.repartition(max(2, fewest, min(most, cores_per_fit)), key).sortWithinPartitions(key)
-    weights = F.expr(_bootstrap_weights(key, n_bags, seed) if n_bags else "copies").alias("weights")
-    frame = materialize(placed.select(key, features.column(), "label", weights, "fold"))
+    task_rows = min(_FEWEST_TASK_ROWS * (n_folds * n_bags or 1), _MOST_TASK_ROWS)
+    placed = rows.repartition(max(math.ceil(sizes.total() / task_rows), 1), key).sortWithinPartitions(key)
+    frame = materialize(placed.select(key, features.column(), "label", "copies", "fold"))
+    frame = frame.withColumn("weights", F.expr(_all_weights(key, n_bags, seed) if n_bags else "copies"))
 
     highest = np.zeros(((n_folds + 1) * (n_bags + 1), 2))
-    slots = frame.selectExpr("posexplode(weights) AS (slot, weight)", "label").groupBy("slot", "label")
+    slots = frame.selectExpr("posexplode_outer(weights) AS (slot, weight)", "label").groupBy("slot", "label")
     for slot, label, weight in slots.max("weight").collect():
         highest[slot, label] = weight
     with cached_blocks(frame.selectExpr("features", *_BESIDE_FEATURES)) as blocks:
-        yield TrainingSet(frame, blocks, key, list(features.names), n_folds, n_bags, highest)
+        yield TrainingSet(frame, blocks, key, list(features.names), n_folds, n_bags, seed, highest)
+
+
+def _all_weights(key: str, n_bags: int, seed: int) -> str:
+    """SQL for each entry of ``copies``, followed by its count in each bag."""
+    weight = f"if(bag = 0, n, {_bootstrap_count('n', key, 'held_out', 'bag', seed)})"
+    return f"flatten(transform(copies, (n, held_out) -> transform(sequence(0, {n_bags}), bag -> {weight})))"
 
 
-def _bootstrap_weights(key: str, n_bags: int, seed: int) -> str:
-    """SQL for each entry of ``copies``, followed by its count in each bag: one Poisson draw per copy."""
-    inputs = (ident(key), "held_out", "bag", str(seed))
-    of_one_copy = poisson_sql(1, uniform_sql(*inputs, "copy"))
-    return f"""flatten(transform(copies, (n, held_out) -> transform(sequence(0, {n_bags}), bag -> CASE
-        WHEN bag = 0 OR n = 0 THEN n
-        WHEN n > {_MOST_EXACT_COPIES} THEN bigint(rint(n + sqrt(n) * {normal_sql(*inputs)}))
-        ELSE aggregate(sequence(1, n), 0L, (drawn, copy) -> drawn + {of_one_copy}) END)))"""
+def _bootstrap_count(copies: str, key: str, held_out: int | str, bag: int | str, seed: int) -> str:
+    """SQL for how often a row is drawn into a bag: one Poisson draw for each of its copies."""
+    inputs = (ident(key), str(held_out), str(bag), str(seed))
+    of_one_copy = poisson_sql(1, "draw")
+    draws = f"transform(sequence(1, {copies}), copy -> {uniform_sql(*inputs, 'copy')})"
+    return f"""CASE WHEN {copies} = 0 THEN 0L
+        WHEN {copies} > {_MOST_EXACT_COPIES} THEN bigint(rint({copies} + sqrt({copies}) * {normal_sql(*inputs)}))
+        ELSE aggregate({draws}, 0L, (drawn, draw) -> drawn + {of_one_copy}) END"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -16,8 +16,8 @@ from tallyworks.operators.ordering import with_row_index
 from tallyworks.operators.reshape import melt_levels
 from tallyworks.runtime import collect_bounded
 
-# The most levels, over all columns, that become constants in a plan and columns of a model.
-MAX_LEVELS = 2_000
+# Up to this many levels, codes are looked up among constants. Beyond, they are joined, with the same result.
+_CONSTANT_LEVELS = 2_000
 
 
 @dataclass(frozen=True)
@@ -45,10 +45,6 @@ class Levels:
         """The value's place among the levels, from 0; null for null and for an unknown level."""
         return lookup({value: place for place, value in enumerate(self.values)}, self.value(), "int")
 
-    def scaled_code(self) -> str:
-        """The code over the highest code; 0 without a code or with a single level."""
-        return f"(coalesce({self.code()}, 0) / {max(len(self.values) - 1, 1)}D)"
-
     def indicators(self, drop: str | int | None = None, drop_last: bool = False) -> dict[str, str]:
         """A 0/1 column named ``column_level`` per level, except for a named level or the last."""
         kept = [value for value in (self.values[:-1] if drop_last else self.values) if value != drop]
@@ -60,11 +56,20 @@ def level_counts(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     return melt_levels(df, columns).groupBy("feature", "level").agg(F.count("*").alias("n"))
 
 
-def fit_levels(df: DataFrame, columns: Sequence[str], limit: int = MAX_LEVELS) -> dict[str, Levels]:
-    """Learn all the columns' levels in one pass. Raises ``SizeLimitError`` for more than ``limit``."""
+def _integer_columns(df: DataFrame) -> list[str]:
+    return [field.name for field in df.schema if isinstance(field.dataType, IntegralType)]
+
+
+def fit_levels(df: DataFrame, columns: Sequence[str], limit: int | None = None) -> dict[str, Levels]:
+    """Learn all the columns' levels in one pass, for a model that has parameters for each of them.
+
+    Given a ``limit``, more levels than that raise ``SizeLimitError``. ``LevelTable`` keeps them on the cluster.
+    """
+    if not columns:
+        return {}
     seen: dict[str, dict] = {column: {} for column in columns}
-    integers = {field.name for field in df.schema if isinstance(field.dataType, IntegralType)}
-    for column, level, n in collect_bounded(level_counts(df, columns), "levels", limit) if columns else []:
+    integers, counts = _integer_columns(df), level_counts(df, columns)
+    for column, level, n in counts.collect() if limit is None else collect_bounded(counts, "levels", limit):
         seen[column][int(level) if level is not None and column in integers else level] = n
     fitted = {}
     for column, counts in seen.items():
@@ -85,19 +90,79 @@ def interactions(levels: Levels, name: str, number: str) -> dict[str, str]:
     return {f"{indicator}_{name}": f"{sql} * {number}" for indicator, sql in indicators.items()}
 
 
-def label_encode(df: DataFrame, columns: Sequence[str], limit: int = MAX_LEVELS) -> DataFrame:
-    """Add ``<column>_code``: the value's place, from 0, among the column's distinct values.
+@dataclass(frozen=True)
+class LevelTable:
+    """Any number of levels, as a table of ``column_name``, ``level`` (as text), row count ``n`` and ``code``.
 
-    Up to ``limit`` levels this is a projection. Beyond, levels are numbered and joined on the cluster.
+    Only each column's number of levels and its most frequent one, the smallest on ties, leave the cluster.
     """
+
+    codes: Lookup
+    sizes: Mapping[str, int]
+    modes: Mapping[str, str]
+
+    @classmethod
+    def fit(cls, df: DataFrame, columns: Sequence[str]) -> LevelTable:
+        """Number each column's non-null values from 0, in the order of their type."""
+        counts = level_counts(df, columns).toDF("column_name", "level", "n").dropna()
+        as_number = F.when(F.col("column_name").isin(_integer_columns(df)), F.col("level").try_cast("bigint"))
+        return cls.of(with_row_index(counts, "code", [as_number, "level"], ["column_name"]))
+
+    @classmethod
+    def of(cls, table: DataFrame) -> LevelTable:
+        """The levels in a table such as ``codes.table``."""
+        codes = Lookup(table, ["column_name", "level"], "n")
+        mode = F.min_by("level", F.struct(-F.col("n"), "code"))
+        columns = sorted(codes.table.groupBy("column_name").agg(F.count("*"), mode).collect())
+        return cls(codes, {name: size for name, size, _ in columns}, {name: mode for name, _, mode in columns})
+
+    def indicator_rows(
+        self, df: DataFrame, keep: Sequence[str], fill: bool = False, drop_last: bool = False
+    ) -> DataFrame:
+        """One-hot encoding in long form: a row of ``column_name`` and ``feature`` for each indicator that is set.
+
+        An unknown level sets none. Nor does null, unless it is to ``fill`` in for the most frequent level.
+        """
+        values = {
+            column: f"coalesce(string({ident(column)}), {literal(mode if fill else None)})"
+            for column, mode in self.modes.items()
+        }
+        coded = self.codes.attach(melt_levels(df, values or {"none": "NULL"}, keep, "column_name"))
+        is_set = f"code < {lookup(self.sizes, 'column_name', 'bigint')} - {int(drop_last)}"
+        return coded.where(is_set).selectExpr(*keep, "column_name", "column_name || '_' || level AS feature")
+
+
+def attach_by_level(df: DataFrame, table: Lookup, value: str, names: Mapping[str, str]) -> DataFrame:
+    """For each column in ``names``, add the ``value`` that a table keyed like ``LevelTable`` has for its level."""
+    for column, name in names.items():
+        keyed = df.select(F.struct("*").alias("_row"), F.lit(column), F.col(ident(column)).cast("string"))
+        found = table.attach(keyed.toDF("_row", "column_name", "level"))
+        df = found.select("_row.*", F.col(value).alias(name))
+    return df
+
+
+def _with_codes(df: DataFrame, columns: Sequence[str], limit: int) -> tuple[DataFrame, Mapping[str, int]]:
+    names = {column: f"{column}_code" for column in columns}
     try:
         levels = fit_levels(df, columns, limit)
     except SizeLimitError:
-        encoded = df
-        for column in columns:
-            counts = df.dropna(subset=column).groupBy(column).agg(F.count("*").alias("_n"))
-            codes = with_row_index(counts, "_code", [column])
-            codes = codes.select(column, "_n", F.col("_code").cast("int").alias(f"{column}_code"))
-            encoded = Lookup(codes, [column], "_n").attach(encoded).drop("_n")
-        return encoded
-    return df.withColumns({f"{column}_code": F.expr(levels[column].code()) for column in columns})
+        table = LevelTable.fit(df, columns)
+        coded = attach_by_level(df, table.codes, "code", names)
+        return coded.withColumns({name: F.col(ident(name)).cast("int") for name in names.values()}), table.sizes
+    coded = df.withColumns({name: F.expr(levels[column].code()) for column, name in names.items()})
+    return coded, {column: len(found.values) for column, found in levels.items()}
+
+
+def label_encode(df: DataFrame, columns: Sequence[str], limit: int = _CONSTANT_LEVELS) -> DataFrame:
+    """Add ``<column>_code``: the value's place, from 0, among the column's distinct values.
+
+    Up to ``limit`` levels this is a projection. Beyond, levels are numbered and joined on the cluster.
+    """
+    return _with_codes(df, columns, limit)[0]
+
+
+def scaled_codes(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, dict[str, str]]:
+    """``label_encode``, and SQL over it for each code over the highest code; 0 without a code or with one level."""
+    coded, sizes = _with_codes(df, columns, _CONSTANT_LEVELS)
+    highest = {column: max(sizes.get(column, 0) - 1, 1) for column in columns}
+    return coded, {column: f"(coalesce({ident(f'{column}_code')}, 0) / {highest[column]}D)" for column in columns}

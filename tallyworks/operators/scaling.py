@@ -12,6 +12,11 @@ from pyspark.sql import DataFrame
 from tallyworks.functions.sqltext import ident, literal
 from tallyworks.operators.reshape import melt
 
+# The fields of ``NumberSummary``, as the schema of a table.
+NUMBER_SUMMARIES = (
+    "column string, n_rows bigint, n_values bigint, total double, variance double, minimum double, maximum double"
+)
+
 
 @dataclass(frozen=True)
 class NumberSummary:

@@ -86,11 +86,6 @@ class Employees:
         """SQL for the numeric features, filled and scaled to [0, 1]; 0 for one without any value."""
         return {name: found.minmax() if found.n_values else "0D" for name, found in self.numbers.items()}
 
-    @property
-    def scaled_codes(self) -> dict[str, str]:
-        """SQL for the categorical features as evenly spaced numbers in [0, 1]."""
-        return {name: levels.scaled_code() for name, levels in self.levels.items()}
-
     @property
     def attributes(self) -> dict[str, str]:
         """SQL for all features as categories, with the numbers binned."""
@@ -106,15 +101,17 @@ class Employees:
         """The fills, ranges and levels that the training rows teach."""
         return ModelInput.fit(self.training(), NUMERIC, categorical)
 
+    def folded_training(self, n_folds: int, stratified: bool = True) -> DataFrame:
+        """The training rows with a ``fold``: dealt within each class, or else cut as blocks."""
+        if stratified:
+            return deal_folds(self.training(), KEY, n_folds, SEED, ["label"])
+        return block_folds(self.training(), KEY, n_folds, SEED)
+
     def training_set(
         self, features: FeatureSet, n_folds: int = 0, balanced: bool = True, n_bags: int = 0, stratified: bool = True
     ) -> AbstractContextManager[TrainingSet]:
-        """The training rows ready for fitting. Folds are dealt within each class, or else cut as blocks."""
-        rows = self.training()
-        if n_folds and stratified:
-            rows = deal_folds(rows, KEY, n_folds, SEED, ["label"])
-        elif n_folds:
-            rows = block_folds(rows, KEY, n_folds, SEED)
+        """The training rows ready for fitting."""
+        rows = self.folded_training(n_folds, stratified) if n_folds else self.training()
         return training_set(rows, KEY, features, n_folds, balanced, n_bags, SEED)
 
     def test(self, features: FeatureSet) -> DataFrame:

@@ -8,28 +8,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.features import selection
 from tallyworks.features.engineered import engineer_features, select_features
-from tallyworks.features.inputs import feature_rows
+from tallyworks.features.inputs import SparseInput, feature_rows
 from tallyworks.models.base import Learner
 from tallyworks.models.bayes import GaussianBayes
 from tallyworks.models.logistic import LinearModel
 from tallyworks.operators.sampling import bootstrap_counts, class_sizes, upsample_minority
 from tallyworks.plans.attrition.employees import CATEGORICAL, KEY, NUMERIC, SEED, Employees
-from tallyworks.runtime import scratch_folder, small_frame
-from tallyworks.sources.filesystem import Location
+from tallyworks.runtime import small_frame
+from tallyworks.sources.warehouse import Warehouse
 
 # One sample of the training set's size for each member of the ensemble, and one of tenfold size.
 BOOTSTRAP_FACTORS = (1, 1, 1, 1, 1, 10)
 
 
-def attrition_model_input(spark: SparkSession, sf_dir: str, save_to: str | None = None) -> DataFrame:
+def attrition_model_input(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """All labelled employees, filled, scaled and one-hot encoded with what the training rows teach.
 
-    What was learned is kept in the new file ``save_to``, from which ``ModelInput.from_json`` restores it.
+    What was learned is kept in the warehouse ``output``, from which ``SparseInput.load`` restores it.
     """
     employees = Employees.read(spark, sf_dir)
-    inputs = employees.fit_input()
-    Location(spark, save_to or f"{scratch_folder(spark, 'attrition')}/model_input.json").create_text(inputs.to_json())
-    return inputs.sparse_rows(employees.labelled(), [KEY, "label", "is_test"])
+    inputs = SparseInput.fit(employees.training(), NUMERIC, CATEGORICAL)
+    inputs.save(Warehouse(spark, output))
+    return inputs.rows(employees.labelled(), [KEY, "label", "is_test"])
 
 
 def attrition_upsample(spark: SparkSession, sf_dir: str) -> DataFrame:

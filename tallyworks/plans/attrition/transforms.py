@@ -9,10 +9,10 @@ from tallyworks.features.categorical import CategoricalPca
 from tallyworks.features.outliers import IsolationForest
 from tallyworks.features.power import PowerTransform
 from tallyworks.features.screening import BINS, chi_square_selection, weighted_scores
-from tallyworks.operators.encoding import one_hot
+from tallyworks.operators.encoding import one_hot, scaled_codes
 from tallyworks.operators.scaling import minmax_expressions, scaled_values
-from tallyworks.plans.attrition.employees import KEY, NUMERIC, SEED, Employees
-from tallyworks.runtime import concurrently, small_frame
+from tallyworks.plans.attrition.employees import CATEGORICAL, KEY, NUMERIC, SEED, Employees
+from tallyworks.runtime import concurrently
 from tallyworks.sources.warehouse import Warehouse
 
 
@@ -88,33 +88,32 @@ def employee_kmeans_features(spark: SparkSession, sf_dir: str, k: int = 10) -> D
 def employee_association_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The frequent, confident rules that make an attribute's value at least three times as likely."""
     employees = Employees.read(spark, sf_dir)
-    return rules.rule_table(spark, rules.mine_rules(employees.rows, employees.attributes))
-
-
-def _rule_groups(employees: Employees) -> dict[str, dict[str, int]]:
-    return rules.attribute_groups(rules.mine_rules(employees.rows, employees.attributes), list(employees.attributes))
+    return rules.mine_rules(employees.rows, employees.attributes).drop("item_set")
 
 
 def employee_rule_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The groups of attributes that often occur together in the association rules."""
-    groups = _rule_groups(Employees.read(spark, sf_dir))
-    rows = [(anchor, member, n_sets) for anchor, members in groups.items() for member, n_sets in members.items()]
-    return small_frame(spark, rows, "anchor string, member string, n_sets bigint")
+    employees = Employees.read(spark, sf_dir)
+    return rules.attribute_groups(rules.mine_rules(employees.rows, employees.attributes), len(employees.attributes))
 
 
 def employee_group_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The sum and the product of each employee's scaled values over each group of attributes."""
     employees = Employees.read(spark, sf_dir)
-    groups, codes = concurrently(spark, lambda: _rule_groups(employees), lambda: employees.scaled_codes)
-    return rules.group_combinations(employees.rows, groups, {**employees.scaled_numbers, **codes}, [KEY])
+    groups, (coded, codes) = concurrently(
+        spark,
+        lambda: rules.mine_groups(employees.rows, employees.attributes),
+        lambda: scaled_codes(employees.rows, CATEGORICAL),
+    )
+    return rules.group_combinations(coded, groups, {**employees.scaled_numbers, **codes}, [KEY])
 
 
 def attrition_chi2_weighted_score(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each employee's numeric and categorical features, summed by how strongly each depends on attrition."""
     employees = Employees.read(spark, sf_dir)
-    tests, codes = concurrently(
+    tests, (coded, codes) = concurrently(
         spark,
         lambda: chi_square_selection(employees.rows, employees.attributes, "label").collect(),
-        lambda: employees.scaled_codes,
+        lambda: scaled_codes(employees.rows, CATEGORICAL),
     )
-    return weighted_scores(employees.rows, {"numeric": employees.scaled_numbers, "categorical": codes}, tests, [KEY])
+    return weighted_scores(coded, {"numeric": employees.scaled_numbers, "categorical": codes}, tests, [KEY])

@@ -9,33 +9,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.features.inputs import ExpressionFeatures
+from tallyworks.functions.sqltext import literal
 from tallyworks.models.base import Fit, Model
-from tallyworks.models.evaluation import predicted
+from tallyworks.models.evaluation import predicted, ranked_scores, roc_area, roc_curve
 from tallyworks.models.logistic import LinearModel, Logistic
 from tallyworks.models.training import training_set
 from tallyworks.models.validation import out_of_fold
-from tallyworks.operators.encoding import fit_levels, interactions, one_hot
+from tallyworks.operators.encoding import LevelTable, fit_levels, interactions, one_hot
 from tallyworks.operators.reshape import melt
-from tallyworks.plans.churn.subscribers import CATEGORICAL, KEPT_CATEGORICAL, KEY, N_FOLDS, Subscribers
-from tallyworks.runtime import concurrently, small_frame
+from tallyworks.plans.churn.subscribers import (
+    CATEGORICAL,
+    KEPT_CATEGORICAL,
+    KEPT_NUMERIC,
+    KEY,
+    N_FOLDS,
+    NUMERIC,
+    Subscribers,
+)
+from tallyworks.runtime import concurrently, materialize, small_frame
 from tallyworks.stats.anova import point_biserial, significant_pairs
 
 FEATURE_SETS = ("kept", "dropped", "all")
+INTERCEPT = "(intercept)"
 
 
-def feature_sets(subscribers: Subscribers) -> dict[str, dict[str, str]]:
+def _interacting(subscribers: Subscribers) -> list[tuple[str, str]]:
+    """The kept categories and numbers that correlate at some level."""
+    tested = point_biserial(subscribers.rows, subscribers.kept_numbers, KEPT_CATEGORICAL)
+    return sorted(significant_pairs(tested).select("category_column", "numeric_column").collect())
+
+
+def feature_sets(subscribers: Subscribers, categorical: Sequence[str] = CATEGORICAL) -> dict[str, dict[str, str]]:
     """SQL for the features of three models. Each category's last level is the baseline and has no indicator.
 
     ``kept`` has the features that don't explain each other, and their interactions where a category
     correlates with a number. ``dropped`` has the other features, and ``all`` has both, without interactions.
     """
-
-    def interacting() -> list:
-        tested = point_biserial(subscribers.rows, subscribers.kept_numbers, KEPT_CATEGORICAL)
-        return sorted(significant_pairs(tested).select("category_column", "numeric_column").collect())
-
-    spark = subscribers.rows.sparkSession
-    pairs, levels = concurrently(spark, interacting, partial(fit_levels, subscribers.rows, CATEGORICAL))
+    steps = partial(_interacting, subscribers), partial(fit_levels, subscribers.rows, categorical)
+    pairs, levels = concurrently(subscribers.rows.sparkSession, *steps)
     everything = {**subscribers.numbers, **one_hot(levels.values(), drop_last=True)}
     kept = {**subscribers.kept_numbers, **one_hot(map(levels.get, KEPT_CATEGORICAL), drop_last=True)}
     dropped = {name: sql for name, sql in everything.items() if name not in kept}
@@ -44,26 +55,47 @@ def feature_sets(subscribers: Subscribers) -> dict[str, dict[str, str]]:
     return dict(zip(FEATURE_SETS, (kept, dropped, everything)))
 
 
+def _kept_features(subscribers: Subscribers) -> ExpressionFeatures:
+    return ExpressionFeatures(feature_sets(subscribers, KEPT_CATEGORICAL)["kept"])
+
+
 def coefficients(model: Model, names: Sequence[str]) -> Mapping[str, float]:
     """A logistic model's intercept and weights by term; nothing if the model is undefined."""
     if not isinstance(model, LinearModel):
         return {}
-    return {"(intercept)": model.intercept, **{names[i]: weight for i, weight in zip(model.columns, model.weights)}}
+    return {INTERCEPT: model.intercept, **{names[i]: weight for i, weight in zip(model.columns, model.weights)}}
 
 
 def churn_design_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every subscriber's non-zero features in each of the three feature sets."""
     subscribers = Subscribers.read(spark, sf_dir)
-    sets = feature_sets(subscribers)
-    values = melt(subscribers.rows, {**sets["all"], **sets["kept"]}, [KEY]).where("value != 0")
-    members = small_frame(spark, [(name, f) for name in sets for f in sets[name]], "feature_set string, feature string")
-    return values.join(F.broadcast(members), "feature").select("feature_set", KEY, "feature", "value")
+    steps = partial(_interacting, subscribers), partial(LevelTable.fit, subscribers.rows, CATEGORICAL)
+    pairs, levels = concurrently(spark, *steps)
+    prepared = subscribers.rows.withColumns({f"_{name}": F.expr(sql) for name, sql in subscribers.numbers.items()})
+    carried = [KEY, *[f"_{name}" for name in KEPT_NUMERIC]]
+    numbers = melt(prepared, subscribers.numbers, carried).withColumn("column_name", F.col("feature"))
+    indicators = levels.indicator_rows(prepared, carried, drop_last=True).withColumn("value", F.lit(1.0))
+
+    # Each column's features go into two sets as they are, and into ``kept`` again for each number they interact with.
+    kept = (*KEPT_NUMERIC, *KEPT_CATEGORICAL)
+    uses = [(category, "kept", number) for category, number in pairs]
+    for column in (*NUMERIC, *CATEGORICAL):
+        uses += [(column, "all", None), (column, "kept" if column in kept else "dropped", None)]
+    uses = small_frame(spark, uses, "column_name string, feature_set string, factor string")
+    factor = " ".join(f"WHEN {literal(name)} THEN _{name}" for name in KEPT_NUMERIC)
+    cells = numbers.unionByName(indicators).join(F.broadcast(uses), "column_name")
+    return cells.selectExpr(
+        "feature_set",
+        KEY,
+        "concat_ws('_', feature, factor) AS feature",
+        f"CASE factor {factor} ELSE value END AS value",
+    ).where("value != 0")
 
 
 def churn_logistic_coefficients(spark: SparkSession, sf_dir: str, learner: Logistic = Logistic()) -> DataFrame:
     """The terms of the logistic model on the kept features; a positive coefficient means more churn."""
     subscribers = Subscribers.read(spark, sf_dir)
-    features = ExpressionFeatures(feature_sets(subscribers)["kept"])
+    features = _kept_features(subscribers)
     with training_set(subscribers.training(), KEY, features) as data:
         [model] = data.fit(Fit(learner))
     return small_frame(spark, coefficients(model, features.names).items(), "term string, coefficient double")
@@ -72,7 +104,15 @@ def churn_logistic_coefficients(spark: SparkSession, sf_dir: str, learner: Logis
 def churn_out_of_fold_scores(spark: SparkSession, sf_dir: str, learner: Logistic = Logistic()) -> DataFrame:
     """Each training subscriber's probability of leaving, from a model that never saw their fold."""
     subscribers = Subscribers.read(spark, sf_dir)
-    features = ExpressionFeatures(feature_sets(subscribers)["kept"])
+    features = _kept_features(subscribers)
     with training_set(subscribers.folded_training(), KEY, features, N_FOLDS) as data:
         scored = out_of_fold(data, {"p_churn": Fit(learner)}).withColumn("prediction", predicted("p_churn"))
     return scored.selectExpr(KEY, "fold", "label AS churn_flag", "p_churn", "prediction")
+
+
+def churn_staying_roc(spark: SparkSession, sf_dir: str, positive: int = 0) -> DataFrame:
+    """Every point of the out-of-fold ROC curve, and its area. Staying is the positive class unless another is given."""
+    scores = churn_out_of_fold_scores(spark, sf_dir).selectExpr("churn_flag AS label", "p_churn AS score")
+    ranked = materialize(ranked_scores(scores, positive=positive))
+    area = F.lit(roc_area(ranked).first().auc).cast("double")
+    return roc_curve(ranked).drop("precision").withColumnRenamed("recall", "true_pos_rate").withColumn("auc", area)

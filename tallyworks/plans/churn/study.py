@@ -17,12 +17,12 @@ from tallyworks.models.training import training_set
 from tallyworks.models.validation import fold_report, out_of_fold
 from tallyworks.operators.reshape import complete, unfold
 from tallyworks.plans.churn.modelling import FEATURE_SETS, coefficients, feature_sets
-from tallyworks.plans.churn.subscribers import KEY, N_FOLDS, Subscribers
+from tallyworks.plans.churn.subscribers import KEY, N_FOLDS, SCALED, Subscribers
 from tallyworks.runtime import concurrently, materialize, small_frame
-from tallyworks.sources.csv_files import read_csv_by_name
+from tallyworks.sources.exports import load_csv
 from tallyworks.sources.warehouse import Warehouse, unique_key
 
-SUBSCRIBER_TYPES = {KEY: "string", "senior_citizen": "int", "tenure": "int", "monthly_charges": "double"}
+SUBSCRIBER_TYPES = {KEY: "string", "senior_citizen": "int", "tenure": "int", **dict.fromkeys(SCALED, "double")}
 
 MODEL = ["feature_set", "penalty"]
 _MODEL_SCHEMA = "feature_set string, penalty string"
@@ -32,12 +32,11 @@ def run_churn_study(csv_path: str, warehouse: Warehouse) -> DataFrame:
     """Read subscribers from CSV, fit nine logistic models, and return how each of them does.
 
     All 99 fits (each model on ten folds and on all training rows) share their passes over the data.
-    Beside that ``summary`` the study publishes the typed ``subscribers``, the ``coefficients``, the
-    out-of-fold ``roc_points``, ``cv_confusion`` and ``cv_report`` at four thresholds on the probability
-    of staying, and the holdout's ``test_confusion`` and ``test_report``.
+    Beside that ``summary`` the study publishes the typed ``subscribers`` and their ``unreadable_values``, the
+    ``coefficients``, the out-of-fold ``roc_points``, ``cv_confusion`` and ``cv_report`` at four thresholds on the
+    probability of staying, and the holdout's ``test_confusion`` and ``test_report``.
     """
-    raw = read_csv_by_name(warehouse.spark, csv_path, SUBSCRIBER_TYPES)
-    subscribers = Subscribers(warehouse.replace("subscribers", raw, check=unique_key(KEY)))
+    subscribers = Subscribers(load_csv(csv_path, SUBSCRIBER_TYPES, warehouse, "subscribers", unique_key(KEY)))
     terms, validated, tested = _fit_and_score(subscribers)
 
     at_threshold = [*MODEL, "threshold"]

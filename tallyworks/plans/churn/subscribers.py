@@ -14,14 +14,15 @@ from tallyworks.operators.encoding import label_encode
 from tallyworks.operators.profiling import crosstabs, histograms, mean_intervals
 from tallyworks.operators.reshape import union_all
 from tallyworks.operators.sampling import deal_folds
-from tallyworks.operators.scaling import summarize_numbers
+from tallyworks.operators.scaling import NumberSummary, summarize_numbers
 from tallyworks.sources.exports import load_exports
 from tallyworks.sources.landing import TableLanding
 from tallyworks.sources.tables import read_table
 from tallyworks.sources.warehouse import Warehouse
 
 KEY = "customer_id"
-NUMERIC = ("tenure", "monthly_charges", "total_charges")
+SCALED = ("monthly_charges", "total_charges")
+NUMERIC = ("tenure", *SCALED)
 CATEGORICAL = (
     "senior_citizen",
     "gender",
@@ -60,28 +61,31 @@ SPLIT_SEED = 10
 EXPORT_FILES = "subscriber_export.csv"
 
 
+def with_parsed_charges(raw: DataFrame) -> DataFrame:
+    """Both charges as finite numbers, or else null."""
+    total = coerce_numeric("total_charges")
+    return raw.withColumns({"monthly_charges": finite(F.col("monthly_charges")), "total_charges": total})
+
+
 class Subscribers:
     """Raw subscribers with their numbers parsed, a 0/1 ``label`` (null unless Yes or No) and ``is_test``."""
 
     def __init__(self, raw: DataFrame):
-        self.rows = raw.withColumns(
-            {
-                "monthly_charges": finite(F.col("monthly_charges")),
-                "total_charges": coerce_numeric("total_charges"),
-                "label": yes_no_flag("churn"),
-                "is_test": in_holdout(KEY, TEST_SHARE, SPLIT_SEED),
-            }
-        )
+        roles = {"label": yes_no_flag("churn"), "is_test": in_holdout(KEY, TEST_SHARE, SPLIT_SEED)}
+        self.rows = with_parsed_charges(raw).withColumns(roles)
 
     @classmethod
     def read(cls, spark: SparkSession, sf_dir: str) -> Subscribers:
         return cls(read_table(spark, sf_dir, "subscribers"))
 
     @cached_property
+    def summaries(self) -> dict[str, NumberSummary]:
+        return summarize_numbers(self.rows, NUMERIC)
+
+    @property
     def numbers(self) -> dict[str, str]:
         """SQL for the prepared numbers: all filled with their mean, and each charge scaled by its own range."""
-        found = summarize_numbers(self.rows, NUMERIC)
-        return {name: found[name].filled() if name == "tenure" else found[name].minmax() for name in NUMERIC}
+        return {name: found.minmax() if name in SCALED else found.filled() for name, found in self.summaries.items()}
 
     @property
     def kept_numbers(self) -> dict[str, str]:

@@ -15,7 +15,7 @@ from tallyworks.operators.reshape import complete, stack
 from tallyworks.plans.reviews.ratings import VOTES, is_reliable
 from tallyworks.plans.reviews.words import EXTREMES, Corpus
 from tallyworks.runtime import concurrently, materialize
-from tallyworks.sources.csv_files import read_csv_by_name
+from tallyworks.sources.exports import load_csv
 from tallyworks.sources.tables import spread_if_small
 from tallyworks.sources.warehouse import Warehouse
 
@@ -28,11 +28,12 @@ def run_review_study(csv_path: str, warehouse: Warehouse) -> DataFrame:
     """Read reviews from CSV, and return the held-out accuracy of each model on each selection.
 
     The selections are ``all`` rated reviews, the ``extremes`` and the ``reliable`` ones; each learns its
-    own vocabulary. Beside ``accuracy`` the study publishes the typed ``reviews``, their ``null_counts``,
-    the naive Bayes ``confusion`` counts, and the extremes' ``misjudged_reviews`` and ``predictive_tokens``.
+    own vocabulary. Beside ``accuracy`` the study publishes the typed ``reviews``, their ``unreadable_values``
+    and ``null_counts``, the naive Bayes ``confusion`` counts, and the extremes' ``misjudged_reviews`` and
+    ``predictive_tokens``.
     """
     spark = warehouse.spark
-    stored = warehouse.replace("reviews", read_csv_by_name(spark, csv_path, REVIEW_TYPES))
+    stored = load_csv(csv_path, REVIEW_TYPES, warehouse, "reviews")
     reviews = spread_if_small(stored, *warehouse.paths("reviews"))
     extremes = Corpus(reviews, EXTREMES)
     corpora = {"all": Corpus(reviews), "extremes": extremes, "reliable": Corpus(reviews.where(is_reliable()))}

@@ -35,10 +35,14 @@ def read_csv(spark: SparkSession, path: str | Sequence[str], schema: StructType
 def read_csv_by_name(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
     """Read CSV files with their columns in any order, casting those named in ``types``.
 
-    Other columns stay text. A missing column is an error; a value that can't be cast becomes null.
+    Other columns stay text, and a missing column is an error. A value that can't be cast becomes null, and
+    the added map ``unreadable`` gives its column and text.
     """
     text = spark.read.options(**READ_OPTIONS).csv(path, enforceSchema=False)
-    return text.withColumns({name: F.expr(f"try_cast({ident(name)} AS {kind})") for name, kind in types.items()})
+    typed = {name: F.expr(f"try_cast({ident(name)} AS {kind})") for name, kind in types.items()}
+    lost = [F.struct(F.lit(name), F.when(F.isnull(value), F.col(ident(name)))) for name, value in typed.items()]
+    unreadable = F.map_filter(F.map_from_entries(F.array(*lost)), lambda _, value: value != "")
+    return text.withColumns({**typed, "unreadable": unreadable})
 
 
 def type_records(records: DataFrame, types: Mapping[str, str], null_tokens: Collection[str]) -> DataFrame:

@@ -84,3 +84,24 @@ def relabelled(tables, usual):
     changed = usual.raw.copy()
     changed.loc[usual.test.index, "attrition"] = usual.test.map({1: "No", 0: "Yes"})
     return tables(employees=changed.sample(frac=1, random_state=1).reset_index())
+
+
+@pytest.fixture(scope="session")
+def many_levels(tables, usual):
+    """The usual employees twice over, with 3,000 job roles that tell who leaves."""
+    once = usual.raw.assign(job_role=[f"role {number % 3000}" for number in range(len(usual.raw))])
+    return Staff(tables(employees=pd.concat([once, once], ignore_index=True).reset_index(names=KEY)))
+
+
+@pytest.fixture(scope="session")
+def with_outliers(tables, usual):
+    """Build copies of the usual employees and 14 more, each with one numeric feature at a hundred times its maximum."""
+    far = usual.raw[: len(NUMERIC)].copy()
+    for number, name in zip(far.index, NUMERIC):
+        far.loc[number, name] = 100 * usual.raw[name].max()
+
+    def build(n_copies):
+        employees = pd.concat([far, *[usual.raw] * n_copies], ignore_index=True)
+        return Staff(tables(employees=employees.reset_index(names=KEY)))
+
+    return build

@@ -1,18 +1,26 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tallyworks.features.engineered import engineer_features
-from tallyworks.features.inputs import ModelInput
-from tallyworks.plans.attrition import preparation
+from tallyworks.features.engineered import engineer_features, select_in_folds
+from tallyworks.features.inputs import SparseInput
+from tallyworks.plans.attrition import preparation, sql
 from tallyworks.plans.attrition.employees import CATEGORICAL, KEY, NUMERIC, Employees
+from tallyworks.runtime import materialize
 from tests import textbook
-from tests.support import assert_same, to_pandas
+from tests.support import assert_matches_sql, assert_same, to_pandas
 
 
-def test_the_learned_input_can_be_restored(spark, awkward, tmp_path):
-    preparation.attrition_model_input(spark, awkward.folder, save_to=str(tmp_path / "input.json"))
-    restored = ModelInput.from_json((tmp_path / "input.json").read_text())
-    assert restored == Employees.read(spark, awkward.folder).fit_input()
+def test_the_learned_input_can_be_restored(spark, awkward, warehouse):
+    result = preparation.attrition_model_input(spark, awkward.folder, output=warehouse.folder)
+    employees, restored = Employees.read(spark, awkward.folder), SparseInput.load(warehouse)
+    assert restored.numbers == employees.fit_input().numbers
+    assert_same(restored.rows(employees.labelled(), [KEY, "label", "is_test"]), result)
+
+
+def test_the_model_input_takes_thousands_of_levels(spark, many_levels):
+    result = preparation.attrition_model_input(spark, many_levels.folder)
+    assert_matches_sql(result, sql.ATTRITION_MODEL_INPUT, many_levels.folder)
 
 
 def test_upsampling(spark, usual, relabelled):
@@ -117,3 +125,15 @@ def test_selected_features_are_replayed_without_regard_to_test_labels(spark, usu
     weights = textbook.ridge_logistic(x.loc[usual.training.index].to_numpy(), usual.training.to_numpy())
     assert textbook.roc_area(usual.test, x.loc[usual.test.index] @ weights[1:]) > 0.8
     assert_same(preparation.attrition_engineered_features(spark, relabelled).drop("label"), result.drop("label"))
+
+
+def test_the_labels_of_a_fold_do_not_shape_the_features_that_predict_it(spark, few):
+    folded = materialize(Employees.read(spark, few.folder).folded_training(2))
+
+    def features_for_first_fold(rows):
+        engineered = engineer_features(rows, KEY, NUMERIC[:3], CATEGORICAL[3:8], n_folds=1)
+        features, (_, selection) = select_in_folds(engineered, rows, KEY, n_folds=1)
+        return rows.select(KEY, features.column()).select(KEY, *[F.col("features")[place] for place in selection])
+
+    relabelled = folded.withColumn("label", F.expr("if(fold = 1, int(gender <=> 'Male'), label)"))
+    assert_same(features_for_first_fold(relabelled), features_for_first_fold(folded))

@@ -4,6 +4,7 @@ import pytest
 
 from tallyworks.features.outliers import expected_path_length
 from tallyworks.features.power import PowerTransform
+from tallyworks.features.rules import mine_rules
 from tallyworks.plans.attrition import transforms
 from tallyworks.plans.attrition.employees import KEY, NUMERIC, Employees
 from tests import textbook
@@ -85,6 +86,14 @@ def test_principal_components(spark, staff):
 
 
 def test_kernel_components_are_near_the_exact_ones(spark, staff):
+    assert_near_exact_kernel_components(spark, staff)
+
+
+def test_kernel_components_do_not_miss_rare_far_rows(spark, with_outliers):
+    assert_near_exact_kernel_components(spark, with_outliers(1))
+
+
+def assert_near_exact_kernel_components(spark, staff):
     x = staff.scaled.fillna(0).to_numpy()
     squares = (x**2).sum(axis=1)
     kernel = np.exp(-(squares[:, None] + squares - 2 * x @ x.T) / 14)
@@ -147,6 +156,13 @@ def test_the_elbow_is_near_that_of_converged_runs(spark, usual):
         assert found.wcss[k] < 1.04 * min(textbook.kmeans_cost(x, k, seed) for seed in range(5))
 
 
+def test_rare_far_rows_get_centres_of_their_own(spark, with_outliers):
+    staff = with_outliers(10)
+    found = to_pandas(transforms.employee_kmeans_elbow(spark, staff.folder)).set_index("k")
+    for k in (10, 20, 49):
+        assert found.wcss[k] < 1.1 * min(textbook.kmeans_cost(staff.scaled.to_numpy(), k, seed) for seed in range(2))
+
+
 def test_more_clusters_than_distinct_rows(spark, tables):
     folder = tables(employees=[{KEY: i, "age": i % 2} for i in range(6)])
     assert_same(transforms.employee_kmeans_elbow(spark, folder, 3), [(1, 1.5, None), (2, 0.0, -1.5), (3, 0.0, 0.0)])
@@ -164,10 +180,15 @@ def test_cluster_features(spark, usual, relabelled):
     assert_same(transforms.employee_kmeans_features(spark, relabelled), result)
 
 
+@pytest.fixture(scope="module", params=["usual", "many_levels"])
+def mined(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
-def rules(usual):
+def rules(mined):
     """The rules found by counting every frequent set of up to five items, as (items, consequent, figures)."""
-    holds = pd.get_dummies(usual.attributes.astype(object), prefix_sep="=").sort_index(axis=1)
+    holds = pd.get_dummies(mined.attributes.astype(object), prefix_sep="=").sort_index(axis=1)
     n, counts = len(holds), {}
 
     def extend(prefix, tails):
@@ -189,18 +210,27 @@ def rules(usual):
 
 
 @pytest.fixture(scope="module")
-def groups(usual, rules):
+def groups(mined, rules):
     sets = {frozenset((*antecedent, consequent)) for antecedent, consequent, _ in rules}
     attributes = [{item.split("=")[0]: 1 for item in found} for found in sets]
-    holds = pd.DataFrame(attributes, columns=usual.attributes.columns)
+    holds = pd.DataFrame(attributes, columns=mined.attributes.columns)
     frequent = holds.loc[:, holds.count() > holds.count().mean()].notna().astype(int)
     return {anchor: shared[shared > shared.mean()] for anchor, shared in (frequent.T @ frequent).items()}
 
 
-def test_association_rules(spark, usual, rules):
+def test_association_rules(spark, mined, rules):
     expected = [("|".join(antecedent), consequent, *figures) for antecedent, consequent, figures in rules]
     assert expected
-    assert_same(transforms.employee_association_rules(spark, usual.folder), expected)
+    assert_same(transforms.employee_association_rules(spark, mined.folder), expected)
+
+
+def test_rules_are_the_same_when_rows_and_candidates_are_cut_into_tiles(spark, few, monkeypatch):
+    whole = rows(transforms.employee_association_rules(spark, few.folder))
+    monkeypatch.setattr("tallyworks.features.rules._TILE_ROWS", 100)
+    monkeypatch.setattr("tallyworks.features.rules._TILE_SETS", 10_000)
+    employees = Employees(Employees.read(spark, few.folder).rows.repartition(5))
+    assert whole
+    assert_same(mine_rules(employees.rows, employees.attributes).drop("item_set"), whole)
 
 
 def test_rules_exactly_on_the_thresholds_stay(spark, tables):
@@ -210,21 +240,22 @@ def test_rules_exactly_on_the_thresholds_stay(spark, tables):
     assert transforms.employee_group_features(spark, tables(employees=employees[1:])).count() == 0
 
 
-def test_rule_groups(spark, usual, groups):
+def test_rule_groups(spark, mined, groups):
     expected = [(anchor, *member) for anchor, members in groups.items() for member in members.items()]
-    assert_same(transforms.employee_rule_groups(spark, usual.folder), expected)
+    assert_same(transforms.employee_rule_groups(spark, mined.folder), expected)
 
 
-def test_group_features(spark, usual, groups):
-    values, expected = pd.concat([usual.scaled, usual.codes], axis=1), []
+def test_group_features(spark, mined, groups):
+    values, expected = pd.concat([mined.scaled, mined.codes], axis=1), []
     for anchor, members in groups.items():
         chosen = values[members.index]
         expected += zip(values.index, [anchor] * len(values), chosen.sum(axis=1), chosen.prod(axis=1))
-    assert_same(transforms.employee_group_features(spark, usual.folder), expected)
+    assert_same(transforms.employee_group_features(spark, mined.folder), expected)
 
 
-def test_weighted_score(spark, staff):
-    expected = []
+@pytest.mark.parametrize("data", ["usual", "awkward", "many_levels"])
+def test_weighted_score(spark, request, data):
+    staff, expected = request.getfixturevalue(data), []
     for block, values in {"numeric": staff.scaled[list(NUMERIC)], "categorical": staff.codes}.items():
         tests = {name: textbook.chi_square(staff.attributes[name], staff.label) for name in values}
         kept = {name: statistic for name, (_, _, statistic, p) in tests.items() if p < 0.05}

@@ -125,6 +125,14 @@ def test_tails_at_published_critical_values(spark):
     assert list(tails.first()) == pytest.approx([0.05] * 5, abs=1e-6)
 
 
+@pytest.mark.parametrize(("statistic", "dof"), [(0.3, 1), (3.84, 1), (2.5, 5), (1.05, 3000)])
+def test_the_f_tail_does_not_jump_where_it_passes_to_its_limit(spark, statistic, dof):
+    sides = [distributions._LARGE_SAMPLE, distributions._LARGE_SAMPLE + 1]
+    tails = [distributions.f_tail(F.lit(statistic), F.lit(dof), F.lit(residual_dof)) for residual_dof in sides]
+    below, above = spark.range(1).select(tails).first()
+    assert below == pytest.approx(above, rel=2e-4)
+
+
 def test_tails_at_the_extremes(spark):
     nothing = F.lit(None).cast("double")
     tails = spark.range(1).select(

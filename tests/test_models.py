@@ -1,11 +1,16 @@
+import math
 from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
+from pyspark.sql import functions as F
 
+from tallyworks.errors import ConvergenceError
 from tallyworks.features.inputs import ExpressionFeatures
-from tallyworks.features.selection import eliminate_recursively, select_sequentially
-from tallyworks.models import tuning
+from tallyworks.features.selection import eliminate_recursively, noise_floors, select_sequentially
+from tallyworks.functions.hashing import uniform_sql
+from tallyworks.models import logistic, training, tuning
 from tallyworks.models.base import Fit, with_scores
 from tallyworks.models.bayes import GaussianBayes
 from tallyworks.models.ensemble import Ensemble
@@ -16,7 +21,7 @@ from tallyworks.models.training import training_set
 from tallyworks.models.validation import cross_validate, fold_report
 from tallyworks.operators.reshape import as_expressions
 from tests import textbook
-from tests.support import rows, to_pandas
+from tests.support import assert_same, rows, to_pandas
 
 FEATURES = ExpressionFeatures({**as_expressions(["signal", "weak", "noise"]), "twin": "signal", "zero": "0"})
 
@@ -71,6 +76,48 @@ def test_logistic_fits_meet_the_conditions_of_an_optimum_despite_collinear_featu
     assert model.weights[-1] == 0
 
 
+@pytest.mark.parametrize("penalty", PENALTIES)
+def test_a_model_too_wide_for_newton_reaches_the_same_optimum(data, monkeypatch, penalty):
+    fit = Fit(Logistic(penalty, c=0.05), held_out=2, bag=1, columns=(0, 1, 2, 4))
+    [narrow] = data.fit(fit)
+    monkeypatch.setattr(logistic, "NEWTON_FEATURES", 2)
+    [wide] = Logistic.fit_many(data, [fit])
+    assert [*wide.weights, wide.intercept] == pytest.approx([*narrow.weights, narrow.intercept], abs=1e-4)
+
+
+def test_an_unfinished_logistic_fit_fails(data, monkeypatch):
+    monkeypatch.setattr(logistic, "NEWTON_PASSES", 1)
+    with pytest.raises(ConvergenceError):
+        data.fit(Fit(Logistic(), held_out=3, bag=3, columns=(1, 0)))
+
+
+def test_one_fits_weight_is_its_entry_of_all_weights(data):
+    for fit in (Fit(Forest()), Fit(Forest(), held_out=2), Fit(Forest(), held_out=3, bag=2)):
+        assert data.frame.where(data.weight(fit) != F.col("weights")[data.slot(fit)]).isEmpty()
+
+
+@pytest.mark.parametrize("copies", [training._MOST_EXACT_COPIES, training._MOST_EXACT_COPIES + 1])
+def test_bootstrap_counts_are_poisson_on_both_sides_of_the_normal_limit(spark, copies):
+    drawn = spark.range(4000).selectExpr(training._bootstrap_count(f"{copies}L", "id", 0, 1, 0))
+    counts = np.sort(to_pandas(drawn).iloc[:, 0])
+    exact = np.cumsum([math.exp(k * math.log(copies) - copies - math.lgamma(k + 1)) for k in range(2 * copies)])
+    found = counts.searchsorted(np.arange(2 * copies), "right") / len(counts)
+    assert np.abs(found - exact).max() < 1.63 / math.sqrt(len(counts))
+
+
+def test_forests_and_noise_floors_do_not_depend_on_the_number_of_cores(spark, monkeypatch):
+    uniform = {name: F.expr(uniform_sql("id", str(i))) for i, name in enumerate(["signal", "weak", "noise", "luck"])}
+    table = spark.range(20_000).withColumns(uniform).withColumn("label", F.expr("int(2 * signal + weak > 3 * luck)"))
+
+    def results(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        with training_set(table.repartition(cores), "id", FEATURES, balanced=True) as opened:
+            scored = with_scores(opened.frame, {"p": opened.fit(Fit(Forest(trees=5, depth=4)))[0]})
+            return [*rows(scored.selectExpr("string(id)", "p")), *noise_floors(opened, repeats=2).items()]
+
+    assert_same(results(2), results(8))
+
+
 def test_separable_classes_end_an_unpenalised_fit(planted):
     separable = planted.selectExpr("id", "int(signal > 0) AS label", "signal", "weak", "noise")
     with training_set(separable, "id", FEATURES) as split:

@@ -2,8 +2,10 @@ import random
 from collections import Counter
 from functools import partial
 from itertools import accumulate
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from tallyworks.operators import (
     scaling,
 )
 from tallyworks.operators.merge import KeyedTable
+from tallyworks.runtime import shared_folder
+from tallyworks.sources.filesystem import Location
 from tests.support import assert_same, plan_of, rows
 
 
@@ -154,6 +158,27 @@ def test_merges_can_be_repeated_and_touch_only_changed_parts(frame, warehouse):
     assert rows(table.read()) == [("a", 1, 5), ("b", None, 0), ("b", 3, 5), ("c", 4, 1)]
 
 
+def test_small_merges_write_few_rows_leave_no_scratch_data_and_are_compacted(spark, warehouse):
+    def rows_written():
+        return sum(pq.read_metadata(path).num_rows for path in Path(warehouse.folder).rglob("*.parquet"))
+
+    def versions(ids, version):
+        return ids.selectExpr("id AS k", f"{version} AS v", "md5(string(id)) AS payload")
+
+    table = KeyedTable(warehouse, "t", ["k"], ["v"], F.expr("string(k % 2)"))
+    table.merge(versions(spark.range(20_000), 0))
+    scratch = Location(spark, f"{shared_folder(spark)}/tallyworks")
+    scratch_before = scratch.names()
+    for batch in range(1, 7):
+        table.merge(versions(spark.range(10 * batch, 10 * batch + 20), batch))
+    assert rows_written() < 20_000 + 500 and len(warehouse.paths("t")) <= 2 * 3 and scratch.names() == scratch_before
+    expected = [(0, 19_930), *[(batch, 10) for batch in range(1, 6)], (6, 20)]
+    assert rows(table.read().groupBy("v").count()) == expected
+
+    table.compact()
+    assert rows(spark.read.parquet(*warehouse.paths("t")).groupBy("v").count()) == expected
+
+
 def test_huge_counts_are_expanded_by_several_tasks(frame):
     repeated = reshape.repeat_rows(frame([(1, 100_001), (2, 0), (3, 2)], "k int, n int"), "k", "n")
     summary = repeated.groupBy("k").agg(F.count("*"), F.count_distinct("copy"), F.max("copy"))
@@ -202,6 +227,15 @@ def test_label_codes_do_not_depend_on_the_number_of_levels(frame, limit):
     assert rows(encoding.label_encode(df, ["x"], limit)) == [(None, None), ("Z", 0), ("z", 1), ("z", 1), ("é", 2)]
 
 
+def test_a_level_table_orders_fills_and_drops_like_fitted_levels(frame):
+    schema = "k int, grade int, name string"
+    table = encoding.LevelTable.fit(frame([(0, 10, "b"), (0, 9, "B"), (0, 10, None)], schema), ["grade", "name"])
+    other = frame([(1, 9, "b"), (2, None, None), (3, 10, "new")], schema)
+    filled = table.indicator_rows(other, ["k"], fill=True).drop("column_name")
+    assert rows(filled) == [(1, "grade_9"), (1, "name_b"), (2, "grade_10"), (2, "name_B"), (3, "grade_10")]
+    assert rows(table.indicator_rows(other, ["k"], drop_last=True)) == [(1, "grade", "grade_9")]
+
+
 @pytest.mark.parametrize("size", [1, 2, 7, 400])
 def test_exact_quartiles(frame, size):
     values = np.random.default_rng(size).geometric(0.1, size) + 10**9

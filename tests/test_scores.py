@@ -54,3 +54,46 @@ def test_a_report_on_three_classes_of_which_one_is_never_predicted(frame):
         ("weighted", (48 / 9 + 1 / 3) / 12, 7 / 12, (96 / 17 + 0.5) / 12, 12),
     ]
     assert_same(evaluation.class_report(counts, [1, 2, 3]), [(*line, 7 / 12) for line in lines])
+
+
+@pytest.fixture(scope="module")
+def four_cases(tables):
+    scores = {
+        "outcome": [1, 1, 0, 0],
+        "p_forest": [0.9, 0.45, 0.55, 0.1],
+        "p_boosted": [0.8, 0.7, 0.2, 0.1],
+        "p_logistic": [0.5, 0.5, 0.5, 0.5],
+        "p_bayes": [0.0, 0.0, 1.0, 1.0],
+        "p_neural": [0.65, 0.35, 0.65, 0.35],
+    }
+    return tables(scored_cases=[dict(zip(scores, case), case_id=i) for i, case in enumerate(zip(*scores.values()))])
+
+
+def test_the_threshold_sweep_of_four_cases_worked_by_hand(spark, four_cases):
+    forest = reports.threshold_sweep(spark, four_cases).where("model = 'forest'")
+    assert_same(
+        forest.selectExpr("string(threshold)", "true_0", "false_1", "false_0", "true_1", "accuracy"),
+        [("0.4", 2, 0, 1, 1, 0.75), ("0.5", 1, 1, 1, 1, 0.5), ("0.6", 1, 1, 0, 2, 0.75), ("0.7", 1, 1, 0, 2, 0.75)],
+    )
+
+
+def test_the_leaderboard_of_four_cases_worked_by_hand(spark, four_cases):
+    expected = [
+        ("boosted", 4, 1.0, 1.0, 1),
+        ("forest", 4, 0.5, 0.75, 2),
+        ("weighted_vote", 4, 0.5, 0.75, 2),
+        ("logistic", 4, 0.5, 0.5, 4),
+        ("neural", 4, 0.5, 0.5, 4),
+        ("equal_vote", 4, 0.5, 0.5, 4),
+        ("bayes", 4, 0.0, 0.0, 7),
+    ]
+    assert_same(reports.model_leaderboard(spark, four_cases), expected)
+
+
+def test_either_class_can_be_the_positive_one(frame):
+    scored = frame([(1, 0.75), (0, 0.75), (0, 0.5), (0, 0.25)], "label int, score double")
+    leaving, staying = (evaluation.ranked_scores(scored, positive=positive) for positive in (1, 0))
+    points = ["threshold", "true_pos", "false_pos"]
+    assert_same(evaluation.roc_curve(leaving).select(points), [(0.75, 1, 1), (0.5, 1, 2), (0.25, 1, 3)])
+    assert_same(evaluation.roc_curve(staying).select(points), [(0.75, 1, 0), (0.5, 2, 0), (0.25, 3, 1)])
+    assert evaluation.roc_area(staying).first().auc == evaluation.roc_area(leaving).first().auc == 2.5 / 3

@@ -7,8 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.errors import DataCheckError
-from tallyworks.sources.csv_files import read_csv_by_name
-from tallyworks.sources.exports import load_exports
+from tallyworks.sources.exports import load_csv, load_exports
 from tallyworks.sources.landing import FolderLanding, TableLanding
 from tallyworks.sources.warehouse import unique_key
 from tests.support import assert_same, rows
@@ -66,6 +65,17 @@ def test_any_fields_survive_being_written_as_csv_and_landed(land):
     assert_same(found, [(*[field or None for field in record], "end") for record in records])
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_an_empty_first_line_is_the_header_and_a_quoted_last_field_keeps_its_carriage_return(land, ending):
+    files = {"empty.csv": ending.join(["", "1,a", "2,b"]), "named.csv": ending.join(["x,y", '3,"c\r"', "4,d", ""])}
+    assert rows(land(files).csv_records("*.csv", ["x", "y"])) == [
+        ("1", "a", "empty.csv"),
+        ("2", "b", "empty.csv"),
+        ("3", "c\r", "named.csv"),
+        ("4", "d", "named.csv"),
+    ]
+
+
 def test_a_very_long_field_is_read_whole(land):
     text = 'a "long", text\n' * 50_000
     body = 'h\n"' + text.replace('"', '""') + '",end'
@@ -108,9 +118,11 @@ def test_exported_csv_reads_back_exactly(frame, warehouse):
     assert sorted(read_elsewhere) == [(i, text or "") for i, text in enumerate(texts)]
 
 
-def test_csv_columns_are_found_by_name(spark, tmp_path):
-    (tmp_path / "a.csv").write_bytes(b"note,n\r\nx,1\r\ny,many\r\n")
-    assert rows(read_csv_by_name(spark, str(tmp_path), {"n": "int"})) == [("x", 1), ("y", None)]
+def test_csv_columns_are_found_by_name_and_unreadable_values_are_published(tmp_path, warehouse):
+    (tmp_path / "a.csv").write_bytes(b'note,n\r\nx,1\r\ny,many\r\nz,many\r\ne,\r\nq,""\r\n')
+    typed = load_csv(str(tmp_path / "a.csv"), {"n": "int"}, warehouse, "typed")
+    assert rows(typed) == [("e", None), ("q", None), ("x", 1), ("y", None), ("z", None)]
+    assert rows(warehouse.read("unreadable_values")) == [("n", "many", 2)]
 
 
 def test_a_table_can_be_replaced_from_itself(spark, warehouse):
