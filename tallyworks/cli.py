@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import datetime
 import importlib
 import inspect
 from collections.abc import Sequence
@@ -10,13 +11,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.plans.attrition.study import run_attrition_study
+from tallyworks.plans.churn.scoring import fit_churn_model, score_subscribers
 from tallyworks.plans.churn.study import run_churn_study
+from tallyworks.plans.churn.subscribers import Subscribers
 from tallyworks.plans.elections.compare import FLIPPED_STATES, compare_elections
 from tallyworks.plans.reviews.study import run_review_study
 from tallyworks.plans.shop.pages import export_reviews
 from tallyworks.plans.videos.curate import merge_delivery
 from tallyworks.plans.videos.ingest import read_categories
 from tallyworks.plans.videos.lakehouse import build_lakehouse
+from tallyworks.plans.videos.refresh import Questions, refresh_reports, report_digest
 from tallyworks.session import build_session
 from tallyworks.sources.landing import FolderLanding
 from tallyworks.sources.tables import read_table, stream_table
@@ -24,6 +28,7 @@ from tallyworks.sources.warehouse import Warehouse
 from tallyworks.streaming import ratings, trending
 
 STUDIES = {"reviews": run_review_study, "churn": run_churn_study, "attrition": run_attrition_study}
+CHURN_STEPS = {"fit": fit_churn_model, "score": score_subscribers}
 
 
 def _query(spark: SparkSession, options: argparse.Namespace, warehouse: Warehouse) -> DataFrame:
@@ -45,6 +50,18 @@ def _merge(spark: SparkSession, options: argparse.Namespace, warehouse: Warehous
     return merge_delivery(FolderLanding(spark, options.source), warehouse.read("categories"), warehouse)
 
 
+def _refresh(spark: SparkSession, options: argparse.Namespace, warehouse: Warehouse) -> DataFrame:
+    """Merge a folder of newly landed chart files into a lakehouse, and publish all video reports."""
+    questions = Questions(options.category, options.day, options.keyword, options.exclude)
+    reports = refresh_reports(FolderLanding(spark, options.source), warehouse.read("categories"), warehouse, questions)
+    return report_digest(reports, questions.keyword)
+
+
+def _churn(spark: SparkSession, options: argparse.Namespace, warehouse: Warehouse) -> DataFrame:
+    """Fit and store the churn model, or score all subscribers with the stored one."""
+    return CHURN_STEPS[options.name](Subscribers.read(spark, options.source), warehouse)
+
+
 def _product_reviews(spark: SparkSession, options: argparse.Namespace, warehouse: Warehouse) -> DataFrame:
     """Export the reviews on stored shop pages as CSV."""
     return export_reviews(read_table(spark, options.source, "product_pages", spread=True), warehouse)
@@ -86,6 +103,12 @@ def _parser() -> argparse.ArgumentParser:
     command(_query, help="a function under tallyworks.plans, such as videos.reports.top_channel")
     command(_lakehouse)
     command(_merge)
+    refresh = command(_refresh)
+    refresh.add_argument("--category", default=Questions.category)
+    refresh.add_argument("--day", default=Questions.day, type=datetime.date.fromisoformat)
+    refresh.add_argument("--keyword", default=Questions.keyword)
+    refresh.add_argument("--exclude", nargs="*", default=Questions.exclude, help="category titles left out of ranks")
+    command(_churn, choices=CHURN_STEPS)
     command(_product_reviews)
     command(_elections).add_argument("--states", nargs="+", default=FLIPPED_STATES, help="lower-case state names")
     command(_study, choices=STUDIES)

@@ -14,7 +14,7 @@ from tallyworks.operators.dedup import duplicate_keys, keep_greatest, number_wit
 from tallyworks.operators.joins import join_null_safe
 from tallyworks.operators.merge import KeyedTable
 from tallyworks.plans.videos.ingest import ENTRY_TYPES, accepted, chart_records, landed_charts, read_categories
-from tallyworks.runtime import concurrently
+from tallyworks.runtime import concurrently, materialize
 from tallyworks.sources.landing import Landing
 from tallyworks.sources.tables import read_table
 from tallyworks.sources.warehouse import Warehouse, unique_key
@@ -169,7 +169,7 @@ def trending_missing_channels(spark: SparkSession, sf_dir: str) -> DataFrame:
 def trending_superseded_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The distinct entries that differ from the one that survives: restatements, not mere copies."""
     usable = read_entries(spark, sf_dir).where(HAS_USABLE_ID)
-    versions = join_null_safe(usable, duplicate_keys(usable, KEY), KEY, "left_semi").distinct()
+    versions = materialize(join_null_safe(usable, duplicate_keys(usable, KEY), KEY, "left_semi").distinct())
     return versions.subtract(keep_greatest(versions, KEY, PREFERENCE))
 
 

@@ -69,12 +69,17 @@ def accepted(records: DataFrame) -> DataFrame:
     return records.where("bad_fields IS NULL").drop("bad_fields", "raw_record")
 
 
+def set_rejects_aside(records: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Replace ``rejected_records`` with the chart records that have a field that can't be read."""
+    rejects = records.where("bad_fields IS NOT NULL").select("file_path", "bad_fields", "raw_record")
+    return warehouse.replace("rejected_records", rejects.hint("rebalance"))
+
+
 def load_entries(landing: Landing, warehouse: Warehouse) -> DataFrame:
     """Write the tables ``trending`` and ``rejected_records``, checking that no record goes missing."""
     with cached(chart_records(landing)) as records:
         n_read = records.count()
-        rejects = records.where("bad_fields IS NOT NULL").select("file_path", "bad_fields", "raw_record")
-        n_rejected = warehouse.replace("rejected_records", rejects.hint("rebalance")).count()
+        n_rejected = set_rejects_aside(records, warehouse).count()
 
         def adds_up(entries: DataFrame) -> None:
             n_accepted = entries.count()

@@ -13,6 +13,7 @@ from tallyworks.plans.videos import analytics
 from tallyworks.plans.videos.analytics import DOMINANT_CATEGORIES
 from tallyworks.plans.videos.curate import curate, read_entries, surviving_entries, with_category_titles
 from tallyworks.plans.videos.ingest import read_categories
+from tallyworks.runtime import stored
 
 COUNTERS = ("view_count", "likes", "dislikes", "comment_count")
 
@@ -38,7 +39,10 @@ def top_videos_by_country(
 
 def keyword_videos_by_country(spark: SparkSession, sf_dir: str, keyword: str = "BTS") -> DataFrame:
     """The number of distinct videos per country that had the keyword in their title; case matters."""
-    return analytics.keyword_counts(_cleaned(spark, sf_dir, "title"), keyword)
+    entries = read_entries(spark, sf_dir)
+    # Only videos that ever match need cleaning. Stored, their ids have a size by which Spark can broadcast them.
+    matching = stored(entries.where(F.col("title").contains(keyword)).select("video_id").distinct(), "matching-videos")
+    return analytics.keyword_counts(surviving_entries(entries.join(matching, "video_id", "semi"), ["title"]), keyword)
 
 
 def monthly_top_video(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tallyworks.errors import DataCheckError
-from tallyworks.plans.videos import analytics, curate, ingest, reports, sql
+from tallyworks.plans.videos import analytics, curate, ingest, refresh, reports, sql
 from tallyworks.plans.videos.lakehouse import build_lakehouse
 from tallyworks.sources.landing import FolderLanding
 from tallyworks.streaming.trending import trending_stream_curate
@@ -127,6 +127,51 @@ def test_ties_at_the_last_place_all_stay(spark, awkward):
     assert rows(top) == [("a", 3), ("c", 1), ("d", 1), ("e", 3), ("f", 3)]
 
 
+def test_the_upsert_worked_by_hand(spark, awkward):
+    merged = curate.trending_upsert(spark, awkward).where("country = 'US'")
+    assert rows(merged.select("video_id", "title", "view_count", "merge_result")) == [
+        ("a", 'new, "best"\ntitle', 10, "updated"),
+        ("b", "t", 5, "unchanged"),
+        ("c", "xBTSx", 2**33, "unchanged"),
+        ("d", "xBTSx", 2**33, "unchanged"),
+        ("e", "bts", 9, "unchanged"),
+        ("f", "bts", 9, "unchanged"),
+        ("g", "undated", 7, "updated"),
+        ("new", " kept ", None, "inserted"),
+    ]
+
+
+def test_the_leading_categories_worked_by_hand(spark, awkward):
+    shares = reports.top_category_share(spark, awkward)
+    assert rows(shares.withColumn("percentage", shares.percentage.cast("string"))) == [
+        ("country", "DE", "8", 1, 1, "100.00"),
+        ("country", "FR", "10", 1, 2, "50.00"),
+        ("country", "FR", "9", 1, 2, "50.00"),
+        ("country", "US", "Sports", 6, 7, "85.71"),
+        ("overall", "US", "Sports", 6, 7, "85.71"),
+    ]
+
+
+def test_a_refresh_publishes_every_report_from_the_merged_table_and_can_be_repeated(spark, awkward, tables, warehouse):
+    first, second = (refresh.trending_reports_refresh(spark, awkward, warehouse.folder) for _ in range(2))
+    assert_same(first, second)
+    assert warehouse.read("rejected_records").count() == 2
+    assert rows(first.where("report IN ('top_videos_by_country', 'keyword_videos_by_country')")) == [
+        ("keyword_videos_by_country", "US", None, "BTS", 2, None),
+        ("top_videos_by_country", "US", None, "a", 10, 3),
+        ("top_videos_by_country", "US", None, "c", 2**33, 1),
+        ("top_videos_by_country", "US", None, "d", 2**33, 1),
+    ]
+
+    entries = run_sql(sql.TRENDING_UPSERT, awkward).to_pylist()
+    merged = tables(trending_videos=entries, category_files=read_pandas(awkward, "category_files"))
+    sizes = rows(first.groupBy("report").count())
+    assert len(sizes) == 8
+    for report, n_rows in sizes:
+        assert_matches_sql(warehouse.read(report), getattr(sql, report.upper()), merged)
+        assert warehouse.read(report).count() == n_rows
+
+
 def test_the_final_table_can_be_rebuilt_from_itself(spark, awkward, warehouse):
     categories = ingest.read_categories(spark, awkward)
     first = curate.publish_final(curate.read_entries(spark, awkward), categories, warehouse)
