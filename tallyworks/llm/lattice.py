@@ -11,6 +11,7 @@ import heapq
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -53,12 +54,13 @@ class PieceTrie:
         while len(positions):
             states = self.transitions.take(self.row_starts.take(states) + data.take(positions + length, mode="clip"))
             length += 1
-            (alive,) = ((states > 0) & (room[positions] >= length)).nonzero()
-            positions, states = positions[alive], states[alive]
+            (alive,) = ((states > 0) & (room.take(positions) >= length)).nonzero()
+            positions, states = positions.take(alive), states.take(alive)
             ids = self.piece_ids.take(states)
-            found = positions[ids >= 0]
-            needs_bytes[found[widths[found] == length]] = False
-            yield length, found, ids[ids >= 0]
+            (whole,) = (ids >= 0).nonzero()
+            found = positions.take(whole)
+            needs_bytes[found[widths.take(found) == length]] = False
+            yield length, found, ids.take(whole)
         yield 1, np.flatnonzero(needs_bytes), self.byte_ids[data[needs_bytes]]
 
 
@@ -82,41 +84,41 @@ class Lattice:
         room = word_offsets[1:].repeat(np.diff(word_offsets)) - np.arange(len(letters))
         by_room = room.astype(np.min_scalar_type(room.max(initial=0))).argsort(kind="stable")
         self._lay_edges(list(trie.matches(letters, room)), by_room)
-        self._weigh_edges(trie.scores.take(self.piece_ids), room, by_room)
+        self.log_chances = self._backward(trie.scores.take(self.piece_ids), room, by_room)
+
+        self._chances = np.exp(self.log_chances)
+        # One minus a chance near 1 would lose its digits, so the rivals of a likely edge are summed instead.
+        is_likely = self._chances > 0.75
+        unlikely = np.bincount(self._sources, self._chances * ~is_likely)
+        with np.errstate(divide="ignore"):
+            self.log_rivals = np.log(np.where(is_likely, unlikely.take(self._sources), 1 - self._chances))
+        self._chances[self._first_edges + self._degrees - 1] = np.inf
 
     def _lay_edges(self, matches: list[tuple[int, np.ndarray, np.ndarray]], by_room: np.ndarray) -> None:
         """Number the edges node by node, from the nodes nearest to a word's end, and the longest edge first."""
         self._degrees = np.bincount(np.concatenate([nodes for _, nodes, _ in matches]), minlength=len(by_room))
         self._first_edges = np.empty(len(by_room), np.intp)
-        self._first_edges[by_room] = offsets_of(self._degrees[by_room])[:-1]
-        self._sources = by_room.repeat(self._degrees[by_room])
+        self._first_edges[by_room] = offsets_of(self._degrees.take(by_room))[:-1]
+        self._sources = by_room.repeat(self._degrees.take(by_room))
         self.piece_ids, self.lengths = np.empty((2, len(self._sources)), np.int32)
         free = self._first_edges.copy()
         for length, nodes, ids in reversed(matches):
-            edges = free[nodes]
+            edges = free.take(nodes)
             self.piece_ids[edges], self.lengths[edges], free[nodes] = ids, length, edges + 1
 
-    def _weigh_edges(self, scores: np.ndarray, room: np.ndarray, by_room: np.ndarray) -> None:
-        """The backward algorithm: weigh each edge by all the ways to finish the word after it."""
+    def _backward(self, scores: np.ndarray, room: np.ndarray, by_room: np.ndarray) -> np.ndarray:
+        """The backward algorithm: each edge's log-probability, weighed by all the ways to finish its word."""
         # The extra last entry stands for the end of every word.
         onward = np.zeros(len(room) + 1)
-        self.log_chances = np.empty(len(scores))
-        for start, count in zip(*runs(room[by_room])):
-            nodes = by_room[start : start + count]
-            firsts, degrees = self._first_edges[nodes], self._degrees[nodes]
-            edges = slice(firsts[0], firsts[-1] + degrees[-1])
-            lengths = self.lengths[edges]
-            through = scores[edges] + onward[np.where(lengths < room[nodes[0]], self._sources[edges] + lengths, -1)]
-            onward[nodes] = totals = np.logaddexp.reduceat(through, firsts - firsts[0])
-            self.log_chances[edges] = through - totals.repeat(degrees)
-
-        self._chances = np.exp(self.log_chances)
-        # One minus a chance near 1 would lose its digits, so the rivals of a likely edge are summed instead.
-        is_likely = self._chances > 0.75
-        unlikely = np.bincount(self._sources, self._chances * ~is_likely)
-        with np.errstate(divide="ignore"):
-            self.log_rivals = np.log(np.where(is_likely, unlikely[self._sources], 1 - self._chances))
-        self._chances[self._first_edges + self._degrees - 1] = np.inf
+        targets = self._sources + self.lengths
+        targets[self.lengths == room.take(self._sources)] = len(room)
+        starts, n_nodes = runs(room.take(by_room))
+        firsts = self._first_edges.take(by_room)
+        edge_bounds, node_bounds = [*firsts[starts].tolist(), len(scores)], offsets_of(n_nodes).tolist()
+        firsts -= firsts[starts].repeat(n_nodes)
+        for nodes, edges in zip(starmap(slice, pairwise(node_bounds)), starmap(slice, pairwise(edge_bounds))):
+            onward[by_room[nodes]] = np.logaddexp.reduceat(scores[edges] + onward.take(targets[edges]), firsts[nodes])
+        return scores + onward.take(targets) - onward.take(self._sources)
 
     def siblings(self, edge: int) -> range:
         """The edges that start where this one does, itself included."""
@@ -129,18 +131,18 @@ class Lattice:
         positions, ends, shifts = starts, self._cuts[1:], self._node_shifts
         chosen = np.full(len(draws), -1, np.int32)
         while len(unfinished := np.flatnonzero(positions < ends)):
-            positions, ends, shifts = positions[unfinished], ends[unfinished], shifts[unfinished]
-            edges = self._first_edges[positions + shifts]
-            rest = draws[positions] - self._chances[edges]
-            (moving,) = (rest >= 0).nonzero()
-            while len(moving):
-                edges[moving] += 1
-                rest[moving] -= self._chances[edges[moving]]
-                moving = moving[rest[moving] >= 0]
+            positions, ends, shifts = positions.take(unfinished), ends.take(unfinished), shifts.take(unfinished)
+            edges = self._first_edges.take(positions + shifts)
+            rest = draws.take(positions) - self._chances.take(edges)
+            moving = np.arange(len(edges))
+            while len(beyond := np.flatnonzero(rest >= 0)):
+                moving = moving.take(beyond)
+                edges[moving] = tried = edges.take(moving) + 1
+                rest = rest.take(beyond) - self._chances.take(tried)
             chosen[positions] = edges
-            positions += self.lengths[edges]
+            positions += self.lengths.take(edges)
         (taken,) = (chosen >= 0).nonzero()
-        return np.split(chosen[taken], taken.searchsorted(self.offsets[1:-1]))
+        return np.split(chosen.take(taken).astype(np.intp), taken.searchsorted(self.offsets[1:-1]))
 
 
 class Sample(NamedTuple):

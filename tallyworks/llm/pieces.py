@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -23,7 +24,7 @@ _SPACE_MARK = "▁"
 # Small portions keep a lattice in the processor's cache.
 _BYTES_AT_ONCE = 1 << 18
 _IDS_AT_ONCE = 1 << 17
-_SAMPLES = "sample int, ids array<int>, log_prob double, log_inclusion double"
+_SAMPLES = "sample int, ids array<int>, log_prob double, log_inclusion double, round_trip boolean"
 
 
 @dataclass(frozen=True)
@@ -77,6 +78,30 @@ class PieceModel:
         pieces = {self.surfaces[piece]: piece for piece in self.ordinary_ids}
         return PieceTrie(pieces, self.byte_ids, alpha * self.log_probs)
 
+    def decoder(self) -> Decoder:
+        return Decoder(pa.array(self.surfaces, pa.large_binary()), self.unknown_id, " " * self.leading_space)
+
+
+@dataclass(frozen=True)
+class Decoder:
+    """The part of a model that turns ids back into text."""
+
+    surfaces: pa.Array
+    unknown_id: int
+    added_space: str
+
+    def decode(self, arrays: pa.Array) -> pa.Array:
+        lengths = arrays.value_lengths().fill_null(0).to_numpy()
+        texts = [text for some in portions(lengths, _IDS_AT_ONCE) for text in self._spell(arrays[some], lengths[some])]
+        return pa.array(texts, pa.string(), mask=arrays.is_null().to_numpy(zero_copy_only=False))
+
+    def _spell(self, arrays: pa.Array, lengths: np.ndarray) -> list[str]:
+        ids = arrays.flatten().fill_null(self.unknown_id).to_numpy()
+        known = np.where((ids >= 0) & (ids < len(self.surfaces)), ids, self.unknown_id)
+        data, offsets = flat_bytes(self.surfaces.take(known))
+        texts = np.split(data, offsets[offsets_of(lengths)[1:-1]])
+        return [str(text, "utf-8", "replace").removeprefix(self.added_space) for text in texts]
+
 
 def sample_segmentations(
     docs: DataFrame, model: PieceModel, n_samples: int = 3, alpha: float = 1.0, seed: int = 0
@@ -87,9 +112,9 @@ def sample_segmentations(
     normalised, and a character without a piece is spelled in bytes, so ``decode`` restores every text exactly.
 
     Gives a row per sample with the document's columns except its text, then ``sample`` (from 0, in the order
-    drawn), ``ids``, ``log_prob`` and ``log_inclusion``; these replace input columns of the same names. The last is the
-    log-probability of being drawn: samples weighted by ``exp(log_prob - log_inclusion)`` estimate a mean over all
-    segmentations without bias. A null or empty text has one sample, without ids.
+    drawn), ``ids``, ``log_prob``, ``log_inclusion`` and ``round_trip``; these replace input columns of the same names.
+    Samples weighted by ``exp(log_prob - log_inclusion)`` estimate a mean over all segmentations without bias. Each is
+    decoded again, and ``round_trip`` says whether that gave the text. A null or empty text has one sample, without ids.
 
     Draws depend only on ``seed`` and ``doc_id``, null included, so repeated rows and retried tasks get the same
     samples. Nothing is shuffled.
@@ -100,7 +125,7 @@ def sample_segmentations(
     rows = docs.select(packed(docs, "text", *added.names), "text", F.xxhash64(F.lit(seed), "doc_id"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = None
+        trie, decoder = None, model.decoder()
         for batch in batches:
             trie = trie or model.trie(alpha)
             carried, texts, seeds = batch.columns
@@ -109,20 +134,23 @@ def sample_segmentations(
                     has_text = np.diff(offsets) > 0
                     data, offsets = np.insert(data, offsets[:-1][has_text], ord(" ")), offsets + offsets_of(has_text)
                 drawn = sample_paths(Lattice(trie, data, offsets), seeds[some].to_pylist(), n_samples)
-                yield _sample_rows(carried[some], drawn)
+                yield _sample_rows(carried[some], texts[some], drawn, decoder)
 
     return rows.mapInArrow(encode, StructType([rows.schema["row"], *added])).select("row.*", *added.names)
 
 
-def _sample_rows(carried: pa.Array, drawn: list[list[Sample]]) -> pa.RecordBatch:
+def _sample_rows(carried: pa.Array, texts: pa.Array, drawn: list[list[Sample]], decoder: Decoder) -> pa.RecordBatch:
     counts = np.array([len(samples) for samples in drawn])
-    ids, log_probs, log_inclusions = zip(*(sample for samples in drawn for sample in samples))
+    rows = np.arange(len(drawn)).repeat(counts)
+    paths, log_probs, log_inclusions = zip(*(sample for samples in drawn for sample in samples))
+    ids = list_column(np.concatenate(paths), offsets_of([len(path) for path in paths]))
     return pa.record_batch({
-        "row": carried.take(np.arange(len(drawn)).repeat(counts)),
+        "row": carried.take(rows),
         "sample": spans(np.zeros_like(counts), counts).astype(np.int32),
-        "ids": list_column(np.concatenate(ids), offsets_of([len(path) for path in ids])),
+        "ids": ids,
         "log_prob": np.array(log_probs),
         "log_inclusion": np.array(log_inclusions),
+        "round_trip": pc.equal(decoder.decode(ids), texts.fill_null("").take(rows)),
     })
 
 
@@ -132,20 +160,10 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
     Control ids spell nothing, and a null or foreign id counts as the unknown piece. Bytes that are not valid UTF-8
     become U+FFFD.
     """
-    surfaces, unknown_id = pa.array(model.surfaces, pa.large_binary()), model.unknown_id
-    added_space = " " * model.leading_space
-
-    def spell(arrays: pa.Array, lengths: np.ndarray) -> pa.Array:
-        flat = arrays.flatten().fill_null(unknown_id).to_numpy()
-        data, offsets = flat_bytes(surfaces.take(np.where((flat >= 0) & (flat < len(surfaces)), flat, unknown_id)))
-        texts = np.split(data, offsets[offsets_of(lengths)[1:-1]])
-        spelled = [str(text, "utf-8", "replace").removeprefix(added_space) for text in texts]
-        return pa.array(spelled, pa.string(), mask=arrays.is_null().to_numpy(zero_copy_only=False))
+    decoder = model.decoder()
 
     @F.arrow_udf("string")
     def decode_ids(arrays: pa.Array) -> pa.Array:
-        lengths = arrays.value_lengths().fill_null(0).to_numpy()
-        texts = [spell(arrays[some], lengths[some]) for some in portions(lengths, _IDS_AT_ONCE)]
-        return pa.chunked_array(texts, pa.string()).combine_chunks()
+        return decoder.decode(arrays)
 
     return decode_ids(ids)

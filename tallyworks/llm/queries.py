@@ -11,7 +11,7 @@ from tallyworks.llm.language import LanguageIdentifier
 from tallyworks.llm.licenses import scan_licenses
 from tallyworks.llm.lm_scoring import cross_entropy_difference
 from tallyworks.llm.mixing import mix_sources, source_rates
-from tallyworks.llm.pieces import PieceModel, decode, sample_segmentations
+from tallyworks.llm.pieces import PieceModel, sample_segmentations
 from tallyworks.llm.sharding import assign_shards, record_size
 from tallyworks.llm.simhash import find_near_copies
 from tallyworks.llm.substring_dedup import remove_repeated_substrings
@@ -77,11 +77,8 @@ def license_findings(spark: SparkSession, folder: str) -> DataFrame:
 
 def piece_samples(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Three sampled encodings of each document, and whether each decodes to the document's text."""
-    model = PieceModel.load(model_path)
-    docs = read_table(spark, folder, "documents", spread=True)
-    samples = sample_segmentations(docs.select("doc_id", "text", F.sha2(whole_text(), 256).alias("digest")), model)
-    round_trip = F.sha2(decode("ids", model), 256) == F.col("digest")
-    return samples.withColumns({"n_pieces": F.size("ids"), "round_trip": round_trip}).drop("digest")
+    docs = read_table(spark, folder, "documents", spread=True).select("doc_id", "text")
+    return sample_segmentations(docs, PieceModel.load(model_path)).withColumn("n_pieces", F.size("ids"))
 
 
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:

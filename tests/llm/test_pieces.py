@@ -84,6 +84,7 @@ def test_odd_rows_round_trip_here_and_in_the_sentencepiece_library(documents, mo
     library = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL_FILE))
     found = records(result)
     assert all(row["decoded"] == row["original"] == library.decode(row["ids"]) for row in found)
+    assert all(row["round_trip"] for row in found)
     # The three empty texts have one segmentation, and the blank one has two.
     assert Counter(row["sample"] for row in found) == {0: len(rows), 1: len(rows) - 3, 2: len(rows) - 4}
     assert keeps_extra_columns(result)
