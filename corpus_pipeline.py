@@ -44,7 +44,7 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by three sampled SentencePiece encodings, a row for each. A null or empty text has one."""
+    """Give each text three sampled SentencePiece encodings, each checked by decoding. A null or empty text has one."""
     return sample_segmentations(docs, PieceModel.load())
 
 
