@@ -14,6 +14,7 @@ Hashes only route text, so a collision costs time and never changes the result.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -32,8 +33,9 @@ from tallyworks.llm.suffix_array import suffix_arrays
 _KEY_BITS = 32
 _HOME_BITS = 20
 _REGION_BYTES = 4096
-# Bytes that are hashed at once, to stay in the processor's cache, and bytes that are suffix sorted at once.
-_HASH_STEP = 1 << 15
+_BLOCKS_PER_SHARD = 2
+# Windows that are hashed or compared at once, to stay in the processor's cache, and bytes suffix sorted at once.
+_SCAN_STEP = 1 << 15
 _SORT_STEP = 2 << 20
 
 _PASSAGES = "shard long, home long, is_split boolean, block long, doc_id long, start long, bytes binary"
@@ -42,7 +44,7 @@ _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: lon
 
 
 def remove_repeated_substrings(
-    docs: DataFrame, min_bytes: int = 50, block_bytes: int = 16 << 20, hot_copies: int = 512
+    docs: DataFrame, min_bytes: int = 50, block_bytes: int = 8 << 20, hot_copies: int = 512
 ) -> DataFrame:
     """Remove each byte covered by a string of ``min_bytes`` that a document with a smaller ``doc_id`` also holds.
 
@@ -111,8 +113,8 @@ class _Router:
         byte_hashes = scramble(np.arange(256))
 
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))]
-        for first in range(0, len(data) - self.min_bytes + 1, _HASH_STEP):
-            hashes = byte_hashes.take(data[first : first + _HASH_STEP + self.min_bytes - 1])
+        for first in range(0, len(data) - self.min_bytes + 1, _SCAN_STEP):
+            hashes = byte_hashes.take(data[first : first + _SCAN_STEP + self.min_bytes - 1])
             hashes = _slide(hashes, self._anchor_bytes, _chain_hashes)
             least = _slide(hashes, self.min_bytes - self._anchor_bytes + 1, np.minimum)
             starts, lengths = runs(least, is_window[first : first + len(least)])
@@ -155,7 +157,7 @@ class _Router:
         data = memoryview(flat_bytes(block["text"])[0])
         passages = [data[start : start + size] for start, size in zip(starts[firsts].tolist(), sizes.tolist())]
         return pa.table({
-            "shard": homes[firsts] % self.n_blocks,
+            "shard": homes[firsts] % math.ceil(self.n_blocks / _BLOCKS_PER_SHARD),
             "home": homes[firsts],
             "is_split": halvings[firsts] > 0,
             "block": np.full(len(firsts), block["block"][0].as_py()),
@@ -207,9 +209,7 @@ def _mark_homes(passages: pa.Table, home_bounds: np.ndarray, min_bytes: int) ->
     suffixes = suffixes[suffixes + min_bytes <= offsets[1:][rows[suffixes]]]
 
     windows = sliding_window_view(data, min_bytes).view(f"S{min_bytes}")[:, 0]
-    starts, n_equal = runs(windows[suffixes])
-    doc_ids = passages["doc_id"].to_numpy()[rows[suffixes]]
-    is_repeat = doc_ids > np.minimum.reduceat(doc_ids, starts).repeat(n_equal)
+    is_repeat = _has_earlier_equal(windows, suffixes, passages["doc_id"].to_numpy()[rows[suffixes]])
 
     repeats = np.sort(suffixes[is_repeat])
     firsts, n_windows = runs(repeats - np.arange(len(repeats)))
@@ -222,6 +222,16 @@ def _mark_homes(passages: pa.Table, home_bounds: np.ndarray, min_bytes: int) ->
     ]
 
 
+def _has_earlier_equal(windows: np.ndarray, suffixes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
+    """For each of the sorted suffixes, whether a smaller id has the same window. Few windows are copied at a time."""
+    differs = np.ones(len(suffixes), bool)
+    for first in range(1, len(suffixes), _SCAN_STEP):
+        neighbours = windows[suffixes[first - 1 : first + _SCAN_STEP]]
+        differs[first : first + _SCAN_STEP] = neighbours[1:] != neighbours[:-1]
+    (starts,) = differs.nonzero()
+    return doc_ids > np.minimum.reduceat(doc_ids, starts).repeat(np.diff(starts, append=len(suffixes)))
+
+
 def _merge_leaders(marks: DataFrame) -> DataFrame:
     """All spans to remove: a window that leads one part of a split home goes if another part has it earlier."""
     settled = F.isnull("leader")

@@ -90,7 +90,8 @@ def _lyndon_groups(data: np.ndarray, floors: np.ndarray, tops: np.ndarray) -> It
 
         sizes = tops - highest
         tiers = highest.repeat(sizes) + lasts.repeat(copies) - np.arange(len(members))
-        yield _Finished(spans(highest, sizes), members, tiers, remainders.repeat(copies))
+        slots = spans(highest, sizes).astype(np.int32)
+        yield _Finished(slots, members, tiers.astype(np.int32), remainders.repeat(copies))
 
         exists = smaller != nowhere
         groups.promote(smaller[exists], copies[exists])
@@ -105,6 +106,6 @@ def suffix_arrays(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     ranks = np.zeros(len(data) + 1, np.int32)
     order = np.empty(len(data), np.int32)
     for group in reversed(list(_lyndon_groups(data, bounds[:-1], bounds[1:]))):
-        members = group.members[(group.tiers << 32 | ranks.take(group.remainders)).argsort()]
+        members = group.members[(group.tiers.astype(np.int64) << 32 | ranks.take(group.remainders)).argsort()]
         order[group.slots], ranks[members] = members, group.slots + 1
     return order
