@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.runtime import materialize, small_frame
+from tallyworks.runtime import materialize, stored
 
 # The most rows of a narrow table (a key and a few numbers) that are sent to every executor, and the
 # most bytes that their keys may have on average.
@@ -18,9 +18,6 @@ KEY_BYTES = 100
 # A key with more rows than this is shared among several tasks.
 HOT_KEY_ROWS = 100_000
 
-# Of a join's hot keys, this many are split. Any other holds too small a share to need it.
-_MOST_SPLIT_KEYS = 10_000
-
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join in which null keys match each other."""
@@ -50,25 +47,25 @@ def join_many_to_many(left: DataFrame, right: DataFrame, key: str, hot_rows: int
     side_of_cell = math.isqrt(hot_rows)
     grids = (
         _rows_per_side(left, right, [key])
-        .withColumn("n_joined", F.expr("double(n_left) * n_right"))
-        .where(F.isnotnull(key) & (F.col("n_joined") > hot_rows))
-        .orderBy(F.desc("n_joined"))
+        .withColumn("_n_joined", F.expr("double(n_left) * n_right"))
+        .where(F.isnotnull(key) & (F.col("_n_joined") > hot_rows))
         .selectExpr(
             key,
+            "_n_joined",
             f"ceil(n_left * least(n_right, {side_of_cell}) / {hot_rows}) AS _left_slices",
             f"ceil(n_right * least(n_left, {side_of_cell}) / {hot_rows}) AS _right_slices",
         )
     )
-    hottest = grids.take(_MOST_SPLIT_KEYS)
-    if not hottest:
+    hot = Lookup(grids, [key], "_n_joined")
+    if not hot.size:
         return left.join(right, key)
-    grids = F.broadcast(small_frame(left.sparkSession, hottest, grids.schema.toDDL()))
 
     def in_cells(side: DataFrame, own: str, other: str) -> DataFrame:
         # The partition number tells exact copies apart, and is the same when a task is retried.
         draw = F.xxhash64(F.spark_partition_id(), *side.columns)
         return (
-            side.join(grids, key, "left")
+            hot.attach(side)
+            .drop("_n_joined")
             .withColumn(own, F.pmod(draw, F.coalesce(own, F.lit(1))))
             .withColumn(other, F.expr(f"explode(sequence(0, coalesce({other}, 1) - 1))"))
         )
@@ -120,3 +117,16 @@ class Lookup:
 def group_sizes(df: DataFrame, keys: Sequence[str], name: str) -> Lookup:
     """The row count of each group, ready to attach. Unlike a window, this never gathers a group."""
     return Lookup(df.groupBy(*keys).agg(F.count("*").alias(name)), keys, name)
+
+
+def with_group_totals(df: DataFrame, *groupings: tuple[Sequence[str], Mapping[str, Column]]) -> DataFrame:
+    """For each list of keys, add the named aggregates of the row's group.
+
+    A window would give a whole group to one task. Here groups are aggregated in parts and joined back. The rows are
+    stored first, so that they are computed once and Spark knows whether the totals are small enough to broadcast.
+    """
+    joined = df = stored(df, "groups")
+    for keys, totals in groupings:
+        groups = df.groupBy(*keys).agg(*[total.alias(name) for name, total in totals.items()])
+        joined = join_null_safe(joined, groups, keys, "inner")
+    return joined

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations, product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.distributions import SIGNIFICANCE, correlation_p_value, f_tail
+from tallyworks.operators.joins import with_group_totals
 from tallyworks.operators.profiling import describe_counts, number_counts
 from tallyworks.operators.ranking import rank_by
 from tallyworks.operators.reshape import Expressions, as_expressions, complete, melt, melt_levels, unfold
@@ -36,9 +37,8 @@ def _cells(
     return values.groupBy(*_PAIR, "level", *by).agg(*_group_moments())
 
 
-def _pooled_mean(*by: str) -> Column:
-    cells = Window.partitionBy(*_PAIR, *by)
-    return F.sum(F.expr("n * mean")).over(cells) / F.sum("n").over(cells)
+def _with_pooled_mean(cells: DataFrame, name: str, *by: str) -> DataFrame:
+    return with_group_totals(cells, ([*_PAIR, *by], {name: F.expr("sum(n * mean) / sum(n)")}))
 
 
 def _with_f_test(df: DataFrame, dof: str, residual_dof: str) -> DataFrame:
@@ -52,7 +52,7 @@ def one_way_anova(
     df: DataFrame, numbers: Expressions | Sequence[str], categories: Expressions | Sequence[str]
 ) -> DataFrame:
     """Whether each number's mean differs between the non-null levels of each category."""
-    cells = _cells(df, numbers, categories).where("level IS NOT NULL").withColumn("overall", _pooled_mean())
+    cells = _with_pooled_mean(_cells(df, numbers, categories).where("level IS NOT NULL"), "overall")
     sums = cells.groupBy(*_PAIR).agg(
         F.expr("int(count(*) - 1) AS df_between"),
         F.expr("sum(n) - count(*) AS df_within"),
@@ -74,8 +74,7 @@ def two_way_anova(
     """
     cells = _cells(df.where(F.col(label).isin(0, 1)).withColumn("_label", F.col(label)), numbers, categories, "_label")
     levels = (
-        cells.where("level IS NOT NULL")
-        .withColumn("of_label", _pooled_mean("_label"))
+        _with_pooled_mean(cells.where("level IS NOT NULL"), "of_label", "_label")
         .groupBy(*_PAIR, "level")
         .agg(
             F.expr("count(*) AS cells"),
@@ -115,16 +114,15 @@ def point_biserial(
     df: DataFrame, numbers: Expressions | Sequence[str], categories: Expressions | Sequence[str]
 ) -> DataFrame:
     """The correlation of each number with the indicator of each non-null level; a null level sets none."""
-    pair = Window.partitionBy(*_PAIR)
-    cells = _cells(df, numbers, categories).withColumn("gap", F.col("mean") - _pooled_mean())
+    cells = _with_pooled_mean(_cells(df, numbers, categories), "overall").withColumn("gap", F.expr("mean - overall"))
     totals = {
-        "n_all": F.sum("n").over(pair),
-        "total": F.sum(F.expr("scatter + n * gap * gap")).over(pair),
-        "varies": (F.max("scatter").over(pair) > 0) | (F.min("mean").over(pair) < F.max("mean").over(pair)),
+        "n_all": F.sum("n"),
+        "total": F.expr("sum(scatter + n * gap * gap)"),
+        "varies": F.expr("max(scatter) > 0 OR min(mean) < max(mean)"),
     }
     r = "greatest(-1, least(1, gap * sqrt(n / (n_all - n) * n_all / total)))"
     return (
-        cells.withColumns(totals)
+        with_group_totals(cells, (_PAIR, totals))
         .where("level IS NOT NULL")
         .selectExpr(
             "category_column",
