@@ -120,16 +120,24 @@ def _sample_examples(labelled: DataFrame, max_examples: int, seed: int) -> pa.Ta
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),
     )
     start = F.pmod("draw", F.greatest(F.length("text") - _EXCERPT_BYTES + 1, F.lit(1))) + 1
+    sizes = group_sizes(rows, ["lang"], "n_rows")
     # A uniform draw times the size of the language is the rank that the row can expect within it.
-    ranked = group_sizes(rows, ["lang"], "n_rows").attach(rows).select(
+    ranked = sizes.attach(rows).select(
         (F.expr(uniform_sql("draw")) * F.col("n_rows")).alias("rank"),
         "lang",
         F.substring("text", start.cast("int"), F.lit(_EXCERPT_BYTES)).alias("excerpt"),
     )
-    chosen = ranked.where(F.col("rank") <= max_examples).orderBy(*ranked.columns).limit(max_examples)
+    quota = _even_quota(np.sort(sizes.table.select("n_rows").toArrow()["n_rows"]), max_examples)
+    chosen = ranked.where(F.col("rank") <= quota).orderBy(*ranked.columns).limit(max_examples)
     return chosen.toArrow().sort_by([("lang", "ascending"), ("rank", "ascending")])
 
 
+def _even_quota(sorted_sizes: np.ndarray, total: int) -> float:
+    """How many rows each language may give so that all give ``total``, when the small ones give what they have."""
+    shares = (total - offsets_of(sorted_sizes)[:-1]) / np.arange(len(sorted_sizes), 0, -1)
+    return float(shares.max(initial=0))
+
+
 def _training_batches(
     data: np.ndarray, offsets: np.ndarray, classes: np.ndarray, generator: np.random.Generator
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
