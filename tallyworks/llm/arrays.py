@@ -44,14 +44,6 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([*starts.tolist(), len(sizes)]))
 
 
-def scramble(values: np.ndarray) -> np.ndarray:
-    """A one-to-one hash of 64-bit integers: the SplitMix64 step."""
-    mixed = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
-    mixed = (mixed ^ (mixed >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    mixed = (mixed ^ (mixed >> 27)) * np.uint64(0x94D049BB133111EB)
-    return mixed ^ (mixed >> 31)
-
-
 def flat_bytes(strings: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a string or binary column, and the offsets of its values. Null counts as empty."""
     column = strings.cast(pa.large_binary()).fill_null(b"")

@@ -24,6 +24,8 @@ Columns = Sequence[np.ndarray]
 
 _BYTES_PER_ROW = 32
 _SMALLEST_BLOCK_BYTES = 256 << 10
+# Blocks take far more work than their bytes suggest, so they get more tasks than an ordinary shuffle.
+_TASKS_PER_PARTITION = 4
 
 
 class Blocks:
@@ -40,12 +42,12 @@ class Blocks:
         self._rows = docs.withColumn("block", F.pmod(draw, F.lit(self.count)))
 
     def _grouped(self) -> GroupedData:
-        return self._rows.toDF(*self._rows.columns).groupBy("block")
+        return dealt_evenly(self._rows, "block", self.count)
 
     def apply(self, messages: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
         """The results of ``work`` on each block's rows and the ``messages`` that name its ``block``."""
         order = self._order
-        together = self._grouped().cogroup(messages.groupBy("block"))
+        together = self._grouped().cogroup(dealt_evenly(messages, "block", self.count))
         return together.applyInArrow(lambda rows, received: work(rows.sort_by(order), received), schema)
 
     def totals(
@@ -88,7 +90,14 @@ class Blocks:
             return asked.select(["block", "key_range"]).append_column("values", replies)
 
         asked = self._grouped().applyInArrow(ask, "block long, key_range long, keys binary, values binary")
-        return asked.groupBy("key_range").applyInArrow(answer, "block long, key_range long, values binary")
+        by_range = dealt_evenly(asked, "key_range", self.count)
+        return by_range.applyInArrow(answer, "block long, key_range int, values binary")
+
+
+def dealt_evenly(df: DataFrame, number: str, n_groups: int) -> GroupedData:
+    """The rows grouped by a ``number`` below ``n_groups``. Groups go to tasks in turn; hashing would pile them up."""
+    n_tasks = min(n_groups, _TASKS_PER_PARTITION * shuffle_partitions(df.sparkSession))
+    return df.withColumn(number, F.col(number).cast("int")).repartitionById(n_tasks, number).groupBy(number)
 
 
 def range_keys(hashes: np.ndarray, n_blocks: int, key_bits: int) -> np.ndarray:

@@ -15,17 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tallyworks.errors import SizeLimitError
-from tallyworks.llm.arrays import (
-    binary_column,
-    byte_portions,
-    flat_bytes,
-    offsets_of,
-    owners,
-    portions,
-    runs,
-    scramble,
-    spans,
-)
+from tallyworks.functions.hashing import scramble
+from tallyworks.llm.arrays import binary_column, byte_portions, flat_bytes, offsets_of, owners, portions, runs, spans
 from tallyworks.llm.license_notices import NOTICES
 
 # The templates travel to every task. At this size, three word numbers still fit one 64-bit shingle.

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tallyworks.llm.arrays import flat_bytes, offsets_of, portions, runs, scramble
+from tallyworks.functions.hashing import scramble
+from tallyworks.llm.arrays import flat_bytes, offsets_of, portions, runs
 from tallyworks.llm.blocks import Blocks, Columns, range_keys, read_totals
 from tallyworks.llm.documents import whole_text
 
@@ -47,7 +48,7 @@ def cross_entropy_difference(
     if not weights or not all(0 <= weight < 1 for weight in weights):
         raise ValueError("each order needs a weight that is at least 0 and below 1")
     doc_id = F.col("doc_id").cast("long").alias("doc_id")
-    texts = docs.select(doc_id, whole_text().alias("text"))
+    texts = docs.select(doc_id, F.make_valid_utf8(whole_text()).alias("text"))
     # A target id travels to its document's block as a row without text, which saves the texts a join.
     marks = target_ids.select(doc_id, F.lit(None).cast("string").alias("text")).dropna(subset="doc_id").distinct()
     blocks = Blocks(texts.union(marks), F.xxhash64("doc_id", F.when(F.isnull("doc_id"), F.col("text"))), block_bytes)

@@ -25,8 +25,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.llm.arrays import binary_column, flat_bytes, list_column, offsets_of, owners, portions, runs, scramble
-from tallyworks.llm.blocks import Blocks, Columns, range_keys, read_totals
+from tallyworks.functions.hashing import scramble
+from tallyworks.llm.arrays import binary_column, flat_bytes, list_column, offsets_of, owners, portions, runs
+from tallyworks.llm.blocks import Blocks, Columns, dealt_evenly, range_keys, read_totals
 from tallyworks.llm.documents import whole_text
 from tallyworks.llm.suffix_array import suffix_arrays
 
@@ -64,7 +65,8 @@ def remove_repeated_substrings(
 
     homes = blocks.totals(router.tally_anchors, _KEY_BITS, [np.minimum, np.add, np.add], router.choose_homes)
     passages = blocks.apply(homes, router.cut_passages, _PASSAGES)
-    marks = passages.groupBy("shard").applyInArrow(lambda shard: _mark_shard(shard, min_bytes), _MARKS)
+    shards = dealt_evenly(passages, "shard", router.n_shards)
+    marks = shards.applyInArrow(lambda shard: _mark_shard(shard, min_bytes), _MARKS)
     return blocks.apply(_merge_leaders(marks), _cut_out, _RESULT)
 
 
@@ -100,6 +102,10 @@ class _Router:
     n_blocks: int
     hot_copies: int
 
+    @property
+    def n_shards(self) -> int:
+        return math.ceil(self.n_blocks / _BLOCKS_PER_SHARD)
+
     @property
     def _anchor_bytes(self) -> int:
         """Longer anchors recur less by chance, and shorter ones are fewer."""
@@ -157,7 +163,7 @@ class _Router:
         data = memoryview(flat_bytes(block["text"])[0])
         passages = [data[start : start + size] for start, size in zip(starts[firsts].tolist(), sizes.tolist())]
         return pa.table({
-            "shard": homes[firsts] % math.ceil(self.n_blocks / _BLOCKS_PER_SHARD),
+            "shard": homes[firsts] % self.n_shards,
             "home": homes[firsts],
             "is_split": halvings[firsts] > 0,
             "block": np.full(len(firsts), block["block"][0].as_py()),
