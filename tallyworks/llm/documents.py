@@ -32,6 +32,11 @@ def packed(df: DataFrame, *without: str) -> Column:
     return F.struct(*columns_except(df, *without)).alias("row")
 
 
+def compacted(results: DataFrame) -> DataFrame:
+    """Narrow results in partitions of a useful size. Those that suited the texts would make a tiny file each."""
+    return results.hint("rebalance")
+
+
 def row_key() -> Column:
     """Tells rows apart even if their ``doc_id`` is null or repeated, unless their texts are the same too."""
     return F.struct("doc_id", F.xxhash64(whole_text()).alias("text_hash")).alias("row_key")

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.documents import ascii_lower, keep_rows, packed, row_key, whole_text
+from tallyworks.llm.documents import ascii_lower, compacted, keep_rows, packed, row_key, whole_text
 from tallyworks.operators.joins import Lookup
 from tallyworks.runtime import stored
 
@@ -43,7 +43,7 @@ def find_exact_copies(
         .select("row", F.monotonically_increasing_id().alias("place"), "content")
     )
     schema = in_order.drop("content").schema.add("run", "long").add("edge", "binary").toNullable()
-    grouped = _join_runs(stored(in_order.mapInArrow(_compare_neighbours, schema), "sorted-copies"))
+    grouped = _join_runs(stored(compacted(in_order.mapInArrow(_compare_neighbours, schema)), "sorted-copies"))
 
     groups = grouped.groupBy("group").agg(F.min_by("row.doc_id", "place").alias("keep_id"), F.count("*").alias("size"))
     return Lookup(groups.where("size > 1"), ["group"], "size").attach(grouped).select(
