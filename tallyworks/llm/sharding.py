@@ -5,10 +5,10 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, chain
+from itertools import accumulate, chain, groupby
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
@@ -23,7 +23,9 @@ RECORD_OVERHEAD_BYTES = 16
 _VALUE_BITS = 30
 _TIE_BITS = 32
 _BEYOND_ALL = 1 << (_VALUE_BITS + _TIE_BITS)
-_BINS = 256
+# The nodes of a level share this many bins in a pass, but each gets a few at least.
+_BINS = 8192
+_FEWEST_BINS = 8
 
 
 def record_size() -> Column:
@@ -184,20 +186,25 @@ def _split_nodes(points: DataFrame, owed: Sequence[int], n_axes: int) -> list[_S
 
     keyed = points.select("node", "size", _coordinate(axes).alias("key"))
     while any(search.low < search.high for search in searches):
-        for node, narrowed in _narrow(keyed, searches):
-            searches[node] = _Search(*narrowed)
+        searches = _narrow(keyed, searches)
     return [_Split(axis, found.low - (2 * found.wanted < found.weight)) for axis, found in zip(axes, searches)]
 
 
-def _narrow(keyed: DataFrame, searches: Sequence[_Search]) -> list[Row]:
-    """Weigh equal bins of each node's range, and give the node with the bin in which its cut lies."""
-    low, high, wanted, _ = map(_of_node, zip(*searches))
+def _narrow(keyed: DataFrame, searches: Sequence[_Search]) -> list[_Search]:
+    """Weigh equal bins of each node's range, and go on with the bin in which its cut lies."""
+    low, high = _of_node(search.low for search in searches), _of_node(search.high for search in searches)
     bins = (
         keyed.where(F.col("key").between(low, high))
         .withColumns({"offset": F.col("key") - low, "width": high - low})
-        .groupBy("node", F.expr(f"offset div (width div {_BINS} + 1)"))
+        .groupBy("node", F.expr(f"offset div (width div {max(_BINS // len(searches), _FEWEST_BINS)} + 1)"))
         .agg(F.min("key").alias("low"), F.max("key").alias("high"), F.sum("size").alias("weight"))
     )
-    before = F.sum("weight").over(Window.partitionBy("node").orderBy("low")) - F.col("weight")
-    reaching = bins.withColumn("wanted", wanted - before).where("wanted <= weight")
-    return reaching.groupBy("node").agg(F.min(F.struct(*_Search._fields))).collect()
+    narrowed = list(searches)
+    for node, own_bins in groupby(sorted(bins.collect()), key=lambda found: found.node):
+        wanted = searches[node].wanted
+        for found in own_bins:
+            if wanted <= found.weight:
+                narrowed[node] = _Search(found.low, found.high, wanted, found.weight)
+                break
+            wanted -= found.weight
+    return narrowed
