@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm.arrays import list_column, offsets_of, portions, runs, spans
 from tallyworks.llm.components import LINKS, as_stars, connected_components
-from tallyworks.llm.documents import ascii_lower, keep_rows, packed, row_key, whole_text
+from tallyworks.llm.documents import ascii_lower, compacted, keep_rows, packed, row_key, whole_text
 from tallyworks.operators.joins import Lookup
 from tallyworks.runtime import stored
 
@@ -46,7 +46,7 @@ def find_near_copies(
     words = F.regexp_extract_all(ascii_lower(whole_text()), F.lit(_WORD), 0).alias("words")
     rows = docs.select(packed(docs, "text", "fingerprint", "component_id", "group_fingerprint"), words)
     fingerprint = F.arrow_udf(_majority_bits, "long")(_shingle_hashes(F.col("words"), shingle_words))
-    rows = stored(rows.select("row", fingerprint.alias("node")), "fingerprints")
+    rows = stored(compacted(rows.select("row", fingerprint.alias("node"))), "fingerprints")
 
     nodes = rows.groupBy("node").agg(F.min("row.doc_id").alias("first_id"), F.count("*").alias("n_rows"))
     nodes = stored(nodes, "distinct-fingerprints")
