@@ -162,7 +162,9 @@ def near_links(
         return as_stars(links for batch in batches for links in _near_pairs(*batch.columns, max_distance))
 
     pairs = matches.select(F.col("asker.members").alias("askers"), "members")
-    return pairs.repartition(F.col("askers")[0], F.col("members")[0]).mapInArrow(verify, LINKS)
+    dealt = pairs.repartition(F.col("askers")[0], F.col("members")[0])
+    # Stars depend on the order of the pairs. Sorted, a retried task gives the same ones to the next shuffle.
+    return dealt.sortWithinPartitions("askers", "members").mapInArrow(verify, LINKS)
 
 
 def _cut_cells(entries: pa.RecordBatch, cell_size: int) -> pa.RecordBatch:
