@@ -46,9 +46,11 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 def flat_bytes(strings: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a string or binary column, and the offsets of its values. Null counts as empty."""
-    column = strings.cast(pa.large_binary()).fill_null(b"")
+    column = strings.cast(pa.large_binary())
     if isinstance(column, pa.ChunkedArray):
-        column = column.combine_chunks()
+        column = column.chunk(0) if column.num_chunks == 1 else column.combine_chunks()
+    if column.null_count:
+        column = column.fill_null(b"")
     if not len(column):
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)
     _, offset_buffer, data_buffer = column.buffers()
@@ -73,3 +75,8 @@ def binary_column(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 def list_column(values: pa.Array | np.ndarray, offsets: np.ndarray) -> pa.Array:
     """A column of arrays, cut from ``values`` at ``offsets``."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
+def release_arrow_memory() -> None:
+    """Hand back what Arrow has freed. It would keep that for itself, while NumPy allocates as much again."""
+    pa.default_memory_pool().release_unused()

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tallyworks.llm.arrays import binary_column, flat_bytes, offsets_of, runs
+from tallyworks.llm.arrays import binary_column, flat_bytes, offsets_of, release_arrow_memory, runs
 from tallyworks.llm.documents import whole_text
 from tallyworks.runtime import shuffle_partitions
 
@@ -48,7 +48,7 @@ class Blocks:
         """The results of ``work`` on each block's rows and the ``messages`` that name its ``block``."""
         order = self._order
         together = self._grouped().cogroup(dealt_evenly(messages, "block", self.count))
-        return together.applyInArrow(lambda rows, received: work(rows.sort_by(order), received), schema)
+        return together.applyInArrow(lambda rows, received: work(_in_order(rows, order), received), schema)
 
     def totals(
         self,
@@ -65,7 +65,7 @@ class Blocks:
         order = self._order
 
         def ask(rows: pa.Table) -> pa.Table:
-            keys, *values = tally(rows.sort_by(order))
+            keys, *values = tally(_in_order(rows, order))
             starts, lengths = runs(keys >> key_bits)
             steps = np.diff(keys, prepend=np.uint64(0))
             steps[starts] = keys[starts] & np.uint64(2**key_bits - 1)
@@ -94,6 +94,12 @@ class Blocks:
         return by_range.applyInArrow(answer, "block long, key_range int, values binary")
 
 
+def _in_order(rows: pa.Table, order: Sequence[tuple[str, str]]) -> pa.Table:
+    ordered = rows.sort_by(order)
+    release_arrow_memory()
+    return ordered
+
+
 def dealt_evenly(df: DataFrame, number: str, n_groups: int) -> GroupedData:
     """The rows grouped by a ``number`` below ``n_groups``. Groups go to tasks in turn; hashing would pile them up."""
     n_tasks = min(n_groups, _TASKS_PER_PARTITION * shuffle_partitions(df.sparkSession))

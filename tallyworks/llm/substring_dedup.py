@@ -26,7 +26,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.hashing import scramble
-from tallyworks.llm.arrays import binary_column, flat_bytes, list_column, offsets_of, owners, portions, runs
+from tallyworks.llm.arrays import (
+    binary_column,
+    flat_bytes,
+    list_column,
+    offsets_of,
+    owners,
+    portions,
+    release_arrow_memory,
+    runs,
+)
 from tallyworks.llm.blocks import Blocks, Columns, dealt_evenly, range_keys, read_totals
 from tallyworks.llm.documents import whole_text
 from tallyworks.llm.suffix_array import suffix_arrays
@@ -34,10 +43,10 @@ from tallyworks.llm.suffix_array import suffix_arrays
 _KEY_BITS = 32
 _HOME_BITS = 20
 _REGION_BYTES = 4096
-_BLOCKS_PER_SHARD = 2
+_BLOCKS_PER_SHARD = 3
 # Windows that are hashed or compared at once, to stay in the processor's cache, and bytes suffix sorted at once.
 _SCAN_STEP = 1 << 15
-_SORT_STEP = 2 << 20
+_SORT_STEP = 1 << 20
 
 _PASSAGES = "shard long, home long, is_split boolean, block long, doc_id long, start long, bytes binary"
 _MARKS = "block long, doc_id long, start long, end long, leader binary"
@@ -45,7 +54,7 @@ _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: lon
 
 
 def remove_repeated_substrings(
-    docs: DataFrame, min_bytes: int = 50, block_bytes: int = 8 << 20, hot_copies: int = 512
+    docs: DataFrame, min_bytes: int = 50, block_bytes: int = 4 << 20, hot_copies: int = 512
 ) -> DataFrame:
     """Remove each byte covered by a string of ``min_bytes`` that a document with a smaller ``doc_id`` also holds.
 
@@ -199,11 +208,12 @@ def _mark_shard(passages: pa.Table, min_bytes: int) -> pa.Table:
     is_copy = doc_ids > earliest[versions]
     found = [_marks(passages, np.flatnonzero(is_copy), 0, sizes[is_copy])]
 
-    originals = passages.filter(~is_copy)
-    firsts, n_passages = runs(originals["home"].to_numpy())
+    passages = passages.filter(~is_copy)
+    release_arrow_memory()
+    firsts, n_passages = runs(passages["home"].to_numpy())
     for homes in portions(np.add.reduceat(sizes[~is_copy], firsts), _SORT_STEP):
         bounds = offsets_of(n_passages[homes])
-        found += _mark_homes(originals.slice(firsts[homes.start], bounds[-1]), bounds, min_bytes)
+        found += _mark_homes(passages.slice(firsts[homes.start], bounds[-1]), bounds, min_bytes)
     return pa.concat_tables(found)
 
 
