@@ -33,3 +33,13 @@ def test_a_delivery_is_merged_into_a_lakehouse(tmp_path, warehouse):
     main(["lakehouse", str(tmp_path / "first"), warehouse.folder])
     main(["merge", str(tmp_path / "second"), warehouse.folder])
     assert rows(warehouse.read("trending_final").select("category_title", "view_count")) == [("Sports", 8)]
+
+    main(["refresh", str(tmp_path / "second"), warehouse.folder, "--day", "2022-01-01", "--keyword", "t"])
+    assert rows(warehouse.read("top_videos_by_country").select("video_id", "view_count")) == [("v", 8)]
+    assert rows(warehouse.read("keyword_videos_by_country")) == [("US", 1)]
+
+
+def test_a_churn_model_is_fitted_by_one_command_and_applied_by_another(small_sample, warehouse):
+    for step in ("fit", "score"):
+        main(["churn", step, small_sample, warehouse.folder])
+    assert warehouse.read("churn_scores").where("p_churn BETWEEN 0 AND 1").count() > 0
