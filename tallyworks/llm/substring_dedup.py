@@ -49,7 +49,7 @@ _SCAN_STEP = 1 << 15
 _SORT_STEP = 1 << 20
 
 _PASSAGES = "shard long, home long, is_split boolean, block long, doc_id long, start long, bytes binary"
-_MARKS = "block long, doc_id long, start long, end long, leader binary"
+_MARKS = "block long, doc_id long, starts array<long>, size long, leader binary"
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
 
@@ -182,18 +182,28 @@ class _Router:
         })
 
 
-def _marks(
-    passages: pa.Table, rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray, leaders: pa.Array | None = None
-) -> pa.Table:
-    """Spans of the given rows of ``passages``, as positions in their blocks."""
-    located = passages.select(["block", "doc_id", "start"]).take(rows)
-    starts = located["start"].to_numpy() + starts
+def _marks(passages: pa.Table, rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Table:
+    """Spans to remove, from the given rows of ``passages`` and at ``starts`` in their blocks."""
     return pa.table({
-        "block": located["block"],
-        "doc_id": located["doc_id"],
-        "start": starts,
-        "end": starts + sizes,
-        "leader": pa.nulls(len(rows), pa.binary()) if leaders is None else leaders,
+        "block": passages["block"].take(rows),
+        "doc_id": passages["doc_id"].take(rows),
+        "starts": list_column(starts, np.arange(len(rows) + 1)),
+        "size": sizes,
+        "leader": pa.nulls(len(rows), pa.binary()),
+    })
+
+
+def _leaders(passages: pa.Table, rows: np.ndarray, starts: np.ndarray, windows: np.ndarray) -> pa.Table:
+    """Like ``_marks``, for sorted windows that are yet to be merged. A document's equal ones share a row."""
+    blocks, doc_ids = (passages[name].to_numpy()[rows] for name in ("block", "doc_id"))
+    firsts, counts = runs(windows, blocks, doc_ids)
+    sizes = np.full(len(firsts), windows.itemsize)
+    return pa.table({
+        "block": blocks[firsts],
+        "doc_id": doc_ids[firsts],
+        "starts": list_column(starts, offsets_of(counts)),
+        "size": sizes,
+        "leader": binary_column(windows[firsts].view(np.uint8), offsets_of(sizes)),
     })
 
 
@@ -206,7 +216,7 @@ def _mark_shard(passages: pa.Table, min_bytes: int) -> pa.Table:
     earliest = np.full(len(versions), doc_ids.max())
     np.minimum.at(earliest, versions, doc_ids)
     is_copy = doc_ids > earliest[versions]
-    found = [_marks(passages, np.flatnonzero(is_copy), 0, sizes[is_copy])]
+    found = [_marks(passages, np.flatnonzero(is_copy), passages["start"].to_numpy()[is_copy], sizes[is_copy])]
 
     passages = passages.filter(~is_copy)
     release_arrow_memory()
@@ -231,10 +241,10 @@ def _mark_homes(passages: pa.Table, home_bounds: np.ndarray, min_bytes: int) ->
     firsts, n_windows = runs(repeats - np.arange(len(repeats)))
     repeats = repeats[firsts]
     leaders = suffixes[~is_repeat & passages["is_split"].to_numpy()[rows[suffixes]]]
-    leader_bytes = binary_column(windows[leaders].view(np.uint8), np.arange(len(leaders) + 1) * min_bytes)
+    shifts = passages["start"].to_numpy() - offsets[:-1]
     return [
-        _marks(passages, rows[repeats], repeats - offsets[rows[repeats]], n_windows + min_bytes - 1),
-        _marks(passages, rows[leaders], leaders - offsets[rows[leaders]], min_bytes, leader_bytes),
+        _marks(passages, rows[repeats], repeats + shifts[rows[repeats]], n_windows + min_bytes - 1),
+        _leaders(passages, rows[leaders], leaders + shifts[rows[leaders]], windows[leaders]),
     ]
 
 
@@ -251,9 +261,10 @@ def _has_earlier_equal(windows: np.ndarray, suffixes: np.ndarray, doc_ids: np.nd
 def _merge_leaders(marks: DataFrame) -> DataFrame:
     """All spans to remove: a window that leads one part of a split home goes if another part has it earlier."""
     settled = F.isnull("leader")
-    equals = Window.partitionBy("leader", F.when(settled, F.xxhash64("block", "start")))
+    equals = Window.partitionBy("leader", F.when(settled, F.xxhash64("block", "starts")))
     compared = marks.withColumn("earliest", F.min("doc_id").over(equals))
-    return compared.where(settled | (F.col("doc_id") > F.col("earliest"))).select("block", "start", "end")
+    going = compared.where(settled | (F.col("doc_id") > F.col("earliest")))
+    return going.withColumn("start", F.explode("starts")).selectExpr("block", "start", "start + size AS end")
 
 
 def _cut_out(block: pa.Table, marks: pa.Table) -> pa.Table:
