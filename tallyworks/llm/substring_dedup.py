@@ -209,7 +209,6 @@ def _leaders(passages: pa.Table, rows: np.ndarray, starts: np.ndarray, windows:
 
 def _mark_shard(passages: pa.Table, min_bytes: int) -> pa.Table:
     """The repeated spans in a shard's homes. Later copies of a whole passage need no suffixes of their own."""
-    passages = passages.sort_by("home")
     doc_ids = passages["doc_id"].to_numpy()
     sizes = np.diff(flat_bytes(passages["bytes"])[1])
     versions = passages["bytes"].combine_chunks().dictionary_encode().indices.to_numpy()
@@ -218,12 +217,16 @@ def _mark_shard(passages: pa.Table, min_bytes: int) -> pa.Table:
     is_copy = doc_ids > earliest[versions]
     found = [_marks(passages, np.flatnonzero(is_copy), passages["start"].to_numpy()[is_copy], sizes[is_copy])]
 
-    passages = passages.filter(~is_copy)
+    # A batch of suffix arrays takes as many steps as its largest, so homes of like size are sorted together.
+    (originals,) = (~is_copy).nonzero()
+    _, homes = np.unique(passages["home"].to_numpy()[originals], return_inverse=True)
+    originals = originals[np.lexsort([homes, np.bincount(homes, sizes[originals])[homes]])]
+    passages = passages.take(originals)
     release_arrow_memory()
     firsts, n_passages = runs(passages["home"].to_numpy())
-    for homes in portions(np.add.reduceat(sizes[~is_copy], firsts), _SORT_STEP):
-        bounds = offsets_of(n_passages[homes])
-        found += _mark_homes(passages.slice(firsts[homes.start], bounds[-1]), bounds, min_bytes)
+    for batch in portions(np.add.reduceat(sizes[originals], firsts), _SORT_STEP):
+        bounds = offsets_of(n_passages[batch])
+        found += _mark_homes(passages.slice(firsts[batch.start], bounds[-1]), bounds, min_bytes)
     return pa.concat_tables(found)
 
 
