@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.llm.documents import ascii_lower, whole_text
+from tallyworks.llm.documents import ascii_lower, compacted, whole_text
 from tallyworks.llm.exact_dedup import find_exact_copies
 from tallyworks.llm.language import LanguageIdentifier
 from tallyworks.llm.licenses import scan_licenses
@@ -25,13 +25,14 @@ MIXING_TEMPERATURE = 2.0
 def substring_removals(spark: SparkSession, folder: str, min_bytes: int = 50) -> DataFrame:
     """How much of each document repeats an earlier one, and the SHA-256 of what is left."""
     cut = remove_repeated_substrings(read_table(spark, folder, "documents"), min_bytes)
-    return cut.select(
+    digests = cut.select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+    return compacted(digests)
 
 
 def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,12 +68,12 @@ def source_mix(spark: SparkSession, folder: str, temperature: float = MIXING_TEM
 def quality_likeness(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's cross-entropy difference, with those labelled as good and not toxic for a target."""
     target_ids = read_table(spark, folder, "labels").where("quality = 1 AND toxic = 0")
-    return cross_entropy_difference(read_table(spark, folder, "documents"), target_ids)
+    return compacted(cross_entropy_difference(read_table(spark, folder, "documents"), target_ids))
 
 
 def license_findings(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that each document names or quotes, and where."""
-    return scan_licenses(read_table(spark, folder, "documents")).select("doc_id", "licenses", "matches")
+    return compacted(scan_licenses(read_table(spark, folder, "documents")).select("doc_id", "licenses", "matches"))
 
 
 def piece_samples(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
@@ -90,9 +91,9 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
 def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's predicted language, learned without the fifth of the documents that is ``held_out``."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(True))
-    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
-    identifier = LanguageIdentifier.fit(docs.where("NOT held_out"))
-    return identifier.predict(docs.drop("lang")).select("doc_id", "held_out", "lang_pred", "score")
+    identifier = LanguageIdentifier.fit(read_table(spark, folder, "documents").where(~held_out))
+    predictions = identifier.predict(read_table(spark, folder, "documents", spread=True).select("doc_id", "text"))
+    return compacted(predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score"))
 
 
 def hex_digits(number: Column) -> Column:
