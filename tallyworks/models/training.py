@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from functools import cached_property, partial
+from threading import Lock
 from typing import Any, Protocol
 
 import numpy as np
@@ -65,6 +66,7 @@ class TrainingSet:
     highest_weights: np.ndarray
     selections: Sequence[tuple[int, ...]] = ()
     memo: dict[Any, Any] = field(default_factory=dict)
+    _storing: Lock = field(default_factory=Lock)
 
     @property
     def folds(self) -> range:
@@ -86,9 +88,14 @@ class TrainingSet:
             return fit.columns
         return self.selections[fit.held_out] if self.selections else tuple(range(len(self.names)))
 
-    @cached_property
+    @property
     def by_fold(self) -> DataFrame:
         """The rows without weights, stored on first use so that a filter on ``fold`` reads only that fold."""
+        with self._storing:
+            return self._stored_folds
+
+    @cached_property
+    def _stored_folds(self) -> DataFrame:
         rows = self.frame.select(self.key, "features", "label", "fold")
         path = scratch_folder(rows.sparkSession, "folds")
         rows.write.partitionBy("fold").parquet(path)
