@@ -39,7 +39,7 @@ def compacted(results: DataFrame) -> DataFrame:
 
 def row_key() -> Column:
     """Tells rows apart even if their ``doc_id`` is null or repeated, unless their texts are the same too."""
-    return F.struct("doc_id", F.xxhash64(whole_text()).alias("text_hash")).alias("row_key")
+    return F.concat_ws(":", "doc_id", F.xxhash64(whole_text())).alias("row_key")
 
 
 def keep_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:

@@ -65,7 +65,7 @@ def find_near_copies(
 def drop_near_copies(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """One whole row of each group of ``find_near_copies``: that with the smallest id, and a null id last."""
     groups = find_near_copies(docs.select("doc_id", "text", row_key()), shingle_words, max_distance)
-    first = F.min_by("row_key", F.struct(F.isnull("doc_id"), "row_key")).alias("row_key")
+    first = F.min_by("row_key", F.struct(F.isnull("doc_id"), "doc_id", "row_key")).alias("row_key")
     return keep_rows(docs, groups.groupBy("group_fingerprint").agg(first))
 
 
