@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields, replace
 from typing import TYPE_CHECKING, ClassVar, NamedTuple
 
 import numpy as np
@@ -31,6 +31,11 @@ class Learner(ABC):
     def fit_many(cls, data: TrainingSet, fits: Sequence[Fit]) -> list[Model]:
         """One model for each of ``fits``, whose learners are all of this class."""
 
+    def with_settings(self, settings: Mapping[str, float]) -> Learner:
+        """The same learner with other settings. Whole-number ones may come as doubles, as from a table of trials."""
+        whole = {setting.name for setting in fields(self) if setting.type in (int, "int")}
+        return replace(self, **{name: round(value) if name in whole else value for name, value in settings.items()})
+
     def stand_in(self, width: int, classes: Sequence[int]) -> Model:
         """The model to use when there are no features, or when ``classes`` lacks one of the two."""
         return Constant(width)

@@ -53,40 +53,40 @@ def _fit_one(data: TrainingSet, fit: Fit) -> VectorModel:
 
 @dataclass(frozen=True)
 class Forest(_VectorLearner):
-    """A random forest. A split must leave half of ``min_split`` rows on each side, and gain ``min_gain``."""
+    """A random forest. A split must leave half of ``least_split_size`` rows on each side, and gain ``least_gain``."""
 
     trees: int = 40
     depth: int = 6
-    min_split: int = 20
-    min_gain: float = 0.0
+    least_split_size: int = 20
+    least_gain: float = 0.0
     seed: int = 13
 
     def estimator(self, width: int) -> Estimator:
         return RandomForestClassifier(
             numTrees=self.trees,
             maxDepth=self.depth,
-            minInstancesPerNode=max(self.min_split // 2, 1),
-            minInfoGain=self.min_gain,
+            minInstancesPerNode=max(self.least_split_size // 2, 1),
+            minInfoGain=self.least_gain,
             seed=self.seed,
         )
 
 
 @dataclass(frozen=True)
 class Boosted(_VectorLearner):
-    """Gradient-boosted trees with learning ``rate``; a split must gain ``min_gain`` to be worth making."""
+    """Gradient-boosted trees with learning ``rate``; a split must gain ``split_penalty`` to be worth making."""
 
-    trees: int = 12
+    rounds: int = 12
     depth: int = 3
     rate: float = 0.4
-    min_gain: float = 0.0
+    split_penalty: float = 0.0
     seed: int = 17
 
     def estimator(self, width: int) -> Estimator:
         return GBTClassifier(
-            maxIter=self.trees,
+            maxIter=self.rounds,
             maxDepth=self.depth,
             stepSize=self.rate,
-            minInfoGain=self.min_gain,
+            minInfoGain=self.split_penalty,
             minInstancesPerNode=10,
             checkpointInterval=25,
             seed=self.seed,
@@ -97,9 +97,10 @@ class Boosted(_VectorLearner):
 class Network(_VectorLearner):
     """A perceptron with one hidden sigmoid layer. MLlib has no weight decay, so few ``iterations`` stand in."""
 
-    hidden: int = 8
+    hidden_units: int = 8
     iterations: int = 25
     seed: int = 23
 
     def estimator(self, width: int) -> Estimator:
-        return MultilayerPerceptronClassifier(layers=[width, self.hidden, 2], maxIter=self.iterations, seed=self.seed)
+        layers = [width, self.hidden_units, 2]
+        return MultilayerPerceptronClassifier(layers=layers, maxIter=self.iterations, seed=self.seed)

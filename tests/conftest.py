@@ -8,10 +8,17 @@ from tallyworks.session import build_session
 from tallyworks.sources.warehouse import Warehouse
 from tests.support import write_tables
 
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "4g",
+    # Tests of recovery make a stage fail more often than any cluster would.
+    "spark.stage.maxConsecutiveAttempts": "100",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("tests", "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+    session = build_session("tests", "local[*]", SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     return session
 
