@@ -67,13 +67,15 @@ def leading_category_share(final: DataFrame) -> DataFrame:
         .groupingSets([["country", "category_title"], ["country"], ["category_title"]], "country", "category_title")
         .agg(_n_videos(), F.grouping("country").alias("any_country"), F.grouping("category_title").alias("any_title"))
         .where("any_title = 1 OR category_title IS NOT NULL")
-        .withColumn("leads", rank_by("n_videos", by=["country", "any_country", "any_title"]) == 1)
     )
-    country_videos = F.max(F.expr("if(any_title = 1, n_videos, 0)")).over(Window.partitionBy("country"))
+    country = Window.partitionBy("country", "any_country")
+    country_videos = F.max(F.expr("if(any_title = 1, n_videos, 0)")).over(country)
+    leads = F.col("n_videos") == F.max(F.expr("if(any_title = 0, n_videos, 0)")).over(country)
     leads_overall = F.max(F.expr("any_country = 1 AND leads")).over(Window.partitionBy("category_title"))
     scopes = F.expr("array_compact(array(if(leads_overall, 'overall', NULL), if(leads, 'country', NULL)))")
     return (
-        counts.withColumns({"country_videos": country_videos, "leads_overall": leads_overall})
+        counts.withColumns({"country_videos": country_videos, "leads": leads})
+        .withColumn("leads_overall", leads_overall)
         .where("any_country = 0 AND any_title = 0")
         .select(
             F.explode(scopes).alias("scope"),
