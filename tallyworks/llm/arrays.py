@@ -77,6 +77,8 @@ def list_column(values: pa.Array | np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
-def release_arrow_memory() -> None:
-    """Hand back what Arrow has freed. It would keep that for itself, while NumPy allocates as much again."""
+def release_memory() -> None:
+    """Hand back what Arrow and NumPy have freed. Each would keep that, while the other allocates as much again."""
     pa.default_memory_pool().release_unused()
+    # The system pool is the C library's heap, from which NumPy allocates too.
+    pa.system_memory_pool().release_unused()

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tallyworks.llm.arrays import binary_column, flat_bytes, offsets_of, release_arrow_memory, runs
+from tallyworks.llm.arrays import binary_column, flat_bytes, offsets_of, release_memory, runs
 from tallyworks.llm.documents import whole_text
 from tallyworks.runtime import shuffle_partitions
 
@@ -96,14 +96,19 @@ class Blocks:
 
 def _in_order(rows: pa.Table, order: Sequence[tuple[str, str]]) -> pa.Table:
     ordered = rows.sort_by(order)
-    release_arrow_memory()
+    release_memory()
     return ordered
 
 
-def dealt_evenly(df: DataFrame, number: str, n_groups: int) -> GroupedData:
-    """The rows grouped by a ``number`` below ``n_groups``. Groups go to tasks in turn; hashing would pile them up."""
+def dealt_in_turn(df: DataFrame, number: str, n_groups: int) -> DataFrame:
+    """The rows placed by a ``number`` below ``n_groups``. Groups go to tasks in turn; hashing would pile them up."""
     n_tasks = min(n_groups, _TASKS_PER_PARTITION * shuffle_partitions(df.sparkSession))
-    return df.withColumn(number, F.col(number).cast("int")).repartitionById(n_tasks, number).groupBy(number)
+    return df.withColumn(number, F.col(number).cast("int")).repartitionById(n_tasks, number)
+
+
+def dealt_evenly(df: DataFrame, number: str, n_groups: int) -> GroupedData:
+    """The groups of ``dealt_in_turn``."""
+    return dealt_in_turn(df, number, n_groups).groupBy(number)
 
 
 def range_keys(hashes: np.ndarray, n_blocks: int, key_bits: int) -> np.ndarray:

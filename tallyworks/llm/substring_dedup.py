@@ -7,7 +7,8 @@ windows have equal anchors.
 2. Every other anchor gets a *home*, named after one region of text that holds it. Neighbouring anchors mostly get
    the same home, so text travels there in long passages, and equal windows always meet.
 3. Each home sorts the suffixes of its passages. Equal windows are then adjacent, and are compared byte by byte.
-4. A hot anchor is dealt to several homes. The windows that lead in each of them are merged afterwards.
+4. A hot anchor is dealt to several homes, and a home too large to sort at once is cut into parts. The windows that
+   lead in each of them are merged afterwards.
 
 Hashes only route text, so a collision costs time and never changes the result.
 """
@@ -15,8 +16,9 @@ Hashes only route text, so a collision costs time and never changes the result.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -33,10 +35,10 @@ from tallyworks.llm.arrays import (
     offsets_of,
     owners,
     portions,
-    release_arrow_memory,
+    release_memory,
     runs,
 )
-from tallyworks.llm.blocks import Blocks, Columns, dealt_evenly, range_keys, read_totals
+from tallyworks.llm.blocks import Blocks, Columns, dealt_in_turn, range_keys, read_totals
 from tallyworks.llm.documents import whole_text
 from tallyworks.llm.suffix_array import suffix_arrays
 
@@ -47,6 +49,8 @@ _BLOCKS_PER_SHARD = 3
 # Windows that are hashed or compared at once, to stay in the processor's cache, and bytes suffix sorted at once.
 _SCAN_STEP = 1 << 15
 _SORT_STEP = 1 << 20
+# A task takes in this many sort steps of passages at a time, however many it is dealt.
+_STEPS_PER_LOAD = 6
 
 _PASSAGES = "shard long, home long, is_split boolean, block long, doc_id long, start long, bytes binary"
 _MARKS = "block long, doc_id long, starts array<long>, size long, leader binary"
@@ -74,8 +78,8 @@ def remove_repeated_substrings(
 
     homes = blocks.totals(router.tally_anchors, _KEY_BITS, [np.minimum, np.add, np.add], router.choose_homes)
     passages = blocks.apply(homes, router.cut_passages, _PASSAGES)
-    shards = dealt_evenly(passages, "shard", router.n_shards)
-    marks = shards.applyInArrow(lambda shard: _mark_shard(shard, min_bytes), _MARKS)
+    by_home = dealt_in_turn(passages, "shard", router.n_shards).sortWithinPartitions("home")
+    marks = by_home.mapInArrow(partial(_mark_passages, min_bytes=min_bytes, sort_step=_SORT_STEP), _MARKS)
     return blocks.apply(_merge_leaders(marks), _cut_out, _RESULT)
 
 
@@ -207,30 +211,65 @@ def _leaders(passages: pa.Table, rows: np.ndarray, starts: np.ndarray, windows:
     })
 
 
-def _mark_shard(passages: pa.Table, min_bytes: int) -> pa.Table:
-    """The repeated spans in a shard's homes. Later copies of a whole passage need no suffixes of their own."""
+def _mark_passages(by_home: Iterable[pa.RecordBatch], min_bytes: int, sort_step: int) -> Iterator[pa.RecordBatch]:
+    """The marks for passages in order of home, handed on as they are found."""
+    for load in _loads(by_home, _STEPS_PER_LOAD * sort_step):
+        for marks in _mark_load(load, min_bytes, sort_step):
+            yield from marks.to_batches()
+
+
+def _loads(by_home: Iterable[pa.RecordBatch], load_bytes: int) -> Iterator[pa.Table]:
+    """Tables of whole homes and about ``load_bytes``. A home that fills one alone is cut, and counts as split."""
+    held: list[pa.RecordBatch] = []
+    cut_homes: list[int] = []
+
+    def with_cuts(load: pa.Table) -> pa.Table:
+        return _also_split(load, np.isin(load["home"].to_numpy(), cut_homes))
+
+    for batch in filter(len, by_home):
+        held.append(batch)
+        if sum(part.nbytes for part in held) >= load_bytes:
+            load = pa.Table.from_batches(held)
+            homes = load["home"].to_numpy()
+            n_whole = int(homes.searchsorted(homes[-1]))
+            if not n_whole:
+                cut_homes.append(homes[0])
+            held = load.slice(n_whole).to_batches() if n_whole else []
+            yield with_cuts(load.slice(0, n_whole or len(load)))
+    if held:
+        yield with_cuts(pa.Table.from_batches(held))
+
+
+def _also_split(passages: pa.Table, is_cut: np.ndarray) -> pa.Table:
+    is_split = pa.array(passages["is_split"].to_numpy() | is_cut)
+    return passages.set_column(passages.column_names.index("is_split"), "is_split", is_split)
+
+
+def _mark_load(passages: pa.Table, min_bytes: int, sort_step: int) -> Iterator[pa.Table]:
+    """The repeated spans in some homes. Later copies of a whole passage need no suffixes of their own."""
     doc_ids = passages["doc_id"].to_numpy()
     sizes = np.diff(flat_bytes(passages["bytes"])[1])
     versions = passages["bytes"].combine_chunks().dictionary_encode().indices.to_numpy()
     earliest = np.full(len(versions), doc_ids.max())
     np.minimum.at(earliest, versions, doc_ids)
     is_copy = doc_ids > earliest[versions]
-    found = [_marks(passages, np.flatnonzero(is_copy), passages["start"].to_numpy()[is_copy], sizes[is_copy])]
+    yield _marks(passages, np.flatnonzero(is_copy), passages["start"].to_numpy()[is_copy], sizes[is_copy])
 
     # A batch of suffix arrays takes as many steps as its largest, so homes of like size are sorted together.
     (originals,) = (~is_copy).nonzero()
     _, homes = np.unique(passages["home"].to_numpy()[originals], return_inverse=True)
-    originals = originals[np.lexsort([homes, np.bincount(homes, sizes[originals])[homes]])]
-    passages = passages.take(originals)
-    release_arrow_memory()
-    firsts, n_passages = runs(passages["home"].to_numpy())
-    for batch in portions(np.add.reduceat(sizes[originals], firsts), _SORT_STEP):
+    home_sizes = np.bincount(homes, sizes[originals])[homes]
+    order = np.lexsort([homes, home_sizes])
+    originals, homes, is_cut = originals[order], homes[order], home_sizes[order] > sort_step
+    firsts, n_passages = runs(homes, is_cut * (offsets_of(sizes[originals])[:-1] // sort_step))
+    for batch in portions(np.add.reduceat(sizes[originals], firsts), sort_step):
         bounds = offsets_of(n_passages[batch])
-        found += _mark_homes(passages.slice(firsts[batch.start], bounds[-1]), bounds, min_bytes)
-    return pa.concat_tables(found)
+        rows = slice(firsts[batch.start], firsts[batch.start] + bounds[-1])
+        release_memory()
+        yield from _mark_homes(_also_split(passages.take(originals[rows]), is_cut[rows]), bounds, min_bytes)
 
 
-def _mark_homes(passages: pa.Table, home_bounds: np.ndarray, min_bytes: int) -> list[pa.Table]:
+def _mark_homes(passages: pa.Table, home_bounds: np.ndarray, min_bytes: int) -> Iterator[pa.Table]:
     """Spans whose windows have an earlier equal in their home, and the leading windows of split homes."""
     data, offsets = flat_bytes(passages["bytes"])
     rows = np.arange(len(passages), dtype=np.int32).repeat(np.diff(offsets))
@@ -245,10 +284,10 @@ def _mark_homes(passages: pa.Table, home_bounds: np.ndarray, min_bytes: int) ->
     repeats = repeats[firsts]
     leaders = suffixes[~is_repeat & passages["is_split"].to_numpy()[rows[suffixes]]]
     shifts = passages["start"].to_numpy() - offsets[:-1]
-    return [
-        _marks(passages, rows[repeats], repeats + shifts[rows[repeats]], n_windows + min_bytes - 1),
-        _leaders(passages, rows[leaders], leaders + shifts[rows[leaders]], windows[leaders]),
-    ]
+    yield _marks(passages, rows[repeats], repeats + shifts[rows[repeats]], n_windows + min_bytes - 1)
+    for first in range(0, len(leaders), _SCAN_STEP):
+        some = leaders[first : first + _SCAN_STEP]
+        yield _leaders(passages, rows[some], some + shifts[rows[some]], windows[some])
 
 
 def _has_earlier_equal(windows: np.ndarray, suffixes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:

@@ -6,7 +6,9 @@ each step is a few array operations.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -75,7 +77,8 @@ def _lyndon_groups(data: np.ndarray, floors: np.ndarray, tops: np.ndarray) -> It
     suffix. That suffix appends the members' word to its own prefix, and so rises above the rest of its group.
     """
     nowhere = len(data)
-    groups = _Groups(np.arange(len(tops)).repeat(tops - floors) << 8 | data)
+    texts = np.arange(len(tops), dtype=np.min_scalar_type(len(tops) << 8))
+    groups = _Groups(texts.repeat(tops - floors) << 8 | data)
     before, after = np.arange(-1, nowhere, dtype=np.int32), np.arange(1, nowhere + 2, dtype=np.int32)
     before[floors] = after[tops - 1] = nowhere
     while len(tops):
@@ -102,10 +105,18 @@ def _lyndon_groups(data: np.ndarray, floors: np.ndarray, tops: np.ndarray) -> It
 def suffix_arrays(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The suffix array of each text between consecutive ``offsets`` of ``data``, as positions in ``data``."""
     bounds = np.unique(offsets)
+    # A long text takes nearly a step per byte, and a step's own small arrays would weigh far more than their content.
+    finished = np.empty((len(_Finished._fields), len(data)), np.int32)
+    steps = array("i", [0])
+    for group in _lyndon_groups(data, bounds[:-1], bounds[1:]):
+        steps.append(steps[-1] + len(group.slots))
+        finished[:, steps[-2] : steps[-1]] = group
+
     # Ranks count from 1. The empty suffix, at the extra last position, keeps rank 0.
     ranks = np.zeros(len(data) + 1, np.int32)
     order = np.empty(len(data), np.int32)
-    for group in reversed(list(_lyndon_groups(data, bounds[:-1], bounds[1:]))):
-        members = group.members[(group.tiers.astype(np.int64) << 32 | ranks.take(group.remainders)).argsort()]
-        order[group.slots], ranks[members] = members, group.slots + 1
+    for end, start in pairwise(reversed(steps)):
+        slots, members, tiers, remainders = finished[:, start:end]
+        members = members[(tiers.astype(np.int64) << 32 | ranks.take(remainders)).argsort()]
+        order[slots], ranks[members] = members, slots + 1
     return order

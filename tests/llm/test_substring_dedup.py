@@ -1,3 +1,4 @@
+import tracemalloc
 from itertools import groupby
 
 import numpy as np
@@ -85,6 +86,37 @@ def test_colliding_anchors_change_nothing(documents, monkeypatch):
     assert_like_brute_force(documents(tangled_rows()), tangled_rows())
 
 
+def test_homes_cut_into_parts_change_nothing(spark, documents, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "_SORT_STEP", 300)
+    batch_rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(batch_rows, "7")
+    try:
+        assert_like_brute_force(documents(tangled_rows()), tangled_rows())
+    finally:
+        spark.conf.unset(batch_rows)
+
+
+def test_memory_does_not_grow_with_the_size_of_a_home():
+    def batches(n_batches):
+        # Made up for the test: passages of random bytes, all in one home.
+        generator = np.random.default_rng(0)
+        for doc_id in range(n_batches):
+            passage = {"home": 1, "is_split": False, "block": 0, "doc_id": doc_id, "start": 0}
+            yield pa.RecordBatch.from_pylist([{**passage, "bytes": generator.bytes(200)}])
+
+    def peak(n_batches):
+        tracemalloc.start()
+        try:
+            n_marks = sum(map(len, substring_dedup._mark_passages(batches(n_batches), 50, sort_step=400)))
+            assert n_marks == n_batches * 151
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    peak(4)
+    assert peak(40) < 2 * peak(4)
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, ODD_ROWS[:2], []], ids=["odd", "no text", "no rows"])
 def test_odd_tables(documents, rows):
     assert_like_brute_force(with_clashing_columns(documents(rows), "kept", "removed"), rows)
