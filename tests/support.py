@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+import uuid
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def rows(result: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
@@ -76,3 +79,22 @@ def write_tables(folder: Path, like: str, tables: Mapping[str, Sequence[Mapping]
 
 def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[Counter]:
+    """After the ``with`` block: its ``tasks``, their ``result_bytes`` and their ``shuffled_bytes``."""
+    context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield totals
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    for number in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        # Spark soon forgets the stages that it skipped.
+        if tracker.getStageInfo(number):
+            stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+            totals.update(tasks=stage.numCompleteTasks(), result_bytes=stage.resultSize())
+            totals.update(shuffled_bytes=stage.shuffleWriteBytes())

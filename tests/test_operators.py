@@ -25,7 +25,7 @@ from tallyworks.operators import (
 from tallyworks.operators.merge import KeyedTable
 from tallyworks.runtime import shared_folder
 from tallyworks.sources.filesystem import Location
-from tests.support import assert_same, plan_of, rows
+from tests.support import assert_same, measured, plan_of, rows
 
 
 @pytest.fixture(autouse=True)
@@ -196,6 +196,19 @@ def test_block_summaries_cover_every_row(spark, partitions):
     assert blocks.fold_blocks(df.where("id < 0"), lambda *_: 1) is None
 
 
+@pytest.mark.parametrize("fan_in", [3, blocks.FAN_IN])
+def test_large_summaries_are_merged_in_order_before_they_are_collected(spark, monkeypatch, fan_in):
+    monkeypatch.setattr(blocks, "FAN_IN", fan_in)
+    with blocks.cached_blocks(spark.range(0, 8, numPartitions=8)) as kept, measured(spark) as cost:
+        total, order = kept.fold(
+            lambda ids: (np.full(100_000, ids.sum()), ids.tolist()),
+            lambda first, second: (first[0] + second[0], first[1] + second[1]),
+            summary_bytes=800_000,
+        )
+    assert (total == 28).all() and order == list(range(8))
+    assert 800_000 < cost["result_bytes"] < 2 * 800_000
+
+
 def test_scaling_at_edges_constants_and_gaps(frame):
     df = frame([(i, x, 0.1, None) for i, x in enumerate([0, 0, 3, 3, 6, None])], "i int, x int, same double, gone int")
     scaled = scaling.scaled_values(df, ["x", "same", "gone"], ["i"])
