@@ -4,8 +4,10 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark import SparkContext
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
+from tallyworks import runtime
 from tallyworks.errors import ConvergenceError
 from tallyworks.features.inputs import ExpressionFeatures
 from tallyworks.features.selection import eliminate_recursively, noise_floors, select_sequentially
@@ -118,6 +120,39 @@ def test_forests_and_noise_floors_do_not_depend_on_the_number_of_cores(spark, mo
     assert_same(results(2), results(8))
 
 
+def test_fits_take_turns_when_their_copies_of_the_rows_would_not_fit_together(planted, monkeypatch):
+    running, crowds = [], []
+
+    def counted_fit(estimator, sample, fit=RandomForestClassifier.fit):
+        running.append(estimator)
+        crowds.append(len(running))
+        try:
+            return fit(estimator, sample)
+        finally:
+            running.remove(estimator)
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", counted_fit)
+    monkeypatch.setattr(runtime, "CACHED_ROWS_PER_CORE", 1)
+    with training_set(planted, "id", FEATURES) as large:
+        large.fit(*[Fit(Forest(trees=trees, depth=1)) for trees in (1, 2, 3)])
+    assert crowds == [1, 1, 1]
+
+
+def cached_bytes(spark):
+    return {info.id(): info.memSize() + info.diskSize() for info in spark.sparkContext._jsc.sc().getRDDStorageInfo()}
+
+
+def test_derived_features_are_not_cached(spark, data):
+    before = cached_bytes(spark)
+    with data.with_features(["one"] * 500, lambda ids: np.ones((len(ids), 500)), "id") as wide:
+        assert wide.blocks.fold(lambda matrix, *_: matrix.sum()) == 900 * 500
+        assert sum(size for rdd, size in cached_bytes(spark).items() if rdd not in before) < 900 * 500
+
+    narrow, expected = data.with_columns([2, 0]), arrays(data)[0][:, [2, 0]]
+    assert narrow.names == ["noise", "signal"] and (arrays(narrow)[0] == expected).all()
+    assert narrow.blocks.fold(lambda matrix, *_: matrix.sum(axis=0)) == pytest.approx(expected.sum(axis=0))
+
+
 def test_separable_classes_end_an_unpenalised_fit(planted):
     separable = planted.selectExpr("id", "int(signal > 0) AS label", "signal", "weak", "noise")
     with training_set(separable, "id", FEATURES) as split:
