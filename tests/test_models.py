@@ -153,6 +153,17 @@ def test_derived_features_are_not_cached(spark, data):
     assert narrow.blocks.fold(lambda matrix, *_: matrix.sum(axis=0)) == pytest.approx(expected.sum(axis=0))
 
 
+def test_the_bags_are_drawn_once_for_the_blocks_and_the_highest_weights(spark, planted, monkeypatch):
+    drawn, all_weights = spark.sparkContext.accumulator(0), training._all_weights
+    spark.udf.register("counted", lambda key: drawn.add(1) or True, "boolean")
+    monkeypatch.setattr(training, "_all_weights", lambda *settings: f"if(counted(id), {all_weights(*settings)}, NULL)")
+    with training_set(planted, "id", FEATURES, n_folds=3, n_bags=2) as bagged:
+        assert bagged.blocks.fold(lambda matrix, *_: len(matrix)) == 900
+        assert drawn.value == 900
+        _, labels, _, weights = arrays(bagged)
+    assert bagged.highest_weights.T.tolist() == [weights[labels == label].max(axis=0).tolist() for label in (0, 1)]
+
+
 def test_separable_classes_end_an_unpenalised_fit(planted):
     separable = planted.selectExpr("id", "int(signal > 0) AS label", "signal", "weak", "noise")
     with training_set(separable, "id", FEATURES) as split:
