@@ -10,7 +10,7 @@ from tallyworks.errors import DataCheckError
 from tallyworks.sources.exports import load_csv, load_exports
 from tallyworks.sources.landing import FolderLanding, TableLanding
 from tallyworks.sources.warehouse import unique_key
-from tests.support import assert_same, rows
+from tests.support import assert_same, measured, rows
 
 # Made up for the test: files with every kind of awkward line.
 FILES = {
@@ -161,3 +161,17 @@ def test_empty_and_missing_tables(frame, warehouse):
     assert warehouse.export_csv("exported", empty).count() == 0
     with pytest.raises(FileNotFoundError):
         warehouse.read("missing")
+
+
+def test_listing_takes_no_task_per_subfolder(spark, tmp_path):
+    n_folders = 40 * spark.sparkContext.defaultParallelism
+    for number in range(n_folders):
+        (tmp_path / f"batch_{number}").mkdir()
+        (tmp_path / f"batch_{number}" / "a.csv").write_text(f"h1\n{number}\n")
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    usual = spark.conf.get(setting)
+    with measured(spark) as cost:
+        records = FolderLanding(spark, str(tmp_path)).csv_records("*.csv", ["n"])
+    assert 0 < cost["tasks"] < n_folders / 2
+    assert rows(records.selectExpr("int(n)")) == [(number,) for number in range(n_folders)]
+    assert spark.conf.get(setting) == usual
