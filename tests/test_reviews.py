@@ -12,7 +12,7 @@ from tallyworks.plans.reviews import ratings, sql, words
 from tallyworks.plans.reviews.study import run_review_study
 from tallyworks.sources.csv_files import write_csv
 from tallyworks.streaming.ratings import business_rating_stream
-from tests.support import assert_matches_sql, assert_same, read_pandas, rows, run_sql, to_pandas
+from tests.support import assert_matches_sql, assert_same, measured, read_pandas, rows, run_sql, to_pandas
 from tests.textbook import digests, ridge_logistic, sigmoid
 
 QUERIES = [
@@ -123,6 +123,17 @@ def test_a_vocabulary_too_large_to_broadcast_gives_the_same_model(spark, small_s
     assert_same(joined.predict(corpus.distinct()), broadcast.predict(corpus.distinct()), 1e-6)
 
 
+def test_what_a_pass_collects_does_not_grow_with_the_partitions(spark):
+    def collected(n_partitions):
+        tokens = "transform(sequence(1, 500), i -> 'w' || (id * 500 + i)) AS tokens"
+        training = spark.range(0, 40, 1, n_partitions).selectExpr("int(id % 5) AS label", "1 AS copies", tokens)
+        with measured(spark) as cost, pytest.raises(ConvergenceError):
+            WordLogistic.fit(training, max_passes=2)
+        return cost["result_bytes"]
+
+    assert collected(8) < 1.5 * collected(1)
+
+
 def test_unseen_tokens_change_nothing_and_an_unfinished_fit_fails(spark, awkward):
     corpus = words.Corpus(ratings.read_reviews(spark, awkward))
     model = WordLogistic.fit(corpus.training())
