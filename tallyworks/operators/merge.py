@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.joins import join_null_safe
+from tallyworks.operators.joins import join_null_safe, sift_by_keys
 from tallyworks.runtime import cached, collect_bounded
 from tallyworks.sources.warehouse import Warehouse
 
@@ -41,7 +41,7 @@ class KeyedTable:
             return stored.select(*self.keys, F.lit("inserted").alias("merge_result"))
 
         # Cached rows have a known size, so Spark broadcasts a small delivery past the stored rows
-        # and shuffles only for a large one.
+        # and shuffles only for a large one, and then only the stored rows that it may change.
         with cached(incoming), cached(self._changes(incoming)) as changes:
             if changes.isEmpty():
                 changed = changes.limit(0)
@@ -54,7 +54,7 @@ class KeyedTable:
         self.warehouse.compact(self.name, self.part)
 
     def _changes(self, incoming: DataFrame) -> DataFrame:
-        stored = self.warehouse.read(self.name, self._parts(incoming))
+        stored, _ = sift_by_keys(self.warehouse.read(self.name, self._parts(incoming)), incoming, self.keys)
         rivals = join_null_safe(stored, incoming.select(*self.keys), self.keys, "left_semi")
         rivals = rivals.select(*self.keys, F.struct(*self.order).alias("_stored"))
         is_new = F.col("_stored").isNull()

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tallyworks.errors import require
 from tallyworks.functions.dates import month_start
 from tallyworks.functions.hashing import surrogate_key
-from tallyworks.operators.dedup import duplicate_keys, keep_greatest, number_within
-from tallyworks.operators.joins import join_null_safe
+from tallyworks.operators.dedup import duplicate_keys, keep_greatest, keep_greatest_stored, number_within
+from tallyworks.operators.joins import join_null_safe, sift_by_keys
 from tallyworks.operators.merge import KeyedTable
+from tallyworks.operators.reshape import union_all
 from tallyworks.plans.videos.ingest import ENTRY_TYPES, accepted, chart_records, landed_charts, read_categories
 from tallyworks.runtime import concurrently, materialize
 from tallyworks.sources.landing import Landing
@@ -52,22 +53,25 @@ def _titles(categories: DataFrame) -> DataFrame:
 
 def with_category_titles(entries: DataFrame, categories: DataFrame) -> DataFrame:
     """Add ``category_title``: the smallest title known for the country and id, or else the id as text."""
-    titled = entries.join(_titles(categories), ["country", "category_id"], "left")
+    # There are some dozens of categories per country, but Spark can't tell that from their documents.
+    titled = entries.join(F.broadcast(_titles(categories)), ["country", "category_id"], "left")
     return titled.withColumn("category_title", F.expr("coalesce(category_title, string(category_id))"))
 
 
-def surviving_entries(entries: DataFrame, fields: Collection[str] = PREFERENCE) -> DataFrame:
+def surviving_entries(entries: DataFrame, fields: Collection[str] = PREFERENCE, stored: bool = False) -> DataFrame:
     """The key and ``fields`` of the preferred entry for each video, day and country.
 
     Tie-breaks that come after the last wanted field can't change it, so they are not even read.
+    Entries that are ``stored`` in a table are read more than once, so that few of them need to be shuffled.
     """
     order = PREFERENCE[: max(map(PREFERENCE.index, fields)) + 1]
-    return keep_greatest(entries.where(HAS_USABLE_ID).select(*KEY, *order), KEY, order).select(*KEY, *fields)
+    keep = keep_greatest_stored if stored else keep_greatest
+    return keep(entries.where(HAS_USABLE_ID).select(*KEY, *order), KEY, order).select(*KEY, *fields)
 
 
-def curate(entries: DataFrame, categories: DataFrame) -> DataFrame:
+def curate(entries: DataFrame, categories: DataFrame, stored: bool = False) -> DataFrame:
     """The rows of the final table. An ``id`` follows from the row's key, so it never changes."""
-    titled = with_category_titles(surviving_entries(entries), categories)
+    titled = with_category_titles(surviving_entries(entries, stored=stored), categories)
     return titled.select(surrogate_key(*KEY).alias("id"), *COLUMNS)
 
 
@@ -126,7 +130,7 @@ def publish_final(entries: DataFrame, categories: DataFrame, warehouse: Warehous
         require(n_rows == n_keys, f"adding category titles turned {n_keys} rows into {n_rows}")
 
     table = final_table(warehouse)
-    return warehouse.replace(table.name, curate(entries, categories), table.part, consistent)
+    return warehouse.replace(table.name, curate(entries, categories, stored=True), table.part, consistent)
 
 
 def curate_delivery(landing: Landing, categories: DataFrame) -> DataFrame:
@@ -178,7 +182,8 @@ def trending_upsert(spark: SparkSession, sf_dir: str, output: str | None = None)
     warehouse = Warehouse(spark, output)
     categories = read_categories(spark, sf_dir)
     table = final_table(warehouse)
-    warehouse.replace(table.name, curate(read_entries(spark, sf_dir), categories), table.part)
+    warehouse.replace(table.name, curate(read_entries(spark, sf_dir), categories, stored=True), table.part)
     changes = merge_delivery(landed_charts(spark, sf_dir), categories, warehouse)
-    merged = join_null_safe(table.read(), changes, KEY, "left")
+    candidates, untouched = sift_by_keys(table.read(), changes, KEY)
+    merged = union_all([join_null_safe(candidates, changes, KEY, "left"), untouched])
     return merged.select(*COLUMNS, F.coalesce("merge_result", F.lit("unchanged")).alias("merge_result"))

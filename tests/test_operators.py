@@ -179,6 +179,31 @@ def test_small_merges_write_few_rows_leave_no_scratch_data_and_are_compacted(spa
     assert rows(spark.read.parquet(*warehouse.paths("t")).groupBy("v").count()) == expected
 
 
+def wide_rows(ids, version):
+    payload = "concat_ws('', transform(sequence(1, 8), i -> sha2(id || '-' || i, 256))) AS payload"
+    return ids.selectExpr("nullif(id, 0) AS k", f"{version} AS v", payload)
+
+
+@pytest.mark.parametrize("words", [1, joins.BITMAP_WORDS])
+def test_sifting_loses_no_row_and_no_match(spark, frame, monkeypatch, words):
+    monkeypatch.setattr(joins, "BITMAP_WORDS", words)
+    table, others = spark.range(-100, 100).selectExpr("nullif(id, 0) AS k"), [(None,), (-7,), (-7,), (99,)]
+    maybe, never = map(rows, joins.sift_by_keys(table, frame(others, "k int"), ["k"]))
+    assert rows(maybe + never) == rows(table)
+    assert set(others) <= set(maybe) and len(maybe) < 30
+
+
+def test_only_rows_with_a_rival_are_shuffled_whole(spark, warehouse, no_small_tables):
+    table = KeyedTable(warehouse, "t", ["k"], ["v", "payload"], F.lit("all"))
+    table.merge(wide_rows(spark.range(5000), 0))
+    delivery, whole = wide_rows(spark.range(50), 1), 5000 * 512
+    with measured(spark) as cost:
+        kept = rows(dedup.keep_greatest_stored(table.read().union(delivery), table.keys, table.order))
+        table.merge(delivery)
+    assert 0 < cost["shuffled_bytes"] < whole / 4
+    assert kept == rows(table.read()) == rows(delivery.union(wide_rows(spark.range(50, 5000), 0)))
+
+
 def test_huge_counts_are_expanded_by_several_tasks(frame):
     repeated = reshape.repeat_rows(frame([(1, 100_001), (2, 0), (3, 2)], "k int, n int"), "k", "n")
     summary = repeated.groupBy("k").agg(F.count("*"), F.count_distinct("copy"), F.max("copy"))
