@@ -80,6 +80,6 @@ def trending_reports_refresh(
     warehouse, categories = Warehouse(spark, output), ingest.read_categories(spark, sf_dir)
     table = final_table(warehouse)
     if not warehouse.exists(table.name):
-        table.merge(curate(read_entries(spark, sf_dir), categories))
+        table.merge(curate(read_entries(spark, sf_dir), categories, stored=True))
     reports = refresh_reports(ingest.landed_charts(spark, sf_dir), categories, warehouse, questions)
     return report_digest(reports, questions.keyword)

@@ -204,6 +204,15 @@ def test_only_rows_with_a_rival_are_shuffled_whole(spark, warehouse, no_small_ta
     assert kept == rows(table.read()) == rows(delivery.union(wide_rows(spark.range(50, 5000), 0)))
 
 
+def test_reading_a_merged_table_does_not_shuffle_its_unchanged_rows(spark, warehouse, no_small_tables):
+    warehouse.replace("t", wide_rows(spark.range(5000), 0), F.lit("all"))
+    warehouse.append_changes("t", wide_rows(spark.range(50), 1), ["k"], F.lit("all"))
+    with measured(spark) as cost:
+        found = rows(warehouse.read("t"))
+    assert Counter(version for _, version, _ in found) == {0: 4950, 1: 50}
+    assert 0 < cost["shuffled_bytes"] < 5000 * 512 / 4
+
+
 def test_huge_counts_are_expanded_by_several_tasks(frame):
     repeated = reshape.repeat_rows(frame([(1, 100_001), (2, 0), (3, 2)], "k int, n int"), "k", "n")
     summary = repeated.groupBy("k").agg(F.count("*"), F.count_distinct("copy"), F.max("copy"))
