@@ -164,6 +164,14 @@ def test_the_bags_are_drawn_once_for_the_blocks_and_the_highest_weights(spark, p
     assert bagged.highest_weights.T.tolist() == [weights[labels == label].max(axis=0).tolist() for label in (0, 1)]
 
 
+@pytest.mark.parametrize(
+    ("n_rows", "n_fits", "n_tasks"),
+    [(0, 1, 1), (22_000, 1, 4), (222_000, 50, 1), (2_200_000, 1, 48), (2_200_000, 50, 9), (25_000_000, 1, 100)],
+)
+def test_tasks_grow_before_they_multiply(n_rows, n_fits, n_tasks):
+    assert training._n_tasks(n_rows, n_fits) == n_tasks
+
+
 def test_separable_classes_end_an_unpenalised_fit(planted):
     separable = planted.selectExpr("id", "int(signal > 0) AS label", "signal", "weak", "noise")
     with training_set(separable, "id", FEATURES) as split:
