@@ -23,7 +23,7 @@ from tallyworks.models.training import training_set
 from tallyworks.models.validation import cross_validate, fold_report
 from tallyworks.operators.reshape import as_expressions
 from tests import textbook
-from tests.support import assert_same, rows, to_pandas
+from tests.support import assert_same, measured, rows, to_pandas
 
 FEATURES = ExpressionFeatures({**as_expressions(["signal", "weak", "noise"]), "twin": "signal", "zero": "0"})
 
@@ -172,6 +172,18 @@ def test_tasks_grow_before_they_multiply(n_rows, n_fits, n_tasks):
     assert training._n_tasks(n_rows, n_fits) == n_tasks
 
 
+def test_the_summaries_that_a_pass_moves_do_not_grow_with_the_rows(spark, planted, monkeypatch):
+    monkeypatch.setattr(training, "_FEWEST_TASK_ROWS", 50)
+    monkeypatch.setattr(training, "_ENOUGH_TASKS", 4)
+
+    def moved(n_rows):
+        with training_set(planted.where(f"id < {n_rows}"), "id", FEATURES) as opened, measured(spark) as cost:
+            opened.blocks.fold(lambda *_: np.random.default_rng(0).random(100_000), summary_bytes=800_000)
+        return cost["shuffled_bytes"] + cost["result_bytes"]
+
+    assert moved(900) < 1.2 * moved(200)
+
+
 def test_separable_classes_end_an_unpenalised_fit(planted):
     separable = planted.selectExpr("id", "int(signal > 0) AS label", "signal", "weak", "noise")
     with training_set(separable, "id", FEATURES) as split:
