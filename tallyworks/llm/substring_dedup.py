@@ -173,7 +173,8 @@ class _Router:
         homes = scramble(scramble(homes) + salts).view(np.int64)
         firsts, _ = runs(homes, halvings > 0, starts - offsets_of(n_windows)[:-1])
         sizes = np.add.reduceat(n_windows, firsts) + self.min_bytes - 1
-        data = memoryview(flat_bytes(block["text"])[0])
+        # ``pa.array`` never lets go of a memoryview, so slices of one would keep every block's text in the worker.
+        data = flat_bytes(block["text"])[0].tobytes()
         passages = [data[start : start + size] for start, size in zip(starts[firsts].tolist(), sizes.tolist())]
         return pa.table({
             "shard": homes[firsts] % self.n_shards,

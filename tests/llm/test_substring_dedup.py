@@ -1,3 +1,4 @@
+import gc
 import tracemalloc
 from itertools import groupby
 
@@ -7,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyworks.llm import substring_dedup
+from tallyworks.llm import blocks, substring_dedup
 from tallyworks.llm.arrays import flat_bytes
 from tallyworks.llm.queries import substring_removals
 from tallyworks.llm.sql import SUBSTRING_REMOVALS
@@ -117,6 +118,22 @@ def test_memory_does_not_grow_with_the_size_of_a_home():
     assert peak(40) < 2 * peak(4)
 
 
+def test_cutting_passages_leaves_no_text_in_memory():
+    router = substring_dedup._Router(min_bytes=50, n_blocks=1, hot_copies=512)
+
+    def held_after(seed):
+        block = pa.table({"doc_id": [1, 2], "text": [prose(2000, seed)] * 2, "block": [0, 0]})
+        anchors, *totals = router.tally_anchors(block)
+        homes = blocks._pack(router.choose_homes(*totals), np.array([len(anchors)]))
+        assert len(router.cut_passages(block, pa.table({"key_range": [0], "values": homes}))) >= 2
+        del block, homes
+        gc.collect()
+        return pa.total_allocated_bytes()
+
+    first = held_after(0)
+    assert max(held_after(seed) for seed in range(1, 4)) <= first
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, ODD_ROWS[:2], []], ids=["odd", "no text", "no rows"])
 def test_odd_tables(documents, rows):
     assert_like_brute_force(with_clashing_columns(documents(rows), "kept", "removed"), rows)
