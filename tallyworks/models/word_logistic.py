@@ -7,23 +7,25 @@ and gradients, and L-BFGS sees only their inner products (Chen, Wang and Zhou, 2
 
 from __future__ import annotations
 
+import math
 from collections import deque
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
-from itertools import pairwise
+from functools import partial, reduce
+from itertools import islice, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.errors import ConvergenceError
 from tallyworks.functions.sqltext import array_of
 from tallyworks.models.text import class_documents, with_best_class
-from tallyworks.operators.blocks import cached_blocks, fold_blocks, map_blocks
+from tallyworks.operators.blocks import COLLECTED_BYTES, Placed, cached_blocks
 from tallyworks.operators.joins import Lookup
-from tallyworks.runtime import concurrently, materialize, small_frame, stored
+from tallyworks.runtime import concurrently, materialize, shuffle_width, small_frame
 
 # A document's terms are the 64-bit hashes of its tokens, and that of null for the intercept.
 _TERMS = "sort_array(transform(array_append(tokens, string(NULL)), token -> xxhash64(token)))"
@@ -32,6 +34,10 @@ _IS_PENALISED = "term != xxhash64(string(NULL))"
 # A term's state holds its step scale, then this many recent points, and the gradient at each.
 _SLOTS = 12
 
+# The terms whose states one task holds, and the tokens that one task reads in a pass once all cores are busy.
+_SHARD_TERMS = 20_000
+_PART_TOKENS = 10_000_000
+
 Evaluate = Callable[[int, np.ndarray], tuple[float, np.ndarray]]
 
 
@@ -48,8 +54,9 @@ class WordLogistic:
     ) -> WordLogistic:
         """Minimise the summed log loss plus half the sum of squared weights, with free intercepts.
 
-        Up to ``broadcast_terms`` weights are sent to the documents, and more stay in a table that is joined to them.
-        Both plans take the same steps. A fit that hasn't settled after ``max_passes`` raises ``ConvergenceError``.
+        A model of up to ``broadcast_terms``, whose gradient is small enough to collect in every pass, is sent whole
+        to the documents. Any other stays in shards on the executors. Both plans take the same steps. A fit that
+        hasn't settled after ``max_passes`` raises ``ConvergenceError``.
         """
         spark = training.sparkSession
         counts = training.selectExpr(f"explode_outer({_TERMS}) AS term").groupBy("term").count()
@@ -58,13 +65,12 @@ class WordLogistic:
         # Two classes have one weight vector, the difference of their own; doubling the penalty matches it.
         terms = terms.withColumn("penalty", F.expr(f"double({_IS_PENALISED}) * {2 if len(classes) == 2 else 1}"))
         minimize = partial(_minimize, tolerance=tolerance, max_passes=max_passes)
+        store = partial(_weight_lookup, limit=broadcast_terms)
         if len(classes) < 2:
-            fitted = terms.withColumn("weights", F.array_repeat(F.lit(0.0), len(classes)))
-        elif terms.count() <= broadcast_terms:
-            fitted = _fit_by_broadcast(training, terms, classes, minimize)
-        else:
-            fitted = _fit_by_joins(training, terms, classes, minimize, broadcast_terms)
-        return cls(classes, _weight_lookup(fitted, broadcast_terms))
+            return cls(classes, store(terms.withColumn("weights", F.array_repeat(F.lit(0.0), len(classes)))))
+        if terms.count() <= min(broadcast_terms, COLLECTED_BYTES // (8 * (1 + len(classes)))):
+            return cls(classes, store(_fit_by_broadcast(training, terms, classes, minimize)))
+        return cls(classes, _fit_in_shards(training, terms, classes, minimize, store))
 
     def predict(self, documents: DataFrame) -> DataFrame:
         """Each document's ``prediction`` and its ``probability``. A model without training gives no rows."""
@@ -78,12 +84,12 @@ def _weight_lookup(terms: DataFrame, limit: int) -> Lookup:
     return Lookup(terms.select("term", "count", "weights"), ["term"], "count", limit)
 
 
-def _with_log_chances(cells: DataFrame, n_classes: int, *others: Column) -> DataFrame:
+def _with_log_chances(cells: DataFrame, n_classes: int) -> DataFrame:
     """From weighted cells of the document-term matrix to each document's ``log_chances``."""
     margins = array_of(f"sum(n * weights[{i}])" for i in range(n_classes))
     return (
         cells.groupBy("doc_id", "label", "copies")
-        .agg(F.expr(margins).alias("margins"), *others)
+        .agg(F.expr(margins).alias("margins"))
         .withColumn("margins", F.expr("transform(margins, margin -> margin - array_max(margins))"))
         .withColumn("log_total", F.expr("ln(aggregate(margins, 0D, (total, margin) -> total + exp(margin)))"))
         .withColumn("log_chances", F.expr("transform(margins, margin -> margin - log_total)"))
@@ -94,19 +100,13 @@ def _with_log_chances(cells: DataFrame, n_classes: int, *others: Column) -> Data
 def _fit_by_broadcast(training: DataFrame, terms: DataFrame, classes: Sequence[int], minimize: Callable) -> DataFrame:
     hashes, counts, penalties = (column.to_numpy() for column in terms.toArrow().sort_by("term").columns)
     states = np.zeros((len(hashes), 1 + 2 * _SLOTS * len(classes)))
-
-    def count_terms(documents: pa.Array, labels: pa.Array, copies: pa.Array) -> tuple:
-        rows, columns = documents.value_parent_indices().to_numpy(), hashes.searchsorted(documents.flatten())
-        cells, n = np.unique(rows * len(hashes) + columns, return_counts=True)
-        matrix = [part.astype(np.int32) for part in (*np.divmod(cells, len(hashes)), n)]
-        return *matrix, np.searchsorted(classes, labels.to_numpy()), copies.to_numpy()
-
+    count_terms = partial(_count_terms, classes, hashes)
     with cached_blocks(training.selectExpr(_TERMS, "label", "copies"), count_terms) as blocks:
 
         def evaluate(slot: int, recipe: np.ndarray) -> tuple[float, np.ndarray]:
             weights = _combine(recipe, states)
             loss, derivatives = blocks.fold(partial(_derivatives, weights), summary_bytes=2 * weights.nbytes)
-            states[:] = _record(slot, states, weights, derivatives, penalties)
+            _record(slot, states, weights, derivatives, penalties)
             penalty, products = _measure(states, weights, penalties)
             return loss + penalty, products
 
@@ -115,6 +115,16 @@ def _fit_by_broadcast(training: DataFrame, terms: DataFrame, classes: Sequence[i
     return small_frame(training.sparkSession, rows, "term bigint, count bigint, weights array<double>")
 
 
+def _count_terms(
+    classes: Sequence[int], hashes: np.ndarray, documents: pa.Array, labels: pa.Array, copies: pa.Array
+) -> tuple:
+    """A block: the cells of its document-term matrix over the sorted ``hashes``, then each row's class and copies."""
+    rows, columns = documents.value_parent_indices().to_numpy(), hashes.searchsorted(documents.flatten())
+    cells, n = np.unique(rows * len(hashes) + columns, return_counts=True)
+    matrix = [part.astype(np.int32) for part in (*np.divmod(cells, len(hashes)), n)]
+    return *matrix, np.searchsorted(classes, labels.to_numpy()), copies.to_numpy()
+
+
 def _derivatives(weights: np.ndarray, *block: np.ndarray) -> tuple[float, np.ndarray]:
     """A block's share of the log loss, and for each term of its mean curvature and its gradient."""
     rows, columns, counts, targets, copies = block
@@ -130,45 +140,133 @@ def _derivatives(weights: np.ndarray, *block: np.ndarray) -> tuple[float, np.nda
     return -(copies * log_chances * is_target).sum(), np.column_stack([curvature, *slopes])
 
 
-def _fit_by_joins(
-    training: DataFrame, terms: DataFrame, classes: Sequence[int], minimize: Callable, broadcast_terms: int
-) -> DataFrame:
-    documents = training.selectExpr("monotonically_increasing_id() AS doc_id", "label", "copies", f"{_TERMS} AS terms")
-    cells = stored(documents, "documents").selectExpr("doc_id", "label", "copies", "explode(terms) AS term")
-    cells = stored(cells.groupBy(*cells.columns).agg(F.count("*").alias("n")), "term-counts")
-    terms = terms.withColumn("state", F.array_repeat(F.lit(0.0), 1 + 2 * _SLOTS * len(classes)))
-
-    chances = [f"exp(log_chances[{i}])" for i in range(len(classes))]
-    spread = " + ".join(f"{chance} * (1 - {chance})" for chance in chances)
-    derivatives = [f"sum(copies * n * n * ({spread})) / {len(classes)}"]
-    derivatives += [f"sum(copies * n * ({chance} - int(label = {own})))" for chance, own in zip(chances, classes)]
-    own_chance = f"element_at(log_chances, int(array_position({array_of(map(str, classes), 'bigint')}, label)))"
-    loss = f"sum(if({_IS_PENALISED}, 0, -copies * {own_chance})) AS loss"
+class _Pass(NamedTuple):
+    """What one pass found for a shard's terms. ``share`` is their part of the value and of the inner products."""
+
+    slot: int
+    weights: np.ndarray
+    derivatives: np.ndarray
+    share: tuple[float, np.ndarray]
+
+
+class _Shard(NamedTuple):
+    """The terms in one range of hashes. ``routes`` has, for each part of the documents, the places of its terms."""
+
+    hashes: np.ndarray
+    penalties: np.ndarray
+    routes: dict[int, np.ndarray]
+    n_classes: int
+
+    def states(self, passes: Iterable[_Pass]) -> np.ndarray:
+        states = np.zeros((len(self.hashes), 1 + 2 * _SLOTS * self.n_classes))
+        for slot, weights, derivatives, _ in passes:
+            _record(slot, states, weights, derivatives, self.penalties)
+        return states
+
+    def next_pass(self, slot: int, recipe: np.ndarray, states: np.ndarray, replies: Iterable[tuple]) -> _Pass:
+        """Add up the parts' replies, in order so that reruns round alike."""
+        weights, loss, derivatives = _combine(recipe, states), 0.0, np.zeros((len(states), 1 + self.n_classes))
+        for part, own_loss, own_derivatives in sorted(replies):
+            loss += own_loss
+            derivatives[self.routes[part]] += own_derivatives
+        _record(slot, states, weights, derivatives, self.penalties)
+        penalty, products = _measure(states, weights, self.penalties)
+        return _Pass(slot, weights, derivatives, (loss + penalty, products))
+
+
+def _by_shard(hashes: np.ndarray, values: np.ndarray, n_shards: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Every shard with its stretch of ``values``, which go with the sorted ``hashes``."""
+    bounds = np.array([2**64 * shard // n_shards - 2**63 for shard in range(1, n_shards)], np.int64)
+    return enumerate(np.split(values, hashes.searchsorted(bounds)))
+
+
+def _fit_in_shards(
+    training: DataFrame, terms: DataFrame, classes: Sequence[int], minimize: Callable, store: Callable
+) -> Lookup:
+    """Documents stay in parts and terms in shards. A pass sends each part its terms' weights, and derivatives back."""
+    totals = terms.selectExpr("count(*)", "sum(count)", "max(penalty)", "min_by(term, penalty)").first()
+    n_terms, n_tokens, penalty, intercept = totals
+    n_shards = math.ceil(n_terms / _SHARD_TERMS)
+    n_parts = max(math.ceil(n_tokens / _PART_TOKENS), shuffle_width(training.sparkSession))
+
+    def count_own_terms(documents: pa.Array, *others: pa.Array) -> tuple:
+        hashes = np.sort(documents.flatten().unique())
+        return hashes, _count_terms(classes, hashes, documents, *others)
+
+    def ask(part: int, blocks: Iterator[tuple]) -> Iterator[tuple]:
+        hashes = reduce(np.union1d, (own for own, _ in blocks), np.zeros(0, np.int64))
+        return ((shard, (part, own)) for shard, own in _by_shard(hashes, hashes, n_shards) if len(hashes))
+
+    def open_shard(_: int, requests: Iterator[tuple]) -> Iterator[_Shard]:
+        if asked := dict(requests):
+            hashes = np.unique(np.concatenate(list(asked.values())))
+            routes = {part: hashes.searchsorted(own) for part, own in asked.items()}
+            yield _Shard(hashes, penalty * (hashes != intercept), routes, len(classes))
+
+    def differentiate(part: int, items: Iterator[tuple]) -> Iterator[tuple]:
+        if received := sorted(islice(items, n_shards)):
+            _, hashes, weights = zip(*received)
+            hashes, weights = np.concatenate(hashes), np.concatenate(weights)
+            loss, derivatives = 0.0, np.zeros((len(hashes), 1 + len(classes)))
+            for own_hashes, block in items:
+                places = hashes.searchsorted(own_hashes)
+                own_loss, own_derivatives = _derivatives(weights[places], *block)
+                loss += own_loss
+                derivatives[places] += own_derivatives
+            for shard, own in _by_shard(hashes, derivatives, n_shards):
+                yield shard, (part, 0.0 if shard else loss, own)
+
+    parts = Placed.blocks(training.selectExpr(_TERMS, "label", "copies"), count_own_terms, n_parts).keep()
+    shards = parts.send(ask, n_shards).map(open_shard).keep()
+    # A pass fills one slot of the states, so that is all it stores. The latest comes last, as it sets the step scale.
+    passes: dict[int, Placed] = {}
 
     def evaluate(slot: int, recipe: np.ndarray) -> tuple[float, np.ndarray]:
-        nonlocal terms
-        moved = terms.withColumn("weights", map_blocks(partial(_combine, recipe), "state"))
-        weighted = _weight_lookup(moved, broadcast_terms).attach(cells)
-        scored = _with_log_chances(weighted, len(classes), F.collect_list(F.struct("term", "n")).alias("cells"))
-        sums = scored.select("label", "copies", "log_chances", F.inline("cells")).groupBy("term")
-        sums = sums.agg(F.expr(array_of(derivatives)).alias("derivatives"), F.expr(loss))
-        state = map_blocks(partial(_record, slot), "state", "weights", "derivatives", "penalty")
-        recorded = materialize(moved.join(sums, "term").withColumn("state", state).drop("derivatives"))
-        terms = recorded.drop("weights", "loss")
-
-        def summarize(losses: np.ndarray, *block: np.ndarray) -> tuple:
-            penalty, products = _measure(*block)
-            return losses.sum() + penalty, products
-
-        return fold_blocks(recorded.select("loss", "state", "weights", "penalty"), summarize)
-
-    best = minimize(evaluate)
-    return terms.withColumn("weights", map_blocks(partial(_combine, best), "state"))
+        n_passes = len(passes)
+
+        def deal_weights(number: int, items: Iterator) -> Iterator[tuple]:
+            if shard := next(items, None):
+                weights = _combine(recipe, shard.states(items))
+                for part, places in shard.routes.items():
+                    yield part, (number, shard.hashes[places], weights[places])
+
+        def record(_: int, items: Iterator) -> Iterator[_Pass]:
+            if shard := next(items, None):
+                yield shard.next_pass(slot, recipe, shard.states(islice(items, n_passes)), items)
+
+        weights = shards.followed_by(*passes.values()).send(deal_weights, n_parts)
+        replies = weights.followed_by(parts).send(differentiate, n_shards)
+        latest = shards.followed_by(*passes.values(), replies).map(record).keep()
+        value, products = latest.fold(lambda found: found.share)
+        if slot in passes:
+            passes.pop(slot).release()
+        passes[slot] = latest
+        return value, products
+
+    def weight_rows(recipe: np.ndarray, _: int, items: Iterator) -> Iterator[tuple]:
+        if shard := next(items, None):
+            yield from zip(shard.hashes.tolist(), _combine(recipe, shard.states(items)).tolist())
+
+    try:
+        # A job checkpoints only the last of the kept sets that it reads, so each is read on its own first.
+        for placed in (parts, shards):
+            placed.fold(len)
+        best = partial(weight_rows, minimize(evaluate))
+        fitted = shards.followed_by(*passes.values()).map(best).to_frame("term bigint, weights array<double>")
+        return store(terms.join(fitted.hint("merge"), "term"))
+    finally:
+        for placed in (parts, shards, *passes.values()):
+            placed.release()
+
+
+def _held(states: np.ndarray) -> np.ndarray:
+    """A view of each term's points and then its gradients, by class."""
+    return states[:, 1:].reshape(len(states), 2 * _SLOTS, states.shape[1] // (2 * _SLOTS))
 
 
 def _vectors(states: np.ndarray) -> np.ndarray:
     """The points, the gradients and the scaled gradients, each by term and class."""
-    held = states[:, 1:].reshape(len(states), 2 * _SLOTS, -1).swapaxes(0, 1)
+    held = _held(states).swapaxes(0, 1)
     return np.concatenate([held, held[_SLOTS:] * states[:, :1]])
 
 
@@ -176,13 +274,11 @@ def _combine(recipe: np.ndarray, states: np.ndarray) -> np.ndarray:
     return np.einsum("v,vtc->tc", recipe, _vectors(states))
 
 
-def _record(
-    slot: int, states: np.ndarray, weights: np.ndarray, derivatives: np.ndarray, penalties: np.ndarray
-) -> np.ndarray:
-    held = states[:, 1:].reshape(len(states), 2, _SLOTS, -1).copy()
-    held[:, 0, slot], held[:, 1, slot] = weights, derivatives[:, 1:] + penalties[:, None] * weights
+def _record(slot: int, states: np.ndarray, weights: np.ndarray, derivatives: np.ndarray, penalties: np.ndarray) -> None:
+    held = _held(states)
+    held[:, slot], held[:, _SLOTS + slot] = weights, derivatives[:, 1:] + penalties[:, None] * weights
     # Words that occur together share their curvature, so only a part of each one's own damps its steps.
-    return np.column_stack([1 / (1 + derivatives[:, 0] / 10), held.reshape(len(states), -1)])
+    states[:, 0] = 1 / (1 + derivatives[:, 0] / 10)
 
 
 def _measure(states: np.ndarray, weights: np.ndarray, penalties: np.ndarray) -> tuple[float, np.ndarray]:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.errors import ConvergenceError
+from tallyworks.models import word_logistic
 from tallyworks.models.word_logistic import WordLogistic
 from tallyworks.plans.reviews import ratings, sql, words
 from tallyworks.plans.reviews.study import run_review_study
@@ -134,6 +135,43 @@ def test_what_a_pass_collects_does_not_grow_with_the_partitions(spark):
     assert collected(8) < 1.5 * collected(1)
 
 
+def test_a_pass_does_not_collect_the_gradient_of_a_large_vocabulary(spark):
+    tokens = "transform(sequence(1, 1500), i -> 'w' || (id * 1500 + i)) AS tokens"
+    training = spark.range(0, 40, 1, 2).selectExpr("int(id % 5) AS label", "1 AS copies", tokens)
+
+    def collected(n_passes):
+        with measured(spark) as cost, pytest.raises(ConvergenceError):
+            WordLogistic.fit(training, max_passes=n_passes)
+        return cost["result_bytes"]
+
+    gradient_bytes = 40 * 1500 * 5 * 8
+    assert collected(2) - collected(1) < gradient_bytes / 10
+
+
+def assert_shards_change_nothing(spark):
+    tokens = "slice(array('w' || id % 2, 'w' || id % 3, 'w0'), 1, int(id % 4)) AS tokens"
+    documents = spark.range(0, 30, 1, 3).selectExpr("id AS doc_id", "int(id % 5 < 2) AS label", "id AS copies", tokens)
+    whole, sharded = (WordLogistic.fit(documents, broadcast_terms=limit) for limit in (100, 1))
+    assert_same(sharded.predict(documents), whole.predict(documents))
+
+
+def test_more_shards_than_terms_give_the_same_model(spark, monkeypatch):
+    monkeypatch.setattr(word_logistic, "_SHARD_TERMS", 0.8)
+    assert_shards_change_nothing(spark)
+
+
+def test_shards_keep_their_history_however_often_a_step_is_shortened(spark, monkeypatch):
+    def shorten_often(evaluate, **_):
+        _, slopes, _ = np.eye(3 * word_logistic._SLOTS).reshape(3, word_logistic._SLOTS, -1)
+        evaluate(0, 0 * slopes[0])
+        for attempt in range(word_logistic._SLOTS):
+            evaluate(1, -slopes[0] / 3**attempt)
+        return -slopes[0] / 100
+
+    monkeypatch.setattr(word_logistic, "_minimize", shorten_often)
+    assert_shards_change_nothing(spark)
+
+
 def test_unseen_tokens_change_nothing_and_an_unfinished_fit_fails(spark, awkward):
     corpus = words.Corpus(ratings.read_reviews(spark, awkward))
     model = WordLogistic.fit(corpus.training())
