@@ -1,4 +1,5 @@
 import math
+import pickle
 from dataclasses import replace
 
 import numpy as np
@@ -22,6 +23,7 @@ from tallyworks.models.search import Bounds, Budget, best_trial, search
 from tallyworks.models.training import training_set
 from tallyworks.models.validation import cross_validate, fold_report
 from tallyworks.operators.reshape import as_expressions
+from tallyworks.operators.sampling import class_sizes, with_balanced_copies
 from tests import textbook
 from tests.support import assert_same, measured, rows, to_pandas
 
@@ -184,6 +186,26 @@ def test_the_summaries_that_a_pass_moves_do_not_grow_with_the_rows(spark, plante
     assert moved(900) < 1.2 * moved(200)
 
 
+def test_a_pass_hands_on_half_of_each_hessian():
+    x, width = np.random.default_rng(0).random((200, 79)), 80
+    origin = (tuple(range(width - 1)), 0, (0.0,) * width)
+    shares = logistic._derivatives([origin], x, np.arange(200) % 2, np.ones((200, 1)))
+    assert len(pickle.dumps(shares)) < 0.55 * 8 * width**2
+    design = np.column_stack([x, np.ones(200)])
+    assert logistic._symmetric(shares[0][2], width) == pytest.approx(design.T @ design / 4)
+
+
+def test_balancing_does_not_shuffle_the_larger_class(spark, no_small_tables):
+    wide = "transform(sequence(1, 200), i -> xxhash64(id, i)) AS wide"
+    table = spark.range(2000).selectExpr("id", "int(id % 10 = 0) AS label", "int(id % 3 + 1) AS fold", wide)
+    balanced = with_balanced_copies(table, "id", class_sizes(table), n_folds=3, seed=0)
+    with measured(spark) as cost:
+        found = to_pandas(balanced)
+    assert sorted(found.id) == list(range(2000))
+    assert list(found.copies.str[0].groupby(found.label).sum()) == [1800, 1800]
+    assert cost["shuffled_bytes"] < 2000 * 200 * 8 / 4
+
+
 def test_separable_classes_end_an_unpenalised_fit(planted):
     separable = planted.selectExpr("id", "int(signal > 0) AS label", "signal", "weak", "noise")
     with training_set(separable, "id", FEATURES) as split:
