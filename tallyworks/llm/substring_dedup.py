@@ -53,7 +53,7 @@ _SORT_STEP = 1 << 20
 _STEPS_PER_LOAD = 6
 
 _PASSAGES = "shard long, home long, is_split boolean, block long, doc_id long, start long, bytes binary"
-_MARKS = "block long, doc_id long, starts array<long>, size long, leader binary"
+_MARKS = "block long, doc_id long, spans array<struct<start: long, end: long>>, leader binary"
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
 
@@ -187,28 +187,38 @@ class _Router:
         })
 
 
+def _span_lists(starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return list_column(pa.StructArray.from_arrays([starts, ends], ["start", "end"]), offsets)
+
+
 def _marks(passages: pa.Table, rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Table:
     """Spans to remove, from the given rows of ``passages`` and at ``starts`` in their blocks."""
     return pa.table({
         "block": passages["block"].take(rows),
         "doc_id": passages["doc_id"].take(rows),
-        "starts": list_column(starts, np.arange(len(rows) + 1)),
-        "size": sizes,
+        "spans": _span_lists(starts, starts + sizes, np.arange(len(rows) + 1)),
         "leader": pa.nulls(len(rows), pa.binary()),
     })
 
 
 def _leaders(passages: pa.Table, rows: np.ndarray, starts: np.ndarray, windows: np.ndarray) -> pa.Table:
-    """Like ``_marks``, for sorted windows that are yet to be merged. A document's equal ones share a row."""
+    """Like ``_marks``, for sorted windows that are yet to be merged.
+
+    A document's equal windows go or stay together, so they share a row, and those that overlap share a span.
+    """
+    size = windows.itemsize
     blocks, doc_ids = (passages[name].to_numpy()[rows] for name in ("block", "doc_id"))
     firsts, counts = runs(windows, blocks, doc_ids)
-    sizes = np.full(len(firsts), windows.itemsize)
+    equals = firsts.repeat(counts)
+    starts = starts[np.lexsort([starts, equals])]
+    # Windows that only touch stay apart, since they may lie in two texts with the same id.
+    heads, n_windows = runs(equals, np.cumsum(np.diff(starts, prepend=0) >= size))
+    ends = starts[heads + n_windows - 1] + size
     return pa.table({
         "block": blocks[firsts],
         "doc_id": doc_ids[firsts],
-        "starts": list_column(starts, offsets_of(counts)),
-        "size": sizes,
-        "leader": binary_column(windows[firsts].view(np.uint8), offsets_of(sizes)),
+        "spans": _span_lists(starts[heads], ends, heads.searchsorted(offsets_of(counts))),
+        "leader": binary_column(windows[firsts].view(np.uint8), np.arange(len(firsts) + 1) * size),
     })
 
 
@@ -304,10 +314,10 @@ def _has_earlier_equal(windows: np.ndarray, suffixes: np.ndarray, doc_ids: np.nd
 def _merge_leaders(marks: DataFrame) -> DataFrame:
     """All spans to remove: a window that leads one part of a split home goes if another part has it earlier."""
     settled = F.isnull("leader")
-    equals = Window.partitionBy("leader", F.when(settled, F.xxhash64("block", "starts")))
+    equals = Window.partitionBy("leader", F.when(settled, F.xxhash64("block", "spans")))
     compared = marks.withColumn("earliest", F.min("doc_id").over(equals))
     going = compared.where(settled | (F.col("doc_id") > F.col("earliest")))
-    return going.withColumn("start", F.explode("starts")).selectExpr("block", "start", "start + size AS end")
+    return going.select("block", F.inline("spans"))
 
 
 def _cut_out(block: pa.Table, marks: pa.Table) -> pa.Table:
@@ -321,10 +331,9 @@ def _cut_out(block: pa.Table, marks: pa.Table) -> pa.Table:
     bounds = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [len(data)]])
     is_kept = (np.arange(len(bounds) - 1) % 2 == 0).repeat(np.diff(bounds))
     span_offsets = rows.searchsorted(np.arange(len(offsets)))
-    removed = pa.StructArray.from_arrays([starts - offsets[rows], ends - offsets[rows]], ["start", "end"])
     return pa.table({
         "doc_id": block["doc_id"],
         "n_bytes": np.diff(offsets),
-        "removed": list_column(removed, span_offsets),
+        "removed": _span_lists(starts - offsets[rows], ends - offsets[rows], span_offsets),
         "kept": binary_column(data[is_kept], offsets - offsets_of(ends - starts)[span_offsets]),
     })

@@ -97,6 +97,25 @@ def test_homes_cut_into_parts_change_nothing(spark, documents, monkeypatch):
         spark.conf.unset(batch_rows)
 
 
+def test_spans_do_not_multiply_with_the_repeats_of_a_frequent_phrase(documents, monkeypatch):
+    merged, merge = [], substring_dedup._merge_leaders
+    monkeypatch.setattr(substring_dedup, "_merge_leaders", lambda marks: merged.append(merge(marks)) or merged[-1])
+
+    def n_spans(n_repeats):
+        # Made up for the test: texts that say one phrase over and over.
+        rows = [(doc_id, "and so on " * (n_repeats + doc_id)) for doc_id in range(12)]
+        assert_like_brute_force(documents(rows), rows, hot_copies=2)
+        return merged[-1].count()
+
+    assert n_spans(300) < 2 * n_spans(30)
+
+
+def test_equal_windows_are_not_joined_across_a_gap_or_across_texts(documents):
+    texts = ["a" * 60, "a" * 70, "a" * 55 + "{}" + "a" * 55]
+    rows = [(doc_id, text.format(doc_id)) for doc_id in range(8) for text in texts]
+    assert_like_brute_force(documents(rows), rows, hot_copies=1)
+
+
 def test_memory_does_not_grow_with_the_size_of_a_home():
     def batches(n_batches):
         # Made up for the test: passages of random bytes, all in one home.
