@@ -1,11 +1,13 @@
 import math
+import operator
 import pickle
 from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark import SparkContext
+from pyspark import SparkContext, TaskContext
 from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from tallyworks import runtime
@@ -14,15 +16,15 @@ from tallyworks.features.inputs import ExpressionFeatures
 from tallyworks.features.selection import eliminate_recursively, noise_floors, select_sequentially
 from tallyworks.functions.hashing import uniform_sql
 from tallyworks.models import logistic, training, tuning
-from tallyworks.models.base import Fit, with_scores
+from tallyworks.models.base import Fit, VectorModel, with_scores, with_vector
 from tallyworks.models.bayes import GaussianBayes
 from tallyworks.models.ensemble import Ensemble
 from tallyworks.models.logistic import PENALTIES, Logistic
-from tallyworks.models.mllib import Forest
+from tallyworks.models.mllib import Boosted, Forest, Network, weighted_vectors
 from tallyworks.models.search import Bounds, Budget, best_trial, search
 from tallyworks.models.training import training_set
 from tallyworks.models.validation import cross_validate, fold_report
-from tallyworks.operators.reshape import as_expressions
+from tallyworks.operators.reshape import as_expressions, repeat_rows
 from tallyworks.operators.sampling import class_sizes, with_balanced_copies
 from tests import textbook
 from tests.support import assert_same, measured, rows, to_pandas
@@ -140,6 +142,79 @@ def test_fits_take_turns_when_their_copies_of_the_rows_would_not_fit_together(pl
     assert crowds == [1, 1, 1]
 
 
+def test_the_trees_of_all_folds_share_sparse_vectors_and_grow_as_on_dense_ones(spark, data):
+    converted = spark.sparkContext.accumulator(0)
+
+    def mostly_zeros(matrix):
+        converted.add(len(matrix))
+        return np.hstack([matrix, matrix > 1, np.zeros((len(matrix), 20))])
+
+    fits = [Fit(learner, fold, bag=1) for learner in (Forest(3, 3), Boosted(2, 2)) for fold in (1, 2)]
+    with data.with_features(["feature"] * 30, mostly_zeros) as wide:
+        models = wide.fit(*fits)
+        assert converted.value <= 2 * 900
+        assert isinstance(wide.vectors(fits[0]).first()["_vector"], SparseVector)
+        for fit, model in zip(fits[::2], models[::2]):
+            dense = with_vector(wide.frame, range(30)).withColumn("weight", wide.weight(fit)).where("weight > 0")
+            expected = fit.learner.estimator(30).setFeaturesCol("_vector").setWeightCol("weight").fit(dense)
+            assert model.transformer.toDebugString.splitlines()[1:] == expected.toDebugString.splitlines()[1:]
+
+
+def assert_agrees_with_mllib(data, fits):
+    for fit, model in zip(fits, Network.fit_many(data, fits), strict=True):
+        repeated = repeat_rows(weighted_vectors(data, fit), "id", "weight", most=data.heaviest(fit).max())
+        fitted = fit.learner.estimator(len(model.columns)).setFeaturesCol("_vector").fit(repeated)
+        assert model.weights == pytest.approx(fitted.weights.toArray(), rel=1e-6, abs=1e-6)
+        theirs = VectorModel(fitted.setProbabilityCol("_chances"), model.columns)
+        scores = to_pandas(with_scores(data.frame, {"ours": model, "theirs": theirs}).select("ours", "theirs"))
+        assert list(scores.ours) == pytest.approx(list(scores.theirs), abs=1e-7)
+
+
+def test_networks_on_weighted_rows_equal_mllibs_on_repeated_rows(data):
+    fits = [Fit(Network(3, 25), 2, 1), Fit(Network(40, 12), 1, 3, columns=(2, 0)), Fit(Network(2, 0))]
+    assert_agrees_with_mllib(data, fits)
+
+
+def test_a_networks_batches_span_blocks_but_not_partitions(spark, planted, monkeypatch):
+    monkeypatch.setattr(training, "_FEWEST_TASK_ROWS", 300)
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(setting, "37")
+    try:
+        with training_set(planted, "id", FEATURES, balanced=True, n_bags=1) as opened:
+            assert_agrees_with_mllib(opened, [Fit(Network(4, 8), bag=1)])
+    finally:
+        spark.conf.unset(setting)
+
+
+def test_the_networks_of_all_folds_share_their_passes(spark, data):
+    def n_tasks(folds):
+        with measured(spark) as cost:
+            Network.fit_many(data, [Fit(Network(3, 10), fold, bag=1) for fold in folds])
+        return cost["tasks"]
+
+    assert n_tasks([0, *data.folds]) < 1.5 * n_tasks([0])
+
+
+def test_a_network_refuses_features_that_are_not_finite(planted):
+    features = ExpressionFeatures({"signal": "signal"})
+    with training_set(planted, "id", features) as opened:
+        with opened.with_features(["broken"], lambda matrix: matrix * np.inf) as broken:
+            with pytest.raises(ConvergenceError):
+                broken.fit(Fit(Network()))
+
+
+def test_idle_cores_help_to_draw_the_bags_without_moving_a_row(spark, planted, monkeypatch):
+    drawers, all_weights = spark.sparkContext.accumulator(0), training._all_weights
+    spark.udf.register("helped", lambda key: drawers.add(int(TaskContext.get().partitionId() > 0)) or True, "boolean")
+    monkeypatch.setattr(training, "_all_weights", lambda *settings: f"if(helped(id), {all_weights(*settings)}, NULL)")
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 4)
+    with training_set(planted, "id", FEATURES, n_folds=3, n_bags=2) as bagged:
+        assert drawers.value > 900 / 2
+        blocks = bagged.blocks.fold(lambda matrix, _, weights, __: [np.hstack([matrix, weights])], operator.add)
+        x, _, _, weights = arrays(bagged)
+    assert (np.vstack(blocks) == np.hstack([x, weights])).all()
+
+
 def cached_bytes(spark):
     return {info.id(): info.memSize() + info.diskSize() for info in spark.sparkContext._jsc.sc().getRDDStorageInfo()}
 
